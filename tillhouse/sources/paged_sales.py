@@ -50,13 +50,13 @@ class PagedSalesReader(DataSourceReader, DataSourceStreamReader):
         if min(settings["max_ids"], settings["page_size"], settings["tasks"]) < 1:
             raise ValueError(f"max_ids, page_size and tasks must be positive: {settings}")
         self.pager = pager
-        self.next_id = settings["start_id"]
+        self.start_id = self.next_id = settings["start_id"]
         self.max_ids = settings["max_ids"]
         self.page_size = settings["page_size"]
         self.tasks = settings["tasks"]
 
     def initialOffset(self) -> dict:
-        return {"next_id": self.next_id}
+        return {"next_id": self.start_id}
 
     def latestOffset(self) -> dict:
         self.next_id = self._end_of_poll(self.next_id)
