@@ -40,11 +40,11 @@ def advance_cursor(lake: Lakehouse, top_id: int, run_ts: datetime, source: str =
     _upsert(lake, source, F.greatest(F.max("last_sales_id"), F.lit(top_id)), run_ts, "upsert")
 
 
-def rewind_to_silver(lake: Lakehouse, run_ts: datetime) -> None:
+def rewind_to_silver(lake: Lakehouse, run_ts: datetime, note: str | None = None) -> None:
     """Point the cursor just after the last stored sale, so unloaded ones are fetched again."""
     top_id = lake.silver(HEADERS).read().agg(F.max("id")).first()[0]
     if top_id is not None:
-        set_cursor(lake, top_id + 1, run_ts)
+        set_cursor(lake, top_id + 1, run_ts, note)
 
 
 def _upsert(

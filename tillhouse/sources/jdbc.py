@@ -1,7 +1,7 @@
 """Export to and import from a relational database."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,24 +37,25 @@ class Database:
             raise SettingsError(f"set {URL_SETTING} to the database's JDBC URL")
         return cls(spark, url)
 
-    def append(self, rows: DataFrame, table: str, key: str) -> None:
-        """Add the rows whose ``key`` the table lacks. The table must exist; it is never created.
+    def append(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Add the rows whose ``keys`` the table lacks. The table must exist; it is never created.
 
         Every task commits on its own, so a failed export leaves some rows behind. Skipping those
         makes a rerun complete it.
         """
-        exported = self.read(table, key).select(key)
-        missing = rows.join(exported, key, "left_anti").repartitionByRange(self.connections, key)
-        options = {**self.properties, "batchsize": "10000"}
-        missing.sortWithinPartitions(key).write.jdbc(self.url, table, "append", options)
+        missing = rows.join(self.read(table, split_by=keys[0]), list(keys), "left_anti")
+        in_order = missing.repartitionByRange(self.connections, *keys).sortWithinPartitions(*keys)
+        in_order.write.jdbc(self.url, table, "append", {"batchsize": "10000", **self.properties})
 
     def read(self, table: str, split_by: str) -> DataFrame:
-        """The table, read in parallel over ranges of the whole-number column ``split_by``."""
+        """The table, read in parallel over ranges of ``split_by`` if that holds whole numbers."""
         reader, properties = self.spark.read, dict(self.properties)
         extent = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}) extent'
         low, high = reader.jdbc(self.url, extent, properties=properties).first()
         if low is None:
             return reader.jdbc(self.url, table, properties=properties).limit(0)
+        if not isinstance(low, int):
+            return reader.jdbc(self.url, table, properties=properties)
         return reader.jdbc(self.url, table, split_by, low, high, self.connections, None, properties)
 
 
