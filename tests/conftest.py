@@ -2,10 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
+from tests import fake_shop
 from tests.awkward_shop import write_awkward_shop
-from tests.support import write_snapshot
+from tests.support import Stopped, write_snapshot
 from tillhouse.runtime import session_builder
+from tillhouse.sources.files import Location
 from tillhouse.sources.lakehouse import Lakehouse
 
 
@@ -23,6 +26,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    cloudpickle.register_pickle_by_value(fake_shop)
     return session
 
 
@@ -68,3 +72,19 @@ def snapshot_folder(tmp_path_factory):
         "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
     }
     return lambda name: built.get(name) or str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Make a job stop, once, just before it publishes anything under a path with the given text."""
+    move_to = Location.move_to
+    pending = []
+
+    def interrupted(self, target):
+        if pending and pending[0] in target.path:
+            raise Stopped(pending.pop())
+        move_to(self, target)
+
+    monkeypatch.setattr(Location, "move_to", interrupted)
+    yield pending.append
+    assert not pending, "the job never got that far"

@@ -20,13 +20,18 @@ BATCH = "0a1b2c3d-0000-4000-8000-00000000000a"
 STAMPS = {"_ingestion_ts": "2025-03-01T12:00:00+00:00", "_batch_id": BATCH}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
 def frame(spark, schema, rows):
     """A DataFrame from tuples. Columns left off the end of a tuple are null."""
-    return small_frame(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return small_frame(spark, rows, declared)
 
 
 def rows_of(result, *columns):

@@ -63,14 +63,14 @@ def best_sellers(lines: DataFrame, min_share: float = 0.0045) -> DataFrame:
     The tasks' sketches are merged in two steps, so that no single task has to read them all.
     """
     sketch = F.call_function("approx_top_k_accumulate", "product_sku", F.lit(_TRACKED_SKUS))
+    combined = F.call_function("approx_top_k_combine", "sketch", F.lit(_TRACKED_SKUS))
     merged = (
         lines.where(F.col("product_sku").isNotNull())
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
-        .agg(
-            F.call_function("approx_top_k_combine", "sketch", F.lit(_TRACKED_SKUS)).alias("sketch"),
-            F.sum("lines").alias("total_lines"),
-        )
+        # Grouped, because an ungrouped merge fails when there is no sketch at all.
+        .groupBy(F.lit("all"))
+        .agg(combined.alias("sketch"), F.sum("lines").alias("total_lines"))
     )
     commonest = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / min_share)))
     return merged.select(

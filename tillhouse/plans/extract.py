@@ -133,7 +133,9 @@ def read_landed(lake: Lakehouse, dataset: Dataset, names: Sequence[str]) -> Data
     sent = F.slice(written, 1, F.size(written) - 2)
     extra = F.sort_array(F.array_except(sent, F.lit(dataset.payload.fieldNames())))
     return strict_json.with_record(lake.bronze(dataset).read(names), "raw_line").select(
-        *strict_json.fields(F.col("record"), dataset.landed_schema), extra.alias("extra_fields")
+        "file_name",
+        *strict_json.fields(F.col("record"), dataset.landed_schema),
+        extra.alias("extra_fields"),
     )
 
 

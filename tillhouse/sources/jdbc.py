@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from tillhouse.datasets import BIGINT, INSTANT, INT, MONEY, TEXT, Dataset
 from tillhouse.errors import SettingsError
@@ -63,6 +64,7 @@ def embedded_database(spark: SparkSession, dataset: Dataset) -> Database:
     """An in-memory Derby database with an empty table for ``dataset``, for trying exports out.
 
     It needs no server because it lives inside this process, so it only works in local mode.
+    Derby has no arrays, and ignores trailing spaces when it compares text keys.
     """
     if not is_local(spark):
         raise SettingsError(f"executors cannot reach an embedded database; set {URL_SETTING}")
@@ -70,7 +72,7 @@ def embedded_database(spark: SparkSession, dataset: Dataset) -> Database:
     # Derby would otherwise write a log file into the working directory.
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    columns = ", ".join(f'"{f.name}" {_DERBY_TYPES[f.dataType]}' for f in dataset.schema)
+    columns = ", ".join(f'"{f.name}" {_derby_type(f, dataset)}' for f in dataset.schema)
     key = ", ".join(f'"{name}"' for name in dataset.keys)
     connection = java.sql.DriverManager.getConnection(f"{url};create=true")
     try:
@@ -79,3 +81,9 @@ def embedded_database(spark: SparkSession, dataset: Dataset) -> Database:
     finally:
         connection.close()
     return Database(spark, url)
+
+
+def _derby_type(column: StructField, dataset: Dataset) -> str:
+    # Spark sends text to Derby as CLOB, which cannot be part of a key.
+    is_text_key = column.dataType == TEXT and column.name in dataset.keys
+    return "VARCHAR(1000)" if is_text_key else _DERBY_TYPES[column.dataType]

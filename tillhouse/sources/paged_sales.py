@@ -1,7 +1,7 @@
 """The keyset-paged sales endpoint as a Spark data source, for batch reads and for streams.
 
 Paging is sequential by nature: each page says where the next begins. To fetch in parallel, the
-planner probes for the ids that exist with a few one-record requests and deals them out as ranges,
+planner probes for the ids that exist with a few small requests and deals them out as ranges,
 and every task pages through a range of its own. A stream's offset is the next sale id.
 """
 
@@ -25,6 +25,8 @@ from tillhouse.runtime import ship_code_with_tasks
 
 PAGE = schema_of(start_sales_id=BIGINT, end_sales_id=BIGINT, page_limit=INT, body=TEXT)
 DEFAULT_OPTIONS = {"start_id": 1, "max_ids": 1_000_000, "page_size": MAX_PAGE_SIZE, "tasks": 8}
+# More than one record, so that a stray sale without an id is not taken for the end of the source.
+_PROBE_SIZE = 10
 
 
 class SalesPager(Protocol):
@@ -42,37 +44,46 @@ class IdRange(InputPartition):
     end: int
 
 
-class PagedSalesReader(DataSourceReader, DataSourceStreamReader):
-    """Reads one row per page. A page may run past ``end_sales_id``, into the next task's range."""
+class RangePager:
+    """Plans id ranges and pages through them, for both the batch and the stream reader."""
 
     def __init__(self, pager: SalesPager, options: Mapping[str, str]):
         settings = {name: int(options.get(name, value)) for name, value in DEFAULT_OPTIONS.items()}
         if min(settings["max_ids"], settings["page_size"], settings["tasks"]) < 1:
             raise ValueError(f"max_ids, page_size and tasks must be positive: {settings}")
         self.pager = pager
-        self.start_id = self.next_id = settings["start_id"]
+        self.start_id = settings["start_id"]
         self.max_ids = settings["max_ids"]
         self.page_size = settings["page_size"]
         self.tasks = settings["tasks"]
 
-    def initialOffset(self) -> dict:
-        return {"next_id": self.start_id}
+    def end_of_poll(self, start: int) -> int:
+        """The id after the last sale to fetch now: at most ``max_ids`` past the first one.
 
-    def latestOffset(self) -> dict:
-        self.next_id = self._end_of_poll(self.next_id)
-        return {"next_id": self.next_id}
+        It never lies beyond the source's newest sale, or sales yet to be made would be skipped.
+        """
+        exists = self._first_id_from(start)
+        if exists is None:
+            return start
+        end = exists + self.max_ids
+        probe = end - 1
+        while exists < probe:
+            if self._first_id_from(probe) is None:
+                end = probe
+            else:
+                exists = probe
+            probe = (exists + end) // 2
+        return end
 
-    def partitions(self, start: dict | None = None, end: dict | None = None) -> list[IdRange]:
-        """The ranges between two offsets of a stream, or, given none, those of a single poll."""
-        low = (start or self.initialOffset())["next_id"]
-        # A restarted stream plans its last batch again first, which tells it where it had got to.
-        high = self.next_id = (end or self.latestOffset())["next_id"]
-        first = min([*self._ids_from(low, 1), high])
-        width = max(math.ceil((high - first) / self.tasks), self.page_size)
-        ranges = [IdRange(at, min(at + width, high)) for at in range(first, high, width)]
-        return ranges or [IdRange(high, high)]
+    def ranges(self, start: int, end: int) -> list[IdRange]:
+        first = self._first_id_from(start)
+        if first is None or first >= end:
+            return [IdRange(end, end)]
+        width = max(math.ceil((end - first) / self.tasks), self.page_size)
+        return [IdRange(at, min(at + width, end)) for at in range(first, end, width)]
 
     def read(self, partition: IdRange) -> Iterator[tuple]:
+        """One row per page. A page may run past ``end_sales_id``, into the next task's range."""
         start = partition.start
         while start < partition.end:
             limit = min(self.page_size, partition.end - start)
@@ -80,24 +91,31 @@ class PagedSalesReader(DataSourceReader, DataSourceStreamReader):
             yield start, partition.end, limit, body
             start = max(_sale_ids(body, start), default=partition.end) + 1
 
-    def _end_of_poll(self, start: int) -> int:
-        """The id after the last sale to fetch now: at most ``max_ids`` past the first one.
+    def _first_id_from(self, start: int) -> int | None:
+        return min(_sale_ids(self.pager.sales_page(start, _PROBE_SIZE), start), default=None)
 
-        It never lies beyond the source's newest sale, or sales yet to be made would be skipped.
-        """
-        ahead = self._ids_from(start, 1)
-        if not ahead:
-            return start
-        exists, end = min(ahead), min(ahead) + self.max_ids
-        if self._ids_from(end - 1, 1):
-            return end
-        while end - exists > 1:
-            middle = (exists + end) // 2
-            exists, end = (middle, end) if self._ids_from(middle, 1) else (exists, middle)
-        return end
 
-    def _ids_from(self, start: int, limit: int) -> list[int]:
-        return _sale_ids(self.pager.sales_page(start, limit), start)
+class PollReader(RangePager, DataSourceReader):
+    def partitions(self) -> list[IdRange]:
+        return self.ranges(self.start_id, self.end_of_poll(self.start_id))
+
+
+class PollingStreamReader(RangePager, DataSourceStreamReader):
+    def __init__(self, pager: SalesPager, options: Mapping[str, str]):
+        super().__init__(pager, options)
+        self.next_id = self.start_id
+
+    def initialOffset(self) -> dict:
+        return {"next_id": self.start_id}
+
+    def latestOffset(self) -> dict:
+        self.next_id = self.end_of_poll(self.next_id)
+        return {"next_id": self.next_id}
+
+    def partitions(self, start: dict, end: dict) -> list[IdRange]:
+        # A restarted stream first plans its last batch again, which tells it where it had got to.
+        self.next_id = end["next_id"]
+        return self.ranges(start["next_id"], end["next_id"])
 
 
 def register_sales_source(spark: SparkSession, pager: SalesPager) -> str:
@@ -118,10 +136,10 @@ def register_sales_source(spark: SparkSession, pager: SalesPager) -> str:
             return PAGE
 
         def reader(self, schema):
-            return PagedSalesReader(pager, self.options)
+            return PollReader(pager, self.options)
 
         def streamReader(self, schema):
-            return PagedSalesReader(pager, self.options)
+            return PollingStreamReader(pager, self.options)
 
     ship_code_with_tasks()
     spark.dataSource.register(PagedSales)
