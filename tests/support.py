@@ -1,7 +1,9 @@
 """Building small inputs, and comparing results."""
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -39,6 +41,12 @@ def rows_of(result, *columns):
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def drop_file(lake, dataset, name, *records):
     """Land a batch as another program would: one plain file. Dicts get stamps, text goes as is."""
     folder = Path(lake.bronze(dataset).home.path)

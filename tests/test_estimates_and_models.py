@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import frame, rows_of, run_sql, utc
 from tillhouse.analytics import anomalies, customers, estimates, predictions
+from tillhouse.analytics.recommendations import recommend
 from tillhouse.datasets import HEADERS, LINES, PRODUCTS
 from tillhouse.operators.models import sold_lines
 from tillhouse.queries import audits, insights, shared_sql
@@ -153,7 +154,7 @@ def test_sales_after_the_cutoff_have_no_influence(spark, snapshot_folder):
         return [
             rows_of(predictions.weekly_demand(sold, CUSTOMER_CUTOFF)),
             rows_of(predictions.repeat_purchase(known, CUSTOMER_CUTOFF)),
-            rows_of(predictions.recommendations(sold, products, CUSTOMER_CUTOFF)),
+            rows_of(recommend(sold, products, CUSTOMER_CUTOFF)),
         ]
 
     assert predicted(headers) == predicted(headers.where(headers.datetime < CUSTOMER_CUTOFF))

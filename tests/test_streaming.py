@@ -143,7 +143,7 @@ def test_totals_ignore_arrival_order_repeats_and_stops(
 
 def test_every_line_reaches_exactly_one_output(spark, lake, snapshot_folder, drain_with_stop):
     snapshot = Snapshot(spark, snapshot_folder("awkward"))
-    drain_with_stop(lambda: quarantine.route_lines(snapshot.stream("bronze_text"), lake), "products")
+    drain_with_stop(lambda: quarantine.route_lines(snapshot.stream_raw_lines(), lake), "products")
 
     sound = {d.table: quarantine.sound_lines(lake, d).read() for d in DATASETS}
     line = ["dataset", "file_name", "line_pos"]

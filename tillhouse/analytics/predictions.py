@@ -1,21 +1,16 @@
-"""Forecasts and recommendations. Each learns only from sales before its ``cutoff``."""
+"""Forecasts of demand and of repeat purchases. Each learns only from sales before its ``cutoff``."""
 
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import Baskets, pairs_with_lift
 from tillhouse.functions.times import SECONDS_PER_DAY, instant, utc_date
-from tillhouse.operators.ordered import running_sum
-from tillhouse.operators.rows import union_all
 from tillhouse.sources.scratch import materialize
 
 _HALF_LIVES_IN_WEEKS = (2, 4, 8, 16, 32)
-# Added to a SKU's basket count, so that a few chance meetings do not make a strong rule.
-_RULE_SHRINKAGE = 10
 # Doubles add up in a different order on every run; this many places come out the same.
 _PLACES = 6
 
@@ -96,60 +91,6 @@ def _buying_habits(age: Column) -> Column:
     return F.when(sales > 0, F.array(*[F.log1p(measure) for measure in measures]))
 
 
-def recommendations(
-    sold: DataFrame,
-    products: DataFrame,
-    cutoff: datetime,
-    count: int = 10,
-    min_confidence: float = 0.05,
-) -> DataFrame:
-    """For each customer, the ``count`` best catalog products that they have not bought yet.
-
-    A product scores the summed confidence of the rules "baskets with A also hold B" that lead to it
-    from the customer's purchases. Popularity breaks ties and fills short lists. No customer is
-    paired with the whole catalog: one who owns ``n`` products needs the top ``n + count`` at most.
-    """
-    purchases = materialize(
-        _before(sold, cutoff)
-        .where(F.col("customer_id").isNotNull())
-        .join(products, "product_sku", "left_semi")
-        .select("sale_id", "customer_id", "product_sku")
-    )
-    choice = ["customer_id", "product_sku"]
-    owned = materialize(purchases.select(choice).distinct())
-    by_buyers = [F.desc("count"), "product_sku"]
-    popular = running_sum(owned.groupBy("product_sku").count(), by_buyers, {"place": F.lit(1)})
-    popular = materialize(popular.drop("count"))
-
-    rules = _rules(Baskets.of(purchases)).where(F.col("confidence") >= min_confidence)
-    suggested = owned.join(rules, "product_sku").select(
-        "customer_id", F.col("suggestion").alias("product_sku"), "confidence"
-    )
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    fillers = owned.groupBy("customer_id").count().select("customer_id", places)
-    offers = [suggested, fillers.join(popular, "place"), owned.withColumn("owned", F.lit(True))]
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("score"), "place")
-    return (
-        union_all(offers)
-        .groupBy(choice)
-        .agg(F.round(F.sum("confidence"), _PLACES).alias("score"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
-        .join(popular, "product_sku")
-        .select("customer_id", F.row_number().over(best_first).alias("rank"), "product_sku")
-        .where(F.col("rank") <= count)
-    )
-
-
-def _rules(baskets: Baskets) -> DataFrame:
-    both_ways = F.stack(F.lit(2), "sku_a", "sku_b", "baskets_a", "sku_b", "sku_a", "baskets_b")
-    confidence = F.col("pair_baskets") / (F.col("baskets") + _RULE_SHRINKAGE)
-    return (
-        pairs_with_lift(baskets)
-        .select("pair_baskets", both_ways.alias("product_sku", "suggestion", "baskets"))
-        .select("product_sku", "suggestion", confidence.alias("confidence"))
-    )
-
-
 def _before(sales: DataFrame, cutoff: datetime) -> DataFrame:
     seconds = F.unix_seconds(instant(cutoff)) - F.unix_seconds("datetime")
     earlier = sales.where(F.col("datetime") < instant(cutoff))

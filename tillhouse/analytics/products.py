@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import MONEY_TOTAL
+from tillhouse.functions.evaluation import once
 from tillhouse.functions.labels import first_that_applies
 from tillhouse.functions.money import UNITS, or_zero, to_units
 from tillhouse.functions.times import utc_date, utc_month
@@ -95,10 +96,11 @@ def discount_response(priced: DataFrame, min_observations: int = 30) -> DataFram
     Free lines and those at more than twice the list price are left out. The fit comes from exact
     integer sums, so it is the same for any row order and stays accurate when discounts barely vary.
     """
-    x, y = to_units(F.col("discount_perc")), F.col("quantity").cast("bigint")
+    x, y = F.col("x"), F.col("quantity").cast("bigint")
     terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
     sums = (
-        priced.where((F.col("discount_perc") >= -1) & (F.col("discount_perc") < 1))
+        priced.withColumn("x", once(to_units(F.col("discount_perc"))))
+        .where((x >= -UNITS) & (x < UNITS))
         .groupBy("product_sku")
         .agg(
             F.count("*").alias("observations"),

@@ -1,7 +1,8 @@
 """Exact arithmetic on amounts with four decimal places.
 
-Doubles get ties wrong, and decimal division rounds once more on the way. Quotients are therefore
-taken in whole numbers, which is exact and also several times faster.
+Doubles get ties wrong, and decimal division rounds once more on the way. So a quotient is taken by
+integer division, cut off one place after the last one wanted. That place decides the rounding just
+as the exact value would.
 """
 
 from decimal import Decimal
@@ -12,8 +13,6 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import MONEY, MONEY_TOTAL
 
 UNITS = 10_000
-# Below this many ten-thousandths, every step of the discount fits a 64-bit integer.
-_FITS_BIGINT = 2e14
 
 
 def to_units(amount: Column) -> Column:
@@ -26,12 +25,6 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def nearest_quotient(dividend: Column, divisor: Column) -> Column:
-    """The whole number nearest to a quotient, halves away from zero."""
-    half = F.when(dividend >= 0, F.abs(divisor)).otherwise(-F.abs(divisor))
-    return whole_quotient(dividend * 2 + half, divisor * 2)
-
-
 def discount(amount: Column, price: Column, quantity: Column, *, strict: bool = False) -> Column:
     """``1 - amount / (price * quantity)``, rounded once to four places, halves away from zero.
 
@@ -39,17 +32,16 @@ def discount(amount: Column, price: Column, quantity: Column, *, strict: bool =
     missing or the quantity is not positive. A price of 0 gives null too, or fails the query when
     ``strict``.
     """
-    paid, unit_price = to_units(amount), to_units(price)
 
-    def against(gross: Column) -> Column:
-        return nearest_quotient((gross - paid) * UNITS, gross)
+    def share_off(paid: Column, gross: Column) -> Column:
+        return _cut_quotient(gross - paid, gross, places=5)
 
-    small = F.greatest(F.abs(unit_price * quantity.cast("double")), F.abs(paid)) < _FITS_BIGINT
-    units = F.when(small, against(unit_price * quantity)).otherwise(
-        against(unit_price.cast("decimal(19,0)") * quantity)
+    # Lines of any everyday size fit 64-bit integers, which are several times faster than decimals.
+    everyday = (F.abs(amount) < 10**9) & (F.abs(price) < 10**5) & (quantity < 10**4)
+    share = F.when(everyday, share_off(to_units(amount), to_units(price) * quantity)).otherwise(
+        share_off(amount, price * quantity)
     )
-    fraction = (units.cast("decimal(18,0)") * F.lit(Decimal("0.0001"))).cast(MONEY)
-    result = F.when((quantity > 0) & (price != 0), fraction)
+    result = F.when((quantity > 0) & (price != 0), share.cast(MONEY))
     if strict:
         failure = F.raise_error("a sold product has a list price of 0")
         result = result.when((quantity > 0) & (price == 0), failure)
@@ -58,9 +50,12 @@ def discount(amount: Column, price: Column, quantity: Column, *, strict: bool =
 
 def mean_of(total: Column, count: Column) -> Column:
     """What ``avg`` gives for four-place values, from their sum and count: eight places, or null."""
-    units = nearest_quotient((total * UNITS).cast("decimal(28,0)") * UNITS, count)
-    mean = units.cast("decimal(19,0)") * F.lit(Decimal("0.00000001"))
-    return F.when(count > 0, mean.cast("decimal(22,8)"))
+    fraction = _cut_quotient(total % count, count, places=9)
+    return F.when(count > 0, (whole_quotient(total, count) + fraction).cast("decimal(22,8)"))
+
+
+def _cut_quotient(dividend: Column, divisor: Column, places: int) -> Column:
+    return whole_quotient(dividend * 10**places, divisor) * F.lit(Decimal(1).scaleb(-places))
 
 
 def or_zero(total: Column | str) -> Column:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.datasets import BATCH_ID, BIGINT, INSTANT, INT, TEXT, TEXT_LIST
+from tillhouse.functions.evaluation import once
 from tillhouse.functions.times import iso_instant
 
 _RECORD = "map<string,variant>"
-_UUID = r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+_UUID = r"^\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 
 
 def with_record(rows: DataFrame, text: Column | str, name: str = "record") -> DataFrame:
@@ -26,12 +27,16 @@ def with_record(rows: DataFrame, text: Column | str, name: str = "record") -> Da
     # ahead of an end mark that it cannot contain itself: only a lone value leaves the mark second.
     end_mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
-    # Filters are not pushed through explode, so later ones cannot make Spark parse a second time.
-    parsed = rows.withColumn(name, F.explode_outer(F.array(F.try_parse_json(wrapped))))
+    parsed = rows.withColumn(name, once(F.try_parse_json(wrapped)))
     complete = F.try_variant_get(name, "$[1]", "bigint") == end_mark
     return parsed.withColumn(name, F.when(complete, F.try_variant_get(name, "$[0]", _RECORD)))
 
 
+def with_fields(lines: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+    """Add the ``record`` in each line, and its declared fields as columns."""
+    return with_record(lines, text).select("*", *fields(F.col("record"), schema))
+
+
 def records_in(value: Column) -> Column:
     """A JSON array as records, with null for each element that is no object; null if no array."""
     return F.try_variant_get(value, "$", f"array<{_RECORD}>")
@@ -57,13 +62,7 @@ def json_type(value: Column) -> Column:
 
 def fields(record: Column, schema: T.StructType) -> list[Column]:
     """The declared fields of a record, each null if it is absent or does not fit its type."""
-    return [field(record, declared).alias(declared.name) for declared in schema]
-
-
-def field(record: Column, declared: T.StructField) -> Column:
-    """One declared field of a record."""
-    sent_as = TEXT if declared.dataType == INSTANT else declared.dataType
-    return from_text(typed(record[declared.name], sent_as), declared)
+    return [typed(record[field.name], field.dataType).alias(field.name) for field in schema]
 
 
 def from_text(value: Column, declared: T.StructField) -> Column:

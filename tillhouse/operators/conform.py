@@ -40,7 +40,7 @@ def conform_lines(lines: DataFrame, dataset: Dataset, *, allow_unknown: bool = F
 
 def conform_decoded(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """``conform_lines`` for records that are already in columns, with times and ids as text."""
-    typed = {f.name: strict_json.from_text(F.col(f.name), f) for f in dataset.schema}
+    typed = _silver_values(dataset)
     unfit = any_of(F.col(name).isNotNull() & value.isNull() for name, value in typed.items())
     return rows.withColumns({**typed, "fault": F.when(unfit, "bad_value")})
 
@@ -102,20 +102,21 @@ def field_census(lines: DataFrame) -> DataFrame:
     )
 
 
+def _silver_values(dataset: Dataset) -> dict[str, Column]:
+    return {f.name: strict_json.from_text(F.col(f.name), f) for f in dataset.schema}
+
+
 def _decode(lines: DataFrame, dataset: Dataset, allow_unknown: bool) -> DataFrame:
     record = F.col("record")
-    typed = strict_json.with_record(lines, "raw_line").select(
-        "*", *strict_json.fields(record, dataset.schema)
-    )
-    declared_count = sum(record[name].isNotNull().cast("int") for name in dataset.columns)
+    decoded = strict_json.with_fields(lines, "raw_line", dataset.landed_schema)
+    unknown = F.array_except(F.map_keys(record), F.lit(dataset.columns))
+    unfit = [F.col(name).isNull() & strict_json.is_given(record[name]) for name in dataset.columns]
     fault = first_that_applies(
         {
             "malformed": record.isNull(),
-            "unknown_field": F.lit(not allow_unknown) & (F.size(record) > declared_count),
-            "bad_value": any_of(
-                F.col(name).isNull() & strict_json.is_given(record[name])
-                for name in dataset.columns
-            ),
+            "unknown_field": F.lit(not allow_unknown) & (F.array_size(unknown) > 0),
+            "bad_value": any_of(unfit),
         }
     )
+    typed = decoded.withColumns(_silver_values(dataset))
     return typed.select(*lines.columns, fault.alias("fault"), *dataset.columns)

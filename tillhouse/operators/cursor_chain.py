@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import BIGINT, SALES_ENDPOINT
 from tillhouse.functions import strict_json
+from tillhouse.functions.evaluation import once
 from tillhouse.operators.ordered import running_sum
 from tillhouse.operators.rows import last_per_key
 from tillhouse.runtime import ship_code_with_tasks
@@ -23,7 +24,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     links = pages.where(F.col("endpoint") == SALES_ENDPOINT).select(
         "response_id",
         "start_sales_id",
-        F.explode_outer(F.array(F.array_max(ids) + 1)).alias("next_start"),
+        once(F.array_max(ids) + 1).alias("next_start"),
         F.size(F.array_compact("items")).alias("sale_count"),
     )
     moving = links.where(F.col("next_start") > F.col("start_sales_id"))

@@ -9,9 +9,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.datasets import CATALOGS, HEADERS, LINES, SALE, Dataset
 from tillhouse.functions import strict_json
+from tillhouse.functions.evaluation import once
 from tillhouse.functions.labels import first_that_applies
 from tillhouse.functions.stamps import batch_name, batch_name_at, new_stamps
 from tillhouse.functions.times import instant, iso_instant
@@ -61,10 +63,9 @@ def extract_loadable_catalog(
     source: PagedSource, lake: Lakehouse, catalog: Dataset, run_ts: datetime
 ) -> None:
     """Land one batch of a catalog that is sure to load: declared fields only, each key once."""
-    with _opened(source.catalog_pages(catalog), lake, catalog.name) as pages:
-        records = _typed_records(pages, strict_json.fields(F.col("record"), catalog.payload))
-        usable = _screen(records, lake, catalog.name, {"null_key": has_null_key(catalog)})
-        _land_together(lake, {catalog: last_per_key(usable, catalog.keys, FETCH_ORDER)}, run_ts)
+    responses, objections = source.catalog_pages(catalog), {"null_key": has_null_key(catalog)}
+    with _screened(responses, catalog.payload, objections, lake, catalog.name) as records:
+        _land_together(lake, {catalog: _last_usable(records, catalog.keys)}, run_ts)
 
 
 def ingest_sales(
@@ -82,15 +83,13 @@ def ingest_sales(
     if loadable_only:
         objections["bad_time"] = sold_at.isNotNull() & iso_instant(sold_at).isNull()
 
-    with _opened(source.sales_pages(start), lake, cursor.SALES) as pages:
-        sales = _typed_records(pages, strict_json.fields(F.col("record"), SALE))
-        due = sales.where(sale_id.isNull() | (sale_id >= start))
-        usable = _screen(due, lake, cursor.SALES, objections)
-        top_id = due.agg(F.max("id")).first()[0]
+    due = sale_id.isNull() | (sale_id >= start)
+    with _screened(source.sales_pages(start), SALE, objections, lake, cursor.SALES, due) as sales:
+        top_id = sales.agg(F.max("id")).first()[0]
         if top_id is None:
             log.info("no sales from id %d on", start)
             return None
-        name = land_sales(lake, last_per_key(usable, ["id"], FETCH_ORDER), run_ts).name
+        name = land_sales(lake, _last_usable(sales, ["id"]), run_ts).name
     cursor.set_cursor(lake, top_id + 1, run_ts)
     log.info("landed sales %d to %d as %s", start, top_id, name)
     return name
@@ -130,12 +129,11 @@ def read_landed(lake: Lakehouse, dataset: Dataset, names: Sequence[str]) -> Data
     """Batches landed here, with times still as text and undeclared names in ``extra_fields``."""
     # The stamps are a line's last two fields, so like-named ones from the source count as extra.
     written = F.json_object_keys("raw_line")
-    sent = F.slice(written, 1, F.size(written) - 2)
-    extra = F.sort_array(F.array_except(sent, F.lit(dataset.payload.fieldNames())))
-    return strict_json.with_record(lake.bronze(dataset).read(names), "raw_line").select(
-        "file_name",
-        *strict_json.fields(F.col("record"), dataset.landed_schema),
-        extra.alias("extra_fields"),
+    names_sent = F.slice(written, 1, F.size(written) - 2)
+    extra = F.sort_array(F.array_except(names_sent, F.lit(dataset.payload.names)))
+    lines = lake.bronze(dataset).read(names)
+    return strict_json.with_fields(lines, "raw_line", dataset.landed_schema).select(
+        "file_name", *dataset.columns, extra.alias("extra_fields")
     )
 
 
@@ -160,20 +158,35 @@ def _report(pages: DataFrame, lake: Lakehouse, subject: str) -> None:
         lake.set_aside(f"{subject}_responses", envelopes.failed_responses(pages), _RESPONSE)
 
 
-def _typed_records(pages: DataFrame, fields: Sequence[Column]) -> DataFrame:
-    return envelopes.records(pages, "run_ts").select("*", *fields)
+@contextmanager
+def _screened(
+    responses: DataFrame,
+    schema: StructType,
+    objections: Mapping[str, Column],
+    lake: Lakehouse,
+    subject: str,
+    wanted: Column | bool = True,
+) -> Iterator[DataFrame]:
+    """The wanted records, typed. Those that meet an objection get a ``reason`` and are set aside."""
+    record, objected = F.col("record"), F.col("reason").isNotNull()
+    with _opened(responses, lake, subject) as pages:
+        judged = (
+            envelopes.records(pages, "run_ts")
+            .withColumn("fields", once(F.struct(strict_json.fields(record, schema))))
+            .select("run_ts", *FETCH_ORDER, "record", "fields.*")
+            .where(F.lit(wanted))
+            .withColumn("reason", first_that_applies(objections))
+            .withColumn("record", F.when(objected, F.to_json(record)))
+        )
+        with cached(judged):
+            unusable = judged.where(objected).select(*_RESPONSE, "position", "reason", "record")
+            lake.set_aside(f"{subject}_records", unusable, _RESPONSE)
+            yield judged
 
 
-def _screen(
-    records: DataFrame, lake: Lakehouse, subject: str, objections: Mapping[str, Column]
-) -> DataFrame:
-    """Quarantine the records that meet an objection, and return the others."""
-    judged = records.withColumn("reason", first_that_applies(objections))
-    unusable = judged.where(F.col("reason").isNotNull()).select(
-        *_RESPONSE, "position", "reason", F.to_json("record").alias("record")
-    )
-    lake.set_aside(f"{subject}_records", unusable, _RESPONSE)
-    return judged.where(F.col("reason").isNull()).drop("reason", "record", "run_ts")
+def _last_usable(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    usable = records.where(F.col("reason").isNull()).drop("reason", "record", "run_ts")
+    return last_per_key(usable, keys, FETCH_ORDER)
 
 
 def _land_together(

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, estimates, predictions, products
+from tillhouse.analytics.recommendations import recommend
 from tillhouse.datasets import CUSTOMERS, HEADERS, LINES, PRODUCTS
 from tillhouse.operators.models import priced_lines, sold_lines
 from tillhouse.sources.snapshot import Snapshot
@@ -94,7 +95,7 @@ def product_recommendations(
 ) -> DataFrame:
     """For each customer, ten catalog products that they had not bought by the cutoff."""
     snapshot = Snapshot(spark, folder)
-    return predictions.recommendations(_sold(snapshot), snapshot.silver(PRODUCTS), cutoff)
+    return recommend(_sold(snapshot), snapshot.silver(PRODUCTS), cutoff)
 
 
 def repeat_purchase_model(

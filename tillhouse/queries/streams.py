@@ -79,7 +79,7 @@ def stream_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw lines into typed tables. Returns those that went to quarantine instead."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.restore()
-    drain(quarantine.route_lines(snapshot.stream("bronze_text"), lake))
+    drain(quarantine.route_lines(snapshot.stream_raw_lines(), lake))
     return quarantine.all_faulty_lines(lake)
 
 

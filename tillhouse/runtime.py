@@ -15,18 +15,35 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# None of these changes a result.
+TUNING = {
     # One product or customer can hold a large share of the rows: always split its join partition.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default encoding, this one has the min/max statistics that time filters prune on.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM does not compile longer methods, and a stage that decodes JSON can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Also the smallest split. Sale lines take about six bytes each, so 4 MB would be a lot of work.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # Otherwise a small cached batch lands as one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the ``TUNING`` settings that the session has no value of its own for."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
-    """A builder with the recommended settings. Results are the same in any other session."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    """A builder for a session that shows times in UTC. Results are the same in any other."""
+    # Unlike the default encoding of instants, this one has statistics for filters to prune on.
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    )
 
 
 def utc_now() -> datetime:
@@ -37,6 +54,10 @@ def utc_now() -> datetime:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. Lineage is kept, so a lost executor only costs a recompute."""
+    # A new thread has no active session. Spark would then file the cache under a plan made with
+    # default settings, and never find it again.
+    session = rows.sparkSession._jsparkSession
+    session.setActiveSession(session)
     rows.persist()
     try:
         yield rows

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse import datasets
 from tillhouse.datasets import DATASETS, Dataset
 from tillhouse.functions.strict_json import json_line
-from tillhouse.runtime import in_parallel
+from tillhouse.runtime import in_parallel, tune
 from tillhouse.sources.api import RecordedApi
 from tillhouse.sources.files import Location
 from tillhouse.sources.lakehouse import Lakehouse
@@ -36,7 +36,7 @@ class Snapshot:
     """Reads ``<folder>/<table>.parquet`` with the declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.folder = Location(spark, folder)
 
     def read(self, table: str) -> DataFrame:
@@ -57,14 +57,14 @@ class Snapshot:
         return self.read("sale_feed")
 
     def responses(self) -> DataFrame:
-        return self._read_for_parsing("api_responses", "response_id")
+        return self._spread_if_small(self.read("api_responses"), "api_responses", "response_id")
 
     def api(self) -> RecordedApi:
         return RecordedApi(self.responses())
 
     def raw_lines(self) -> DataFrame:
         """The text lines of landed files that were never decoded."""
-        return self._read_for_parsing("bronze_text", "line_pos")
+        return self._spread_if_small(self.read("bronze_text"), "bronze_text", "line_pos")
 
     def restore(
         self, silver: Sequence[Dataset] = (), bronze: Sequence[Dataset] = (), state: bool = False
@@ -102,11 +102,12 @@ class Snapshot:
         lines = self.read("bronze_text").where(F.col("dataset") == dataset.table)
         lake.bronze(dataset).land(lines.repartitionByRange(*order).sortWithinPartitions(*order))
 
-    def stream(self, table: str) -> DataFrame:
-        """A table as a stream that delivers it in one go."""
+    def stream_raw_lines(self) -> DataFrame:
+        """The text lines as a stream that delivers them in one go."""
         # File streams take a folder or a pattern, and the table may be a single file.
-        pattern = self.folder / f"{{{table}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(pattern.path)
+        pattern = self.folder / "{bronze_text.parquet}"
+        lines = self.spark.readStream.schema(datasets.RAW_LINE).parquet(pattern.path)
+        return self._spread_if_small(lines, "bronze_text", "line_pos")
 
     def stream_feed(self, micro_batches: int) -> DataFrame:
         """The deliveries as a stream that arrives in about that many parts."""
@@ -117,12 +118,11 @@ class Snapshot:
         reader = self.spark.readStream.schema(datasets.DELIVERY)
         return reader.option("maxFilesPerTrigger", files_each).parquet(inbox)
 
-    def _read_for_parsing(self, table: str, spread_by: str) -> DataFrame:
-        """JSON text compresses so well that a table of few splits can be much work; spread it."""
-        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
-        if self._location(table).size() < cores * _TASK_BYTES:
-            return rows.repartition(cores, spread_by)
-        return rows
+    def _spread_if_small(self, rows: DataFrame, table: str, column: str) -> DataFrame:
+        """JSON text compresses so well that a table of few splits can be much work to parse."""
+        cores = self.spark.sparkContext.defaultParallelism
+        has_few_splits = self._location(table).size() < cores * _TASK_BYTES
+        return rows.repartition(cores, column) if has_few_splits else rows
 
     def _location(self, table: str) -> Location:
         return self.folder / f"{table}.parquet"
