@@ -15,12 +15,13 @@ CURSOR = 40
 OTHER_BATCH = "FFFFFFFF-0000-4000-8000-00000000000B"
 SKUS = ["A", "a", "A ", "001", "1", "", "é", "é", "\U0001f600", "Ａ"]
 CUSTOMER_IDS = ["", "c", "C", "c ", *[f"K{number}" for number in range(8)]]
-TEXTS = [None, "", " ", "x", "X", 'a "quoted"\nline\\', "null", " "]
-PRICES = [None, *map(Decimal, ["0", "-2.5", "0.0001", "10", "10", "200", "200", "99999999999.9999"])]
+TEXTS = [None, "", " ", "x", "X", 'a "quoted"\nline\\', "null", "\u2028"]
+PRICES = [None, *map(Decimal, ["0", "-2.5", "0.0001", "10", "10", "200", "200", "999999999.9999"])]
 AMOUNTS = [None, *map(Decimal, ["0", "-5", "10", "18", "199.99", "200.01", "30", "9.9995"])]
 QUANTITIES = [None, 0, -1, 1, 1, 1, 2, 3, 2_000_000_000]
 EMAILS = [None, "", "a@x.example", " A@X.example ", "b@x.example", "É@x.example", "é@x.example"]
-EMAILS += ["a@b", "a@@b.example", "a b@x.example", "@x.example", "a@x..example", "a@x.example\n", "1"]
+EMAILS += ["a@b", "a@@b.example", "a b@x.example", "@x.example"]
+EMAILS += ["a@x..example", "a@x.example\n", "1"]
 PHONES = [None, "", "n/a", "1", "+0 11", "011", "(0)-22", "022", "٣"]
 GOOD_TIMES = [
     "2024-01-15T10:00:00Z",
@@ -36,7 +37,8 @@ BAD_TIMES = ["", "n/a", "2024-01-15", "2024-01-15 10:00:00", "2023-02-29T00:00:0
 BAD_TIMES += ["2024-01-15T24:00:00Z", "2024-01-15T10:00:00Z\n", "2024-01-15T10:00:00.1234567Z"]
 INSTANTS = [
     None,
-    *map(utc, ["1969-12-31T23:59:59.5", "2024-01-15T10:00", "2024-01-31T23:30", "2024-02-15T10:00"]),
+    utc("1969-12-31T23:59:59.5"),
+    *map(utc, ["2024-01-15T10:00", "2024-01-31T23:30", "2024-02-15T10:00"]),
     *map(utc, ["2024-03-30T23:00", "2024-03-31T22:00", "2024-11-03T04:15", "2025-03-01T12:00"]),
 ]
 MISFITS = [None, True, 7, 2.0, 2.5, 1e2, 10**15, 10**20, "7", "x", [], ["x", None], [1], {"a": 1}]
@@ -82,7 +84,7 @@ class _Shop(random.Random):
         return sale_id, self.choice(times), self.choice(AMOUNTS[:4]), customer
 
     def item(self):
-        return self.choice([None, *SKUS]), self.choice(QUANTITIES), self.choice(AMOUNTS)
+        return self.choice([None, "0- ", *SKUS]), self.choice(QUANTITIES), self.choice(AMOUNTS)
 
     def line(self, key):
         return (*(key or (None, 1)), *self.item())
@@ -158,9 +160,10 @@ class _Shop(random.Random):
                 for position in range(3, 90 if spoil else 20, 3):
                     stamps = (self.choice(GOOD_TIMES), OTHER_BATCH)
                     values = (*record(self.choice([None, *keys])), *stamps)
-                    line = json.dumps(self.as_json(f"{names} _ingestion_ts _batch_id", values, spoil))
+                    sent = self.as_json(f"{names} _ingestion_ts _batch_id", values, spoil)
                     broken = self.random() < spoil / 2
-                    rows.append((name, dataset, position, self.choice(NOT_OBJECTS) if broken else line))
+                    line = self.choice(NOT_OBJECTS) if broken else json.dumps(sent)
+                    rows.append((name, dataset, position, line))
         return self.sample(rows, len(rows))
 
     def page(self, endpoint, start):

@@ -69,7 +69,8 @@ def test_http_outcomes_become_a_status_and_a_body(monkeypatch):
     class Answer(io.BytesIO):
         status = 200
 
-    outcomes = iter([Answer("é".encode()), HTTPError(URL, 401, "no", {}, None), TimeoutError("late")])
+    refusal = HTTPError(URL, 401, "no", {}, None)
+    outcomes = iter([Answer("é".encode()), refusal, TimeoutError("late")])
 
     def urlopen(request, timeout):
         assert (request.unredirected_hdrs, timeout) == ({"Authorization": KEY}, 30)

@@ -1,4 +1,4 @@
-"""Results that cannot be stated exactly: judged by error bounds and by held-out sales."""
+"""Results that cannot be stated exactly: tested by error bounds and on held-out sales."""
 
 import math
 import random
@@ -74,7 +74,7 @@ def test_best_sellers_are_all_found(spark, snapshot_folder, snapshot):
 
 
 def test_best_sellers_stand_out_among_more_products_than_the_sketch_holds(spark):
-    counts = Counter({"in": 2500, "out": 1999, "hot": 195_501, **{str(n): 1 for n in range(300_000)}})
+    counts = Counter({"in": 2500, "out": 1999, "hot": 195_501}) + Counter(map(str, range(300_000)))
     lines = frame(spark, "product_sku string", [(sku,) for sku in counts.elements()])
     assert_best_sellers(estimates.best_sellers(lines.repartition(8)), counts)
 
@@ -122,7 +122,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, snapshot_fo
     folder = snapshot_folder(snapshot)
     listed = "product_sku IN (SELECT product_sku FROM silver_products)"
     owned, later = defaultdict(set), set()
-    for who, sku, when in table(folder, "customer_id,product_sku,datetime", shared_sql.fact(), listed):
+    purchases = table(folder, "customer_id,product_sku,datetime", shared_sql.fact(), listed)
+    for who, sku, when in purchases:
         if when < CUSTOMER_CUTOFF:
             owned[who].add(sku)
         else:

@@ -31,7 +31,7 @@ def test_a_catalog_lands_as_sent_with_one_batch_per_run(spark, lake):
     names = extract.extract_catalog(api, lake, PRODUCTS)
 
     assert names == ["20250301_120000.ndjson", "20250301_130000.ndjson"]
-    (_, first), (_, second) = rows_of(lake.bronze(PRODUCTS).read(names[:1]))
+    (first,), (second,) = rows_of(lake.bronze(PRODUCTS).read(names[:1]), "raw_line")
     assert first == second and "crème" in first
     assert {k: v for k, v in json.loads(first).items() if k not in STAMPS} == record
 
@@ -74,7 +74,7 @@ def test_sales_land_from_the_cursor_on_under_one_name_and_stamp(spark, lake):
     assert quarantined(lake, "sales_records", "position", "reason") == [(4, "null_key")]
 
 
-@pytest.mark.parametrize("step", ["bronze/sales_customer", "bronze/sales_product", "ingestion_state"])
+@pytest.mark.parametrize("step", ["sales_customer", "sales_product", "ingestion_state"])
 def test_a_stopped_ingest_loses_no_sale(spark, lake, stop_before, step):
     api = recording(spark, ("/sales", [sale(1), sale(2)]))
     stop_before(step)
@@ -101,4 +101,5 @@ def test_setting_the_cursor_can_lower_it_but_advancing_cannot(spark, lake):
     cursor.advance_cursor(lake, 250, RUN)
     assert cursor.start_id(lake.state().read()) == 251
     cursor.set_cursor(lake, 100, LATER)
-    assert rows_of(lake.state().read()) == [("other", 9, None, None), ("sales", 100, LATER, "upsert")]
+    other, sales = rows_of(lake.state().read())
+    assert (other, sales) == (("other", 9, None, None), ("sales", 100, LATER, "upsert"))

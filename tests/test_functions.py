@@ -37,7 +37,8 @@ def test_iso_times_are_read_as_instants(spark):
 
 def test_anything_else_is_no_time(spark):
     others = [None, "", "2024-03-10", "2024-03-10 02:30:00", " 2024-03-10T02:30:00", "now"]
-    others += ["2023-02-29T00:00:00", "2024-03-10T24:00:00", "2024-03-10T02:30:60", "2024-3-1T2:3:0"]
+    others += ["2023-02-29T00:00:00", "2024-03-10T24:00:00", "2024-03-10T02:30:60"]
+    others += ["2024-3-1T2:3:0"]
     others += [f"2024-03-10T02:30:00{end}" for end in ("z", "+0100", "+01", "UTC", ".", "Z\n")]
     others += ["0000-01-01T00:00:00Z", "2024-03-10T02:30:00+01:60", "2024-03-10T02:30:00.1234567"]
     assert applied(spark, times.iso_instant, others) == [None] * len(others)

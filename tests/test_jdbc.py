@@ -1,6 +1,7 @@
 """The database is Derby, embedded in the test's own process."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import frame, rows_of
 from tillhouse.datasets import LINES, PRODUCTS
@@ -18,6 +19,20 @@ def test_a_rerun_completes_a_half_done_export(spark, snapshot_folder, snapshot,
     assert rows_of(database.read(dataset.table, dataset.keys[0])) == rows_of(rows)
 
 
+def test_an_export_survives_a_task_that_committed_and_was_run_again(spark, monkeypatch):
+    rows = frame(spark, LINES.schema, [(sale_id, 1) for sale_id in range(30)])
+    database, write = jdbc.embedded_database(spark, LINES), DataFrameWriter.jdbc
+
+    def write_after_an_unnoticed_commit(writer, *arguments):
+        monkeypatch.undo()
+        write(rows.limit(3).write, *arguments)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_after_an_unnoticed_commit)
+    database.append(rows, LINES.table, LINES.keys)
+    assert rows_of(database.read(LINES.table, "sale_id")) == rows_of(rows)
+
+
 def test_a_missing_table_is_not_created(spark):
     database = jdbc.embedded_database(spark, LINES)
     with pytest.raises(Exception, match="does not exist"):

@@ -46,7 +46,8 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, series):
 
 def test_percentiles_are_exact(spark, series):
     shares = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
-    result = rows_of(ordered.exact_percentiles(frame(spark, SERIES, series), ["key"], "value", shares))
+    rows = frame(spark, SERIES, series)
+    result = rows_of(ordered.exact_percentiles(rows, ["key"], "value", shares))
     assert len(result) == 4
     for key, *found in result:
         values = sorted(value for k, _, value in series if k == key and value is not None)
@@ -59,8 +60,8 @@ def test_as_of_join_takes_the_latest_observation_and_the_greatest_of_a_tie(spark
     result = ordered.as_of_join(lookups, frame(spark, SERIES, observed), "key", "time", "value")
 
     def known(key, time):
-        earlier = [(t, v) for k, t, v in observed if key and k == key and t <= time and v is not None]
-        return max(earlier, default=(None, None))[1]
+        earlier = [(t, v) for k, t, v in observed if k == key and t <= time and v is not None]
+        return max(earlier)[1] if key and earlier else None
 
     assert Counter(rows_of(result)) == {(k, t, known(k, t)): 2 for k, t, _ in series}
 

@@ -6,11 +6,12 @@
 import importlib
 import os
 import pkgutil
+import re
 import uuid
 
 import pytest
 
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, plan_of, rows_of, run_sql
 from tillhouse import queries
 
 SNAPSHOTS = os.environ.get("TEST_SNAPSHOTS", "sf0.001,awkward,empty").split(",")
@@ -34,6 +35,7 @@ def test_query_matches_sql(spark, snapshot_folder, snapshot, query, statement):
         assert_one_new_id_per_batch(result)
         result = result.drop("_batch_id")
     assert_same_table(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 def assert_one_new_id_per_batch(result):

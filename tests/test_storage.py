@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, drop_file, frame, rows_of
 from tillhouse.datasets import BIGINT, PRODUCTS, TEXT, schema_of
 from tillhouse.errors import MissingBatchError, SettingsError
+from tillhouse.sources.landing import numbered_lines
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import Table
 
@@ -31,7 +32,8 @@ def test_declaring_again_changes_nothing_and_tables_are_visible_to_sql(spark, la
     lake.declare()
     lake.silver(PRODUCTS).replace(frame(spark, PRODUCTS.schema, [("A",)]))
     lake.declare()
-    assert len(lake.register_views()) == 5
+    lake.register_views()
+    assert len(lake.tables()) == 5
     assert rows_of(spark.sql("SELECT product_sku FROM silver_products")) == [("A",)]
     assert rows_of(spark.sql("SELECT * FROM meta_ingestion_state")) == []
 
@@ -78,7 +80,8 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table, tmp_
     table.upsert(frame(spark, SCHEMA, [(5, None), (1000, "new")]))
 
     assert len(files & set(table.read().inputFiles())) == 3
-    assert rows_of(table.read()) == [*((i, None if i == 5 else "old") for i in range(400)), (1000, "new")]
+    expected = dict.fromkeys(range(400), "old") | {5: None, 1000: "new"}
+    assert rows_of(table.read()) == list(expected.items())
     assert spark.read.parquet(adopted).count() == 400
 
 
@@ -93,6 +96,19 @@ def test_rows_written_between_versions(spark, table):
     assert table.marks() == {"origin": "seed", "step": 4}
 
 
+def test_only_folders_that_no_kept_version_uses_are_expired(spark, table, tmp_path):
+    adopted = str(tmp_path / "adopted")
+    frame(spark, SCHEMA, [(0, "a")]).write.parquet(adopted)
+    table.adopt(adopted)
+    table.replace(frame(spark, SCHEMA, [(0, "replaced")]))
+    table.replace(spark.range(4, numPartitions=4).withColumn("value", F.lit("partly kept")))
+    table.upsert(frame(spark, SCHEMA, [(1, "new")]))
+
+    assert table.expired_folders(keep_versions=3) == []
+    (expired,) = table.expired_folders(keep_versions=1)
+    assert rows_of(spark.read.parquet(expired)) == [(0, "replaced")]
+
+
 def test_the_newest_batch_is_chosen_by_name_alone(lake):
     folder = lake.bronze(PRODUCTS)
     with pytest.raises(MissingBatchError):
@@ -102,7 +118,7 @@ def test_the_newest_batch_is_chosen_by_name_alone(lake):
     drop_file(lake, PRODUCTS, "20250101_000000.ndjson", "old")
     drop_file(lake, PRODUCTS, "20250103_000000.ndjson.tmp", "unfinished")
     lines = folder.read([folder.newest()])
-    assert rows_of(lines) == [(newer.name, "new")]
+    assert rows_of(lines.drop("piece")) == [(newer.name, "new")]
     assert len(lines.inputFiles()) == 1
 
 
@@ -112,22 +128,26 @@ def test_batches_of_the_same_second_are_all_kept_in_order(spark, lake):
         folder.land(frame(spark, LINES, [("20250101_000000.ndjson", text)]))
     folder.land(frame(spark, LINES, [("20250101_000001.ndjson", "d")]))
     assert folder.land(frame(spark, LINES, [])) == []
-    assert [line for _, line in rows_of(folder.read(folder.batches()))] == list("abcd")
+    assert [line for _, line, _ in rows_of(folder.read(folder.batches()))] == list("abcd")
 
 
 def test_odd_names_and_text_survive_landing(spark, lake):
     lines = sorted([("a b+c%20[1].ndjson", "é\r😀"), ("products.ndjson", " x ")])
     folder = lake.bronze(PRODUCTS)
-    assert rows_of(folder.read(folder.land(frame(spark, LINES, lines)))) == lines
+    assert rows_of(folder.read(folder.land(frame(spark, LINES, lines))).drop("piece")) == lines
+
 
+def test_lines_are_numbered_across_part_files_and_tasks(spark, lake, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+    folder, numbers = lake.bronze(PRODUCTS), range(1, 2001)
+    drop_file(lake, PRODUCTS, "1.ndjson", *map(str, numbers))
+    in_parts = spark.range(1, 2001, numPartitions=3)
+    folder.land(in_parts.selectExpr("'2.ndjson' AS file_name", "string(id) AS raw_line"))
 
-def test_line_order_holds_when_a_file_is_split_over_tasks(lake, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "500"})
-    texts = [str(number) for number in range(2000)]
-    drop_file(lake, PRODUCTS, "1.ndjson", *texts)
-    lines = lake.bronze(PRODUCTS).read(["1.ndjson"], with_order=True)
-    assert lines.rdd.getNumPartitions() > 10
-    assert [row.raw_line for row in lines.orderBy("line_order").collect()] == texts
+    lines = folder.read(folder.batches())
+    assert lines.select("piece").distinct().count() > 15
+    with numbered_lines(lines) as numbered:
+        assert rows_of(numbered) == [(f, n, str(n)) for f in folder.batches() for n in numbers]
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

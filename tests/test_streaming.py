@@ -30,9 +30,10 @@ def drain_with_stop(monkeypatch):
                 raise Stopped(table_name)
 
         writer = start_stream()
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, "_commit", commit_then_stop)
-            drain(writer)
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                drain(writer)
         drain(start_stream())
 
     return run
@@ -63,7 +64,7 @@ def test_the_loader_goes_on_past_a_rejected_batch_and_a_stop(lake, drain_with_st
 
     assert rows_of(lake.silver(HEADERS).read(), "id", "customer_id") == [(1, "new"), (8, None)]
     assert cursor.stored_cursor(lake.state().read()) == 8
-    assert lake.table("quarantine", HEADERS.table).read().count() == 2
+    assert lake.table("quarantine", "sales_customer_batches").read().count() == 2
 
 
 def test_a_late_snapshot_does_not_overwrite_a_newer_one(spark, lake, drain_with_stop):
@@ -152,6 +153,19 @@ def test_every_line_reaches_exactly_one_output(spark, lake, snapshot_folder, dra
     assert sorted(routed) == rows_of(finished_lines(snapshot.raw_lines()).where(~is_blank()), *line)
 
 
+def test_lines_are_routed_straight_from_the_landing_folders(lake):
+    drop_file(lake, PRODUCTS, "1.ndjson", {"product_sku": "A"}, "", "made-up damage")
+    drain(quarantine.route_landed_lines(lake))
+    drop_file(lake, LINES, "1.ndjson", "{}")
+    drain(quarantine.route_landed_lines(lake))
+
+    assert rows_of(quarantine.sound_lines(lake, PRODUCTS).read(), "product_sku") == [("A",)]
+    assert rows_of(quarantine.all_faulty_lines(lake)) == [
+        ("products", "1.ndjson", 3, "malformed", "made-up damage"),
+        ("sales_product", "1.ndjson", 1, "null_key", "{}"),
+    ]
+
+
 def test_a_sink_refuses_a_stream_that_lost_its_checkpoint(spark, lake):
     sink, rows = lake.gold("events"), spark.range(1)
     MicroBatch(rows, "first", 0).append_once(sink, rows)

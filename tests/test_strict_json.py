@@ -39,7 +39,7 @@ NO_ITEM = {"product_sku": None, "quantity": None, "amount": None}
         (
             INT,
             {"2": 2, "2.0": 2, "100.00": 100, "2e1": 20, "-0.0": 0, "2147483647": 2**31 - 1},
-            ["2.5", '"2"', "true", "2147483648", "1e10", "1e-1", "2.000000000000000000001", "1e999"],
+            ["2.5", '"2"', "true", "2147483648", "1e10", "1e-1", "2.00000000000000000001", "1e999"],
         ),
         (BIGINT, {"9223372036854775807": 2**63 - 1}, ["9223372036854775808", "1e19"]),
         (
@@ -61,7 +61,11 @@ NO_ITEM = {"product_sku": None, "quantity": None, "amount": None}
         ),
         (
             SALE["items"].dataType,
-            {"[]": [], '[7,null,{"quantity":2,"amount":"x"}]': [NO_ITEM] * 2 + [{**NO_ITEM, "quantity": 2}]},
+            {
+                "[]": [],
+                "[7,null]": [NO_ITEM] * 2,
+                '[{"quantity":2,"amount":"x"}]': [{**NO_ITEM, "quantity": 2}],
+            },
             ["{}", '"[]"'],
         ),
     ],

@@ -94,7 +94,7 @@ def _step(factor: Column) -> Column:
 
 
 def _surprise(signal: str, histogram: dict[int, int]) -> Column:
-    """Look a sale's step up. A higher step is more extreme, except that for hours a rarer one is."""
+    """Look a sale's step up. A higher step is more extreme; among hours, a rarer one is."""
     extremeness = {step: -count if signal == "hour" else step for step, count in histogram.items()}
     sales_at = Counter()
     for step, count in histogram.items():

@@ -44,7 +44,8 @@ def value_scores(customers: DataFrame, headers: DataFrame, lines: DataFrame) ->
         "monetary_score": F.col("revenue"),
     }
     values = buyers.withColumns(measures).unpivot([], list(measures), "score", "value")
-    cut_offs = {r[0]: r[1:] for r in exact_percentiles(values, ["score"], "value", _FIFTHS).collect()}
+    fifths = exact_percentiles(values, ["score"], "value", _FIFTHS)
+    cut_offs = {score: cuts for score, *cuts in fifths.collect()}
     scores = {
         score: sum(((value > cut).cast("int") for cut in cut_offs.get(score, ())), F.lit(1))
         for score, value in measures.items()

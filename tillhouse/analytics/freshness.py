@@ -9,7 +9,7 @@ from tillhouse.datasets import INGESTION_TS
 from tillhouse.functions.times import SECONDS_PER_DAY, utc_date
 from tillhouse.operators.ordered import exact_percentiles
 
-_LAG_PERCENTILES = {"median_lag": Fraction(1, 2), "p99_lag": Fraction(99, 100), "max_lag": Fraction(1)}
+_LAGS = {"median_lag": Fraction(1, 2), "p99_lag": Fraction(99, 100), "max_lag": Fraction(1)}
 
 
 def late_arrivals(headers: DataFrame, late_after_seconds: int = SECONDS_PER_DAY) -> DataFrame:
@@ -31,4 +31,4 @@ def late_arrivals(headers: DataFrame, late_after_seconds: int = SECONDS_PER_DAY)
             F.count("restated_day").alias("days_restated"),
         )
     )
-    return counts.join(exact_percentiles(lags, ["load_date"], "lag", _LAG_PERCENTILES), "load_date")
+    return counts.join(exact_percentiles(lags, ["load_date"], "lag", _LAGS), "load_date")

@@ -1,4 +1,4 @@
-"""Forecasts of demand and of repeat purchases. Each learns only from sales before its ``cutoff``."""
+"""Forecasts of demand and repeat purchases, learned only from sales before a ``cutoff``."""
 
 from datetime import datetime
 

@@ -21,7 +21,7 @@ from tillhouse.sources.jdbc import Database
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.paged_sales import DEFAULT_OPTIONS
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.streaming import fact, loads, prices, sales_source, totals
+from tillhouse.streaming import fact, loads, prices, quarantine, sales_source, totals
 from tillhouse.streaming.micro_batches import drain
 
 log = logging.getLogger(__name__)
@@ -34,12 +34,17 @@ _PAGING = {
     "max_ids": "widest range of sale ids in one poll",
     "tasks": "requests in flight",
 }
-_LOADERS = {"pending": load.load_pending, "newest": load.load_newest, "lines": load.load_sound_lines}
+_LOADERS = {
+    "pending": load.load_pending,
+    "newest": load.load_newest,
+    "sound-lines": load.load_sound_lines,
+}
 _BRONZE_STREAMS = {
     **{f"load-{d.name}": partial(loads.bronze_to_silver, dataset=d) for d in DATASETS},
     "customer-dimension": loads.customer_dimension,
     "sales-items": fact.sales_items,
     "price-changes": prices.watch_prices,
+    "route-lines": quarantine.route_landed_lines,
 }
 _FEED_STREAMS = {"calendar-kpis": totals.CALENDAR_KPIS, "hourly-arrivals": totals.HOURLY_ARRIVALS}
 
@@ -115,6 +120,13 @@ def _compact(lake: Lakehouse, options: Options) -> None:
         lake.silver(_DATASETS[name]).compact()
 
 
+def _expired(lake: Lakehouse, options: Options) -> None:
+    """Print the folders that only old table versions use. Nothing is deleted."""
+    for table in lake.tables().values():
+        for folder in table.expired_folders(options.keep):
+            print(folder)
+
+
 def _export(lake: Lakehouse, options: Options) -> None:
     """Append a silver table's new keys to a table of the database in spark.tillhouse.jdbc.url."""
     dataset = _DATASETS[options.name]
@@ -198,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     rewinding.add_argument("--to", type=int, help="the next sale id to fetch")
     rewinding.add_argument("--note")
     compacting = command("compact", _compact)
+    command("expired", _expired).add_argument("--keep", type=int, default=48, help="versions")
     exporting = command("export", _export)
     exporting.add_argument("name", choices=_DATASETS)
     exporting.add_argument("--table", help="default: the silver table's name")

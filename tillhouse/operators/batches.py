@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import BATCH_ID, BIGINT, CATALOGS, INGESTION_TS, Dataset
-from tillhouse.functions.labels import all_that_apply, key_text
+from tillhouse.functions.labels import all_that_apply, first_that_applies, key_text
 from tillhouse.operators.conform import FAULTS, has_null_key, require_keys
 from tillhouse.operators.rows import union_all
 
@@ -76,6 +76,25 @@ def cursor_trail(header_verdicts: DataFrame, stored_cursor: int | None) -> DataF
     )
 
 
+def sales_batch_pairs(header_verdicts: DataFrame, line_verdicts: DataFrame) -> DataFrame:
+    """Per sales batch, which of its two files would load, and what stops the other.
+
+    The two are checked separately, so one can load alone. That leaves headers without lines, or
+    lines that never reach the fact.
+    """
+
+    def half(verdicts: DataFrame, name: str) -> DataFrame:
+        columns = verdicts.select("file_name", "batch_rows", "reasons")
+        return columns.toDF("file_name", f"{name}_rows", f"{name}_reasons")
+
+    pairs = half(header_verdicts, "header").join(half(line_verdicts, "line"), "file_name", "full")
+    reasons = {n: F.coalesce(n, F.lit(["missing"])) for n in ("header_reasons", "line_reasons")}
+    headers_load, lines_load = (F.size(name) == 0 for name in reasons)
+    loads = {"both": headers_load & lines_load, "headers": headers_load, "lines": lines_load}
+    complete = pairs.fillna(0).withColumns(reasons)
+    return complete.withColumn("loads", first_that_applies(loads, otherwise="neither"))
+
+
 def change_counts(conformed: DataFrame, stored: DataFrame, dataset: Dataset) -> DataFrame:
     """Per file, the keys it would insert, update or leave, if all were loaded in name order."""
     verdicts = batch_verdicts(conformed, dataset).select("file_name", "batch_rows", "accepted")

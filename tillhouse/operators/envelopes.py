@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import BIGINT, CATALOGS, SALE, TEXT
 from tillhouse.functions import strict_json
 from tillhouse.functions.labels import first_that_applies
+from tillhouse.functions.times import utc_date
 
 FETCH_ORDER = ("response_id", "position")
+OUTCOMES = ("ok", "empty", "bad_items", "malformed", "http_error", "unauthorized", "no_answer")
 
 
 def is_good() -> Column:
@@ -66,6 +68,15 @@ def nested_sales(pages: DataFrame, *keep: str) -> DataFrame:
     return records(pages, *keep).select(*FETCH_ORDER, *keep, *sale)
 
 
+def daily_health(pages: DataFrame) -> DataFrame:
+    """Per endpoint and UTC day, the calls by outcome and the records on their pages."""
+    return pages.groupBy("endpoint", utc_date("run_ts").alias("run_date")).agg(
+        F.count("*").alias("calls"),
+        *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES],
+        F.zeroifnull(F.sum("record_count")).alias("records"),
+    )
+
+
 def catalog_shortfall(pages: DataFrame) -> DataFrame:
     """Per catalog run, the distinct keys received against the number the source claims to hold.
 

@@ -1,14 +1,18 @@
 """Audits of the sales tables for faults that key checks cannot see."""
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import SALE_ITEM
+from tillhouse.datasets import MONEY_TOTAL, SALE_ITEM
 from tillhouse.functions.labels import all_that_apply, first_that_applies
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.strict_json import json_line
-from tillhouse.functions.times import iso_instant, utc_month
+from tillhouse.functions.times import iso_instant, utc_date, utc_month
+from tillhouse.operators.models import sold_lines
 from tillhouse.operators.ordered import running_sum
+from tillhouse.operators.rows import union_all
 from tillhouse.operators.sales import latest_deliveries, sale_lines
 from tillhouse.sources.scratch import materialize
 
@@ -20,7 +24,7 @@ def total_mismatches(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.count_if(F.col("amount").isNull()).alias("null_amounts"),
         F.sum("amount").alias("line_total"),
     )
-    difference = (F.col("total_amount") - F.col("line_total")).cast("decimal(28,4)")
+    difference = (F.col("total_amount") - F.col("line_total")).cast(MONEY_TOTAL)
     return (
         headers.select("id", "total_amount")
         .join(per_sale, "id", "left")
@@ -147,6 +151,51 @@ def double_bookings(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def overstated_revenue(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per UTC day, the revenue that the marts report, and how much of it should not count.
+
+    The lines of a double-booked sale are not counted a second time for being stale.
+    """
+    copies = materialize(double_bookings(headers, lines).withColumnRenamed("id", "sale_id"))
+    stale = stale_trailing_lines(lines, headers).join(copies, "sale_id", "left_anti")
+    amounts = union_all(
+        [
+            lines.groupBy("sale_id").agg(F.sum("amount").alias("reported")),
+            copies.select("sale_id", F.col("line_total").alias("double_booked")),
+            stale.select("sale_id", F.col("amount").alias("stale")),
+        ]
+    )
+    corrected = F.col("reported") - F.col("double_booked") - F.col("stale")
+    return (
+        sold_lines(amounts, headers)
+        .groupBy(utc_date("datetime").alias("sale_date"))
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in amounts.columns[1:]])
+        .withColumn("corrected", corrected.cast(MONEY_TOTAL))
+    )
+
+
+def misspelled_skus(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each unknown SKU on the lines, with the catalog SKU that it most likely stands for.
+
+    That is the only one, if there is just one, that differs in nothing but the case of A to Z,
+    spaces, dashes and leading zeros.
+    """
+    squeezed = F.translate("product_sku", string.ascii_lowercase + " -", string.ascii_uppercase)
+    core = F.regexp_replace(squeezed, "^0+", "").alias("core")
+    listed = products.groupBy(core).agg(
+        F.when(F.count("*") == 1, F.min("product_sku")).alias("likely_sku")
+    )
+    return (
+        lines.where(F.col("product_sku").isNotNull())
+        .groupBy("product_sku")
+        .agg(F.count("*").alias("line_count"), or_zero(F.sum("amount")).alias("amount"))
+        .join(products, "product_sku", "left_anti")
+        .select("*", core)
+        .join(listed, "core", "left")
+        .select("product_sku", "likely_sku", "line_count", "amount")
+    )
+
+
 def _with_line_digest(lines: DataFrame, sale: list[str]) -> DataFrame:
     """Per sale, its line total and 240 bits of the XOR of the SHA-256 of its numbered lines."""
     # Line numbers may have holes, and only their order matters.

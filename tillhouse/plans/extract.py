@@ -167,7 +167,7 @@ def _screened(
     subject: str,
     wanted: Column | bool = True,
 ) -> Iterator[DataFrame]:
-    """The wanted records, typed. Those that meet an objection get a ``reason`` and are set aside."""
+    """The wanted records, typed. Any that meet an objection get a ``reason`` and are set aside."""
     record, objected = F.col("record"), F.col("reason").isNotNull()
     with _opened(responses, lake, subject) as pages:
         judged = (

@@ -10,7 +10,7 @@ from tillhouse.sources.lakehouse import Lakehouse
 
 
 def separate_invalid(lake: Lakehouse, name: str, validated: DataFrame) -> DataFrame:
-    """Store ``checked.valid_<name>`` and ``quarantine.invalid_<name>``, and return both together."""
+    """Store ``checked.valid_<name>`` and ``quarantine.invalid_<name>``, and return both."""
     valid = lake.table("checked", f"valid_{name}")
     invalid = lake.table("quarantine", f"invalid_{name}")
     in_parallel(

@@ -42,6 +42,16 @@ def double_booked_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.double_bookings(*_sales(Snapshot(spark, folder)))
 
 
+def revenue_overstatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how much reported revenue comes from double bookings and stale trailing lines."""
+    return reconcile.overstated_revenue(*_sales(Snapshot(spark, folder)))
+
+
+def misspelled_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """The unknown SKUs on sale lines, what they are worth, and which product each likely means."""
+    return reconcile.misspelled_skus(*map(Snapshot(spark, folder).silver, (LINES, PRODUCTS)))
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per load day, how late its sales came and how many past days they restated."""
     return freshness.late_arrivals(Snapshot(spark, folder).silver(HEADERS))

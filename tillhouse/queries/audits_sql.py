@@ -1,5 +1,7 @@
 """What the audit queries return, in DuckDB SQL."""
 
+import string
+
 from tillhouse.queries import shared_sql as sql
 
 RECONCILE_SALE_TOTALS = f"""
@@ -68,12 +70,42 @@ WINDOW same AS (PARTITION BY customer_id, datetime, lines)
 QUALIFY id > first_id
 """
 
+REVENUE_OVERSTATEMENT = f"""
+WITH copies AS ({DOUBLE_BOOKED_SALES}), stale AS ({STALE_TRAILING_LINES}), marked AS (
+    SELECT {sql.utc("datetime")}::DATE AS sale_date, amount,
+        CASE WHEN sale_id IN (SELECT id FROM copies) THEN 'copy'
+            WHEN sales_item_id IN (SELECT {sql.key_text("lines")} FROM stale) THEN 'stale'
+            ELSE 'sound' END AS kind
+    FROM {sql.fact()}
+)
+SELECT sale_date, coalesce(sum(amount), 0)::{sql.TOTAL} AS reported,
+    coalesce(sum(amount) FILTER (kind = 'copy'), 0)::{sql.TOTAL} AS double_booked,
+    coalesce(sum(amount) FILTER (kind = 'stale'), 0)::{sql.TOTAL} AS stale,
+    coalesce(sum(amount) FILTER (kind = 'sound'), 0)::{sql.TOTAL} AS corrected
+FROM marked GROUP BY 1
+"""
+
+_SKU_CORE = f"""ltrim(translate(replace(replace(product_sku, ' ', ''), '-', ''),
+    '{string.ascii_lowercase}', '{string.ascii_uppercase}'), '0')"""
+
+MISSPELLED_SKUS = f"""
+SELECT product_sku,
+    (SELECT min(product_sku) FROM silver_products WHERE {_SKU_CORE} = core HAVING count(*) = 1)
+        AS likely_sku,
+    line_count, amount
+FROM (SELECT product_sku, {_SKU_CORE} AS core, count(*) AS line_count,
+          coalesce(sum(amount), 0)::{sql.TOTAL} AS amount
+      FROM silver_lines ANTI JOIN silver_products USING (product_sku)
+      WHERE product_sku IS NOT NULL GROUP BY 1)
+"""
+
 LATE_ARRIVALS = f"""
 SELECT load_date, count(*) AS sale_count, count(*) FILTER (lag > 86400) AS late_sales,
     count(DISTINCT sale_date) FILTER (lag > 86400) AS days_restated,
     list(lag ORDER BY lag)[(count(*) + 1) // 2] AS median_lag,
     list(lag ORDER BY lag)[(99 * count(*) + 99) // 100] AS p99_lag, max(lag) AS max_lag
-FROM (SELECT {sql.utc("_ingestion_ts")}::DATE AS load_date, {sql.utc("datetime")}::DATE AS sale_date,
+FROM (SELECT {sql.utc("_ingestion_ts")}::DATE AS load_date,
+          {sql.utc("datetime")}::DATE AS sale_date,
           (floor(epoch(_ingestion_ts)) - floor(epoch(datetime)))::BIGINT AS lag
       FROM silver_headers)
 WHERE lag IS NOT NULL GROUP BY load_date

@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import DATASETS, HEADERS, LINES, TEXT, joined, schema_of
+from tillhouse.datasets import DATASETS, HEADERS, LINES, TEXT, Dataset, joined, schema_of
 from tillhouse.errors import BatchError
 from tillhouse.operators import batches, conform
 from tillhouse.operators.rows import union_labelled
 from tillhouse.plans.cursor import stored_cursor
-from tillhouse.plans.load import read_newest
+from tillhouse.plans.load import landed_lines, read_newest
 from tillhouse.runtime import small_frame
 from tillhouse.sources.snapshot import Snapshot
 
@@ -18,14 +18,13 @@ log = logging.getLogger(__name__)
 
 def read_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every landed file against its declared schema, and count what does not fit."""
-    return conform.file_readability(Snapshot(spark, folder).raw_lines())
+    lake = Snapshot(spark, folder).restore(raw=DATASETS)
+    return conform.file_readability(landed_lines(lake))
 
 
 def read_latest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The newest file of sale lines as typed rows. If it is missing or unreadable: none, logged."""
-    snapshot = Snapshot(spark, folder)
-    lake = snapshot.restore()
-    snapshot.restore_raw_files(lake, LINES)
+    lake = Snapshot(spark, folder).restore(raw=[LINES])
     try:
         return read_newest(lake, LINES)
     except BatchError as error:
@@ -62,9 +61,18 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 def cursor_after_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Each header batch's top id, and the cursor that the extractor and the loader would store."""
     snapshot = Snapshot(spark, folder)
-    headers = conform.conform_decoded(snapshot.bronze(HEADERS), HEADERS)
-    verdicts = batches.batch_verdicts(headers, HEADERS)
-    return batches.cursor_trail(verdicts, stored_cursor(snapshot.state()))
+    return batches.cursor_trail(_verdicts(snapshot, HEADERS), stored_cursor(snapshot.state()))
+
+
+def sales_batch_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each sales batch would load whole, or only its headers or only its lines."""
+    snapshot = Snapshot(spark, folder)
+    return batches.sales_batch_pairs(_verdicts(snapshot, HEADERS), _verdicts(snapshot, LINES))
+
+
+def _verdicts(snapshot: Snapshot, dataset: Dataset) -> DataFrame:
+    conformed = conform.conform_decoded(snapshot.bronze(dataset), dataset)
+    return batches.batch_verdicts(conformed, dataset)
 
 
 def merge_change_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,27 @@ FROM {sql.verdicts("headers")}
 JOIN (SELECT file_name, max(id) AS top_id FROM bronze_headers GROUP BY ALL) USING (file_name)
 """
 
+
+def _reasons(dataset: str) -> str:
+    key, readable = sql.key_text(dataset), sql.is_readable(dataset)
+    reasons = {
+        "bad_value": f"bool_or(NOT {readable})",
+        "null_key": f"bool_or({readable} AND {key} IS NULL)",
+        "repeated_key": f"count({key}) > count(DISTINCT {key})",
+    }
+    return f"""(SELECT file_name, count(*) AS n, {sql.labels(reasons)} AS reasons
+        FROM bronze_{dataset} GROUP BY 1)"""
+
+
+SALES_BATCH_PAIRS = f"""
+SELECT file_name,
+    coalesce(h.n, 0) AS header_rows, coalesce(h.reasons, ['missing']) AS header_reasons,
+    coalesce(l.n, 0) AS line_rows, coalesce(l.reasons, ['missing']) AS line_reasons,
+    CASE WHEN h.reasons = [] AND l.reasons = [] THEN 'both' WHEN h.reasons = [] THEN 'headers'
+        WHEN l.reasons = [] THEN 'lines' ELSE 'neither' END AS loads
+FROM {_reasons("headers")} h FULL JOIN {_reasons("lines")} l USING (file_name)
+"""
+
 MERGE_CHANGE_COUNTS = f"""
 WITH versions AS (
     SELECT file_name, id, (datetime, total_amount, customer_id) AS state

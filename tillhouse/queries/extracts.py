@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import BATCH_ID, BIGINT, CUSTOMERS, HEADERS, LINES, PRODUCTS, STAMPS, Dataset
-from tillhouse.operators import envelopes
+from tillhouse.datasets import BATCH_ID, CUSTOMERS, HEADERS, LINES, PRODUCTS, STAMPS, Dataset
+from tillhouse.operators import envelopes, sales
 from tillhouse.operators.cursor_chain import follow_cursor, page_links
-from tillhouse.operators.sales import distinct_deliveries, sale_headers, sale_lines
 from tillhouse.plans import cursor, extract
 from tillhouse.queries import RUN_TIME
 from tillhouse.sources.snapshot import Snapshot
@@ -37,7 +36,7 @@ def ingest_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     headers = extract.read_landed(lake, HEADERS, lake.bronze(HEADERS).batches())
     lines = extract.read_landed(lake, LINES, lake.bronze(LINES).batches())
     line_columns = ["line_no", *LINES.attributes]
-    next_start = F.lit(cursor.stored_cursor(lake.state().read())).cast(BIGINT)
+    next_start = F.lit(cursor.stored_cursor(lake.state().read())).cast("bigint")
     return (
         headers.join(lines.select(F.col("sale_id").alias("id"), *line_columns), "id", "left")
         .withColumn("next_start", next_start)
@@ -55,14 +54,15 @@ def fetch_sales_pages(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Land every delivery of the feed as a header and its numbered lines; returns the lines."""
     snapshot = Snapshot(spark, folder)
-    deliveries = distinct_deliveries(snapshot.feed())
+    deliveries = sales.distinct_deliveries(snapshot.feed())
     stamps = extract.land_sales(snapshot.restore(), deliveries, RUN_TIME).stamps
-    return sale_lines(deliveries, "delivery_no").select("*", *stamps)
+    return sales.sale_lines(deliveries, "delivery_no").select("*", *stamps)
 
 
-def flatten_sale_headers(spark: SparkSession, folder: str) -> DataFrame:
+def sale_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The header of every delivery of the feed, including those that have no lines."""
-    return sale_headers(distinct_deliveries(Snapshot(spark, folder).feed()), "delivery_no")
+    deliveries = sales.distinct_deliveries(Snapshot(spark, folder).feed())
+    return sales.sale_headers(deliveries, "delivery_no")
 
 
 def unwrap_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +71,11 @@ def unwrap_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("response_id", "endpoint", "outcome", "record_count", "total_items")
 
 
+def api_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per endpoint and day, how the calls ended and how many records they brought."""
+    return envelopes.daily_health(envelopes.open_envelopes(Snapshot(spark, folder).responses()))
+
+
 def catalog_shortfall(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalog snapshot, how many of the records that the source holds were not received."""
     pages = envelopes.open_envelopes(Snapshot(spark, folder).responses())

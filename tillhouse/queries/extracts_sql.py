@@ -34,7 +34,7 @@ SELECT delivery_no, sale_id, line_no, product_sku, quantity, amount,
 FROM {sql.sale_lines(sql.DELIVERIES)}
 """
 
-FLATTEN_SALE_HEADERS = """
+SALE_HEADERS = """
 SELECT DISTINCT delivery_no, id, datetime, total_amount, customer_id FROM sale_feed
 """
 
@@ -50,6 +50,15 @@ SELECT response_id, endpoint,
 FROM {sql.PAGES}
 """
 
+_OUTCOMES = "ok empty bad_items malformed http_error unauthorized no_answer".split()
+
+API_HEALTH = f"""
+SELECT endpoint, {sql.utc("run_ts")}::DATE AS run_date, count(*) AS calls,
+    {", ".join(f"count(*) FILTER (outcome = '{name}') AS {name}" for name in _OUTCOMES)},
+    coalesce(sum(record_count), 0)::BIGINT AS records
+FROM ({UNWRAP_ENVELOPES}) JOIN api_responses USING (response_id, endpoint) GROUP BY 1, 2
+"""
+
 CATALOG_SHORTFALL = sql.union_all(
     f"""
     SELECT *, CASE WHEN total_items IS NOT NULL THEN greatest(total_items - distinct_keys, 0) END

@@ -31,6 +31,17 @@ DIM_CUSTOMER = """
 SELECT customer_id, emails, phone_numbers, _ingestion_ts AS _last_ingestion_ts FROM silver_customers
 """
 
+JOIN_LINES_HEADERS = """
+SELECT sale_id, line_no, product_sku, quantity, amount, datetime, customer_id
+FROM silver_lines JOIN silver_headers ON id = sale_id
+"""
+
+JOIN_LINES_PRODUCTS = f"""
+SELECT sale_id, line_no, product_sku, quantity, amount, description, unit_amount, supplier,
+    {sql.discount("unit_amount")} AS discount_perc
+FROM silver_lines LEFT JOIN silver_products USING (product_sku)
+"""
+
 FACT_COLUMNS = f"""
     sales_item_id, {sql.utc("datetime")} AS sales_datetime, amount AS item_amount, product_sku,
     quantity::DECIMAL(10,0) AS item_quantity, description AS product_description, discount_perc"""

@@ -10,7 +10,7 @@ from tillhouse.datasets import CUSTOMERS, HEADERS, LINES, PRODUCTS
 from tillhouse.operators.models import priced_lines, sold_lines
 from tillhouse.sources.snapshot import Snapshot
 
-# Default cutoffs of the models. Sales from then on are left over to judge the predictions by.
+# Default cutoffs of the models. Sales from then on are held out, to test the predictions on.
 FORECAST_CUTOFF = datetime(2025, 6, 2, tzinfo=timezone.utc)
 CUSTOMER_CUTOFF = datetime(2025, 4, 1, tzinfo=timezone.utc)
 

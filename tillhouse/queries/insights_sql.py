@@ -36,7 +36,8 @@ FROM (SELECT product_sku, {sql.utc("datetime")}::DATE AS sale_date,
 PRODUCT_REVENUE_CLASSES = f"""
 SELECT * EXCLUDE (total),
     CASE WHEN (cumulative_revenue - revenue) * 100 < total * 80 THEN 'A'
-        WHEN (cumulative_revenue - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS revenue_class
+        WHEN (cumulative_revenue - revenue) * 100 < total * 95 THEN 'B'
+        ELSE 'C' END AS revenue_class
 FROM (SELECT *, row_number() OVER best_first AS rank,
           (sum(revenue) OVER best_first)::{sql.TOTAL} AS cumulative_revenue,
           sum(revenue) OVER () AS total

@@ -197,16 +197,18 @@ def conformed_text(dataset: str) -> str:
                     WHERE dataset = '{FOLDERS[dataset]}' AND file_name LIKE '%.ndjson')))"""
 
 
+def is_readable(dataset: str) -> str:
+    """Whether a landed row's batch id and times are well formed."""
+    times = [name for name, kind in FIELDS[dataset].items() if kind == "time"]
+    readable = [f"({name} IS NULL OR {iso_time(name)} IS NOT NULL)" for name in times]
+    return f"({uuid('_batch_id')} IS NOT NULL AND {' AND '.join(readable)})"
+
+
 def verdicts(dataset: str) -> str:
     """Per landed file of a dataset, its ``batch_rows`` and whether it is ``accepted``."""
-    readable = [f"{uuid('_batch_id')} IS NOT NULL"] + [
-        f"({name} IS NULL OR {iso_time(name)} IS NOT NULL)"
-        for name, kind in FIELDS[dataset].items()
-        if kind == "time"
-    ]
     return f"""(
         SELECT file_name, count(*) AS batch_rows, count(DISTINCT {key_text(dataset)}) = count(*)
-            AND bool_and({" AND ".join(readable)}) AS accepted
+            AND bool_and({is_readable(dataset)}) AS accepted
         FROM bronze_{dataset} GROUP BY file_name)"""
 
 
@@ -216,7 +218,7 @@ def newest_file(dataset: str) -> str:
 
 def accepted_rows(dataset: str) -> str:
     convert = {"time": iso_time, "uuid": uuid}
-    columns = [f"{convert.get(kind, str)(name)} AS {name}" for name, kind in FIELDS[dataset].items()]
+    columns = [f"{convert.get(kind, str)(n)} AS {n}" for n, kind in FIELDS[dataset].items()]
     return f"""(
         SELECT file_name, {", ".join(columns)} FROM bronze_{dataset}
         WHERE file_name IN (SELECT file_name FROM {verdicts(dataset)} WHERE accepted))"""

@@ -31,7 +31,13 @@ class Location:
         file_system, path = self._hadoop()
         if not file_system.exists(path):
             return []
-        names = [status.getPath().getName() for status in file_system.listStatus(path)]
+        # Fetched as one string, since a call into the JVM per entry is slow for years of batches.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        if not len(paths):
+            return []
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        names = f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:

@@ -1,9 +1,11 @@
 """Export to and import from a relational database."""
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
@@ -11,6 +13,8 @@ from tillhouse.datasets import BIGINT, INSTANT, INT, MONEY, TEXT, Dataset
 from tillhouse.errors import SettingsError
 from tillhouse.sources.scratch import is_local
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.tillhouse.jdbc.url"
 
 _DERBY_TYPES = {
@@ -38,15 +42,23 @@ class Database:
             raise SettingsError(f"set {URL_SETTING} to the database's JDBC URL")
         return cls(spark, url)
 
-    def append(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+    def append(self, rows: DataFrame, table: str, keys: Sequence[str], attempts: int = 3) -> None:
         """Add the rows whose ``keys`` the table lacks. The table must exist; it is never created.
 
-        Every task commits on its own, so a failed export leaves some rows behind. Skipping those
-        makes a rerun complete it.
+        Every task commits on its own. If its executor is lost just after that, the retried task
+        runs into the primary key; so a failed export is started again on what is still missing.
         """
-        missing = rows.join(self.read(table, split_by=keys[0]), list(keys), "left_anti")
-        in_order = missing.repartitionByRange(self.connections, *keys).sortWithinPartitions(*keys)
-        in_order.write.jdbc(self.url, table, "append", {"batchsize": "10000", **self.properties})
+        properties = {"batchsize": "10000", **self.properties}
+        for attempt in range(1, attempts + 1):
+            missing = rows.join(self.read(table, split_by=keys[0]), list(keys), "left_anti")
+            ranges = missing.repartitionByRange(self.connections, *keys).sortWithinPartitions(*keys)
+            try:
+                ranges.write.jdbc(self.url, table, "append", properties)
+                return
+            except Py4JJavaError:
+                if attempt == attempts:
+                    raise
+                log.warning("export to %s failed on attempt %d; resuming it", table, attempt)
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """The table, read in parallel over ranges of ``split_by`` if that holds whole numbers."""
@@ -80,7 +92,8 @@ def embedded_database(spark: SparkSession, dataset: Dataset) -> Database:
         connection.createStatement().execute(statement)
     finally:
         connection.close()
-    return Database(spark, url)
+    # Derby serializes inserts into one table, so more connections would only wait for each other.
+    return Database(spark, url, connections=3)
 
 
 def _derby_type(column: StructField, dataset: Dataset) -> str:

@@ -64,19 +64,24 @@ class Lakehouse:
 
         ``origin`` names the file or response that the rows came from, so a rerun adds nothing.
         """
+        if rows.isEmpty():
+            return
         quarantine = self.table("quarantine", name)
         if quarantine.version():
             known = quarantine.read().select(*origin).distinct()
             rows = rows.join(known, list(origin), "left_anti").select(rows.columns)
         quarantine.append(rows)
 
-    def register_views(self) -> list[str]:
-        """Expose the current version of every table to ``spark.sql`` as ``<layer>_<name>``."""
-        views = []
-        for layer in TABLE_LAYERS:
-            for name in (self.root / layer).names():
-                table = self.table(layer, name)
-                if table.version():
-                    views.append(f"{layer}_{name}")
-                    table.read().createOrReplaceTempView(views[-1])
-        return views
+    def tables(self) -> dict[str, Table]:
+        """Every table that exists, as ``<layer>_<name>``."""
+        found = {
+            f"{layer}_{name}": self.table(layer, name)
+            for layer in TABLE_LAYERS
+            for name in (self.root / layer).names()
+        }
+        return {name: table for name, table in found.items() if table.version()}
+
+    def register_views(self) -> None:
+        """Expose the current version of every table to ``spark.sql``, under the same names."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)

@@ -7,14 +7,16 @@ task. Either way it appears by one rename, complete. Other names are unfinished
 
 import itertools
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingBatchError
 from tillhouse.functions.stamps import BATCH_SUFFIX
+from tillhouse.runtime import cached
 from tillhouse.sources.files import Location
 
 
@@ -25,8 +27,29 @@ def unused_name(name: str, taken: Collection[str]) -> str:
     return next(choice for choice in itertools.chain([name], numbered) if choice not in taken)
 
 
+@contextmanager
+def numbered_lines(lines: DataFrame) -> Iterator[DataFrame]:
+    """A landing folder's lines with ``line_pos``, their 1-based number within their batch.
+
+    Each task counts its own lines, and every piece is then shifted by the size of those before it.
+    So no batch is sorted, let alone in one task.
+    """
+    # Cached, so that counting the pieces and shifting them see the same row ids.
+    with cached(lines.withColumn("row_id", F.monotonically_increasing_id())) as rows:
+        piece = ["file_name", "piece"]
+        sizes = rows.groupBy(piece).agg(F.count("*").alias("size"), F.max("row_id").alias("last"))
+        lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("piece"))
+        shifts = sizes.select(*piece, (lines_so_far - F.col("last")).alias("shift"))
+        line_pos = (F.col("row_id") + F.col("shift")).alias("line_pos")
+        # One shift per input split: no more rows than the scan has tasks and files.
+        yield rows.join(F.broadcast(shifts), piece).select("file_name", line_pos, "raw_line")
+
+
 class LandingFolder:
-    """The landed batches of one dataset, read and written as ``file_name`` and ``raw_line``."""
+    """The landed batches of one dataset, read and written as ``file_name`` and ``raw_line``.
+
+    Lines that are read also have a ``piece``: the stretch of their batch that one task read.
+    """
 
     def __init__(self, home: Location):
         self.home = home
@@ -43,21 +66,10 @@ class LandingFolder:
             raise MissingBatchError(f"no batch has landed in {self.home}")
         return names[-1]
 
-    def read(self, names: Sequence[str], *, with_order: bool = False) -> DataFrame:
-        """The lines of the named batches; no other file is opened.
-
-        ``with_order`` adds ``line_order``, which sorts the lines of a batch as they were written.
-        """
+    def read(self, names: Sequence[str]) -> DataFrame:
+        """The lines of the named batches; no other file is opened."""
         paths = [(self.home / re.sub(r"([*?\[\]{}\\])", r"\\\1", name)).path for name in names]
-        text = self.spark.read.text(paths, lineSep="\n")
-        if not with_order:
-            return text.select(self._columns())
-        line_order = F.struct(
-            F.col("_metadata.file_name").alias("part"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-        )
-        return text.select(*self._columns(), line_order.alias("line_order"))
+        return self.spark.read.text(paths, lineSep="\n").select(self._columns())
 
     def stream(self) -> DataFrame:
         """The lines of each batch as it lands. A micro-batch always holds whole batches."""
@@ -86,4 +98,5 @@ class LandingFolder:
         below_home = F.substring_index("_metadata.file_path", f"/{self.home.name}/", -1)
         uri_segment = F.substring_index(below_home, "/", 1)
         name = F.url_decode(F.replace(uri_segment, F.lit("+"), F.lit("%2B")))
-        return [name.alias("file_name"), F.col("value").alias("raw_line")]
+        piece = F.struct("_metadata.file_name", "_metadata.file_block_start")
+        return [name.alias("file_name"), F.col("value").alias("raw_line"), piece.alias("piece")]

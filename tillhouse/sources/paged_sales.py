@@ -27,6 +27,7 @@ PAGE = schema_of(start_sales_id=BIGINT, end_sales_id=BIGINT, page_limit=INT, bod
 DEFAULT_OPTIONS = {"start_id": 1, "max_ids": 1_000_000, "page_size": MAX_PAGE_SIZE, "tasks": 8}
 # More than one record, so that a stray sale without an id is not taken for the end of the source.
 _PROBE_SIZE = 10
+_GREATEST_ID = 2**63 - 1
 
 
 class SalesPager(Protocol):
@@ -65,7 +66,7 @@ class RangePager:
         exists = self._first_id_from(start)
         if exists is None:
             return start
-        end = exists + self.max_ids
+        end = min(exists + self.max_ids, _GREATEST_ID)
         probe = end - 1
         while exists < probe:
             if self._first_id_from(probe) is None:

@@ -4,7 +4,6 @@ Reports read it in place. Jobs that write are rehearsed on it: the parts they ne
 unchanged, into a lakehouse of their own, so the snapshot itself is never touched.
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -67,15 +66,24 @@ class Snapshot:
         return self._spread_if_small(self.read("bronze_text"), "bronze_text", "line_pos")
 
     def restore(
-        self, silver: Sequence[Dataset] = (), bronze: Sequence[Dataset] = (), state: bool = False
+        self,
+        silver: Sequence[Dataset] = (),
+        bronze: Sequence[Dataset] = (),
+        raw: Sequence[Dataset] = (),
+        state: bool = False,
     ) -> Lakehouse:
-        """A new scratch lakehouse with the named parts. Tables are linked, not copied."""
+        """A new scratch lakehouse with the named parts.
+
+        ``silver`` tables and the ``state`` are linked, not copied. ``bronze`` lands a dataset's
+        decoded batches as files, and ``raw`` its text lines.
+        """
         lake = Lakehouse(self.spark, scratch_folder(self.spark, "lakehouse").path)
         for dataset in silver:
             lake.silver(dataset).adopt(self._location(f"silver_{dataset.name}").path)
         if state:
             lake.state().adopt(self._location("ingestion_state").path)
-        in_parallel(self.spark, [partial(self.restore_batches, lake, d) for d in bronze])
+        decoded = [partial(self.restore_batches, lake, dataset) for dataset in bronze]
+        in_parallel(self.spark, decoded + [partial(self._restore_raw, lake, d) for d in raw])
         return lake
 
     def copy_tables(self, lake: Lakehouse) -> None:
@@ -96,12 +104,6 @@ class Snapshot:
             rows = rows.where(F.col("file_name").isin(list(names)))
         lake.bronze(dataset).land(rows.withColumn("raw_line", json_line(*dataset.columns)))
 
-    def restore_raw_files(self, lake: Lakehouse, dataset: Dataset) -> None:
-        """Land a dataset's text lines as the files they came from, in their original order."""
-        order = ["file_name", "line_pos"]
-        lines = self.read("bronze_text").where(F.col("dataset") == dataset.table)
-        lake.bronze(dataset).land(lines.repartitionByRange(*order).sortWithinPartitions(*order))
-
     def stream_raw_lines(self) -> DataFrame:
         """The text lines as a stream that delivers them in one go."""
         # File streams take a folder or a pattern, and the table may be a single file.
@@ -112,12 +114,18 @@ class Snapshot:
     def stream_feed(self, micro_batches: int) -> DataFrame:
         """The deliveries as a stream that arrives in about that many parts."""
         inbox = (scratch_folder(self.spark, "inbox") / "deliveries").path
-        files_each = math.ceil(self._location("sale_feed").size() / _TASK_BYTES / micro_batches)
+        files_each = 1 + self._location("sale_feed").size() // (_TASK_BYTES * micro_batches)
         parts = self.feed().repartitionByRange(micro_batches * files_each, "delivery_no")
         parts.write.parquet(inbox)
         reader = self.spark.readStream.schema(datasets.DELIVERY)
         return reader.option("maxFilesPerTrigger", files_each).parquet(inbox)
 
+    def _restore_raw(self, lake: Lakehouse, dataset: Dataset) -> None:
+        """Land a dataset's text lines as the files they came from, in their original order."""
+        order = ["file_name", "line_pos"]
+        lines = self.read("bronze_text").where(F.col("dataset") == dataset.table)
+        lake.bronze(dataset).land(lines.repartitionByRange(*order).sortWithinPartitions(*order))
+
     def _spread_if_small(self, rows: DataFrame, table: str, column: str) -> DataFrame:
         """JSON text compresses so well that a table of few splits can be much work to parse."""
         cores = self.spark.sparkContext.defaultParallelism

@@ -105,6 +105,22 @@ class Table:
         rows = self.read(base).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
         self._commit(base, rows.schema, [self._write(rows)], written=[])
 
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The table's own folders that only versions before the last ``keep_versions`` use.
+
+        Nothing is deleted here; this list is for whoever applies the retention policy.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        own = f"/{self.home.name}/data/"
+        used = [
+            {path.rpartition(own)[2].partition("/")[0] for path in manifest["paths"] if own in path}
+            for manifest in map(self._manifest, range(1, self.version() + 1))
+        ]
+        expired = set().union(*used[:-keep_versions]).difference(*used[-keep_versions:])
+        data = self.home / "data"
+        return [(data / name).path for name in data.names() if name in expired]
+
     def _files_holding(self, keys: DataFrame, files: list[str], version: int) -> list[str]:
         if not files:
             return []

@@ -21,7 +21,7 @@ class MicroBatch:
     number: int
 
     def append_once(self, table: Table, rows: DataFrame, **marks) -> None:
-        """Append, unless the table has this micro-batch already. Its number is committed with it."""
+        """Append, unless the table has this micro-batch already: its number is committed too."""
         last = table.marks()
         if last.get("stream_id", self.stream_id) != self.stream_id:
             raise JobError(f"{table.home} was written from another checkpoint")

@@ -1,5 +1,6 @@
 """Route raw lines as they land: sound ones to typed tables, the others to quarantine."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from tillhouse.operators.conform import conform_lines, finished_lines, require_k
 from tillhouse.operators.rows import union_labelled
 from tillhouse.runtime import cached, in_parallel
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.landing import numbered_lines
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.micro_batches import MicroBatch, for_each_batch
 
@@ -23,25 +25,46 @@ def sound_lines(lake: Lakehouse, dataset: Dataset) -> Table:
 
 
 def faulty_lines(lake: Lakehouse, dataset: Dataset) -> Table:
-    return lake.table("quarantine", f"{dataset.table}_lines", _FAULTY)
+    return lake.table("quarantine", dataset.table, _FAULTY)
 
 
 def all_faulty_lines(lake: Lakehouse) -> DataFrame:
     return union_labelled("dataset", {d.table: faulty_lines(lake, d).read() for d in DATASETS})
 
 
+def route_landed_lines(lake: Lakehouse) -> DataStreamWriter:
+    """Send every non-blank line that lands in bronze to exactly one of its dataset's two tables."""
+
+    def route(batch: MicroBatch, dataset: Dataset) -> None:
+        with numbered_lines(finished_lines(batch.rows, [dataset])) as lines:
+            _store(batch, lake, dataset, lines)
+
+    landed = union_labelled("dataset", {d.table: lake.bronze(d).stream() for d in DATASETS})
+    return _for_each_dataset(landed, lake, route)
+
+
 def route_lines(raw_lines: DataFrame, lake: Lakehouse) -> DataStreamWriter:
-    """Send every non-blank line of a finished file to exactly one of its dataset's two tables."""
+    """``route_landed_lines`` for a stream of numbered lines, such as a log shipper delivers."""
 
     def route(batch: MicroBatch, dataset: Dataset) -> None:
-        conformed = conform_lines(finished_lines(batch.rows, [dataset]), dataset)
-        sound = F.col("fault").isNull()
-        outputs = [(sound_lines(lake, dataset), sound), (faulty_lines(lake, dataset), ~sound)]
-        with cached(require_keys(conformed, dataset)) as checked:
-            for table, belongs in outputs:
-                batch.append_once(table, checked.where(belongs).select(table.schema.names))
+        _store(batch, lake, dataset, finished_lines(batch.rows, [dataset]))
 
+    return _for_each_dataset(raw_lines, lake, route)
+
+
+def _for_each_dataset(
+    lines: DataFrame, lake: Lakehouse, route: Callable[[MicroBatch, Dataset], None]
+) -> DataStreamWriter:
     def route_all(batch: MicroBatch) -> None:
-        in_parallel(lake.spark, [partial(route, batch, dataset) for dataset in DATASETS])
+        with cached(batch.rows):
+            in_parallel(lake.spark, [partial(route, batch, dataset) for dataset in DATASETS])
+
+    return for_each_batch(lines, lake, "route_lines", route_all)
+
 
-    return for_each_batch(raw_lines, lake, "route_lines", route_all)
+def _store(batch: MicroBatch, lake: Lakehouse, dataset: Dataset, lines: DataFrame) -> None:
+    sound = F.col("fault").isNull()
+    outputs = [(sound_lines(lake, dataset), sound), (faulty_lines(lake, dataset), ~sound)]
+    with cached(require_keys(conform_lines(lines, dataset), dataset)) as checked:
+        for table, belongs in outputs:
+            batch.append_once(table, checked.where(belongs).select(table.schema.names))
