@@ -154,7 +154,8 @@ class _Shop(random.Random):
         }
         rows = []
         for dataset, (names, record, keys) in kinds.items():
-            rows.append(("20250101_000000.ndjson", dataset, 1, " "))
+            rows.append(("20250101_000000.ndjson", dataset, 1, ""))
+            rows.append(("20250102_000000.ndjson", dataset, 1, "{\n}\r"))
             for name in [*FILES[:3], f"{FILES[3]}.tmp"]:
                 spoil = 0 if name == FILES[2] else 0.4
                 for position in range(3, 90 if spoil else 20, 3):

@@ -201,8 +201,9 @@ def test_planted_oddities_score_highest_and_are_explained(spark):
     for _ in range(2000):
         book(draw.choice([11, 12]), draw.choice([9, 10]), draw.choice([1, 2]), draw.choice([1, 2]))
     planted = {
-        book(price=1): ["price"],
-        book(price=90): ["price"],
+        book(price=1): ["markdown"],
+        book(price=90): ["markup"],
+        book(quantity=-2): ["refund"],
         book(quantity=60): ["quantity"],
         book(size=80): ["basket"],
         book(overcharge=50): ["total"],

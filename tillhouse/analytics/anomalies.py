@@ -5,10 +5,7 @@ logarithm of the share of sales that are at least as extreme. So 2 means "one sa
 every signal, whatever its distribution, and there are no thresholds to tune per shop.
 """
 
-import math
-from collections import Counter, defaultdict
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import INGESTION_TS
@@ -17,32 +14,36 @@ from tillhouse.functions.money import or_zero
 from tillhouse.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from tillhouse.sources.scratch import materialize
 
-SIGNALS = ("price", "quantity", "basket", "total", "clock", "hour")
+SIGNALS = {
+    "markdown": "the most money that one line gives away against its list price",
+    "markup": "the most that one line charges above its list price",
+    "refund": "the money paid out on lines with a negative amount",
+    "quantity": "the line furthest above its product's usual quantity",
+    "basket": "the number of lines",
+    "total": "the gap between the stated total and the lines",
+    "clock": "a date after, or long before, the load",
+    "hour": "a quiet hour of the week",
+}
 
 # Measures are counted in steps of a tenth of their logarithm: a few hundred steps at most.
 _STEPS_PER_E_FOLD = 10
-# A free or refunded line counts as sold at this share of the list price.
-_LEAST_PRICE_SHARE = 0.01
 _HOURS_PER_WEEK = 168
 
 
 def unusual_sales(
     headers: DataFrame, lines: DataFrame, products: DataFrame, flag_from: float = 2.0
 ) -> DataFrame:
-    """Every sale with its surprises, their sum as ``score``, and as ``reasons`` the high ones.
+    """Every sale with its surprise on each of the ``SIGNALS``, and their sum as ``score``.
 
-    ``price``: the line furthest from its list price, either way. ``quantity``: the line furthest
-    above its product's usual quantity. ``basket``: the number of lines. ``total``: the gap between
-    header and lines. ``clock``: a date after, or long before, the load. ``hour``: a quiet hour of
-    the week. A signal that cannot be measured for a sale is no surprise.
+    ``reasons`` names the signals that reach ``flag_from``. What cannot be measured is no surprise.
     """
-    sales = materialize(_measured(headers, lines, products))
-    steps = sales.unpivot([], list(SIGNALS), "signal", "step").dropna()
-    histograms: dict[str, dict[int, int]] = defaultdict(dict)
-    for signal, step, count in steps.groupBy("signal", "step").count().collect():
-        histograms[signal][step] = count
+    sales = materialize(_measured_sales(headers, _measured_baskets(lines, products)))
+    scales = materialize(_surprise_scales(sales))
+    surprises = {}
+    for signal in SIGNALS:
+        scale = scales.where(F.col("signal") == signal).select("scale").scalar()
+        surprises[f"{signal}_surprise"] = F.zeroifnull(F.try_element_at(scale, signal))
 
-    surprises = {f"{signal}_surprise": _surprise(signal, histograms[signal]) for signal in SIGNALS}
     flagged = {signal: F.col(f"{signal}_surprise") >= flag_from for signal in SIGNALS}
     return sales.withColumns(surprises).select(
         *sales.drop(*SIGNALS).columns,
@@ -52,22 +53,27 @@ def unusual_sales(
     )
 
 
-def _measured(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    quantity, price = F.col("quantity").cast("double"), F.col("unit_amount").cast("double")
+def _measured_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
+    quantity, amount = F.col("quantity").cast("double"), F.col("amount")
     usual = lines.groupBy("product_sku").agg(F.exp(F.avg(F.ln(quantity))).alias("usual_quantity"))
-    norms = usual.join(products.select("product_sku", "unit_amount"), "product_sku", "left")
-    paid_share = F.when(price > 0, F.try_divide("amount", price * F.abs(quantity)))
-    paid_share = F.when(paid_share < _LEAST_PRICE_SHARE, _LEAST_PRICE_SHARE).otherwise(paid_share)
-    baskets = (
+    prices = products.where(F.col("unit_amount") > 0).select("product_sku", "unit_amount")
+    norms = materialize(usual.join(prices, "product_sku", "left"))
+    above_list = amount - F.col("unit_amount") * quantity
+    return (
         lines.join(norms, "product_sku", "left")
         .groupBy(F.col("sale_id").alias("id"))
         .agg(
             F.count("*").alias("line_count"),
-            F.sum("amount").alias("line_total"),
-            F.max(F.greatest(paid_share, 1 / paid_share)).alias("price_factor"),
-            F.max(F.abs(quantity) / F.col("usual_quantity")).alias("quantity_factor"),
+            F.sum(amount).alias("line_total"),
+            F.max(-above_list).alias("markdown"),
+            F.max(above_list).alias("markup"),
+            F.sum(F.when(amount < 0, -amount.cast("double")).otherwise(0)).alias("refund"),
+            F.max(F.abs(quantity) / F.col("usual_quantity") - 1).alias("quantity"),
         )
     )
+
+
+def _measured_sales(headers: DataFrame, baskets: DataFrame) -> DataFrame:
     sold_at = F.unix_seconds("datetime")
     lag = F.unix_seconds(INGESTION_TS) - sold_at
     # A sale dated a minute after its load is as odd as one that took a day to arrive.
@@ -80,26 +86,30 @@ def _measured(headers: DataFrame, lines: DataFrame, products: DataFrame) -> Data
         "total_amount",
         F.zeroifnull("line_count").alias("line_count"),
         line_total.alias("line_total"),
-        _step(F.col("price_factor")).alias("price"),
-        _step(F.col("quantity_factor")).alias("quantity"),
+        *[_step(F.col(name)).alias(name) for name in ("markdown", "markup", "refund", "quantity")],
         _step(F.col("line_count")).alias("basket"),
-        _step(F.abs(F.col("total_amount") - line_total) + 1).alias("total"),
-        _step(clock_error + 1).alias("clock"),
+        _step(F.abs(F.col("total_amount") - line_total)).alias("total"),
+        _step(clock_error).alias("clock"),
         F.pmod(F.floor(sold_at / SECONDS_PER_HOUR), F.lit(_HOURS_PER_WEEK)).alias("hour"),
     )
 
 
-def _step(factor: Column) -> Column:
-    return F.floor(F.ln(factor) * _STEPS_PER_E_FOLD)
-
-
-def _surprise(signal: str, histogram: dict[int, int]) -> Column:
-    """Look a sale's step up. A higher step is more extreme; among hours, a rarer one is."""
-    extremeness = {step: -count if signal == "hour" else step for step, count in histogram.items()}
-    sales_at = Counter()
-    for step, count in histogram.items():
-        sales_at[extremeness[step]] += count
-    as_extreme = [sum(n for e, n in sales_at.items() if e >= own) for own in extremeness.values()]
-    surprises = [round(math.log10(sales_at.total() / count), 3) for count in as_extreme]
-    lookup = F.map_from_arrays(F.lit(list(histogram)).cast("array<bigint>"), F.lit(surprises))
-    return F.coalesce(F.try_element_at(lookup, signal), F.lit(0.0))
+def _step(excess: Column) -> Column:
+    return F.when(excess <= 0, 0).otherwise(F.floor(F.log1p(excess) * _STEPS_PER_E_FOLD))
+
+
+def _surprise_scales(sales: DataFrame) -> DataFrame:
+    """Per signal, a map from step to surprise. Higher steps are more extreme; of hours, rarer."""
+    extremeness = F.when(F.col("signal") == "hour", -F.col("count")).otherwise(F.col("step"))
+    everything = Window.partitionBy("signal")
+    as_extreme = everything.orderBy(extremeness.desc())
+    surprise = F.log10(F.sum("count").over(everything) / F.sum("count").over(as_extreme))
+    return (
+        sales.unpivot([], list(SIGNALS), "signal", "step")
+        .dropna()
+        .groupBy("signal", "step")
+        .count()
+        .select("signal", F.struct("step", F.round(surprise, 3)).alias("entry"))
+        .groupBy("signal")
+        .agg(F.map_from_entries(F.sort_array(F.collect_list("entry"))).alias("scale"))
+    )

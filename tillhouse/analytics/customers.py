@@ -1,6 +1,5 @@
 """Who buys: customer scores, cohorts, segments, and accounts that belong together."""
 
-import itertools
 from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +16,7 @@ from tillhouse.operators.rows import union_labelled
 from tillhouse.sources.scratch import materialize
 
 _FIFTHS = {f"fifth_{step}": Fraction(step, 5) for step in range(1, 5)}
+_K_MEANS_STARTS = 20
 
 
 def value_scores(customers: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -102,11 +102,12 @@ def segments(lines: DataFrame, headers: DataFrame, count: int = 5) -> DataFrame:
     basket_size = F.col("line_count") / F.col("sale_count")
     point = _standardized(buyers, [F.ln("sale_count"), F.log1p("revenue"), F.ln(basket_size)])
     # Starting from distinct points nearly always leaves every segment in use; if not, start anew.
-    for seed in itertools.count():
+    for seed in range(_K_MEANS_STARTS):
         k_means = KMeans(k=wanted, initMode="random", seed=seed, weightCol="count", tol=0.01)
         model = k_means.setPredictionCol("segment").fit(habits.withColumn("features", point))
         if all(model.summary.clusterSizes):
-            return model.transform(buyers.withColumn("features", point)).drop("features")
+            break
+    return model.transform(buyers.withColumn("features", point)).drop("features")
 
 
 def _standardized(rows: DataFrame, measures: list[Column]) -> Column:

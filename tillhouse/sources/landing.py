@@ -18,6 +18,7 @@ from tillhouse.errors import MissingBatchError
 from tillhouse.functions.stamps import BATCH_SUFFIX
 from tillhouse.runtime import cached
 from tillhouse.sources.files import Location
+from tillhouse.sources.scratch import materialize
 
 
 def unused_name(name: str, taken: Collection[str]) -> str:
@@ -41,8 +42,8 @@ def numbered_lines(lines: DataFrame) -> Iterator[DataFrame]:
         lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("piece"))
         shifts = sizes.select(*piece, (lines_so_far - F.col("last")).alias("shift"))
         line_pos = (F.col("row_id") + F.col("shift")).alias("line_pos")
-        # One shift per input split: no more rows than the scan has tasks and files.
-        yield rows.join(F.broadcast(shifts), piece).select("file_name", line_pos, "raw_line")
+        # Stored, so that Spark knows how few the shifts are and leaves the lines where they are.
+        yield rows.join(materialize(shifts), piece).select("file_name", line_pos, "raw_line")
 
 
 class LandingFolder:

@@ -124,6 +124,8 @@ class Snapshot:
         """Land a dataset's text lines as the files they came from, in their original order."""
         order = ["file_name", "line_pos"]
         lines = self.read("bronze_text").where(F.col("dataset") == dataset.table)
+        # A row must come back as one line. To JSON, a carriage return is the same as a line feed.
+        lines = lines.withColumn("raw_line", F.replace("raw_line", F.lit("\n"), F.lit("\r")))
         lake.bronze(dataset).land(lines.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def _spread_if_small(self, rows: DataFrame, table: str, column: str) -> DataFrame:
