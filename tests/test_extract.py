@@ -6,7 +6,7 @@ import pytest
 from tests.fake_shop import recording, sale
 from tests.support import RUN, Stopped, frame, rows_of
 from tillhouse.datasets import HEADERS, INGESTION_STATE, LINES, PRODUCTS, STAMPS
-from tillhouse.plans import cursor, extract
+from tillhouse.plans import cursor, extract, load
 
 LATER = RUN + timedelta(hours=1)
 
@@ -50,7 +50,8 @@ def test_failed_calls_are_kept_once_and_short_catalogs_are_reported(spark, lake,
         extract.extract_catalog(api, lake, PRODUCTS)
     failures = quarantined(lake, "products_responses", "response_id", "outcome")
     assert failures == [(2, "http_error"), (3, "bad_items")]
-    assert "2 products calls failed" in caplog.text and "fewer records" in caplog.text
+    assert "2 unusable rows are in quarantine_products_responses" in caplog.text
+    assert "fewer records" in caplog.text
 
 
 def test_sales_land_from_the_cursor_on_under_one_name_and_stamp(spark, lake):
@@ -87,6 +88,16 @@ def test_a_stopped_ingest_loses_no_sale(spark, lake, stop_before, step):
     assert rows_of(extract.read_landed(lake, LINES, [name]), "sale_id") == [(1,), (2,)]
 
 
+def test_a_load_between_a_stop_and_the_restart_cannot_strand_lines(spark, lake, stop_before):
+    api = recording(spark, ("/sales", [sale(1), sale(2)]))
+    stop_before("sales_product")
+    with pytest.raises(Stopped):
+        extract.ingest_sales(api, lake, RUN)
+    load.load_pending(lake, HEADERS, RUN)
+    extract.ingest_sales(api, lake, LATER)
+    assert landed(lake, LINES, "sale_id") == [(1,), (2,)]
+
+
 def test_fetching_takes_a_range_of_pages(spark, lake):
     api = recording(spark, *[("/sales", [sale(n)]) for n in (1, 2, 3)], ("/sales", None, None))
     assert rows_of(extract.fetch_sales(api, lake, 2, end_id=3), "id") == [(2,)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, drop_file, frame, rows_of
 from tillhouse.datasets import BIGINT, PRODUCTS, TEXT, schema_of
 from tillhouse.errors import MissingBatchError, SettingsError
+from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.landing import numbered_lines
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import Table
@@ -38,6 +39,10 @@ def test_declaring_again_changes_nothing_and_tables_are_visible_to_sql(spark, la
     assert rows_of(spark.sql("SELECT * FROM meta_ingestion_state")) == []
 
 
+def test_a_relative_root_is_made_absolute_so_that_stored_paths_stay_valid(spark):
+    assert Lakehouse(spark, "shop").root.path.startswith("file:/")
+
+
 def test_a_table_can_be_rebuilt_from_itself_while_old_readers_go_on(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a")]))
     before = table.read()
@@ -132,7 +137,7 @@ def test_batches_of_the_same_second_are_all_kept_in_order(spark, lake):
 
 
 def test_odd_names_and_text_survive_landing(spark, lake):
-    lines = sorted([("a b+c%20[1].ndjson", "é\r😀"), ("products.ndjson", " x ")])
+    lines = sorted([("a b+c%20[1],.ndjson", "é\r😀"), ("products.ndjson", " x ")])
     folder = lake.bronze(PRODUCTS)
     assert rows_of(folder.read(folder.land(frame(spark, LINES, lines))).drop("piece")) == lines
 

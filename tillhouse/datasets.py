@@ -54,12 +54,12 @@ class Dataset:
 
     @property
     def columns(self) -> list[str]:
-        return self.schema.fieldNames()
+        return self.schema.names
 
     @property
     def attributes(self) -> list[str]:
         """The payload columns that are not part of the key."""
-        return [name for name in self.payload.fieldNames() if name not in self.keys]
+        return [name for name in self.payload.names if name not in self.keys]
 
 
 PRODUCTS = Dataset(

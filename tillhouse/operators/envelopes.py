@@ -68,6 +68,12 @@ def nested_sales(pages: DataFrame, *keep: str) -> DataFrame:
     return records(pages, *keep).select(*FETCH_ORDER, *keep, *sale)
 
 
+def runs_cut_short(pages: DataFrame) -> DataFrame:
+    """The runs whose pages hold fewer records than they claim there are, without decoding any."""
+    short = F.max("total_items") > F.sum("record_count")
+    return pages.groupBy("run_ts").agg(short.alias("short")).where("short").select("run_ts")
+
+
 def daily_health(pages: DataFrame) -> DataFrame:
     """Per endpoint and UTC day, the calls by outcome and the records on their pages."""
     return pages.groupBy("endpoint", utc_date("run_ts").alias("run_date")).agg(

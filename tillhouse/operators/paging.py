@@ -42,7 +42,7 @@ def sales_page(feed: DataFrame, start_id: int = 1, limit: int = DEFAULT_PAGE_SIZ
     whole_page = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return latest_deliveries(ahead.join(F.broadcast(ids), "id")).select(
         F.row_number().over(by_id).alias("position"),
-        *SALE.fieldNames(),
+        *SALE.names,
         (F.max("id").over(whole_page) + 1).alias("next_start"),
     )
 

@@ -93,7 +93,7 @@ def missed_corrections(
 ) -> DataFrame:
     """The sales below the cursor that differ from what is stored, and will never be fetched."""
     sent = materialize(latest_deliveries(feed.where(F.col("id") < cursor)))
-    line = ["sale_id", "line_no", *SALE_ITEM.fieldNames()]
+    line = ["sale_id", "line_no", *SALE_ITEM.names]
     stored_lines = lines.join(sent, F.col("sale_id") == F.col("id"), "left_semi")
     # Each side has a line number once, so a line that both agree on occurs exactly twice.
     other_lines = (
@@ -136,7 +136,7 @@ def double_bookings(headers: DataFrame, lines: DataFrame) -> DataFrame:
     shared_moments = dated.groupBy(moment).count().where(F.col("count") > 1)
     suspects = dated.join(shared_moments, moment, "left_semi")
     suspect_lines = lines.join(suspects, F.col("sale_id") == F.col("id")).select(
-        "id", *moment, "line_no", *SALE_ITEM.fieldNames()
+        "id", *moment, "line_no", *SALE_ITEM.names
     )
     sales = _with_line_digest(materialize(suspect_lines), ["id", *moment])
     originals = (

@@ -10,7 +10,7 @@ from tillhouse.operators.rows import last_per_key
 
 def sale_headers(sales: DataFrame, *keep: str) -> DataFrame:
     """One row per sale, with or without lines. ``keep`` names further columns to carry along."""
-    return sales.select(*keep, *HEADERS.payload.fieldNames())
+    return sales.select(*keep, *HEADERS.payload.names)
 
 
 def sale_lines(sales: DataFrame, *keep: str) -> DataFrame:

@@ -25,6 +25,7 @@ from tillhouse.operators.sales import sale_headers, sale_lines
 from tillhouse.plans import cursor
 from tillhouse.runtime import cached, in_parallel
 from tillhouse.sources.api import PagedSource
+from tillhouse.sources.files import Location
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.landing import unused_name
 
@@ -98,7 +99,8 @@ def ingest_sales(
 def land_sales(lake: Lakehouse, sales: DataFrame, run_ts: datetime) -> Landing:
     """Split nested sales into a header and a line batch that share their name and stamps."""
     with cached(sales):
-        parts = {HEADERS: sale_headers(sales), LINES: sale_lines(sales)}
+        # Lines first: loading the headers moves the cursor, so they must never be there alone.
+        parts = {LINES: sale_lines(sales), HEADERS: sale_headers(sales)}
         return _land_together(lake, parts, run_ts)
 
 
@@ -121,7 +123,8 @@ def fetch_sales(
     if end_id is not None:
         responses = responses.where(asked_from < end_id)
     pages = envelopes.open_envelopes(responses)
-    _report(pages, lake, cursor.SALES)
+    with cached(envelopes.failed_responses(pages)) as failed:
+        _set_aside(failed, lake, f"{cursor.SALES}_responses")
     return envelopes.nested_sales(pages)
 
 
@@ -141,21 +144,17 @@ def read_landed(lake: Lakehouse, dataset: Dataset, names: Sequence[str]) -> Data
 def _opened(responses: DataFrame, lake: Lakehouse, subject: str) -> Iterator[DataFrame]:
     """Parse responses once for all that follows, having reported the failed ones."""
     with cached(envelopes.open_envelopes(responses)) as pages:
-        _report(pages, lake, subject)
+        _set_aside(envelopes.failed_responses(pages), lake, f"{subject}_responses")
+        if subject != cursor.SALES and not envelopes.runs_cut_short(pages).isEmpty():
+            log.warning("fewer records were received than the source holds of %s", subject)
         yield pages
 
 
-def _report(pages: DataFrame, lake: Lakehouse, subject: str) -> None:
-    runs = pages.groupBy("run_ts").agg(
-        F.count_if(~envelopes.is_good()).alias("failed"),
-        (F.max("total_items") > F.sum("record_count")).alias("cut_short"),
-    )
-    failed, cut_short = runs.agg(F.sum("failed"), F.count_if("cut_short")).first()
-    if cut_short and subject != cursor.SALES:
-        log.warning("%d %s snapshots hold fewer records than the source has", cut_short, subject)
-    if failed:
-        log.warning("%d %s calls failed; see quarantine_%s_responses", failed, subject, subject)
-        lake.set_aside(f"{subject}_responses", envelopes.failed_responses(pages), _RESPONSE)
+def _set_aside(rows: DataFrame, lake: Lakehouse, name: str) -> None:
+    count = rows.count()
+    if count:
+        log.warning("%d unusable rows are in quarantine_%s", count, name)
+        lake.set_aside(name, rows, _RESPONSE)
 
 
 @contextmanager
@@ -170,7 +169,7 @@ def _screened(
     """The wanted records, typed. Any that meet an objection get a ``reason`` and are set aside."""
     record, objected = F.col("record"), F.col("reason").isNotNull()
     with _opened(responses, lake, subject) as pages:
-        judged = (
+        screened = (
             envelopes.records(pages, "run_ts")
             .withColumn("fields", once(F.struct(strict_json.fields(record, schema))))
             .select("run_ts", *FETCH_ORDER, "record", "fields.*")
@@ -178,10 +177,10 @@ def _screened(
             .withColumn("reason", first_that_applies(objections))
             .withColumn("record", F.when(objected, F.to_json(record)))
         )
-        with cached(judged):
-            unusable = judged.where(objected).select(*_RESPONSE, "position", "reason", "record")
-            lake.set_aside(f"{subject}_records", unusable, _RESPONSE)
-            yield judged
+        with cached(screened):
+            unusable = screened.where(objected).select(*_RESPONSE, "position", "reason", "record")
+            _set_aside(unusable, lake, f"{subject}_records")
+            yield screened
 
 
 def _last_usable(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -192,15 +191,17 @@ def _last_usable(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _land_together(
     lake: Lakehouse, parts: Mapping[Dataset, DataFrame], run_ts: datetime
 ) -> Landing:
-    """Land one batch per dataset, all under one new name and one pair of stamps."""
-    taken = {name for dataset in parts for name in lake.bronze(dataset).batches()}
-    name = unused_name(batch_name_at(run_ts), taken)
-    stamps = new_stamps(instant(run_ts))
+    """Land one batch per dataset under one name and pair of stamps. They appear in this order."""
+    folders = {dataset: lake.bronze(dataset) for dataset in parts}
+    taken = {name for folder in folders.values() for name in folder.batches()}
+    name, stamps = unused_name(batch_name_at(run_ts), taken), new_stamps(instant(run_ts))
 
-    def land(dataset: Dataset) -> None:
-        line = strict_json.json_line(*dataset.payload.fieldNames(), *stamps)
+    def stage(dataset: Dataset) -> Location:
+        line = strict_json.json_line(*dataset.payload.names, *stamps)
         lines = parts[dataset].select(F.lit(name).alias("file_name"), line.alias("raw_line"))
-        lake.bronze(dataset).land(lines)
+        return folders[dataset].stage(lines)
 
-    in_parallel(lake.spark, [partial(land, dataset) for dataset in parts])
+    staged = in_parallel(lake.spark, [partial(stage, dataset) for dataset in parts])
+    for folder, staging in zip(folders.values(), staged):
+        folder.publish(staging)
     return Landing(name, stamps)

@@ -74,7 +74,7 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> l
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few report rows as a DataFrame that Spark can plan without starting Python workers."""
-    records = [dict(zip(schema.fieldNames(), row)) for row in rows]
+    records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 

@@ -1,6 +1,7 @@
 """The few folder operations jobs need, on whatever file system Spark reads (HDFS, ABFS, local)."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -8,12 +9,13 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Location | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", parent=self)
 
     def __str__(self) -> str:
         return self.path
@@ -23,31 +25,25 @@ class Location:
         return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
-        file_system, path = self._hadoop()
-        return file_system.exists(path)
+        return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
         """The visible entries of a folder in code point order; none if it does not exist."""
-        file_system, path = self._hadoop()
-        if not file_system.exists(path):
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        if not len(entries):
             return []
         # Fetched as one string, since a call into the JVM per entry is slow for years of batches.
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-        if not len(paths):
-            return []
-        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         names = f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:
         """Bytes held, all files of a folder together."""
-        file_system, path = self._hadoop()
-        return file_system.getContentSummary(path).getLength()
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def read_text(self) -> str:
-        file_system, path = self._hadoop()
-        stream = file_system.open(path)
+        stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -56,8 +52,7 @@ class Location:
     def publish_text(self, name: str, text: str) -> None:
         """Add a small file to this folder. Readers see all of it or nothing."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
-        file_system, path = draft._hadoop()
-        stream = file_system.create(path, False)
+        stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
@@ -66,20 +61,33 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Rename in one step, never onto something that exists."""
-        file_system, path = self._hadoop()
         if target.exists():
             raise FileExistsError(target.path)
-        if not file_system.rename(path, target._hadoop()[1]):
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
     def new_temporary_folder(self, prefix: str) -> "Location":
         """Create a uniquely named subfolder that is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        file_system, path = folder._hadoop()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return Location(self.spark, file_system.makeQualified(path).toString())
-
-    def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        self._file_system.mkdirs(folder._hadoop_path)
+        self._file_system.deleteOnExit(folder._hadoop_path)
+        return folder
+
+    def absolute(self) -> "Location":
+        """The same place, by a path that does not depend on the working directory."""
+        if self._hadoop_path.isAbsolute():
+            return self
+        return Location(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
+
+    @cached_property
+    def _hadoop_path(self):
+        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)

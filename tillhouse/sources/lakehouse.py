@@ -25,7 +25,7 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = tune(spark)
-        self.root = Location(spark, root)
+        self.root = Location(spark, root).absolute()
 
     def table(
         self, layer: str, name: str, schema: StructType | None = None, keys: Sequence[str] = ()
@@ -64,8 +64,6 @@ class Lakehouse:
 
         ``origin`` names the file or response that the rows came from, so a rerun adds nothing.
         """
-        if rows.isEmpty():
-            return
         quarantine = self.table("quarantine", name)
         if quarantine.version():
             known = quarantine.read().select(*origin).distinct()

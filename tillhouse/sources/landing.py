@@ -84,8 +84,16 @@ class LandingFolder:
 
         No lines, no batch. An earlier batch is never overwritten.
         """
+        return self.publish(self.stage(lines))
+
+    def stage(self, lines: DataFrame) -> Location:
+        """The first half of ``land``: write the batches where no reader looks."""
         staging = self.home.new_temporary_folder("_landing") / "batches"
         lines.select("file_name", "raw_line").write.partitionBy("file_name").text(staging.path)
+        return staging
+
+    def publish(self, staging: Location) -> list[str]:
+        """The second half of ``land``: move staged batches into place, oldest first."""
         taken = set(self.home.names())
         landed = []
         for partition in staging.names():

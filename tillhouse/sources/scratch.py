@@ -22,7 +22,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()
-    return Location(spark, shared).new_temporary_folder(f"tillhouse-{purpose}")
+    return Location(spark, shared).absolute().new_temporary_folder(f"tillhouse-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

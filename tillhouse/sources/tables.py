@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from tillhouse.runtime import small_frame
 from tillhouse.sources.files import Location
 
+# A table of one file this small is rewritten faster than it is searched.
+_TINY_BYTES = 4 * 1024 * 1024
+
 
 class Table:
     """A stored table. With a declared ``schema`` it reads as empty until it is first written.
@@ -122,8 +125,8 @@ class Table:
         return [(data / name).path for name in data.names() if name in expired]
 
     def _files_holding(self, keys: DataFrame, files: list[str], version: int) -> list[str]:
-        if not files:
-            return []
+        if len(files) <= 1 and all(Location(self.spark, f).size() < _TINY_BYTES for f in files):
+            return files
         stored = self.read_key_range(keys, self.keys[0], version)
         located = stored.select(*self.keys, F.col("_metadata.file_name").alias("_file"))
         found = located.join(keys, self.keys, "left_semi").select("_file").distinct().collect()

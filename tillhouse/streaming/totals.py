@@ -18,7 +18,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.functions.times import utc_date, utc_hour
 from tillhouse.operators.models import sold_lines
 from tillhouse.operators.rows import adjust_totals, last_per_key, union_all
-from tillhouse.operators.sales import distinct_deliveries, merged_sales
+from tillhouse.operators.sales import merged_sales
 from tillhouse.runtime import small_frame
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
@@ -29,27 +29,30 @@ from tillhouse.streaming.micro_batches import MicroBatch, for_each_batch
 class FeedTotals:
     """A mart over the feed.
 
-    ``add_up`` turns distinct deliveries into sums and counts per ``period``, to which each sale
-    must contribute independently of the others. ``present`` turns those into the mart's columns.
+    ``distill`` reduces deliveries to the distinct rows and the columns worth keeping in the ledger.
+    ``add_up`` turns those into sums and counts per ``period``, to which each sale must contribute
+    independently of the others. ``present`` turns these into the mart's columns.
     """
 
     name: str
     period: str
+    distill: Callable[[DataFrame], DataFrame]
     add_up: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame]
 
     def keep_current(self, feed: DataFrame, lake: Lakehouse) -> DataStreamWriter:
-        ledger, totals = lake.table("meta", f"{self.name}_ledger", DELIVERY), self._totals(lake)
+        ledger, totals = self._tables(lake)
 
         def apply(batch: MicroBatch) -> None:
             seen = ledger.read_key_range(batch.rows, "delivery_no")
-            ledger.append(distinct_deliveries(batch.rows).join(seen, "delivery_no", "left_anti"))
+            ledger.append(self.distill(batch.rows).join(seen, "delivery_no", "left_anti"))
             self._catch_up(totals, ledger)
 
         return for_each_batch(feed, lake, self.name, apply)
 
     def read(self, lake: Lakehouse) -> DataFrame:
-        return self.present(self._totals(lake).read())
+        _, totals = self._tables(lake)
+        return self.present(totals.read())
 
     def _catch_up(self, totals: Table, ledger: Table) -> None:
         counted, newest = totals.marks().get("ledger_version", 0), ledger.version()
@@ -60,9 +63,18 @@ class FeedTotals:
         adjusted = adjust_totals(totals.read(), self.period, add=now, retract=before)
         totals.replace(adjusted, marks={"ledger_version": newest})
 
-    def _totals(self, lake: Lakehouse) -> Table:
-        schema = self.add_up(small_frame(lake.spark, [], DELIVERY)).schema
-        return lake.table("gold", self.name, schema)
+    def _tables(self, lake: Lakehouse) -> tuple[Table, Table]:
+        kept = self.distill(small_frame(lake.spark, [], DELIVERY))
+        ledger = lake.table("meta", f"{self.name}_ledger", kept.schema)
+        return ledger, lake.table("gold", self.name, self.add_up(kept).schema)
+
+
+def _last_of_each_length(deliveries: DataFrame) -> DataFrame:
+    """A delivery hides every earlier one of its sale that has as many lines."""
+    sent = deliveries.where(F.col("id").isNotNull()).select(
+        "delivery_no", "id", "datetime", "items", F.array_size("items").alias("length")
+    )
+    return last_per_key(sent, ["id", "length"], ["delivery_no"]).drop("length")
 
 
 def _daily_line_sums(deliveries: DataFrame) -> DataFrame:
@@ -89,6 +101,10 @@ def _daily_kpis(sums: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_arrivals(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select("delivery_no", "received_at", "id", "total_amount").distinct()
+
+
 def _hourly_delivery_sums(deliveries: DataFrame) -> DataFrame:
     arrivals = deliveries.select(
         utc_hour("received_at").alias("hour_start"),
@@ -123,5 +139,9 @@ def _hourly_counts(sums: DataFrame) -> DataFrame:
     )
 
 
-CALENDAR_KPIS = FeedTotals("live_calendar_kpis", "sale_date", _daily_line_sums, _daily_kpis)
-HOURLY_ARRIVALS = FeedTotals("hourly_arrivals", "hour_start", _hourly_delivery_sums, _hourly_counts)
+CALENDAR_KPIS = FeedTotals(
+    "live_calendar_kpis", "sale_date", _last_of_each_length, _daily_line_sums, _daily_kpis
+)
+HOURLY_ARRIVALS = FeedTotals(
+    "hourly_arrivals", "hour_start", _distinct_arrivals, _hourly_delivery_sums, _hourly_counts
+)
