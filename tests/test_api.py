@@ -41,7 +41,7 @@ def test_a_call_sends_the_bare_key_and_waits_thirty_seconds():
 def test_both_settings_are_required(monkeypatch, given):
     monkeypatch.delenv(api_client.URL_VARIABLE, raising=False)
     monkeypatch.delenv(api_client.KEY_VARIABLE, raising=False)
-    monkeypatch.setenv(given, "something")
+    monkeypatch.setenv(given, URL)
     with pytest.raises(SettingsError):
         ApiClient.from_environment()
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -55,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.job(Lakehouse(session_builder().getOrCreate(), options.root), options)
-    except JobError as error:
+    except (JobError, PySparkException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -146,7 +146,7 @@ def _opened(responses: DataFrame, lake: Lakehouse, subject: str) -> Iterator[Dat
     with cached(envelopes.open_envelopes(responses)) as pages:
         _set_aside(envelopes.failed_responses(pages), lake, f"{subject}_responses")
         if subject != cursor.SALES and not envelopes.runs_cut_short(pages).isEmpty():
-            log.warning("fewer records were received than the source holds of %s", subject)
+            log.warning("%s: received fewer records than the source says it holds", subject)
         yield pages
 
 

@@ -46,8 +46,10 @@ class ApiClient:
     transport: Callable[[str, Mapping[str, str], float], Answer] = http_get
 
     def __post_init__(self):
-        if not (self.base_url and self.api_key):
-            raise SettingsError(f"the API needs a URL ({URL_VARIABLE}) and a key ({KEY_VARIABLE})")
+        if not self.api_key:
+            raise SettingsError(f"the API needs a key; set {KEY_VARIABLE}")
+        if not self.base_url.startswith(("https://", "http://")):
+            raise SettingsError(f"the API needs an http or https URL; set {URL_VARIABLE}")
 
     @classmethod
     def from_environment(cls) -> "ApiClient":
