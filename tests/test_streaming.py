@@ -55,12 +55,14 @@ def test_polling_resumes_at_the_next_id_without_loss_or_repeats(spark, lake, dra
     assert sink.version() == 4
 
 
-def test_the_loader_goes_on_past_a_rejected_batch_and_a_stop(lake, drain_with_stop):
+def test_the_loader_goes_on_past_a_rejected_batch_a_stop_and_a_late_batch(lake, drain_with_stop):
     drop_file(lake, HEADERS, "1.ndjson", {"id": 1, "customer_id": "old"}, '{"id": 0, "id": 8}')
     drop_file(lake, HEADERS, "2.ndjson", {"id": 99}, {"id": None})
     drain_with_stop(lambda: loads.bronze_to_silver(lake, HEADERS), "ingestion_state")
     drop_file(lake, HEADERS, "3.ndjson", {"id": 1, "customer_id": "new"})
     drain(loads.bronze_to_silver(lake, HEADERS))
+    drop_file(lake, HEADERS, "0.ndjson", {"id": 1, "customer_id": "landed late"})
+    drain(loads.bronze_to_silver(lake, HEADERS))
 
     assert rows_of(lake.silver(HEADERS).read(), "id", "customer_id") == [(1, "new"), (8, None)]
     assert cursor.stored_cursor(lake.state().read()) == 8

@@ -1,11 +1,12 @@
 """Products that sell together. A basket is the set of SKUs of one sale; all sizes count, exactly.
 
-Expanding every basket into its pairs is quadratic in the largest one. Three things prevent that:
+Expanding every basket into its pairs is quadratic in the largest one. Four things prevent that:
 
 * SKUs too rare to be in a frequent pair are removed first.
 * A pair in ``m`` baskets must be in one that is not among either SKU's ``m - 1`` largest. So the
   largest baskets are never expanded, only probed for pairs found elsewhere (prefix filtering).
 * What remains of large baskets is cut into tiles, and one row expands at most two tiles.
+* Equal baskets, such as those of a standing order, are expanded only once.
 """
 
 import math
@@ -138,9 +139,9 @@ def _count_despite_large_baskets(
         .withColumn("sale_id", F.explode(F.array_union("skipped_a", "skipped_b")))
         .join(members.toDF("sale_id", "sku_a"), ["sale_id", "sku_a"], "left_semi")
         .join(members.toDF("sale_id", "sku_b"), ["sale_id", "sku_b"], "left_semi")
+        .select("sku_a", "sku_b", F.lit(1).alias("copies"))
     )
-    both = candidates.unionByName(_count(missed))
-    return both.groupBy("sku_a", "sku_b").agg(F.sum("pair_baskets").alias("pair_baskets"))
+    return _count(missed.unionByName(candidates.withColumnRenamed("pair_baskets", "copies")))
 
 
 def _tiles(items: DataFrame, *tile: str) -> DataFrame:
@@ -148,9 +149,10 @@ def _tiles(items: DataFrame, *tile: str) -> DataFrame:
 
 
 def _pairs_within(tiles: DataFrame) -> DataFrame:
-    firsts = tiles.select("skus", F.posexplode("skus").alias("index", "sku_a"))
+    different = tiles.where(F.size("skus") > 1).groupBy("skus").agg(F.count("*").alias("copies"))
+    firsts = different.select("*", F.posexplode("skus").alias("index", "sku_a"))
     later = F.slice("skus", F.col("index") + 2, F.size("skus"))
-    return firsts.select("sku_a", F.explode(later).alias("sku_b"))
+    return firsts.select("sku_a", F.explode(later).alias("sku_b"), "copies")
 
 
 def _pairs_across(tiles: DataFrame) -> DataFrame:
@@ -158,14 +160,17 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
     visitors = tiles.where(F.col("tile") > 0).select(
         "sale_id", earlier_tiles, F.col("skus").alias("other_skus")
     )
+    in_order = [F.least("one", "other").alias("sku_a"), F.greatest("one", "other").alias("sku_b")]
     return (
         tiles.where(F.col("tiles") > 1)
         .join(visitors, ["sale_id", "tile"])
-        .select(F.explode("skus").alias("one"), "other_skus")
-        .select("one", F.explode("other_skus").alias("other"))
-        .select(F.least("one", "other").alias("sku_a"), F.greatest("one", "other").alias("sku_b"))
+        .groupBy("skus", "other_skus")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("one", F.explode("skus"))
+        .withColumn("other", F.explode("other_skus"))
+        .select(*in_order, "copies")
     )
 
 
 def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("sku_a", "sku_b").agg(F.count("*").alias("pair_baskets"))
+    return pairs.groupBy("sku_a", "sku_b").agg(F.sum("copies").alias("pair_baskets"))

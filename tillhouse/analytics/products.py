@@ -28,7 +28,7 @@ def top_products_by_month(sold: DataFrame, products: DataFrame, top: int = 10) -
     )
     best_first = Window.partitionBy("month").orderBy(F.desc("revenue"), "product_sku")
     ranked = monthly.withColumn("rank", F.row_number().over(best_first))
-    leaders = ranked.where(F.col("rank") <= top)
+    leaders = materialize(ranked.where(F.col("rank") <= top))
 
     month_before = monthly.withColumn("month", F.add_months("month", 1))
     rivals = month_before.toDF("month", "rival", "rival_revenue")

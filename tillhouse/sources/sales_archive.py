@@ -1,6 +1,8 @@
 """Stored sales served by id, so that a stream can be replayed without calling the API again."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
@@ -12,17 +14,26 @@ _ROW_GROUP_BYTES = 512 * 1024
 
 @dataclass(frozen=True, order=True)
 class ArchiveFile:
+    """A Parquet file sorted by id. Its row groups are small, so a page reads about one of them."""
+
     first_id: int
     last_id: int
     uri: str
 
+    def records_from(self, start_id: int, limit: int) -> list[str]:
+        wanted = ds.field("id") >= start_id
+        page = self._rows.head(limit, ["record"], wanted, batch_readahead=0, use_threads=False)
+        return page["record"].to_pylist()
+
+    @cached_property
+    def _rows(self) -> ds.Dataset:
+        # Arrow knows S3 under its plain scheme, not Hadoop's.
+        return ds.dataset(self.uri.replace("s3a://", "s3://", 1), format="parquet")
+
 
 @dataclass(frozen=True)
 class SalesArchive:
-    """Parquet files of ``id`` and the sale's JSON ``record``, in id order.
-
-    Files are sorted and have small row groups, so one page reads about one row group.
-    """
+    """Files of ``id`` and the sale's JSON ``record``, in id order."""
 
     files: tuple[ArchiveFile, ...]
 
@@ -44,15 +55,8 @@ class SalesArchive:
 
     def sales_page(self, start_id: int, limit: int) -> str:
         records: list[str] = []
-        for file in self.files:
-            if file.last_id >= start_id and len(records) < limit:
-                records += _first_records(file.uri, start_id, limit - len(records))
+        at = bisect_left(self.files, start_id, key=lambda file: file.last_id)
+        while at < len(self.files) and len(records) < limit:
+            records += self.files[at].records_from(start_id, limit - len(records))
+            at += 1
         return f'{{"items":[{",".join(records)}]}}'
-
-
-def _first_records(uri: str, start_id: int, limit: int) -> list[str]:
-    # Arrow knows S3 under its plain scheme, not Hadoop's.
-    file = ds.dataset(uri.replace("s3a://", "s3://", 1), format="parquet")
-    wanted = ds.field("id") >= start_id
-    page = file.head(limit, ["record"], filter=wanted, batch_readahead=0, use_threads=False)
-    return page["record"].to_pylist()

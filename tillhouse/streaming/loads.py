@@ -16,11 +16,18 @@ _DIMENSION = joined(CUSTOMERS.payload, schema_of(_last_ingestion_ts=INSTANT, fil
 
 def bronze_to_silver(lake: Lakehouse, dataset: Dataset) -> DataStreamWriter:
     """Check and upsert each landed batch. A rejected one is quarantined and the stream goes on."""
+    folder, load_log = lake.bronze(dataset), lake.load_log(dataset)
 
     def load(batch: MicroBatch) -> None:
-        lake.load_log(dataset).record(merge_batches(lake, dataset, batch.rows, utc_now()))
-
-    return for_each_batch(lake.bronze(dataset).stream(), lake, f"load_{dataset.name}", load)
+        receipts = merge_batches(lake, dataset, batch.rows, utc_now())
+        names = {receipt.file_name for receipt in receipts}
+        # Newer batches that a late one has just written over are put back on top.
+        overtaken = {name for name in load_log.handled() - names if names and name > min(names)}
+        if overtaken:
+            merge_batches(lake, dataset, folder.read(sorted(names | overtaken)), utc_now())
+        load_log.record(receipts)
+
+    return for_each_batch(folder.stream(), lake, f"load_{dataset.name}", load)
 
 
 def live_customers(lake: Lakehouse) -> Table:
