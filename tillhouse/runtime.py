@@ -26,6 +26,16 @@ TUNING = {
     # Otherwise a small cached batch lands as one tiny file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# These are never applied to somebody else's session: they would show, or must be set at start-up.
+OWN_SESSION = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding of instants, this one has statistics for filters to prune on.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A refresh or micro-batch generates more than the default 100 classes, and reuses them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression makes plans noticeably slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def tune(spark: SparkSession) -> SparkSession:
@@ -37,13 +47,8 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
-    """A builder for a session that shows times in UTC. Results are the same in any other."""
-    # Unlike the default encoding of instants, this one has statistics for filters to prune on.
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    )
+    """A builder for a session of our own. Results are the same in any other."""
+    return SparkSession.builder.appName(app_name).config(map=OWN_SESSION)
 
 
 def utc_now() -> datetime:
