@@ -49,9 +49,10 @@ FILES = [f"2025030{day}_000000.ndjson" for day in range(1, 7)]
 def write_awkward_shop(folder, seed=1):
     shop = _Shop(seed)
     headers, lines = shop.sales_history()
+    products = [(*shop.product(sku), *shop.stamps()) for sku in SKUS[:-2]]
     return write_snapshot(
         folder,
-        silver_products=[(*shop.product(sku), *shop.stamps()) for sku in SKUS[:-2]],
+        silver_products=[*products, ("steady", None, Decimal(10)), ("elastic", None, Decimal(10))],
         silver_customers=[(*shop.customer(key), *shop.stamps()) for key in CUSTOMER_IDS[:-2]],
         silver_headers=headers,
         silver_lines=lines,
@@ -108,6 +109,12 @@ class _Shop(random.Random):
         for sale_id, booked in enumerate(bookings, start=500):
             headers.append((sale_id, INSTANTS[2], None, "c"))
             lines += [(sale_id, line_no, *item) for line_no, item in booked.items()]
+        # Discounts from 1 to beyond -1, with a quantity that varies for one product only.
+        headers.append((600, INSTANTS[2], None, "buys little else"))
+        for step in range(45):
+            amount, quantity = Decimal(step) / 2, step % 3 + 1
+            lines.append((600, step + 1, "steady", 1, amount))
+            lines.append((600, step + 101, "elastic", quantity, amount * quantity))
         return headers, lines
 
     def batches(self, keys, record):

@@ -1,8 +1,12 @@
+from datetime import date
+
 import pytest
 
 from tests.support import assert_same_table, drop_file, rows_of, run_sql, utc
 from tillhouse import cli
-from tillhouse.datasets import HEADERS
+from tillhouse.datasets import HEADERS, PRODUCTS
+from tillhouse.plans.reports import REPORTS
+from tillhouse.queries.audits_sql import SALE_ID_GAPS
 from tillhouse.queries.gold_sql import HOURLY_REFRESH
 from tillhouse.sources import api_client, jdbc
 
@@ -40,6 +44,34 @@ def test_batches_are_loaded_streamed_and_exported(spark, run, lake, settings):
     assert rows_of(database.read(HEADERS.table, "id"), "id") == [(1,), (2,)]
 
 
+def test_every_report_can_be_published(run, lake, snapshot_folder):
+    folder = snapshot_folder("awkward")
+    assert run("init", "--snapshot", folder) == 0
+    assert run("--run-time", "2025-03-05T10:00", "report", *REPORTS) == 0
+    assert [name for name in REPORTS if lake.table("reports", name).read().isEmpty()] == []
+    assert_same_table(lake.table("reports", "id_gaps").read(), run_sql(folder, SALE_ID_GAPS))
+    assert rows_of(lake.table("reports", "weekly_demand").read())[0][1] == date(2025, 3, 3)
+
+
+def test_landed_catalogs_are_validated(run, lake):
+    product = {"product_sku": "A", "description": "", "unit_amount": 0, "supplier": "S"}
+    drop_file(lake, PRODUCTS, "1.ndjson", product, {**product, "unit_amount": -1})
+    assert run("validate") == 0
+    assert rows_of(lake.table("checked", "valid_products").read(), "unit_amount") == [(0,)]
+    invalid = lake.table("quarantine", "invalid_products").read()
+    assert rows_of(invalid, "violations") == [(["price_negative"],)]
+
+
+def test_shared_views_show_the_current_rows_by_layer_and_name(spark, run, lake):
+    assert run("init") == 0
+    for name, sale_ids in enumerate([(1, 2), (3,), (3, 4)]):
+        drop_file(lake, HEADERS, f"{name}.ndjson", *[{"id": sale_id} for sale_id in sale_ids])
+        assert run("load") == 0
+    assert run("share", "--prefix", "shop_") == 0
+    assert rows_of(spark.table("shop_silver.sales_customer"), "id") == [(1,), (2,), (3,), (4,)]
+    assert spark.table("shop_silver.products").schema == PRODUCTS.schema
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

@@ -19,6 +19,7 @@ from tillhouse.queries.insights import CUSTOMER_CUTOFF, FORECAST_CUTOFF
 from tillhouse.sources.snapshot import Snapshot
 
 REAL = "sf0.01"
+SOLD = "sale_id bigint, product_sku string, customer_id string, datetime timestamp"
 any_snapshot = pytest.mark.parametrize("snapshot", [REAL, "awkward", "empty"])
 
 
@@ -146,6 +147,23 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, snapshot_fo
         assert hits(lists) > 1.3 * hits(baseline)
 
 
+def test_partners_come_first_then_popular_products_as_far_as_they_last(spark):
+    baskets = [("pairs", "ab")] * 5 + [("all", "abcde"), ("new", "a"), ("unlisted", "z")]
+    baskets += [(f"fan{n}", "e") for n in range(4)] + [(None, "c")]
+    rows = [
+        (sale_id, sku, customer, utc("2025-01-01"))
+        for sale_id, (customer, skus) in enumerate(baskets)
+        for sku in [*skus, None]
+    ]
+    sold = frame(spark, SOLD, rows)
+    products = frame(spark, PRODUCTS.schema, [(sku,) for sku in "abcdef"])
+
+    lists = defaultdict(str)
+    for customer, _, sku in rows_of(recommend(sold, products, CUSTOMER_CUTOFF)):
+        lists[customer] += sku
+    assert lists == {"new": "becd", "pairs": "ecd", **{f"fan{n}": "abcd" for n in range(4)}}
+
+
 def test_sales_after_the_cutoff_have_no_influence(spark, snapshot_folder):
     snapshot = Snapshot(spark, snapshot_folder("sf0.001"))
     headers, lines, products = map(snapshot.silver, (HEADERS, LINES, PRODUCTS))
@@ -211,8 +229,8 @@ def test_planted_oddities_score_highest_and_are_explained(spark):
         book(hour=3): ["hour"],
     }
     scored = anomalies.unusual_sales(
-        frame(spark, HEADERS.schema, headers),
         frame(spark, LINES.schema, lines),
+        frame(spark, HEADERS.schema, headers),
         frame(spark, PRODUCTS.schema, [("A", None, Decimal(10))]),
     )
     top = scored.orderBy(scored.score.desc()).limit(len(planted))

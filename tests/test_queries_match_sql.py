@@ -31,6 +31,7 @@ def queries_with_sql():
 def test_query_matches_sql(spark, snapshot_folder, snapshot, query, statement):
     folder = snapshot_folder(snapshot)
     result, expected = query(spark, folder), run_sql(folder, statement)
+    assert expected.num_rows or snapshot != "awkward", "two empty results would prove nothing"
     if "_batch_id" in result.columns and "_batch_id" not in expected.column_names:
         assert_one_new_id_per_batch(result)
         result = result.drop("_batch_id")

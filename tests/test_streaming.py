@@ -111,7 +111,7 @@ def test_either_half_of_a_sales_batch_may_land_first(lake, drain_with_stop):
 
     pairs = rows_of(fact.live_fact(lake).read(), "file_name", "sales_item_id")
     assert pairs == [("1.ndjson", "1-1"), ("2.ndjson", "1-2"), ("2.ndjson", "1-2")]
-    assert fact.live_fact(lake).marks()["waiting"] == [["headers", "3.ndjson"]]
+    assert fact.live_fact(lake).marks()["waiting"] == {"3.ndjson": "headers"}
 
 
 @pytest.mark.parametrize(

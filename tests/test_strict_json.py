@@ -1,7 +1,8 @@
 """The JSON in this module is made up, and partly corrupted on purpose."""
 
 import json
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import BATCH, frame, rows_of, utc
 from tillhouse.datasets import BIGINT, HEADERS, INT, MONEY, SALE, TEXT, TEXT_LIST
 from tillhouse.functions import strict_json
-from tillhouse.operators.conform import conform_lines
+from tillhouse.operators.conform import conform_lines, without_faulty_values
 
 
 def numbered(spark, texts):
@@ -101,6 +102,47 @@ def test_fields_are_matched_by_name_in_any_order(spark):
     assert rows_of(conformed, *HEADERS.columns) == [expected]
 
 
+def plainly_conformed(line):
+    """A header line's fault, id, total and customer, by Python's own JSON parser."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        record = json.loads(line, parse_float=Decimal, parse_int=Decimal, parse_constant=refuse)
+    except ValueError:
+        record = None
+    if not isinstance(record, dict):
+        return "malformed", None, None, None
+    if record.keys() - set(HEADERS.columns):
+        return "unknown_field", None, None, None
+    sale_id, total, customer = map(record.get, ["id", "total_amount", "customer_id"])
+    fits = [
+        sale_id is None or type(sale_id) is Decimal and abs(sale_id) < 2**63 and sale_id % 1 == 0,
+        total is None or type(total) is Decimal and abs(total) < Decimal("99999999999999.99995"),
+        customer is None or type(customer) is str,
+    ]
+    if not all(fits):
+        return "bad_value", None, None, None
+    return None, sale_id, total and total.quantize(Decimal("0.0001"), ROUND_HALF_UP), customer
+
+
+def test_randomly_damaged_lines_are_read_as_python_reads_them(spark):
+    draw, lines = random.Random(1), []
+    splinters = [*'{}[]",:\\ \t-+.e015/é', "", "null", "true", '"id":3,', "\\u0041", "\x00"]
+    for _ in range(20_000):
+        line = '{"id":120,"total_amount":-10.00005,"customer_id":"a\\"b"}'
+        for _ in range(draw.randrange(1, 4)):
+            at = draw.randrange(len(line) + 1)
+            line = line[:at] + draw.choice(splinters) + line[at + draw.randrange(3) :]
+        lines.append(line)
+
+    conformed = without_faulty_values(conform_lines(numbered(spark, lines), HEADERS), HEADERS)
+    result = rows_of(conformed, "raw_line", "fault", "id", "total_amount", "customer_id")
+    assert len({fault for _, fault, *_ in result}) == 4
+    assert [row for row in result if row[1:] != plainly_conformed(row[0])] == []
+
+
 def test_objects_can_be_extended_as_text(spark):
     extended = strict_json.extend_object(F.col("raw_line"), F.lit('{"b":2}'))
     result = rows_of(numbered(spark, ["{}", '{"a":{}}']), "number", extended)

@@ -31,7 +31,7 @@ _HOURS_PER_WEEK = 168
 
 
 def unusual_sales(
-    headers: DataFrame, lines: DataFrame, products: DataFrame, flag_from: float = 2.0
+    lines: DataFrame, headers: DataFrame, products: DataFrame, flag_from: float = 2.0
 ) -> DataFrame:
     """Every sale with its surprise on each of the ``SIGNALS``, and their sum as ``score``.
 

@@ -19,7 +19,7 @@ _FIFTHS = {f"fifth_{step}": Fraction(step, 5) for step in range(1, 5)}
 _K_MEANS_STARTS = 20
 
 
-def value_scores(customers: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+def value_scores(lines: DataFrame, headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Score each known customer 1 to 5 for recency, frequency and revenue; null if never a buyer.
 
     A score is the fifth of all buyers that a value falls in, with ties scoring alike. That takes

@@ -2,8 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,13 +72,14 @@ def repeat_purchase(headers: DataFrame, cutoff: datetime, days: int = 90) -> Dat
     )
     examples = customers.where(F.col("habits_then").isNotNull())
     total, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    scored, chance = customers, F.lit((returned + 1) / (total + 2))
+    # With only one outcome to learn from, or none, its smoothed rate is all there is to say.
     if 0 < returned < total:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4)
+        regression = LogisticRegression(regParam=0.005, tol=1e-4)
         model = regression.fit(examples.withColumn("features", array_to_vector("habits_then")))
         scored = model.transform(customers.withColumn("features", array_to_vector("habits_now")))
-    else:
-        scored = customers.withColumn("prediction", F.lit((returned + 1) / (total + 2)))
-    probability = F.round("prediction", _PLACES).alias("probability")
+        chance = vector_to_array(F.col("probability"))[1]
+    probability = F.round(chance, _PLACES).alias("probability")
     return scored.select("customer_id", "past_sales", "last_sale_date", probability)
 
 

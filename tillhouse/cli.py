@@ -15,9 +15,12 @@ from tillhouse.errors import JobError, SettingsError
 from tillhouse.plans import cursor, extract, gold, load
 from tillhouse.plans.incremental_mart import refresh_calendar_mart
 from tillhouse.plans.refresh import refresh
+from tillhouse.plans.reports import REPORTS, publish_report
+from tillhouse.plans.screening import screen_catalogs
 from tillhouse.runtime import session_builder, utc_now
 from tillhouse.sources.api import LiveApi, PagedSource, RecordedApi
 from tillhouse.sources.api_client import ApiClient
+from tillhouse.sources.catalog import share_tables
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.paged_sales import DEFAULT_OPTIONS
@@ -102,6 +105,22 @@ def _check(lake: Lakehouse, options: Options) -> None:
     _show(gold.check_keys(lake))
 
 
+def _validate(lake: Lakehouse, options: Options) -> None:
+    """Apply the source's record rules to the landed catalogs, and quarantine what breaks them."""
+    _show(screen_catalogs(lake))
+
+
+def _report(lake: Lakehouse, options: Options) -> None:
+    """Store audits and analyses of the silver tables in the reports layer."""
+    for name in options.names:
+        log.info("%s: %d rows", name, publish_report(lake, name, options.run_time).count())
+
+
+def _share(lake: Lakehouse, options: Options) -> None:
+    """Point views such as gold.sales_item in Spark's catalog at the current tables."""
+    share_tables(lake, options.prefix)
+
+
 def _update_mart(lake: Lakehouse, options: Options) -> None:
     """Apply the loads since its last update to the incremental calendar mart."""
     _show(refresh_calendar_mart(lake).groupBy("change").count())
@@ -206,6 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     building = command("gold", _gold)
     building.add_argument("--model", action="append", choices=gold.MODELS)
     command("check", _check)
+    command("validate", _validate)
+    command("report", _report).add_argument("names", nargs="+", choices=REPORTS)
+    command("share", _share).add_argument("--prefix", default="", help="for the schema names")
     command("update-mart", _update_mart)
     rewinding = command("rewind", _rewind)
     rewinding.add_argument("--to", type=int, help="the next sale id to fetch")

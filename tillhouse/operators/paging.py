@@ -47,7 +47,7 @@ def sales_page(feed: DataFrame, start_id: int = 1, limit: int = DEFAULT_PAGE_SIZ
     )
 
 
-def page_plan(headers: DataFrame, lines: DataFrame, page_size: int = MAX_PAGE_SIZE) -> DataFrame:
+def page_plan(lines: DataFrame, headers: DataFrame, page_size: int = MAX_PAGE_SIZE) -> DataFrame:
     """Cut all sales into full pages by id, with the control totals to verify each one by."""
     numbered = running_sum(headers.select("id"), ["id"], {"sale_no": F.lit(1)})
     page_no = whole_quotient(F.col("sale_no") - 1, check_page_size(page_size)) + 1
@@ -68,7 +68,7 @@ def page_plan(headers: DataFrame, lines: DataFrame, page_size: int = MAX_PAGE_SI
     )
 
 
-def id_gaps(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def id_gaps(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The runs of missing ids between the least and greatest sale, and the lines stranded there.
 
     A run may be billions long, so it is found from its two ends: the missing id after a stored

@@ -17,7 +17,7 @@ from tillhouse.operators.sales import latest_deliveries, sale_lines
 from tillhouse.sources.scratch import materialize
 
 
-def total_mismatches(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def total_mismatches(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The sales whose stated total is missing or differs from the sum of their lines."""
     per_sale = lines.groupBy(F.col("sale_id").alias("id")).agg(
         F.count("*").alias("line_count"),
@@ -89,7 +89,7 @@ def stale_trailing_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def missed_corrections(
-    feed: DataFrame, cursor: int, headers: DataFrame, lines: DataFrame
+    feed: DataFrame, cursor: int, lines: DataFrame, headers: DataFrame
 ) -> DataFrame:
     """The sales below the cursor that differ from what is stored, and will never be fetched."""
     sent = materialize(latest_deliveries(feed.where(F.col("id") < cursor)))
@@ -125,7 +125,7 @@ def missed_corrections(
     )
 
 
-def double_bookings(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def double_bookings(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The sales that repeat an earlier one's customer, time and sequence of lines under a new id.
 
     Only sales that share customer and time with another are looked at. They are grouped by a
@@ -151,12 +151,12 @@ def double_bookings(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def overstated_revenue(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def overstated_revenue(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per UTC day, the revenue that the marts report, and how much of it should not count.
 
     The lines of a double-booked sale are not counted a second time for being stale.
     """
-    copies = materialize(double_bookings(headers, lines).withColumnRenamed("id", "sale_id"))
+    copies = materialize(double_bookings(lines, headers).withColumnRenamed("id", "sale_id"))
     stale = stale_trailing_lines(lines, headers).join(copies, "sale_id", "left_anti")
     amounts = union_all(
         [

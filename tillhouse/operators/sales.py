@@ -31,7 +31,7 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def merged_sales(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sale times and the lines that upserting every delivery in order would leave.
+    """The lines and the sale times that upserting every delivery in order would leave.
 
     Upserts never delete, so a sale resent with fewer lines keeps its old trailing ones.
     """
@@ -40,4 +40,4 @@ def merged_sales(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max_by(iso_instant(F.col("datetime")), "delivery_no").alias("datetime")
     )
     lines = last_per_key(sale_lines(sent, "delivery_no"), LINES.keys, ["delivery_no"])
-    return headers, lines.drop("delivery_no")
+    return lines.drop("delivery_no"), headers

@@ -5,10 +5,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.datasets import CUSTOMERS, PRODUCTS
+from tillhouse.operators.conform import conform_lines
+from tillhouse.operators.rows import union_labelled
+from tillhouse.operators.validation import validate_customers, validate_products
 from tillhouse.runtime import in_parallel
 from tillhouse.sources.lakehouse import Lakehouse
 
 
+def screen_catalogs(lake: Lakehouse) -> DataFrame:
+    """Validate every landed product and customer, and count the records per set of broken rules."""
+    screened = {}
+    for catalog, validate in [(PRODUCTS, validate_products), (CUSTOMERS, validate_customers)]:
+        folder = lake.bronze(catalog)
+        landed = conform_lines(folder.read(folder.batches()), catalog)
+        records = landed.select("file_name", *catalog.columns)
+        screened[catalog.name] = separate_invalid(lake, catalog.name, validate(records))
+    return union_labelled("catalog", screened).groupBy("catalog", "violations").count()
+
+
 def separate_invalid(lake: Lakehouse, name: str, validated: DataFrame) -> DataFrame:
     """Store ``checked.valid_<name>`` and ``quarantine.invalid_<name>``, and return both."""
     valid = lake.table("checked", f"valid_{name}")

@@ -26,8 +26,7 @@ def sale_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_trailing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that still count as revenue although their sale was resent without them."""
-    snapshot = Snapshot(spark, folder)
-    return reconcile.stale_trailing_lines(snapshot.silver(LINES), snapshot.silver(HEADERS))
+    return reconcile.stale_trailing_lines(*_sales(Snapshot(spark, folder)))
 
 
 def corrections_below_cursor(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +58,8 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def unusual_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every sale scored by how unusual its prices, quantities, basket, total and timing are."""
-    snapshot = Snapshot(spark, folder)
-    return anomalies.unusual_sales(*_sales(snapshot), snapshot.silver(PRODUCTS))
+    return anomalies.unusual_sales(*map(Snapshot(spark, folder).silver, FACT_SOURCES))
 
 
 def _sales(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
-    return snapshot.silver(HEADERS), snapshot.silver(LINES)
+    return snapshot.silver(LINES), snapshot.silver(HEADERS)

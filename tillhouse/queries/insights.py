@@ -49,7 +49,7 @@ def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every known customer scored by recency, frequency and revenue."""
-    return customers.value_scores(*map(Snapshot(spark, folder).silver, (CUSTOMERS, HEADERS, LINES)))
+    return customers.value_scores(*map(Snapshot(spark, folder).silver, (LINES, HEADERS, CUSTOMERS)))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,4 +30,4 @@ def catalog_page(spark: SparkSession, folder: str, limit: int = MAX_PAGE_SIZE) -
 def paginate_sales(spark: SparkSession, folder: str, limit: int = MAX_PAGE_SIZE) -> DataFrame:
     """The whole sales history as keyset pages with control totals, for a parallel backfill."""
     snapshot = Snapshot(spark, folder)
-    return paging.page_plan(snapshot.silver(HEADERS), snapshot.silver(LINES), limit)
+    return paging.page_plan(snapshot.silver(LINES), snapshot.silver(HEADERS), limit)

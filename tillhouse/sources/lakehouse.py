@@ -12,15 +12,15 @@ from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.load_log import LoadLog
 from tillhouse.sources.tables import Table
 
-TABLE_LAYERS = ("silver", "gold", "meta", "checked", "quarantine")
+TABLE_LAYERS = ("silver", "gold", "reports", "meta", "checked", "quarantine")
 
 
 class Lakehouse:
     """The stored side of the system. Opening one reads and writes nothing.
 
     ``bronze`` holds landed batches, ``silver`` the current row per key, ``gold`` the published
-    models, and ``meta`` cursors and stream state. Screening jobs put what passes in ``checked``
-    and what does not in ``quarantine``.
+    models, ``reports`` audits and analyses, and ``meta`` cursors and stream state. Screening jobs
+    put what passes in ``checked`` and what does not in ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -70,16 +70,17 @@ class Lakehouse:
             rows = rows.join(known, list(origin), "left_anti").select(rows.columns)
         quarantine.append(rows)
 
-    def tables(self) -> dict[str, Table]:
-        """Every table that exists, as ``<layer>_<name>``."""
-        found = {
-            f"{layer}_{name}": self.table(layer, name)
-            for layer in TABLE_LAYERS
-            for name in (self.root / layer).names()
-        }
-        return {name: table for name, table in found.items() if table.version()}
+    def tables(self) -> dict[tuple[str, str], Table]:
+        """Every table that exists, by layer and name."""
+        found = [(layer, name) for layer in TABLE_LAYERS for name in (self.root / layer).names()]
+        return {place: self.table(*place) for place in found if self.table(*place).version()}
 
     def register_views(self) -> None:
-        """Expose the current version of every table to ``spark.sql``, under the same names."""
-        for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+        """Expose the current version of every table to ``spark.sql`` as ``<layer>_<name>``.
+
+        The views belong to this session alone. The load logs appear as ``load_log_<name>``.
+        """
+        for (layer, name), table in self.tables().items():
+            table.read().createOrReplaceTempView(f"{layer}_{name}")
+        for dataset in DATASETS:
+            self.load_log(dataset).read().createOrReplaceTempView(f"load_log_{dataset.table}")

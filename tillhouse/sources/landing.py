@@ -107,5 +107,7 @@ class LandingFolder:
         below_home = F.substring_index("_metadata.file_path", f"/{self.home.name}/", -1)
         uri_segment = F.substring_index(below_home, "/", 1)
         name = F.url_decode(F.replace(uri_segment, F.lit("+"), F.lit("%2B")))
-        piece = F.struct("_metadata.file_name", "_metadata.file_block_start")
+        # Length first, so that part 100000 sorts after part 99999.
+        part = F.col("_metadata.file_name")
+        piece = F.struct(F.length(part).alias("digits"), part, "_metadata.file_block_start")
         return [name.alias("file_name"), F.col("value").alias("raw_line"), piece.alias("piece")]

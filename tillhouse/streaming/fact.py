@@ -5,6 +5,8 @@ line only ever pairs with a header of the same batch, and batches land whole. So
 the names of the batches whose other half is still to come; their rows wait in bronze.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,24 +34,29 @@ def sales_items(lake: Lakehouse) -> DataStreamWriter:
     streams = {side.name: _typed(lake.bronze(side).stream(), side) for side in _SIDES}
 
     def pair_up(batch: MicroBatch) -> None:
-        waiting = {tuple(half) for half in sink.marks().get("waiting", [])}
+        waiting = sink.marks().get("waiting", {})
         with cached(batch.rows) as arrived:
-            new = {tuple(half) for half in arrived.select("side", "file_name").distinct().collect()}
-            halves = waiting | new
-            whole = {name for _, name in halves if all((s.name, name) in halves for s in _SIDES)}
+            halves = arrived.select("file_name", "side").distinct().collect()
+            completed = {name for name, side in halves if waiting.get(name, side) != side}
 
             def rows_of(side: Dataset) -> DataFrame:
-                names = [name for name in whole if (side.name, name) in waiting - new]
+                names = [name for name in completed if waiting[name] == side.name]
                 earlier = _typed(lake.bronze(side).read(names), side)
                 fresh = arrived.where(F.col("side") == side.name)
                 return fresh.select(earlier.columns).union(earlier)
 
             fact = _fact(rows_of(LINES), rows_of(HEADERS), lake.silver(PRODUCTS).read())
-            batch.append_once(sink, fact, waiting=sorted(h for h in halves if h[1] not in whole))
+            batch.append_once(sink, fact, waiting=_lone_halves([*waiting.items(), *halves]))
 
     return for_each_batch(union_labelled("side", streams), lake, "sales_items", pair_up)
 
 
+def _lone_halves(halves: list[tuple[str, str]]) -> dict[str, str]:
+    """Of (batch name, side) pairs, those whose batch has only that one side so far."""
+    sides = Counter(name for name, _ in halves)
+    return {name: side for name, side in halves if sides[name] == 1}
+
+
 def _typed(lines: DataFrame, dataset: Dataset) -> DataFrame:
     return conform_lines(lines, dataset).select("file_name", *dataset.payload.names)
 

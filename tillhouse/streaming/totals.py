@@ -78,9 +78,8 @@ def _last_of_each_length(deliveries: DataFrame) -> DataFrame:
 
 
 def _daily_line_sums(deliveries: DataFrame) -> DataFrame:
-    headers, lines = merged_sales(deliveries)
     return (
-        sold_lines(lines, headers)
+        sold_lines(*merged_sales(deliveries))
         .groupBy(utc_date("datetime").alias("sale_date"))
         .agg(
             F.count("*").alias("line_count"),
