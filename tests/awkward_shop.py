@@ -18,6 +18,7 @@ CUSTOMER_IDS = ["", "c", "C", "c ", *[f"K{number}" for number in range(8)]]
 TEXTS = [None, "", " ", "x", "X", 'a "quoted"\nline\\', "null", "\u2028"]
 PRICES = [None, *map(Decimal, ["0", "-2.5", "0.0001", "10", "10", "200", "200", "999999999.9999"])]
 AMOUNTS = [None, *map(Decimal, ["0", "-5", "10", "18", "199.99", "200.01", "30", "9.9995"])]
+AMOUNTS += [Decimal("99999999999999.9999"), Decimal("-9400000000.0001")]
 QUANTITIES = [None, 0, -1, 1, 1, 1, 2, 3, 2_000_000_000]
 EMAILS = [None, "", "a@x.example", " A@X.example ", "b@x.example", "É@x.example", "é@x.example"]
 EMAILS += ["a@b", "a@@b.example", "a b@x.example", "@x.example"]
@@ -32,12 +33,14 @@ GOOD_TIMES = [
     "2024-03-10T02:30:00",
     "2024-11-03T04:15:00.5+00:00",
     "2025-03-02T00:00:00+05:30",
+    "0900-06-01T00:00:00Z",
+    "9999-12-30T23:59:59-14:00",
 ]
 BAD_TIMES = ["", "n/a", "2024-01-15", "2024-01-15 10:00:00", "2023-02-29T00:00:00Z"]
 BAD_TIMES += ["2024-01-15T24:00:00Z", "2024-01-15T10:00:00Z\n", "2024-01-15T10:00:00.1234567Z"]
 INSTANTS = [
     None,
-    utc("1969-12-31T23:59:59.5"),
+    *map(utc, ["0900-06-01T12:00", "1969-12-31T23:59:59.5", "9999-12-30T12:00"]),
     *map(utc, ["2024-01-15T10:00", "2024-01-31T23:30", "2024-02-15T10:00"]),
     *map(utc, ["2024-03-30T23:00", "2024-03-31T22:00", "2024-11-03T04:15", "2025-03-01T12:00"]),
 ]
@@ -97,9 +100,9 @@ class _Shop(random.Random):
 
     def sales_history(self):
         headers, lines = [], []
-        for sale_id in [-3, *range(1, 35), *range(100, 400), 5_000_000_000, 5_000_000_002]:
+        for sale_id in [-3, *range(1, 35), *range(100, 400), 2**62, 2**62 + 2]:
             sold = (self.choice(INSTANTS), self.choice(AMOUNTS), self.choice([None, *CUSTOMER_IDS]))
-            if self.random() < 0.9 and sale_id not in (-3, 5_000_000_002):
+            if self.random() < 0.9 and sale_id not in (-3, 2**62 + 2):
                 headers.append((sale_id, *sold, *self.stamps()))
             for line_no in sorted(self.sample(range(1, 9), self.randrange(8))):
                 lines.append((sale_id, line_no, *self.item(), *self.stamps()))

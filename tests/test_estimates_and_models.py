@@ -59,6 +59,14 @@ def test_discount_quantiles_are_within_half_a_percent_of_rank(spark, snapshot_fo
         assert sum(d <= discount for d in months[month]) >= (percentile - 0.5) / 100 * count
 
 
+def test_quantiles_hold_for_more_discounts_than_the_sketch_keeps(spark):
+    lines = spark.range(1_000_000, numPartitions=16).selectExpr(
+        "timestamp_seconds(0) AS datetime", "CAST(id * 0.0001 AS decimal(18,4)) AS discount_perc"
+    )
+    result = dict(rows_of(estimates.discount_quantiles(lines), "percentile", "discount"))
+    assert len(result) == 5 and all(abs(value - p) <= 0.5 for p, value in result.items())
+
+
 def assert_best_sellers(result, counts):
     total, reported = counts.total(), rows_of(result)
     assert {sku for sku, n in counts.items() if n >= 0.005 * total} <= {row[0] for row in reported}

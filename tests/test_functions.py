@@ -87,6 +87,7 @@ def test_discounts_equal_exact_fractions_at_every_size(spark):
         amount = near_a_tie + draw.choice([-1, 0, 1])
         lines.append((Decimal(amount).scaleb(-4), Decimal(price).scaleb(-4), quantity))
     lines.append((Decimal("99999999999999.9999"), Decimal("99999999999999.9999"), 2**31 - 1))
+    lines.append((Decimal("-9999999999.9998"), Decimal("0.0001"), 1))
     expected = [exactly_rounded(1 - Fraction(a) / Fraction(p) / q, 4) for a, p, q in lines]
     assert discounts(spark, lines) == expected
 
@@ -95,14 +96,15 @@ def test_lines_that_have_no_discount(spark):
     one, zero = Decimal(1), Decimal(0)
     lines = [(None, one, 1), (one, None, 1), (one, one, None), (one, one, 0), (one, zero, -1)]
     assert discounts(spark, lines, strict=True) == [None] * 5
-    assert discounts(spark, [(one, zero, 1)]) == [None]
+    too_large = (Decimal(10**13), Decimal("0.0001"), 1)
+    assert discounts(spark, [(one, zero, 1), too_large]) == [None, None]
     with pytest.raises(PySparkException, match="list price of 0"):
         discounts(spark, [(one, zero, 1)], strict=True)
 
 
 def test_means_are_rounded_once_even_over_billions_of_lines(spark):
     cases = [(Decimal("0.0001"), 20_000), (Decimal("-0.0001"), 20_000), (Decimal("0.1001"), 3)]
-    cases += [(Decimal(5000), 10**12 + 1), (Decimal(5000), 10**12 - 1)]
+    cases += [(Decimal(5000), 10**12 + 1), (Decimal(5000), 10**12 - 1), (Decimal(10**14), 3)]
     rows = frame(spark, "total decimal(28,4), lines bigint", [*cases, (None, 0)])
     expected = {(total, n): exactly_rounded(Fraction(total) / n, 8) for total, n in cases}
     result = rows_of(rows, "*", money.mean_of(rows.total, rows.lines))

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import from_units, to_units
 from tillhouse.functions.times import utc_date, utc_month
 from tillhouse.operators.rows import union_labelled
 
 # 2 ** 15 registers give a standard error of 0.6%, and small counts are exact.
 _REGISTER_BITS = 15
-# Ranks are off by at most one in this many values.
-_QUANTILE_ACCURACY = 2_000
+# Ranks are off by about 0.04% of the values at most.
+_QUANTILE_SKETCH_SIZE = 8_192
 # Counts are off by about 0.02% of all rows at most.
 _TRACKED_SKUS = 10_000
 _MERGE_GROUPS = 256
@@ -41,19 +42,20 @@ def active_customers(headers: DataFrame) -> DataFrame:
 def discount_quantiles(
     priced: DataFrame, percentiles: Sequence[int] = (1, 10, 50, 90, 99)
 ) -> DataFrame:
-    """Estimated percentiles of the line discounts of each month."""
-    shares = [percentile / 100 for percentile in percentiles]
+    """Estimated percentiles of the line discounts of each month. Each is a discount that occurs."""
+    sketch = F.kll_sketch_agg_bigint(to_units(F.col("discount_perc")), _QUANTILE_SKETCH_SIZE)
     monthly = (
         priced.where(F.col("datetime").isNotNull())
         .groupBy(utc_month("datetime").alias("month"))
-        .agg(
-            F.count("discount_perc").alias("line_count"),
-            F.percentile_approx("discount_perc", shares, _QUANTILE_ACCURACY).alias("discounts"),
-        )
+        .agg(F.count("discount_perc").alias("line_count"), sketch.alias("sketch"))
+        .where(F.col("line_count") > 0)
     )
-    percentile = F.lit(list(percentiles))[F.col("index")].alias("percentile")
-    return monthly.select("*", F.posexplode("discounts").alias("index", "discount")).select(
-        "month", percentile, "line_count", "discount"
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percentiles]))
+    return monthly.select("*", F.posexplode_outer(quantiles).alias("index", "units")).select(
+        "month",
+        F.lit(list(percentiles))[F.col("index")].alias("percentile"),
+        "line_count",
+        from_units(F.col("units")).alias("discount"),
     )
 
 

@@ -20,8 +20,12 @@ def to_units(amount: Column) -> Column:
     return (amount * UNITS).cast("bigint")
 
 
+def from_units(units: Column) -> Column:
+    return (units * F.lit(Decimal(1) / UNITS)).cast(MONEY)
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division towards zero."""
+    """Division of integers, towards zero. Not for decimals, whose quotient would wrap around."""
     return F.call_function("div", dividend, F.lit(divisor))
 
 
@@ -29,19 +33,17 @@ def discount(amount: Column, price: Column, quantity: Column, *, strict: bool =
     """``1 - amount / (price * quantity)``, rounded once to four places, halves away from zero.
 
     It is a fraction, negative for a line sold above its list price. It is null if a value is
-    missing or the quantity is not positive. A price of 0 gives null too, or fails the query when
-    ``strict``.
+    missing, the quantity is not positive, or the result is too large for the column. A price of 0
+    gives null too, or fails the query when ``strict``.
     """
-
-    def share_off(paid: Column, gross: Column) -> Column:
-        return _cut_quotient(gross - paid, gross, places=5)
-
+    gross, gross_units = price * quantity, to_units(price) * quantity
     # Lines of any everyday size fit 64-bit integers, which are several times faster than decimals.
     everyday = (F.abs(amount) < 10**9) & (F.abs(price) < 10**5) & (quantity < 10**4)
-    share = F.when(everyday, share_off(to_units(amount), to_units(price) * quantity)).otherwise(
-        share_off(amount, price * quantity)
+    in_integers = whole_quotient((gross_units - to_units(amount)) * 10**5, gross_units)
+    share = F.when(everyday, in_integers * F.lit(Decimal("0.00001"))).otherwise(
+        _cut_quotient(gross - amount, gross, places=5)
     )
-    result = F.when((quantity > 0) & (price != 0), share.cast(MONEY))
+    result = F.when((quantity > 0) & (price != 0), share.try_cast(MONEY))
     if strict:
         failure = F.raise_error("a sold product has a list price of 0")
         result = result.when((quantity > 0) & (price == 0), failure)
@@ -50,12 +52,13 @@ def discount(amount: Column, price: Column, quantity: Column, *, strict: bool =
 
 def mean_of(total: Column, count: Column) -> Column:
     """What ``avg`` gives for four-place values, from their sum and count: eight places, or null."""
-    fraction = _cut_quotient(total % count, count, places=9)
-    return F.when(count > 0, (whole_quotient(total, count) + fraction).cast("decimal(22,8)"))
+    return F.when(count > 0, _cut_quotient(total, count, places=9).cast("decimal(22,8)"))
 
 
 def _cut_quotient(dividend: Column, divisor: Column, places: int) -> Column:
-    return whole_quotient(dividend * 10**places, divisor) * F.lit(Decimal(1).scaleb(-places))
+    scaled = dividend * 10**places
+    whole = ((scaled - scaled % divisor) / divisor).cast("decimal(28,0)")
+    return whole * F.lit(Decimal(1).scaleb(-places))
 
 
 def or_zero(total: Column | str) -> Column:

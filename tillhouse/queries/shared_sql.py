@@ -81,7 +81,8 @@ def _nearest(dividend: str, divisor: str) -> str:
 def discount(price: str) -> str:
     gross = f"({_units(price)} * quantity)"
     units = _nearest(f"10000 * ({gross} - {_units('amount')})", gross)
-    return f"CASE WHEN quantity > 0 AND {price} <> 0 THEN ({units} * 0.0001)::{MONEY} END"
+    fraction = f"try_cast({units} * 0.0001 AS {MONEY})"
+    return f"CASE WHEN quantity > 0 AND {price} <> 0 THEN {fraction} END"
 
 
 def mean(value: str) -> str:
