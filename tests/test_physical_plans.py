@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tillhouse.datasets import FACT_SOURCES, HEADERS, LINES, PRODUCTS
-from tillhouse.operators import conform, envelopes, models, paging, sales
+from tillhouse.operators import conform, envelopes, models, paging, reconcile, sales
+from tillhouse.operators.history import restated_discounts
 from tillhouse.sources.snapshot import Snapshot
 
 
@@ -53,7 +54,17 @@ def test_the_last_row_per_key_is_reduced_before_the_shuffle(snapshot):
     assert "partial_max_by" in plan and "Window" not in plan
 
 
-def test_the_join_partition_of_a_best_seller_is_split(snapshot, as_on_a_cluster, settings):
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda lines, shop: models.priced_lines(lines, shop.silver(PRODUCTS)),
+        lambda lines, shop: models.sold_lines(lines, shop.silver(HEADERS)).groupBy("sale_id").sum(),
+        lambda lines, shop: reconcile.stale_trailing_lines(lines, shop.silver(HEADERS)),
+        lambda lines, shop: restated_discounts(shop.bronze(PRODUCTS), shop.silver(PRODUCTS), lines),
+    ],
+    ids=["prices", "headers", "stale lines", "restatement"],
+)
+def test_the_join_partition_of_a_hot_key_is_split(snapshot, as_on_a_cluster, settings, operator):
     settings(
         {
             "spark.sql.shuffle.partitions": "40",
@@ -61,8 +72,12 @@ def test_the_join_partition_of_a_best_seller_is_split(snapshot, as_on_a_cluster,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    sku = F.when(F.col("sale_id") % 3 == 0, "best seller").otherwise(F.col("product_sku"))
-    lines = snapshot.silver(LINES).withColumn("product_sku", sku).repartition(8, "sale_id")
-    totals = models.priced_lines(lines, snapshot.silver(PRODUCTS)).groupBy("product_sku").sum()
-    totals.collect()
-    assert "skew=true" in plan_of(totals)
+    hot = {"sale_id": 7, "product_sku": "best seller"}
+    a_third = F.col("sale_id") % 3 == 0
+    lines = snapshot.silver(LINES).repartition(8, "amount")
+    result = operator(
+        lines.withColumns({n: F.when(a_third, v).otherwise(F.col(n)) for n, v in hot.items()}),
+        snapshot,
+    )
+    result.collect()
+    assert "skew=true" in plan_of(result)

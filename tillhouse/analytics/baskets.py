@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.rows import skew_safe, union_all
 from tillhouse.sources.scratch import materialize
 
 _MOST_PROBED_BASKETS = 100
@@ -77,7 +77,7 @@ def frequent_sets(
     levels = [materialize(pairs.select(skus.alias("skus"), F.col("pair_baskets").alias("baskets")))]
     partners = levels[0].select(F.col("skus")[0].alias("last"), F.col("skus")[1].alias("sku"))
     paired = levels[0].select(F.explode("skus").alias("sku")).distinct()
-    items = baskets.items.join(paired, "sku", "left_semi")
+    items = baskets.items.join(skew_safe(paired), "sku", "left_semi")
 
     def extended(held: DataFrame) -> DataFrame:
         return (
@@ -91,7 +91,7 @@ def frequent_sets(
         candidates = materialize(extended(held))
         counted = candidates.groupBy("skus").agg(F.count("*").alias("baskets"))
         levels.append(counted.where(F.col("baskets") >= needed))
-        held = candidates.join(levels[-1], "skus", "left_semi")
+        held = candidates.join(skew_safe(levels[-1]), "skus", "left_semi")
 
     return union_all(levels).select(
         F.sort_array("skus").alias("skus"),
@@ -131,7 +131,7 @@ def _count_despite_large_baskets(
     seen = _count(_pairs_within(tiles).union(_pairs_across(tiles)))
     candidates = materialize(seen.where(F.col("pair_baskets") >= min_baskets - spare))
 
-    skipped = spared.groupBy("sku").agg(F.collect_list("sale_id"))
+    skipped = skew_safe(spared.groupBy("sku").agg(F.collect_list("sale_id")))
     members = large_items.select("sale_id", "sku")
     missed = (
         candidates.join(skipped.toDF("sku_a", "skipped_a"), "sku_a")

@@ -12,7 +12,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.functions.times import utc_date, utc_month
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.ordered import exact_percentiles
-from tillhouse.operators.rows import union_labelled
+from tillhouse.operators.rows import skew_safe, union_labelled
 from tillhouse.sources.scratch import materialize
 
 _FIFTHS = {f"fifth_{step}": Fraction(step, 5) for step in range(1, 5)}
@@ -134,15 +134,16 @@ def identity_clusters(customers: DataFrame, max_holders: int = 20) -> DataFrame:
     held = union_labelled("kind", kinds).distinct()
     shared = (
         held.groupBy("kind", "contact")
-        .agg(F.min("customer_id").alias("a"), F.count("*").alias("holders"))
+        .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, max_holders))
     )
-    links = held.join(shared, ["kind", "contact"]).select("a", F.col("customer_id").alias("b"))
-    members = connected_components(links).withColumnRenamed("node", "customer_id")
+    links = held.join(skew_safe(shared), ["kind", "contact"]).select("first_holder", "customer_id")
+    members = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "customer_id")
     clusters = members.groupBy("component").agg(
         F.min("customer_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return customers.join(members.join(clusters, "component"), "customer_id", "left").select(
+    clustered = members.join(skew_safe(clusters), "component")
+    return customers.join(clustered, "customer_id", "left").select(
         "customer_id",
         F.coalesce("cluster_id", "customer_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),

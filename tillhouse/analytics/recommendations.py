@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.baskets import Baskets, pairs_with_lift
 from tillhouse.functions.times import instant
 from tillhouse.operators.ordered import running_sum
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.rows import skew_safe, union_all
 from tillhouse.sources.scratch import materialize
 
 # Added to a SKU's basket count, so that a few chance meetings do not make a strong rule.
@@ -73,7 +73,7 @@ def _popular_fillers(owned: DataFrame, suggested: DataFrame, count: int) -> Data
     full_lists = suggested.where(F.col("rank") == count)
     short = owned.groupBy("customer_id").count().join(full_lists, "customer_id", "left_anti")
     top_places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    taken = owned.union(suggested.select(_OFFER)).join(short, "customer_id", "left_semi")
+    taken = owned.union(suggested.select(_OFFER)).join(skew_safe(short), "customer_id", "left_semi")
     return short.select("customer_id", top_places).join(taken, _OFFER, "left_anti")
 
 

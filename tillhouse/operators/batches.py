@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import BATCH_ID, BIGINT, CATALOGS, INGESTION_TS, Dataset
 from tillhouse.functions.labels import all_that_apply, first_that_applies, key_text
 from tillhouse.operators.conform import FAULTS, has_null_key, require_keys
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.rows import skew_safe, union_all
 
 
 def batch_verdicts(conformed: DataFrame, dataset: Dataset) -> DataFrame:
@@ -99,7 +99,7 @@ def change_counts(conformed: DataFrame, stored: DataFrame, dataset: Dataset) ->
     """Per file, the keys it would insert, update or leave, if all were loaded in name order."""
     verdicts = batch_verdicts(conformed, dataset).select("file_name", "batch_rows", "accepted")
     keys, state = list(dataset.keys), F.struct(*dataset.attributes).alias("state")
-    accepted = conformed.join(verdicts.where("accepted"), "file_name", "left_semi")
+    accepted = conformed.join(skew_safe(verdicts.where("accepted")), "file_name", "left_semi")
     known = stored.join(conformed.select(keys).distinct(), keys, "left_semi")
     # Accepted files hold a key once each, so a key has at most one row per file in this window.
     versions = union_all([accepted.select(*keys, "file_name", state), known.select(*keys, state)])

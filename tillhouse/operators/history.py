@@ -11,7 +11,7 @@ from tillhouse.datasets import INGESTION_TS, Dataset
 from tillhouse.functions.money import discount
 from tillhouse.functions.times import iso_instant
 from tillhouse.operators.ordered import as_of_join
-from tillhouse.operators.rows import union_all, union_labelled
+from tillhouse.operators.rows import skew_safe, union_all, union_labelled
 
 
 def record_versions(landed: DataFrame, dataset: Dataset) -> DataFrame:
@@ -114,7 +114,7 @@ def discounts_at_sale_time(
         .agg(F.min(iso_instant(F.col("datetime"))).alias("sold_at"))
         .where(F.col("sold_at").isNotNull())
     )
-    sold = landed_lines.join(sale_times, "sale_id")
+    sold = landed_lines.join(skew_safe(sale_times), "sale_id")
     perc = discount(F.col("amount"), F.col("list_price"), F.col("quantity")).alias("discount_perc")
     return as_of_join(sold, prices, "product_sku", "sold_at", "list_price").select(
         "file_name", "sale_id", "line_no", "product_sku", "sold_at", "list_price", perc
@@ -139,7 +139,7 @@ def restated_discounts(
         return F.avg(discount(F.col("amount"), F.col(price), F.col("quantity")))
 
     effects = (
-        sold_lines.join(repriced, "product_sku")
+        sold_lines.join(skew_safe(repriced), "product_sku")
         .groupBy("product_sku")
         .agg(
             F.count("*").alias("fact_lines"),

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.rows import skew_safe, union_all
 from tillhouse.sources.scratch import materialize
 
 
@@ -62,7 +62,9 @@ def _scan(
 
     so_far = Window.partitionBy("_slice", *groups).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumns({name: fold(value).over(so_far) for name, value in values.items()})
+    # By number, since hashing would pile several slices onto some tasks and leave others idle.
+    dealt = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    local = dealt.withColumns({name: fold(value).over(so_far) for name, value in values.items()})
     # Only the first group of a slice can continue an earlier one: at most one carry per slice.
     joined = local.join(F.broadcast(carries), piece == F.col("_piece"), "left")
     carried = {
@@ -86,7 +88,7 @@ def exact_percentiles(
         return F.min(F.when(far_enough, F.col(value)))
 
     return (
-        reached.join(sizes, group == F.col("_group"))
+        reached.join(skew_safe(sizes), group == F.col("_group"))
         .groupBy(*groups)
         .agg(*[at(share).alias(name) for name, share in shares.items()])
     )

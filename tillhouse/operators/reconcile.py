@@ -12,7 +12,7 @@ from tillhouse.functions.strict_json import json_line
 from tillhouse.functions.times import iso_instant, utc_date, utc_month
 from tillhouse.operators.models import sold_lines
 from tillhouse.operators.ordered import running_sum
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.rows import skew_safe, union_all
 from tillhouse.operators.sales import latest_deliveries, sale_lines
 from tillhouse.sources.scratch import materialize
 
@@ -82,7 +82,7 @@ def stale_trailing_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .where(F.col("last_line") > F.col("current_lines"))
     )
     return (
-        stamped.join(shortened, "sale_id")
+        stamped.join(skew_safe(shortened), "sale_id")
         .where(F.col("line_no") > F.col("current_lines"))
         .select("sale_id", "line_no", "current_lines", "product_sku", "amount", "_batch_id")
     )
@@ -134,7 +134,7 @@ def double_bookings(lines: DataFrame, headers: DataFrame) -> DataFrame:
     moment = ["customer_id", "datetime"]
     dated = headers.select("id", *moment).dropna()
     shared_moments = dated.groupBy(moment).count().where(F.col("count") > 1)
-    suspects = dated.join(shared_moments, moment, "left_semi")
+    suspects = dated.join(skew_safe(shared_moments), moment, "left_semi")
     suspect_lines = lines.join(suspects, F.col("sale_id") == F.col("id")).select(
         "id", *moment, "line_no", *SALE_ITEM.names
     )
@@ -145,7 +145,7 @@ def double_bookings(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        sales.join(originals, [*moment, "digest"])
+        sales.join(skew_safe(originals), [*moment, "digest"])
         .where(F.col("id") > F.col("first_id"))
         .select("id", "first_id", "copies", "line_total")
     )

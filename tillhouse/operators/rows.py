@@ -20,6 +20,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(rows.columns)
 
 
+def skew_safe(per_key: DataFrame) -> DataFrame:
+    """Wrap a per-key aggregate that is joined, on that key, to rows in which one key may be hot.
+
+    Spark splits a skewed join only if both sides come straight out of a shuffle, and an aggregate
+    on the join key needs none. This hides its partitioning, by a coalesce that merges nothing.
+    """
+    return per_key.coalesce(2**31 - 1)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import FACT_SOURCES
 from tillhouse.operators import models
-from tillhouse.operators.rows import adjust_totals
+from tillhouse.operators.rows import adjust_totals, skew_safe
 from tillhouse.sources.lakehouse import Lakehouse
 
 MART = "incremental_calendar_kpis"
@@ -61,8 +61,8 @@ def _contribution(
 ) -> DataFrame:
     """The daily parts of the lines that belong to one of ``sales`` or sell one of ``skus``."""
     affected = (
-        lines.join(sales.withColumn("resent", F.lit(True)), "sale_id", "left")
-        .join(skus.withColumn("repriced", F.lit(True)), "product_sku", "left")
+        lines.join(skew_safe(sales).withColumn("resent", F.lit(True)), "sale_id", "left")
+        .join(skew_safe(skus).withColumn("repriced", F.lit(True)), "product_sku", "left")
         .where(F.col("resent") | F.col("repriced"))
     )
     return _daily_parts(affected, headers, products)

@@ -10,6 +10,7 @@ from tillhouse.runtime import tune
 from tillhouse.sources.files import Location
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.load_log import LoadLog
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 TABLE_LAYERS = ("silver", "gold", "reports", "meta", "checked", "quarantine")
@@ -66,7 +67,7 @@ class Lakehouse:
         """
         quarantine = self.table("quarantine", name)
         if quarantine.version():
-            known = quarantine.read().select(*origin).distinct()
+            known = materialize(quarantine.read().select(*origin).distinct())
             rows = rows.join(known, list(origin), "left_anti").select(rows.columns)
         quarantine.append(rows)
 

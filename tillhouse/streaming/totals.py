@@ -17,7 +17,7 @@ from tillhouse.datasets import DELIVERY
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.times import utc_date, utc_hour
 from tillhouse.operators.models import sold_lines
-from tillhouse.operators.rows import adjust_totals, last_per_key, union_all
+from tillhouse.operators.rows import adjust_totals, last_per_key, skew_safe, union_all
 from tillhouse.operators.sales import merged_sales
 from tillhouse.runtime import small_frame
 from tillhouse.sources.lakehouse import Lakehouse
@@ -57,7 +57,7 @@ class FeedTotals:
     def _catch_up(self, totals: Table, ledger: Table) -> None:
         counted, newest = totals.marks().get("ledger_version", 0), ledger.version()
         fresh = ledger.written_between(counted, newest)
-        touched = fresh.select("id").distinct()
+        touched = skew_safe(fresh.select("id").distinct())
         earlier = ledger.read_key_range(fresh, "id", counted).join(touched, "id", "left_semi")
         now, before = self.add_up(earlier.unionByName(fresh)), self.add_up(earlier)
         adjusted = adjust_totals(totals.read(), self.period, add=now, retract=before)
