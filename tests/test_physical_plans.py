@@ -54,17 +54,27 @@ def test_the_last_row_per_key_is_reduced_before_the_shuffle(snapshot):
     assert "partial_max_by" in plan and "Window" not in plan
 
 
+def with_prices(lines, shop):
+    return models.priced_lines(lines, shop.silver(PRODUCTS))
+
+
+def totals_per_sale(lines, shop):
+    return models.sold_lines(lines, shop.silver(HEADERS)).groupBy("sale_id").sum()
+
+
+def stale_lines(lines, shop):
+    return reconcile.stale_trailing_lines(lines, shop.silver(HEADERS))
+
+
+def restatement(lines, shop):
+    return restated_discounts(shop.bronze(PRODUCTS), shop.silver(PRODUCTS), lines)
+
+
 @pytest.mark.parametrize(
-    "operator",
-    [
-        lambda lines, shop: models.priced_lines(lines, shop.silver(PRODUCTS)),
-        lambda lines, shop: models.sold_lines(lines, shop.silver(HEADERS)).groupBy("sale_id").sum(),
-        lambda lines, shop: reconcile.stale_trailing_lines(lines, shop.silver(HEADERS)),
-        lambda lines, shop: restated_discounts(shop.bronze(PRODUCTS), shop.silver(PRODUCTS), lines),
-    ],
-    ids=["prices", "headers", "stale lines", "restatement"],
+    ("operator", "hot_joins"),
+    [(with_prices, 1), (totals_per_sale, 1), (stale_lines, 2), (restatement, 1)],
 )
-def test_the_join_partition_of_a_hot_key_is_split(snapshot, as_on_a_cluster, settings, operator):
+def test_joins_on_a_hot_key_are_split(snapshot, as_on_a_cluster, settings, operator, hot_joins):
     settings(
         {
             "spark.sql.shuffle.partitions": "40",
@@ -80,4 +90,5 @@ def test_the_join_partition_of_a_hot_key_is_split(snapshot, as_on_a_cluster, set
         snapshot,
     )
     result.collect()
-    assert "skew=true" in plan_of(result)
+    final_plan = plan_of(result).partition("Initial Plan")[0]
+    assert final_plan.count("skew=true") == hot_joins
