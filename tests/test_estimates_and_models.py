@@ -9,7 +9,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.support import frame, rows_of, run_sql, utc
+from tests.support import assert_same_table, frame, rows_of, run_sql, utc
 from tillhouse.analytics import anomalies, customers, estimates, predictions
 from tillhouse.analytics.recommendations import recommend
 from tillhouse.datasets import HEADERS, LINES, PRODUCTS
@@ -88,6 +88,19 @@ def test_best_sellers_stand_out_among_more_products_than_the_sketch_holds(spark)
     assert_best_sellers(estimates.best_sellers(lines.repartition(8)), counts)
 
 
+@pytest.mark.parametrize("snapshot", ["sf0.001", "awkward"])
+def test_discount_response_equals_a_textbook_regression(spark, snapshot_folder, snapshot):
+    folder = snapshot_folder(snapshot)
+    textbook = f"""
+    SELECT product_sku, count(*) AS observations, regr_intercept(quantity, x) AS intercept,
+        regr_slope(quantity, x) AS slope,
+        CASE WHEN min(quantity) < max(quantity) THEN regr_r2(quantity, x) END AS r_squared
+    FROM (SELECT *, {shared_sql.discount("unit_amount")} AS x
+          FROM silver_lines JOIN silver_products USING (product_sku))
+    WHERE x >= -1 AND x < 1 GROUP BY 1 HAVING count(*) >= 30 AND count(DISTINCT x) > 1"""
+    assert_same_table(insights.discount_response(spark, folder), run_sql(folder, textbook))
+
+
 @any_snapshot
 def test_the_forecast_beats_repeating_last_week(spark, snapshot_folder, snapshot):
     folder, units = snapshot_folder(snapshot), Counter()

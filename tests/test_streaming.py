@@ -139,6 +139,7 @@ def test_totals_ignore_arrival_order_repeats_and_stops(
     drain(stream())
     deliver(deliveries[30:80])
     drain_with_stop(stream, f"{mart.name}_ledger")
+    lake.table("meta", f"{mart.name}_ledger").compact()
     deliver(deliveries[80:] + deliveries[:10])
     drain_with_stop(stream, mart.name)
     assert_same_table(mart.read(lake), run_sql(folder, expected))

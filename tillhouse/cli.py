@@ -22,7 +22,7 @@ from tillhouse.sources.api import LiveApi, PagedSource, RecordedApi
 from tillhouse.sources.api_client import ApiClient
 from tillhouse.sources.catalog import share_tables
 from tillhouse.sources.jdbc import Database
-from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.lakehouse import TABLE_LAYERS, Lakehouse
 from tillhouse.sources.paged_sales import DEFAULT_OPTIONS
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.streaming import fact, loads, prices, quarantine, sales_source, totals
@@ -135,9 +135,11 @@ def _rewind(lake: Lakehouse, options: Options) -> None:
 
 
 def _compact(lake: Lakehouse, options: Options) -> None:
-    """Rewrite silver tables into few files in key order."""
-    for name in options.dataset or _DATASETS:
-        lake.silver(_DATASETS[name]).compact()
+    """Merge the small files of a layer's tables. No other job may be writing to them."""
+    keyed = {dataset.table: lake.silver(dataset) for dataset in DATASETS}
+    for (layer, name), table in lake.tables().items():
+        if layer == options.layer:
+            (keyed[name] if layer == "silver" else table).compact()
 
 
 def _expired(lake: Lakehouse, options: Options) -> None:
@@ -216,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing, extracting = command("refresh", _refresh), command("extract", _extract)
     extracting.add_argument("endpoint", choices=[*(c.name for c in CATALOGS), cursor.SALES])
     loading = command("load", _load)
+    loading.add_argument("--dataset", action="append", choices=_DATASETS, help="default: all")
     loading.add_argument(
         "--take",
         choices=_LOADERS,
@@ -232,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     rewinding = command("rewind", _rewind)
     rewinding.add_argument("--to", type=int, help="the next sale id to fetch")
     rewinding.add_argument("--note")
-    compacting = command("compact", _compact)
+    command("compact", _compact).add_argument("--layer", choices=TABLE_LAYERS, default="silver")
     command("expired", _expired).add_argument("--keep", type=int, default=48, help="versions")
     exporting = command("export", _export)
     exporting.add_argument("name", choices=_DATASETS)
@@ -251,6 +254,4 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(flag, type=int, default=DEFAULT_OPTIONS[name], help=meaning)
     for job in (refreshing, building):
         job.add_argument("--strict", action="store_true", help="fail on a sold product priced 0")
-    for job in (loading, compacting):
-        job.add_argument("--dataset", action="append", choices=_DATASETS, help="default: all")
     return parser

@@ -47,13 +47,21 @@ FROM (SELECT *, row_number() OVER best_first AS rank,
 """
 
 DISCOUNT_RESPONSE = f"""
-SELECT product_sku, count(*) AS observations, regr_intercept(quantity, discount) AS intercept,
-    regr_slope(quantity, discount) AS slope,
-    CASE WHEN min(quantity) < max(quantity) THEN regr_r2(quantity, discount) END AS r_squared
-FROM (SELECT product_sku, quantity, {sql.discount("unit_amount")} AS discount
-      FROM silver_lines JOIN silver_products USING (product_sku))
-WHERE discount >= -1 AND discount < 1
-GROUP BY product_sku HAVING count(*) >= 30 AND count(DISTINCT discount) > 1
+WITH points AS (
+    SELECT product_sku, ({sql.discount("unit_amount")}::{sql.TOTAL} * 10000)::HUGEINT AS x,
+        quantity::HUGEINT AS y
+    FROM silver_lines JOIN silver_products USING (product_sku)
+), sums AS (
+    SELECT product_sku, count(*) AS n, sum(x)::DOUBLE AS sum_x, sum(y)::DOUBLE AS sum_y,
+        (n * sum(x * x) - sum(x) * sum(x))::DOUBLE AS xx,
+        (n * sum(x * y) - sum(x) * sum(y))::DOUBLE AS xy,
+        (n * sum(y * y) - sum(y) * sum(y))::DOUBLE AS yy
+    FROM points WHERE x >= -10000 AND x < 10000
+    GROUP BY product_sku HAVING count(*) >= 30 AND count(DISTINCT x) > 1
+)
+SELECT product_sku, n AS observations, (sum_y - xy / xx * sum_x) / n AS intercept,
+    xy / xx * 10000 AS slope, xy * xy / nullif(xx * yy, 0) AS r_squared
+FROM sums
 """
 
 _BASKETS = """

@@ -103,9 +103,12 @@ class Table:
         self._commit(base, rows.schema, paths + added, added)
 
     def compact(self) -> None:
-        """Rewrite the same rows into fewer files in key order, which keeps upserts selective."""
+        """Rewrite the same rows into fewer files; in key order, which keeps upserts selective."""
         base = self.version()
-        rows = self.read(base).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        if self.keys:
+            rows = self.read(base).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        else:
+            rows = self.read(base).hint("rebalance")
         self._commit(base, rows.schema, [self._write(rows)], written=[])
 
     def expired_folders(self, keep_versions: int) -> list[str]:

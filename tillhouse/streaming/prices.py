@@ -1,6 +1,5 @@
 """An event for every list price that a landed catalog snapshot changes."""
 
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.datasets import MONEY, PRODUCTS, TEXT, schema_of
@@ -24,18 +23,16 @@ def watch_prices(lake: Lakehouse) -> DataStreamWriter:
     The events are also the state: a SKU's known price is that of its last event, or else its
     silver price from when the stream first ran. So one commit per micro-batch moves both.
     """
-    events, products = price_events(lake), lake.silver(PRODUCTS)
-    opening = events.marks().get("opening_version", products.version())
+    events, opening = price_events(lake), lake.table("meta", "opening_prices")
+    if not opening.version():
+        opening.replace(lake.silver(PRODUCTS).read().select("product_sku", "unit_amount"))
 
     def emit(batch: MicroBatch) -> None:
         prices = [
-            products.read(opening).select("product_sku", F.col("unit_amount").alias("new_price")),
-            events.read().drop("old_price"),
+            opening.read().withColumnRenamed("unit_amount", "known_price"),
+            events.read().drop("old_price").withColumnRenamed("new_price", "known_price"),
         ]
-        known = last_per_key(union_all(prices), ["product_sku"], ["file_name"]).select(
-            "product_sku", F.col("new_price").alias("known_price")
-        )
-        changes = price_changes(conform_lines(batch.rows, PRODUCTS), known)
-        batch.append_once(events, changes, opening_version=opening)
+        known = last_per_key(union_all(prices), ["product_sku"], ["file_name"]).drop("file_name")
+        batch.append_once(events, price_changes(conform_lines(batch.rows, PRODUCTS), known))
 
     return for_each_batch(lake.bronze(PRODUCTS).stream(), lake, "price_changes", emit)
