@@ -30,7 +30,7 @@ def test_a_lakehouse_is_set_up_refreshed_and_queried(run, lake, snapshot_folder,
     assert "true" in capsys.readouterr().out
 
 
-def test_batches_are_loaded_streamed_and_exported(spark, run, lake, settings):
+def test_batches_are_loaded_streamed_exported_and_imported(spark, run, lake, settings):
     drop_file(lake, HEADERS, "1.ndjson", {"id": 1})
     assert run("load") == 0
     drop_file(lake, HEADERS, "2.ndjson", {"id": 2})
@@ -43,6 +43,11 @@ def test_batches_are_loaded_streamed_and_exported(spark, run, lake, settings):
     assert run("export", "headers") == 0
     assert rows_of(database.read(HEADERS.table, "id"), "id") == [(1,), (2,)]
 
+    exported = lake.silver(HEADERS).read()
+    lake.silver(HEADERS).replace(exported.limit(0))
+    assert run("import", "headers") == 0
+    assert rows_of(lake.silver(HEADERS).read()) == rows_of(exported)
+
 
 def test_every_report_can_be_published(run, lake, snapshot_folder):
     folder = snapshot_folder("awkward")

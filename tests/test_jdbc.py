@@ -5,7 +5,8 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import frame, rows_of
 from tillhouse.datasets import LINES, PRODUCTS
-from tillhouse.errors import SettingsError
+from tillhouse.errors import RejectedBatchError, SettingsError
+from tillhouse.plans.transfer import import_table
 from tillhouse.sources import jdbc
 from tillhouse.sources.snapshot import Snapshot
 
@@ -33,6 +34,14 @@ def test_an_export_survives_a_task_that_committed_and_was_run_again(spark, monke
     assert rows_of(database.read(LINES.table, "sale_id")) == rows_of(rows)
 
 
+def test_a_table_with_bad_keys_is_not_imported(spark, lake):
+    database = jdbc.embedded_database(spark, LINES)
+    frame(spark, LINES.schema, [(1, 1), (1, 1), (None, 1)]).write.jdbc(database.url, "keyless")
+    with pytest.raises(RejectedBatchError, match="null_key, repeated_key"):
+        import_table(lake, LINES, database, "keyless")
+    assert lake.silver(LINES).version() == 0
+
+
 def test_a_missing_table_is_not_created(spark):
     database = jdbc.embedded_database(spark, LINES)
     with pytest.raises(Exception, match="does not exist"):

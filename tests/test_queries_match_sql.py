@@ -17,17 +17,34 @@ from tillhouse import queries
 SNAPSHOTS = os.environ.get("TEST_SNAPSHOTS", "sf0.001,awkward,empty").split(",")
 
 
-def queries_with_sql():
+def all_queries():
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         if not module.name.endswith("_sql"):
             statements = vars(importlib.import_module(f"{module.name}_sql"))
             for name, query in vars(importlib.import_module(module.name)).items():
-                if getattr(query, "__module__", None) == module.name and name.upper() in statements:
-                    yield pytest.param(query, statements[name.upper()], id=name)
+                if getattr(query, "__module__", None) == module.name and not name.startswith("_"):
+                    yield query, statements.get(name.upper())
+
+
+def queries_with_sql():
+    return [pytest.param(query, sql, id=query.__name__) for query, sql in all_queries() if sql]
+
+
+def test_only_estimates_and_models_go_without_sql():
+    assert {query.__name__ for query, sql in all_queries() if not sql} == {
+        "approx_active_customers",
+        "approx_best_sellers",
+        "approx_discount_quantiles",
+        "customer_segments",
+        "demand_forecast",
+        "product_recommendations",
+        "repeat_purchase_model",
+        "unusual_sales",
+    }
 
 
 @pytest.mark.parametrize("snapshot", SNAPSHOTS)
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
+@pytest.mark.parametrize(("query", "statement"), queries_with_sql())
 def test_query_matches_sql(spark, snapshot_folder, snapshot, query, statement):
     folder = snapshot_folder(snapshot)
     result, expected = query(spark, folder), run_sql(folder, statement)

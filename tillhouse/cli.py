@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.datasets import CATALOGS, DATASETS, DELIVERY, RESPONSE
+from tillhouse.datasets import CATALOGS, DATASETS, DELIVERY, RESPONSE, Dataset
 from tillhouse.errors import JobError, SettingsError
-from tillhouse.plans import cursor, extract, gold, load
+from tillhouse.plans import cursor, extract, gold, load, transfer
 from tillhouse.plans.incremental_mart import refresh_calendar_mart
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.reports import REPORTS, publish_report
@@ -151,9 +151,12 @@ def _expired(lake: Lakehouse, options: Options) -> None:
 
 def _export(lake: Lakehouse, options: Options) -> None:
     """Append a silver table's new keys to a table of the database in spark.tillhouse.jdbc.url."""
-    dataset = _DATASETS[options.name]
-    rows = lake.silver(dataset).read()
-    Database.from_settings(lake.spark).append(rows, options.table or dataset.table, dataset.keys)
+    transfer.export_table(lake, *_database_table(lake, options))
+
+
+def _import(lake: Lakehouse, options: Options) -> None:
+    """Upsert a table of the database in spark.tillhouse.jdbc.url into silver."""
+    transfer.import_table(lake, *_database_table(lake, options))
 
 
 def _sql(lake: Lakehouse, options: Options) -> None:
@@ -190,6 +193,11 @@ def _source(lake: Lakehouse, options: Options) -> PagedSource:
     return LiveApi(lake.spark, ApiClient.from_environment(), options.run_time, _paging(options))
 
 
+def _database_table(lake: Lakehouse, options: Options) -> tuple[Dataset, Database, str]:
+    dataset = _DATASETS[options.name]
+    return dataset, Database.from_settings(lake.spark), options.table or dataset.table
+
+
 def _paging(options: Options) -> dict[str, int]:
     return {name: getattr(options, name) for name in _PAGING}
 
@@ -237,9 +245,9 @@ def _parser() -> argparse.ArgumentParser:
     rewinding.add_argument("--note")
     command("compact", _compact).add_argument("--layer", choices=TABLE_LAYERS, default="silver")
     command("expired", _expired).add_argument("--keep", type=int, default=48, help="versions")
-    exporting = command("export", _export)
-    exporting.add_argument("name", choices=_DATASETS)
-    exporting.add_argument("--table", help="default: the silver table's name")
+    for job in (command("export", _export), command("import", _import)):
+        job.add_argument("name", choices=_DATASETS)
+        job.add_argument("--table", help="in the database; default: the silver table's name")
     command("sql", _sql).add_argument("statement")
     streaming = command("stream", _stream)
     streaming.add_argument("name", choices=["poll-sales", *_BRONZE_STREAMS, *_FEED_STREAMS])

@@ -57,11 +57,11 @@ def stream_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sales_item(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows that a stream emits when the line batches land ahead of their headers."""
+    """The fact rows that a stream emits when the header batches land ahead of their lines."""
     snapshot = Snapshot(spark, folder)
-    lake = snapshot.restore(silver=[PRODUCTS], bronze=[LINES])
+    lake = snapshot.restore(silver=[PRODUCTS], bronze=[HEADERS])
     with running(fact.sales_items(lake)):
-        snapshot.restore_batches(lake, HEADERS)
+        snapshot.restore_batches(lake, LINES)
     return fact.live_fact(lake).read()
 
 

@@ -63,9 +63,10 @@ class Database:
     def read(self, table: str, split_by: str) -> DataFrame:
         """The table, read in parallel over ranges of ``split_by`` if that holds whole numbers."""
         reader, properties = self.spark.read, dict(self.properties)
-        extent = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}) extent'
-        low, high = reader.jdbc(self.url, extent, properties=properties).first()
-        if low is None:
+        bounds = f'MIN("{split_by}") AS low, MAX("{split_by}") AS high'
+        extent = f"(SELECT COUNT(*) AS total, {bounds} FROM {table}) extent"
+        total, low, high = reader.jdbc(self.url, extent, properties=properties).first()
+        if not total:
             return reader.jdbc(self.url, table, properties=properties).limit(0)
         if not isinstance(low, int):
             return reader.jdbc(self.url, table, properties=properties)
