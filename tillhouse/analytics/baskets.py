@@ -166,6 +166,8 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
         .join(visitors, ["sale_id", "tile"])
         .groupBy("skus", "other_skus")
         .agg(F.count("*").alias("copies"))
+        # Few bytes but much work: left to size the tasks itself, Spark would use too few.
+        .repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         .withColumn("one", F.explode("skus"))
         .withColumn("other", F.explode("other_skus"))
         .select(*in_order, "copies")
