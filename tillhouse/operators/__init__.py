@@ -1 +1 @@
-"""DataFrames in, DataFrames out: the logic of every job, free of paths and stored state."""
+"""DataFrames in, DataFrames out: the logic of every job, whatever its input and output are."""

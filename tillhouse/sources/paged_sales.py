@@ -5,6 +5,7 @@ planner probes for the ids that exist with a few small requests and deals them o
 and every task pages through a range of its own. A stream's offset is the next sale id.
 """
 
+import itertools
 import json
 import math
 import uuid
@@ -12,6 +13,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
     DataSource,
@@ -19,6 +21,7 @@ from pyspark.sql.datasource import (
     DataSourceStreamReader,
     InputPartition,
 )
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.datasets import BIGINT, INT, MAX_PAGE_SIZE, TEXT, schema_of
 from tillhouse.runtime import ship_code_with_tasks
@@ -27,6 +30,8 @@ PAGE = schema_of(start_sales_id=BIGINT, end_sales_id=BIGINT, page_limit=INT, bod
 DEFAULT_OPTIONS = {"start_id": 1, "max_ids": 1_000_000, "page_size": MAX_PAGE_SIZE, "tasks": 8}
 # More than one record, so that a stray sale without an id is not taken for the end of the source.
 _PROBE_SIZE = 10
+# Given single rows, Spark would gather 10,000 pages, most of a gigabyte, before passing them on.
+_PAGES_IN_MEMORY = 32
 _GREATEST_ID = 2**63 - 1
 
 
@@ -83,8 +88,12 @@ class RangePager:
         width = max(math.ceil((end - first) / self.tasks), self.page_size)
         return [IdRange(at, min(at + width, end)) for at in range(first, end, width)]
 
-    def read(self, partition: IdRange) -> Iterator[tuple]:
+    def read(self, partition: IdRange) -> Iterator[pa.RecordBatch]:
         """One row per page. A page may run past ``end_sales_id``, into the next task's range."""
+        for pages in itertools.batched(self._pages(partition), _PAGES_IN_MEMORY):
+            yield pa.record_batch(list(zip(*pages)), schema=to_arrow_schema(PAGE))
+
+    def _pages(self, partition: IdRange) -> Iterator[tuple]:
         start = partition.start
         while start < partition.end:
             limit = min(self.page_size, partition.end - start)
