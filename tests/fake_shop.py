@@ -17,9 +17,10 @@ KEY = "made-up-key"
 
 @dataclass(frozen=True)
 class FakeShop:
-    """Answers calls from 200 products, 50 customers and one plain sale per id."""
+    """Answers calls from numbered products, 50 customers and one plain sale per id."""
 
     sale_ids: Sequence[int] = range(1, 2**62)
+    products: int = 200
 
     def __call__(self, url, headers, timeout):
         if headers["Authorization"] != KEY:
@@ -27,11 +28,11 @@ class FakeShop:
         request = urlsplit(url)
         asked = {name: int(value) for name, value in parse_qsl(request.query)}
         numbers, record = {
-            "/api/products": (range(1, 201), product),
+            "/api/products": (range(1, self.products + 1), product),
             "/api/customers": (range(1, 51), customer),
             "/api/sales": (self.sale_ids, sale),
         }[request.path]
-        first = bisect_left(numbers, asked.get("start_sales_id", 0))
+        first = bisect_left(numbers, asked.get("start_sales_id", 0)) + asked.get("skip", 0)
         items = [record(number) for number in numbers[first : first + asked["limit"]]]
         return 200, json.dumps({"items": items, "total_items": len(numbers)})
 

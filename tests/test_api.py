@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.fake_shop import KEY, URL, FakeShop
 from tests.support import RUN, frame, rows_of
+from tillhouse.datasets import PRODUCTS
 from tillhouse.errors import SettingsError, SourceError
 from tillhouse.operators import envelopes
 from tillhouse.sources import api_client
@@ -110,6 +111,17 @@ def test_sales_fetched_by_several_tasks_are_complete(spark):
     assert api.sales_pages(1000).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("held", "offset_parameter", "received"),
+    [(1001, None, 250), (1001, "skip", 1001), (250, "skip", 250), (0, "skip", 0)],
+)
+def test_a_catalog_is_fetched_whole_if_it_takes_an_offset(spark, held, offset_parameter, received):
+    api = LiveApi(spark, FakeShop(products=held).client(), RUN, {"tasks": 3}, offset_parameter)
+    records = envelopes.records(envelopes.open_envelopes(api.catalog_pages(PRODUCTS)))
+    fetched = rows_of(records, *envelopes.FETCH_ORDER, records.record["product_sku"].cast("string"))
+    assert [sku for *_, sku in fetched] == [f"P{number}" for number in range(1, received + 1)]
+
+
 def test_a_refused_key_fails_the_fetch(spark):
     with pytest.raises(PySparkException, match="key was refused"):
         LiveApi(spark, FakeShop().client("another-made-up-key"), RUN).sales_pages(1)

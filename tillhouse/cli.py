@@ -190,7 +190,8 @@ def _stream_writer(lake: Lakehouse, options: Options) -> DataStreamWriter:
 def _source(lake: Lakehouse, options: Options) -> PagedSource:
     if options.recording:
         return RecordedApi(lake.spark.read.schema(RESPONSE).parquet(options.recording))
-    return LiveApi(lake.spark, ApiClient.from_environment(), options.run_time, _paging(options))
+    client = ApiClient.from_environment()
+    return LiveApi(lake.spark, client, options.run_time, _paging(options), options.offset_parameter)
 
 
 def _database_table(lake: Lakehouse, options: Options) -> tuple[Dataset, Database, str]:
@@ -256,6 +257,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in (refreshing, extracting):
         job.add_argument("--recording", help="a Parquet table of responses to use instead of HTTP")
+        job.add_argument("--offset-parameter", help="the one that skips catalog records, if any")
     for job in (refreshing, extracting, streaming):
         for name, meaning in _PAGING.items():
             flag = f"--{name.replace('_', '-')}"

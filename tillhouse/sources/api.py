@@ -1,19 +1,32 @@
 """The shop's API as tables of responses: called live, or read from a recording of earlier calls."""
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import MAX_PAGE_SIZE, RESPONSE, SALES_ENDPOINT, Dataset
+from tillhouse.datasets import (
+    BIGINT,
+    MAX_PAGE_SIZE,
+    RESPONSE,
+    SALES_ENDPOINT,
+    TEXT,
+    Dataset,
+    schema_of,
+)
 from tillhouse.functions.times import instant
-from tillhouse.runtime import small_frame
+from tillhouse.runtime import ship_code_with_tasks, small_frame
 from tillhouse.sources.api_client import ApiClient
-from tillhouse.sources.paged_sales import register_sales_source
+from tillhouse.sources.paged_sales import DEFAULT_OPTIONS, register_sales_source
 from tillhouse.sources.scratch import materialize
 
+_CATALOG_PAGE = schema_of(response_id=BIGINT, body=TEXT)
+
 
 class PagedSource(Protocol):
     """What the extract jobs read. Both methods return the same rows each time they are computed."""
@@ -43,19 +56,32 @@ class RecordedApi:
 class LiveApi:
     """One poll over HTTP. A call that still fails after its retry fails the job.
 
-    ``paging`` holds further options of the sales source, such as ``max_ids`` and ``tasks``.
+    ``paging`` holds options of the sales source, such as ``max_ids`` and ``tasks``. If the catalog
+    endpoints can skip records, ``offset_parameter`` names the query parameter that does so.
     """
 
     spark: SparkSession
     client: ApiClient
     run_ts: datetime
     paging: dict[str, int] = field(default_factory=dict)
+    offset_parameter: str | None = None
 
     def catalog_pages(self, catalog: Dataset) -> DataFrame:
-        """One page of the largest size, as the catalog endpoints offer no way to ask for more."""
+        """The first page and, if offsets are possible, all others, fetched on the executors."""
         body = self.client.page(catalog.endpoint, limit=MAX_PAGE_SIZE)
-        response = (1, catalog.endpoint, self.run_ts, None, MAX_PAGE_SIZE, 200, body)
-        return small_frame(self.spark, [response], RESPONSE)
+        pages = small_frame(self.spark, [(0, body)], _CATALOG_PAGE)
+        if self.offset_parameter:
+            pages = pages.union(self._later_pages(catalog.endpoint, json.loads(body)))
+        described = pages.withColumns(
+            {
+                "endpoint": F.lit(catalog.endpoint),
+                "run_ts": instant(self.run_ts),
+                "start_sales_id": F.lit(None).cast(BIGINT),
+                "page_limit": F.lit(MAX_PAGE_SIZE),
+                "http_status": F.lit(200),
+            }
+        )
+        return described.select(RESPONSE.names)
 
     def sales_pages(self, start_id: int) -> DataFrame:
         """Fetched on the executors and stored at once, as a second fetch could differ."""
@@ -63,6 +89,21 @@ class LiveApi:
         pages = reader.options(start_id=start_id, **self.paging).load()
         return materialize(as_responses(pages, instant(self.run_ts)).select(RESPONSE.names))
 
+    def _later_pages(self, endpoint: str, first_page: dict) -> DataFrame:
+        client, parameter = self.client, self.offset_parameter
+        # The first page shows how many records the source really serves at a time.
+        size = len(first_page.get("items", [])) or MAX_PAGE_SIZE
+
+        def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for offset in (offset for batch in batches for offset in batch.id):
+                body = client.page(endpoint, limit=size, **{parameter: offset})
+                yield pd.DataFrame({"response_id": [offset], "body": [body]})
+
+        ship_code_with_tasks()
+        tasks = {**DEFAULT_OPTIONS, **self.paging}["tasks"]
+        offsets = self.spark.range(size, max(first_page.get("total_items") or 0, size), size, tasks)
+        return materialize(offsets.mapInPandas(fetch, _CATALOG_PAGE))
+
 
 def as_responses(pages: DataFrame, run_ts: Column) -> DataFrame:
     """Give the rows of the sales source the columns of a recorded response."""
