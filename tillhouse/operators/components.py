@@ -44,6 +44,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     return components
 
 
+def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In one task: for each of the nodes 0 to ``size - 1``, the least that edges connect it to."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _merge_within_slices(edges: DataFrame, slices: int, pass_no: int) -> DataFrame:
     seed = F.lit(pass_no)
     node_type = edges.schema["a"].dataType
@@ -80,10 +90,5 @@ def _merge_slice(edges: pd.DataFrame) -> pd.DataFrame:
     )
     nodes = ends.drop_duplicates("node").sort_values("priority", ignore_index=True)
     a, b = np.split(pd.Index(nodes.node).get_indexer(ends.node), 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    roots = nodes.iloc[root].reset_index(drop=True)
+    roots = nodes.iloc[lowest_reachable(len(nodes), a, b)].reset_index(drop=True)
     return pd.DataFrame({"node": nodes.node, "component": roots.node, "priority": roots.priority})
