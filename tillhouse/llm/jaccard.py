@@ -97,6 +97,7 @@ def _open_bands(bodies: DataFrame, similarity: Similarity) -> DataFrame:
     probed = F.array(F.when(~F.col("is_empty"), F.col("signature")), own)
     is_alone = F.min(DIGEST[0]) == F.max(DIGEST[0])
     needed = similarity.differences_to_rule_out(F.col("size"), F.col("band"))
+    is_open = (F.col("size") > 0) & (F.col("free_probes") < needed)
     return (
         subsets.select(*text, F.explode(probed).alias("signature"))
         .where(F.col("signature").isNotNull())
@@ -106,7 +107,7 @@ def _open_bands(bodies: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy(*text)
         .agg((F.count("*") - 1).alias("free_probes"))
         .groupBy(*DIGEST, "size")
-        .agg(F.collect_list(F.when(F.col("free_probes") < needed, F.col("band"))).alias("bands"))
+        .agg(F.collect_list(F.when(is_open, F.col("band"))).alias("bands"))
     )
 
 
