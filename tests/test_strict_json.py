@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import BATCH, frame, rows_of, utc
 from tillhouse.datasets import BIGINT, HEADERS, INT, MONEY, SALE, TEXT, TEXT_LIST
+from tillhouse.errors import SettingsError
 from tillhouse.functions import strict_json
 from tillhouse.operators.conform import conform_lines, without_faulty_values
 
@@ -42,7 +43,11 @@ NO_ITEM = {"product_sku": None, "quantity": None, "amount": None}
             {"2": 2, "2.0": 2, "100.00": 100, "2e1": 20, "-0.0": 0, "2147483647": 2**31 - 1},
             ["2.5", '"2"', "true", "2147483648", "1e10", "1e-1", "2.00000000000000000001", "1e999"],
         ),
-        (BIGINT, {"9223372036854775807": 2**63 - 1}, ["9223372036854775808", "1e19"]),
+        (
+            BIGINT,
+            {"9223372036854775807": 2**63 - 1, "0e999": 0, "-1200E-2": -12, "1." + "0" * 50: 1},
+            ["9223372036854775808", "1e19", "1e-999999999", "1e99999999999", "1." + "0" * 50 + "1"],
+        ),
         (
             MONEY,
             {
@@ -147,3 +152,9 @@ def test_objects_can_be_extended_as_text(spark):
     extended = strict_json.extend_object(F.col("raw_line"), F.lit('{"b":2}'))
     result = rows_of(numbered(spark, ["{}", '{"a":{}}']), "number", extended)
     assert result == [(0, '{"b":2}'), (1, '{"a":{},"b":2}')]
+
+
+def test_a_setting_that_the_session_chose_is_not_overwritten(spark, settings):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    with pytest.raises(SettingsError):
+        strict_json.with_record(numbered(spark, []), "raw_line")

@@ -3,30 +3,48 @@
 ``from_json`` turns numbers into strings, accepts single quotes and trailing text, and cannot tell
 an absent field from a null or an unknown one. Here a JSON object is parsed once into a *record*,
 a ``map<string, variant>``, and each value is typed only if its JSON type fits the declared one.
+
+Spark parses a number with an exponent, or with more than 38 digits, as a double. Such *unwieldy*
+numbers are therefore rewritten in the text first, by decimal arithmetic.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.datasets import BATCH_ID, BIGINT, INSTANT, INT, TEXT, TEXT_LIST
+from tillhouse.errors import SettingsError
 from tillhouse.functions.evaluation import once
 from tillhouse.functions.times import iso_instant
 
 _RECORD = "map<string,variant>"
 _UUID = r"^\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
+_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+_MAY_BE_UNWIELDY = r"\d(?:[eE][-+]?\d++\s*+[,\]}]|[\d.]{38})"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_PLAIN_NUMBER = r"(?!-?(?:[\d.]{39}|[\d.]++[eE]))[-\d.]++"
+_UP_TO_UNWIELDY = rf'(?:"(?:[^"\\]++|\\.)*+"|{_PLAIN_NUMBER}|[^"\d.-]++)*+'
+_BOX = "tillhouse:number"
+_FITS_NO_TYPE = "9" * 30
 
 
-def with_record(rows: DataFrame, text: Column | str, name: str = "record") -> DataFrame:
+def with_record(
+    rows: DataFrame, text: Column | str, name: str = "record", *, verbatim: bool = False
+) -> DataFrame:
     """Add the record that ``text`` holds, or null unless it is exactly one JSON object.
 
-    Of a repeated field name the last counts; this switches that on for the session.
+    Of a repeated field name the last counts. A ``verbatim`` record is for writing out again with
+    ``as_sent``: its unwieldy numbers keep their spelling and cannot be typed.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _allow_repeated_names(rows.sparkSession)
+    text = F.col(text) if isinstance(text, str) else text
+    rewritten = _with_boxed_numbers(text) if verbatim else _with_plain_numbers(text)
+    exact = F.when(text.rlike(_MAY_BE_UNWIELDY), rewritten).otherwise(text)
     # The parser stops after the first value and ignores the rest. So the text goes into an array,
     # ahead of an end mark that it cannot contain itself: only a lone value leaves the mark second.
     end_mark = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
+    wrapped = F.concat(F.lit("["), exact, F.lit(","), end_mark.cast("string"), F.lit("]"))
     parsed = rows.withColumn(name, once(F.try_parse_json(wrapped)))
     complete = F.try_variant_get(name, "$[1]", "bigint") == end_mark
     return parsed.withColumn(name, F.when(complete, F.try_variant_get(name, "$[0]", _RECORD)))
@@ -92,13 +110,17 @@ def _fits(value: Column, kind: T.DataType) -> Column:
     if kind == TEXT_LIST:
         return shape.isin("ARRAY<STRING>", "ARRAY<VOID>")
     if isinstance(kind, T.DecimalType):
-        return shape.startswith("DECIMAL") | shape.isin("BIGINT", "DOUBLE")
+        return shape.startswith("DECIMAL") | (shape == "BIGINT")
     if kind in (INT, BIGINT):
-        whole_double = (shape == "DOUBLE") & (F.try_variant_get(value, "$", "double") % 1 == 0)
-        return (shape == "BIGINT") | shape.like("DECIMAL(%,0)") | whole_double
+        return (shape == "BIGINT") | shape.like("DECIMAL(%,0)")
     raise TypeError(f"no JSON rule for {kind.simpleString()}")
 
 
+def as_sent(record: Column | str) -> Column:
+    """A record that was read ``verbatim`` as JSON text, unwieldy numbers in their own spelling."""
+    return F.regexp_replace(F.to_json(record), rf'\{{"{_BOX}":"([^"]*)"\}}', "$1")
+
+
 def json_line(*columns: Column | str) -> Column:
     """Columns as one JSON object on one line. Null fields are written, not left out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
@@ -108,3 +130,39 @@ def extend_object(json_object: Column, more: Column) -> Column:
     """The text of one JSON object followed by the fields of another, non-empty one."""
     opened = F.regexp_replace(F.regexp_replace(json_object, r"\}\z", ","), r"^\{,\z", "{")
     return F.concat(opened, F.substr(more, F.lit(2)))
+
+
+def _allow_repeated_names(spark: SparkSession) -> None:
+    """Only a session setting makes the parser accept them. A session's own choice is not undone."""
+    chosen = spark.conf.get(_DUPLICATE_KEYS, None)
+    if chosen is None:
+        spark.conf.set(_DUPLICATE_KEYS, "true")
+    elif chosen.lower() != "true":
+        raise SettingsError(f"decoding JSON needs {_DUPLICATE_KEYS}, which is switched off")
+
+
+def _with_boxed_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, rf"\G({_UP_TO_UNWIELDY})({_NUMBER})", f'$1{{"{_BOX}":"$2"}}')
+
+
+def _with_plain_numbers(text: Column) -> Column:
+    pieces = F.lit(rf"(?s)\G({_UP_TO_UNWIELDY}(?={_NUMBER})|.+)({_NUMBER})?")
+    rewritten = F.zip_with(
+        F.regexp_extract_all(text, pieces, 1),
+        F.regexp_extract_all(text, pieces, 2),
+        lambda before, number: F.concat_ws("", before, F.when(number != "", _plain(number))),
+    )
+    return F.array_join(rewritten, "")
+
+
+def _plain(number: Column) -> Column:
+    """A short decimal that rounds to the same money as ``number``, and is whole only if that is."""
+    whole, fraction, power = (
+        F.regexp_extract(number, r"(\d+)\.?(\d*)[eE]?(.*)", group) for group in (1, 2, 3)
+    )
+    exponent = F.zeroifnull(power.try_cast("double"))
+    digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    point = F.length(whole) + exponent
+    rounded = F.when(point < -5, "0.0000").otherwise(number.try_cast("decimal(30,4)").cast("string"))
+    marked = F.concat(rounded, F.when(digits > point, "1").otherwise(""))
+    return F.when(digits == 0, "0").otherwise(F.coalesce(marked, F.lit(_FITS_NO_TYPE)))
