@@ -17,10 +17,16 @@ KEY = "made-up-key"
 
 @dataclass(frozen=True)
 class FakeShop:
-    """Answers calls from numbered products, 50 customers and one plain sale per id."""
+    """Answers calls from numbered products, 50 customers and one plain sale per id.
 
-    sale_ids: Sequence[int] = range(1, 2**62)
+    A call for more than a probe's few records gets ``fault`` instead if it starts in ``faulty``.
+    """
+
+    sale_ids: Sequence[int] = range(1, 2**63)
     products: int = 200
+    tells_total: bool = True
+    faulty: range = range(0)
+    fault: str = '{"items": []}'
 
     def __call__(self, url, headers, timeout):
         if headers["Authorization"] != KEY:
@@ -34,7 +40,10 @@ class FakeShop:
         }[request.path]
         first = bisect_left(numbers, asked.get("start_sales_id", 0)) + asked.get("skip", 0)
         items = [record(number) for number in numbers[first : first + asked["limit"]]]
-        return 200, json.dumps({"items": items, "total_items": len(numbers)})
+        if first in self.faulty and asked["limit"] > 10:
+            return 200, self.fault
+        total = {"total_items": len(numbers)} if self.tells_total else {}
+        return 200, json.dumps({"items": items, **total})
 
     def client(self, key=KEY):
         return ApiClient(URL, key, retry_wait_seconds=0, transport=self)

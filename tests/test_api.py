@@ -1,6 +1,8 @@
 """No test opens a connection: transports are stand-ins, and the key is made up."""
 
 import io
+import json
+from bisect import bisect_left
 from urllib.error import HTTPError
 
 import pytest
@@ -8,13 +10,14 @@ from pyspark.errors import PySparkException
 
 from tests.fake_shop import KEY, URL, FakeShop
 from tests.support import RUN, frame, rows_of
-from tillhouse.datasets import PRODUCTS
+from tillhouse.datasets import HEADERS, PRODUCTS
 from tillhouse.errors import SettingsError, SourceError
 from tillhouse.operators import envelopes
+from tillhouse.plans import cursor, extract
 from tillhouse.sources import api_client
 from tillhouse.sources.api import LiveApi
 from tillhouse.sources.api_client import ApiClient
-from tillhouse.sources.paged_sales import PollingStreamReader
+from tillhouse.sources.paged_sales import IdRange, PollingStreamReader, PollReader
 from tillhouse.sources.sales_archive import SalesArchive
 
 PAGE = (200, '{"items": []}')
@@ -111,19 +114,73 @@ def test_sales_fetched_by_several_tasks_are_complete(spark):
     assert api.sales_pages(1000).isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("held", "offset_parameter", "received"),
-    [(1001, None, 250), (1001, "skip", 1001), (250, "skip", 250), (0, "skip", 0)],
-)
-def test_a_catalog_is_fetched_whole_if_it_takes_an_offset(spark, held, offset_parameter, received):
-    api = LiveApi(spark, FakeShop(products=held).client(), RUN, {"tasks": 3}, offset_parameter)
-    records = envelopes.records(envelopes.open_envelopes(api.catalog_pages(PRODUCTS)))
+@pytest.mark.parametrize("fault", ['{"items": []}', "{}", '{"items": [{"id": null}]}'])
+def test_a_page_without_sales_inside_a_range_never_lets_the_cursor_pass(spark, lake, fault):
+    shop = FakeShop(range(1, 4001), faulty=range(250, 251), fault=fault)
+    with pytest.raises(PySparkException, match="from id 251 on, but keeps sending none"):
+        extract.ingest_sales(LiveApi(spark, shop.client(), RUN, {"tasks": 2}), lake, RUN)
+    assert cursor.stored_cursor(lake.state().read()) is None
+    assert lake.bronze(HEADERS).batches() == []
+
+
+def test_a_passing_empty_page_is_asked_for_again():
+    sale = (200, '{"items": [{"id": 5}]}')
+    (pages,) = PollReader(scripted(PAGE, sale)[0], {}).read(IdRange(5, 6))
+    assert pages["body"].to_pylist() == [sale[1]]
+
+
+def test_records_without_an_id_are_not_taken_for_the_end():
+    def page(keyless, *ids):
+        return 200, json.dumps({"items": [{}] * keyless + [{"id": i} for i in ids]})
+
+    assert PollReader(scripted(page(10), page(40, 9))[0], {}).first_id_from(1) == 9
+    with pytest.raises(SourceError, match="holds no id"):
+        PollReader(scripted(page(10), page(250))[0], {}).first_id_from(1)
+
+
+def test_a_backlog_is_drained_across_wide_gaps_with_default_options(spark, lake, caplog):
+    ids = [*range(1, 6), *range(3_000_000, 3_001_000), 2**62]
+    name = extract.ingest_sales(LiveApi(spark, FakeShop(ids).client(), RUN), lake, RUN)
+    assert rows_of(extract.read_landed(lake, HEADERS, [name]), "id") == [(i,) for i in ids]
+    assert "are left" not in caplog.text
+
+
+def test_an_endless_source_needs_a_bound_and_reaching_it_is_reported(spark, caplog):
+    with pytest.raises(SourceError, match="max_ids"):
+        LiveApi(spark, FakeShop().client(), RUN).sales_pages(1)
+    LiveApi(spark, FakeShop().client(), RUN, {"max_ids": 100}).sales_pages(1)
+    assert "max_ids = 100; sales from id 101 on are left" in caplog.text
+
+
+@pytest.mark.parametrize("outliers", [[10**12], [-(10**9)], range(10**9, 10**11, 10**9)])
+def test_outlying_ids_leave_the_tasks_balanced(outliers):
+    ids = sorted([*range(1, 20_001), *outliers])
+    ranges = PollReader(FakeShop(ids).client(), {"start_id": ids[0]}).partitions()
+    shares = [bisect_left(ids, part.end) - bisect_left(ids, part.start) for part in ranges]
+    assert sum(shares) == len(ids) and len(shares) == 8 and max(shares) < 1.5 * len(ids) / 8
+
+
+@pytest.mark.parametrize(("held", "tells_total"), [(1001, True), (1001, False), (250, False), (0, True)])
+def test_a_catalog_is_fetched_whole_if_it_takes_an_offset(spark, held, tells_total):
+    client = FakeShop(products=held, tells_total=tells_total).client()
+    responses = LiveApi(spark, client, RUN, {"tasks": 3}, "skip").catalog_pages(PRODUCTS)
+    pages = envelopes.open_envelopes(responses)
+    records = envelopes.records(pages)
     fetched = rows_of(records, *envelopes.FETCH_ORDER, records.record["product_sku"].cast("string"))
-    assert [sku for *_, sku in fetched] == [f"P{number}" for number in range(1, received + 1)]
+    assert [sku for *_, sku in fetched] == [f"P{number}" for number in range(1, held + 1)]
+    assert envelopes.runs_cut_short(pages).isEmpty()
+
+
+def test_a_hole_in_a_catalog_or_an_ignored_offset_fails_the_fetch(spark):
+    client = FakeShop(products=1001, faulty=range(500, 501)).client()
+    with pytest.raises(PySparkException, match="short page at offset 500"):
+        LiveApi(spark, client, RUN, offset_parameter="skip").catalog_pages(PRODUCTS)
+    with pytest.raises(SourceError, match="offset parameter"):
+        LiveApi(spark, client, RUN, offset_parameter="unknown").catalog_pages(PRODUCTS)
 
 
 def test_a_refused_key_fails_the_fetch(spark):
-    with pytest.raises(PySparkException, match="key was refused"):
+    with pytest.raises(SourceError, match="key was refused"):
         LiveApi(spark, FakeShop().client("another-made-up-key"), RUN).sales_pages(1)
 
 

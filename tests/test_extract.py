@@ -1,11 +1,12 @@
 import json
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
 from tests.fake_shop import recording, sale
 from tests.support import RUN, Stopped, frame, rows_of
-from tillhouse.datasets import HEADERS, INGESTION_STATE, LINES, PRODUCTS, STAMPS
+from tillhouse.datasets import HEADERS, INGESTION_STATE, LINES, PRODUCTS, SALE, STAMPS
 from tillhouse.plans import cursor, extract, load
 
 LATER = RUN + timedelta(hours=1)
@@ -114,3 +115,34 @@ def test_setting_the_cursor_can_lower_it_but_advancing_cannot(spark, lake):
     cursor.set_cursor(lake, 100, LATER)
     other, sales = rows_of(lake.state().read())
     assert (other, sales) == (("other", 9, None, None), ("sales", 100, LATER, "upsert"))
+
+
+def test_unwieldy_numbers_land_as_sent_and_decode_exactly(spark, lake):
+    records = [
+        '{"description":1e999,"product_sku":"1e5, \\"2e5\\"]"}',
+        '{"product_sku":"A","unit_amount":1.234567890123456789e13}',
+        '{"product_sku":"B","unit_amount":0.00004' + "9" * 40 + "}",
+    ]
+    sales = '{"items":[{"id":9.007199254740993e15},{"id":7.0000000000000000001e0}]}'
+    api = recording(spark, ("/products", f'{{"items":[{",".join(records)}]}}'), ("/sales", sales))
+
+    lines = rows_of(lake.bronze(PRODUCTS).read(extract.extract_catalog(api, lake, PRODUCTS)))
+    assert [line.partition(',"_ingestion_ts"')[0] + "}" for _, line, _ in lines] == records
+    assert landed(lake, PRODUCTS, "description", "unit_amount") == [
+        (None, 0),
+        (None, Decimal("12345678901234.5679")),
+        (None, None),
+    ]
+    assert rows_of(extract.fetch_sales(api, lake, 1), "id") == [(9007199254740993,), (None,)]
+
+
+def test_flattened_sales_can_be_read_back_from_both_batches(spark, lake):
+    items = [{"product_sku": "A", "quantity": 1}, None]
+    sales = frame(spark, SALE, [(7, "soon", None, None, items), (7,), (None, None, None, "C", [])])
+    name = extract.land_sales(lake, sales, RUN).name
+
+    assert landed(lake, HEADERS, "id", "datetime") == [(7, "soon"), (7, None), (None, None)]
+    assert landed(lake, LINES, "sale_id", "line_no", "product_sku") == [(7, 1, "A"), (7, 2, None)]
+    assert len({*landed(lake, HEADERS, *STAMPS), *landed(lake, LINES, *STAMPS)}) == 1
+    for (line,) in rows_of(lake.bronze(LINES).read([name]), "raw_line"):
+        assert list(json.loads(line)) == LINES.columns

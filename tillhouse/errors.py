@@ -15,6 +15,10 @@ class SourceError(JobError):
     """The source API refused a call or sent something that is not a page."""
 
 
+class IncompleteCatalogError(SourceError):
+    """The source holds more records than it sent. What it did send has been landed."""
+
+
 class BatchError(JobError):
     """A landed batch could not be used; nothing of it was loaded."""
 
@@ -34,3 +38,7 @@ class RejectedBatchError(BatchError):
 
 class FailedChecksError(JobError):
     """Published tables failed their key checks. They stay published."""
+
+
+class TransferError(JobError):
+    """A table did not reach the database unchanged. The copy there is still the old one."""

@@ -17,15 +17,16 @@ def is_good() -> Column:
     return F.col("outcome").isin("ok", "empty")
 
 
-def open_envelopes(responses: DataFrame) -> DataFrame:
+def open_envelopes(responses: DataFrame, *, verbatim: bool = False) -> DataFrame:
     """Add each response's ``outcome``, and for pages ``items``, ``record_count``, ``total_items``.
 
     A page without ``items`` is ``empty``, whereas a null or non-list ``items`` is ``bad_items``:
     the first means there is nothing new, the second that the source is in trouble. The body is
-    kept for failed responses only.
+    kept for failed responses only. For ``verbatim``, see ``strict_json.with_record``.
     """
     status, envelope = F.col("http_status"), F.col("envelope")
-    parsed = strict_json.with_record(responses, F.when(status == 200, F.col("body")), "envelope")
+    body = F.when(status == 200, F.col("body"))
+    parsed = strict_json.with_record(responses, body, "envelope", verbatim=verbatim)
     parsed = parsed.withColumn("items", strict_json.records_in(envelope["items"]))
     record_count = F.coalesce(F.array_size("items"), F.lit(0))
     outcome = first_that_applies(
@@ -69,9 +70,11 @@ def nested_sales(pages: DataFrame, *keep: str) -> DataFrame:
 
 
 def runs_cut_short(pages: DataFrame) -> DataFrame:
-    """The runs whose pages hold fewer records than they claim there are, without decoding any."""
-    short = F.max("total_items") > F.sum("record_count")
-    return pages.groupBy("run_ts").agg(short.alias("short")).where("short").select("run_ts")
+    """The runs that got fewer records than the source claims, or only full pages and no claim."""
+    all_full = F.min(F.col("record_count") - F.col("page_limit")) >= 0
+    short = F.coalesce(F.max("total_items") > F.sum("record_count"), all_full)
+    counts = [F.sum("record_count").alias("records"), F.max("total_items").alias("total_items")]
+    return pages.groupBy("run_ts").agg(*counts, short.alias("short")).where("short").drop("short")
 
 
 def daily_health(pages: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.datasets import CATALOGS, HEADERS, LINES, SALE, Dataset
+from tillhouse.errors import IncompleteCatalogError
 from tillhouse.functions import strict_json
 from tillhouse.functions.evaluation import once
 from tillhouse.functions.labels import first_that_applies
@@ -48,12 +49,12 @@ def extract_catalog(source: PagedSource, lake: Lakehouse, catalog: Dataset) -> l
     Bronze is the record of what the source said, so repeats, null fields and fields that nobody
     declared all stay.
     """
-    with _opened(source.catalog_pages(catalog), lake, catalog.name) as pages:
+    with _opened_catalog(source, lake, catalog, verbatim=True) as pages:
         run_ts = F.col("run_ts")
         stamps = strict_json.json_line(*new_stamps(run_ts))
         lines = envelopes.records(pages, "run_ts").select(
             batch_name(run_ts).alias("file_name"),
-            strict_json.extend_object(F.to_json("record"), stamps).alias("raw_line"),
+            strict_json.extend_object(strict_json.as_sent("record"), stamps).alias("raw_line"),
         )
         names = lake.bronze(catalog).land(lines)
     log.info("landed %s batches %s", catalog.name, names)
@@ -64,8 +65,11 @@ def extract_loadable_catalog(
     source: PagedSource, lake: Lakehouse, catalog: Dataset, run_ts: datetime
 ) -> None:
     """Land one batch of a catalog that is sure to load: declared fields only, each key once."""
-    responses, objections = source.catalog_pages(catalog), {"null_key": has_null_key(catalog)}
-    with _screened(responses, catalog.payload, objections, lake, catalog.name) as records:
+    objections = {"null_key": has_null_key(catalog)}
+    with (
+        _opened_catalog(source, lake, catalog) as pages,
+        _screened(pages, catalog.payload, objections, lake, catalog.name) as records,
+    ):
         _land_together(lake, {catalog: _last_usable(records, catalog.keys)}, run_ts)
 
 
@@ -85,23 +89,25 @@ def ingest_sales(
         objections["bad_time"] = sold_at.isNotNull() & iso_instant(sold_at).isNull()
 
     due = sale_id.isNull() | (sale_id >= start)
-    with _screened(source.sales_pages(start), SALE, objections, lake, cursor.SALES, due) as sales:
+    with ExitStack() as caches:
+        with _opened(source.sales_pages(start), lake, cursor.SALES) as pages:
+            screened = _screened(pages, SALE, objections, lake, cursor.SALES, due)
+            sales = caches.enter_context(screened)
         top_id = sales.agg(F.max("id")).first()[0]
         if top_id is None:
             log.info("no sales from id %d on", start)
             return None
-        name = land_sales(lake, _last_usable(sales, ["id"]), run_ts).name
+        with cached(_last_usable(sales, ["id"])) as latest:
+            name = land_sales(lake, latest, run_ts).name
     cursor.set_cursor(lake, top_id + 1, run_ts)
     log.info("landed sales %d to %d as %s", start, top_id, name)
     return name
 
 
 def land_sales(lake: Lakehouse, sales: DataFrame, run_ts: datetime) -> Landing:
-    """Split nested sales into a header and a line batch that share their name and stamps."""
-    with cached(sales):
-        # Lines first: loading the headers moves the cursor, so they must never be there alone.
-        parts = {LINES: sale_lines(sales), HEADERS: sale_headers(sales)}
-        return _land_together(lake, parts, run_ts)
+    """Split nested sales, which are read twice, into two batches that share name and stamps."""
+    # Lines first: loading the headers moves the cursor, so they must never be there alone.
+    return _land_together(lake, {LINES: sale_lines(sales), HEADERS: sale_headers(sales)}, run_ts)
 
 
 def extract_all(source: PagedSource, lake: Lakehouse, run_ts: datetime) -> None:
@@ -122,10 +128,14 @@ def fetch_sales(
     responses = source.sales_pages(start_id).where(asked_from >= start_id)
     if end_id is not None:
         responses = responses.where(asked_from < end_id)
-    pages = envelopes.open_envelopes(responses)
-    with cached(envelopes.failed_responses(pages)) as failed:
+    keep_failed_sales_calls(responses, lake)
+    return envelopes.nested_sales(envelopes.open_envelopes(responses))
+
+
+def keep_failed_sales_calls(responses: DataFrame, lake: Lakehouse) -> None:
+    """Quarantine those responses of the sales endpoint that are no page."""
+    with cached(envelopes.failed_responses(envelopes.open_envelopes(responses))) as failed:
         _set_aside(failed, lake, f"{cursor.SALES}_responses")
-    return envelopes.nested_sales(pages)
 
 
 def read_landed(lake: Lakehouse, dataset: Dataset, names: Sequence[str]) -> DataFrame:
@@ -141,15 +151,31 @@ def read_landed(lake: Lakehouse, dataset: Dataset, names: Sequence[str]) -> Data
 
 
 @contextmanager
-def _opened(responses: DataFrame, lake: Lakehouse, subject: str) -> Iterator[DataFrame]:
+def _opened(
+    responses: DataFrame, lake: Lakehouse, subject: str, verbatim: bool = False
+) -> Iterator[DataFrame]:
     """Parse responses once for all that follows, having reported the failed ones."""
-    with cached(envelopes.open_envelopes(responses)) as pages:
+    with cached(envelopes.open_envelopes(responses, verbatim=verbatim)) as pages:
         _set_aside(envelopes.failed_responses(pages), lake, f"{subject}_responses")
-        if subject != cursor.SALES and not envelopes.runs_cut_short(pages).isEmpty():
-            log.warning("%s: received fewer records than the source says it holds", subject)
         yield pages
 
 
+@contextmanager
+def _opened_catalog(
+    source: PagedSource, lake: Lakehouse, catalog: Dataset, verbatim: bool = False
+) -> Iterator[DataFrame]:
+    """A catalog's pages. Once the block has landed them, a shortfall is stored and may fail it."""
+    with _opened(source.catalog_pages(catalog), lake, catalog.name, verbatim) as pages:
+        yield pages
+        shortfalls, name = envelopes.runs_cut_short(pages), f"{catalog.name}_shortfalls"
+        if not shortfalls.isEmpty():
+            lake.set_aside(name, shortfalls, ["run_ts"])
+            problem = f"received fewer records than the source holds; see quarantine_{name}"
+            if not source.accept_partial:
+                raise IncompleteCatalogError(problem)
+            log.warning(problem)
+
+
 def _set_aside(rows: DataFrame, lake: Lakehouse, name: str) -> None:
     count = rows.count()
     if count:
@@ -159,7 +185,7 @@ def _set_aside(rows: DataFrame, lake: Lakehouse, name: str) -> None:
 
 @contextmanager
 def _screened(
-    responses: DataFrame,
+    pages: DataFrame,
     schema: StructType,
     objections: Mapping[str, Column],
     lake: Lakehouse,
@@ -168,19 +194,18 @@ def _screened(
 ) -> Iterator[DataFrame]:
     """The wanted records, typed. Any that meet an objection get a ``reason`` and are set aside."""
     record, objected = F.col("record"), F.col("reason").isNotNull()
-    with _opened(responses, lake, subject) as pages:
-        screened = (
-            envelopes.records(pages, "run_ts")
-            .withColumn("fields", once(F.struct(strict_json.fields(record, schema))))
-            .select("run_ts", *FETCH_ORDER, "record", "fields.*")
-            .where(F.lit(wanted))
-            .withColumn("reason", first_that_applies(objections))
-            .withColumn("record", F.when(objected, F.to_json(record)))
-        )
-        with cached(screened):
-            unusable = screened.where(objected).select(*_RESPONSE, "position", "reason", "record")
-            _set_aside(unusable, lake, f"{subject}_records")
-            yield screened
+    screened = (
+        envelopes.records(pages, "run_ts")
+        .withColumn("fields", once(F.struct(strict_json.fields(record, schema))))
+        .select("run_ts", *FETCH_ORDER, "record", "fields.*")
+        .where(F.lit(wanted))
+        .withColumn("reason", first_that_applies(objections))
+        .withColumn("record", F.when(objected, F.to_json(record)))
+    )
+    with cached(screened):
+        unusable = screened.where(objected).select(*_RESPONSE, "position", "reason", "record")
+        _set_aside(unusable, lake, f"{subject}_records")
+        yield screened
 
 
 def _last_usable(records: DataFrame, keys: Sequence[str]) -> DataFrame:

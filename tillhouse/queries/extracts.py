@@ -8,6 +8,7 @@ from tillhouse.operators import envelopes, sales
 from tillhouse.operators.cursor_chain import follow_cursor, page_links
 from tillhouse.plans import cursor, extract
 from tillhouse.queries import RUN_TIME
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.snapshot import Snapshot
 
 
@@ -54,7 +55,7 @@ def fetch_sales_pages(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Land every delivery of the feed as a header and its numbered lines; returns the lines."""
     snapshot = Snapshot(spark, folder)
-    deliveries = sales.distinct_deliveries(snapshot.feed())
+    deliveries = materialize(sales.distinct_deliveries(snapshot.feed()))
     stamps = extract.land_sales(snapshot.restore(), deliveries, RUN_TIME).stamps
     return sales.sale_lines(deliveries, "delivery_no").select("*", *stamps)
 

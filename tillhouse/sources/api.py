@@ -1,7 +1,8 @@
 """The shop's API as tables of responses: called live, or read from a recording of earlier calls."""
 
 import json
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
@@ -19,18 +20,25 @@ from tillhouse.datasets import (
     Dataset,
     schema_of,
 )
+from tillhouse.errors import SourceError
 from tillhouse.functions.times import instant
 from tillhouse.runtime import ship_code_with_tasks, small_frame
 from tillhouse.sources.api_client import ApiClient
-from tillhouse.sources.paged_sales import DEFAULT_OPTIONS, register_sales_source
+from tillhouse.sources.paged_sales import ATTEMPTS, RangePager, register_sales_source
 from tillhouse.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _CATALOG_PAGE = schema_of(response_id=BIGINT, body=TEXT)
+_BEYOND_ANY_CATALOG = 2**40
 
 
 class PagedSource(Protocol):
     """What the extract jobs read. Both methods return the same rows each time they are computed."""
 
+    accept_partial: bool
+    """Whether a catalog that is cut short is only reported, instead of failing the run."""
+
     def catalog_pages(self, catalog: Dataset) -> DataFrame:
         """The responses that list the products or the customers."""
 
@@ -40,9 +48,10 @@ class PagedSource(Protocol):
 
 @dataclass(frozen=True)
 class RecordedApi:
-    """A table of recorded calls, failed ones included."""
+    """A table of recorded calls, failed ones included. What they missed cannot be asked for."""
 
     responses: DataFrame
+    accept_partial: bool = True
 
     def catalog_pages(self, catalog: Dataset) -> DataFrame:
         return self.responses.where(F.col("endpoint") == catalog.endpoint)
@@ -58,6 +67,7 @@ class LiveApi:
 
     ``paging`` holds options of the sales source, such as ``max_ids`` and ``tasks``. If the catalog
     endpoints can skip records, ``offset_parameter`` names the query parameter that does so.
+    Without it, a catalog of more than one page fails the run unless ``accept_partial`` is set.
     """
 
     spark: SparkSession
@@ -65,6 +75,7 @@ class LiveApi:
     run_ts: datetime
     paging: dict[str, int] = field(default_factory=dict)
     offset_parameter: str | None = None
+    accept_partial: bool = False
 
     def catalog_pages(self, catalog: Dataset) -> DataFrame:
         """The first page and, if offsets are possible, all others, fetched on the executors."""
@@ -85,26 +96,59 @@ class LiveApi:
 
     def sales_pages(self, start_id: int) -> DataFrame:
         """Fetched on the executors and stored at once, as a second fetch could differ."""
+        planner = RangePager(self.client, self.paging)
+        end_id = planner.end_of_poll(start_id)
+        if (waiting := planner.first_id_from(end_id)) is not None:
+            bound = f"max_ids = {planner.max_ids}" if planner.max_ids else "the newest sale it saw"
+            log.warning("the poll stops at %s; sales from id %d on are left", bound, waiting)
         reader = self.spark.read.format(register_sales_source(self.spark, self.client))
-        pages = reader.options(start_id=start_id, **self.paging).load()
+        pages = reader.options(start_id=start_id, end_id=end_id, **self.paging).load()
         return materialize(as_responses(pages, instant(self.run_ts)).select(RESPONSE.names))
 
     def _later_pages(self, endpoint: str, first_page: dict) -> DataFrame:
         client, parameter = self.client, self.offset_parameter
+
+        def page_at(offset: int, limit: int) -> tuple[str, int]:
+            body = client.page(endpoint, limit=limit, **{parameter: offset})
+            return body, len(json.loads(body).get("items", []))
+
         # The first page shows how many records the source really serves at a time.
-        size = len(first_page.get("items", [])) or MAX_PAGE_SIZE
+        size = len(first_page.get("items", []))
+        total = _catalog_size(lambda offset: page_at(offset, 1)[1] > 0, size) if size else 0
+
+        def full_page(offset: int) -> str:
+            for _ in range(ATTEMPTS):
+                body, count = page_at(offset, size)
+                if count >= min(size, total - offset):
+                    return body
+            raise SourceError(f"{endpoint} keeps sending a short page at offset {offset}")
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for offset in (offset for batch in batches for offset in batch.id):
-                body = client.page(endpoint, limit=size, **{parameter: offset})
-                yield pd.DataFrame({"response_id": [offset], "body": [body]})
+                yield pd.DataFrame({"response_id": [offset], "body": [full_page(offset)]})
 
         ship_code_with_tasks()
-        tasks = {**DEFAULT_OPTIONS, **self.paging}["tasks"]
-        offsets = self.spark.range(size, max(first_page.get("total_items") or 0, size), size, tasks)
+        tasks = RangePager(client, self.paging).tasks
+        # Up to and including a page that is not full, which shows that the catalog ended.
+        offsets = self.spark.range(max(size, 1), total + 1, max(size, 1), tasks)
         return materialize(offsets.mapInPandas(fetch, _CATALOG_PAGE))
 
 
+def _catalog_size(has_record_at: Callable[[int], bool], at_least: int) -> int:
+    """Found by probing, since a page's ``total_items`` may be absent or wrong."""
+    at_most, reach = _BEYOND_ANY_CATALOG, 0
+    while at_least < at_most:
+        probe = min(at_least + reach, (at_least + at_most) // 2)
+        # Asked twice, so that one stray empty page is not taken for the end.
+        if has_record_at(probe) or has_record_at(probe):
+            at_least, reach = probe + 1, 16 * reach + 1
+        else:
+            at_most = probe
+    if at_least == _BEYOND_ANY_CATALOG:
+        raise SourceError("the catalog never ends; does the source know the offset parameter?")
+    return at_least
+
+
 def as_responses(pages: DataFrame, run_ts: Column) -> DataFrame:
     """Give the rows of the sales source the columns of a recorded response."""
     return pages.withColumns(

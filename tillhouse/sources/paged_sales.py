@@ -3,15 +3,19 @@
 Paging is sequential by nature: each page says where the next begins. To fetch in parallel, the
 planner probes for the ids that exist with a few small requests and deals them out as ranges,
 and every task pages through a range of its own. A stream's offset is the next sale id.
+
+No range reaches beyond a sale that the planner has seen. A page without a sale inside one is
+therefore a fault of the source, and fails the read rather than let the cursor pass what it hid.
 """
 
+import heapq
 import itertools
 import json
-import math
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from typing import Protocol
+from decimal import Decimal
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -24,12 +28,15 @@ from pyspark.sql.datasource import (
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.datasets import BIGINT, INT, MAX_PAGE_SIZE, TEXT, schema_of
+from tillhouse.errors import SettingsError, SourceError
 from tillhouse.runtime import ship_code_with_tasks
 
 PAGE = schema_of(start_sales_id=BIGINT, end_sales_id=BIGINT, page_limit=INT, body=TEXT)
-DEFAULT_OPTIONS = {"start_id": 1, "max_ids": 1_000_000, "page_size": MAX_PAGE_SIZE, "tasks": 8}
-# More than one record, so that a stray sale without an id is not taken for the end of the source.
+DEFAULT_OPTIONS = {"max_ids": None, "page_size": MAX_PAGE_SIZE, "tasks": 8}
+ATTEMPTS = 3
 _PROBE_SIZE = 10
+_PROBES_PER_TASK = 64
+_STRETCHES_PER_TASK = 4
 # Given single rows, Spark would gather 10,000 pages, most of a gigabyte, before passing them on.
 _PAGES_IN_MEMORY = 32
 _GREATEST_ID = 2**63 - 1
@@ -50,64 +57,120 @@ class IdRange(InputPartition):
     end: int
 
 
+class _Stretch(NamedTuple):
+    """Ids that begin with a sale. The one that may hold the most sales sorts first."""
+
+    negated_size: int
+    start: int
+    end: int
+
+
 class RangePager:
     """Plans id ranges and pages through them, for both the batch and the stream reader."""
 
-    def __init__(self, pager: SalesPager, options: Mapping[str, str]):
-        settings = {name: int(options.get(name, value)) for name, value in DEFAULT_OPTIONS.items()}
-        if min(settings["max_ids"], settings["page_size"], settings["tasks"]) < 1:
-            raise ValueError(f"max_ids, page_size and tasks must be positive: {settings}")
+    def __init__(self, pager: SalesPager, options: Mapping[str, str | int | None]):
+        given = {name: options.get(name, default) for name, default in DEFAULT_OPTIONS.items()}
+        settings = {name: int(value) for name, value in given.items() if value is not None}
+        if min(settings.values()) < 1:
+            raise SettingsError(f"paging options must be positive: {settings}")
         self.pager = pager
-        self.start_id = settings["start_id"]
-        self.max_ids = settings["max_ids"]
+        self.start_id = int(options.get("start_id", 1))
+        self.max_ids = settings.get("max_ids")
         self.page_size = settings["page_size"]
         self.tasks = settings["tasks"]
 
+    def first_id_from(self, start: int) -> int | None:
+        """The least sale id from ``start`` on, or None if the source shows none."""
+        for limit in (_PROBE_SIZE, MAX_PAGE_SIZE):
+            records = _records(self.pager.sales_page(start, limit))
+            if (ids := _sale_ids(records, start)) or len(records) < limit:
+                return min(ids, default=None)
+        raise SourceError(f"a full page of sales from id {start} on holds no id")
+
     def end_of_poll(self, start: int) -> int:
-        """The id after the last sale to fetch now: at most ``max_ids`` past the first one.
+        """The id after the newest sale, or ``max_ids`` past the first one if that comes sooner.
 
         It never lies beyond the source's newest sale, or sales yet to be made would be skipped.
         """
-        exists = self._first_id_from(start)
-        if exists is None:
+        newest = self.first_id_from(start)
+        if newest is None:
             return start
-        end = min(exists + self.max_ids, _GREATEST_ID)
-        probe = end - 1
-        while exists < probe:
-            if self._first_id_from(probe) is None:
+        end = min(newest + (self.max_ids or _GREATEST_ID), _GREATEST_ID)
+        reach = 1
+        while newest + 1 < end:
+            probe = min(newest + reach, (newest + 1 + end) // 2)
+            if (found := self.first_id_from(probe)) is None:
                 end = probe
             else:
-                exists = probe
-            probe = (exists + end) // 2
+                newest, reach = found, reach * 16
+        if end == _GREATEST_ID and not self.max_ids:
+            raise SourceError("the source has sales up to the greatest id; bound it with max_ids")
         return end
 
     def ranges(self, start: int, end: int) -> list[IdRange]:
-        first = self._first_id_from(start)
-        if first is None or first >= end:
-            return [IdRange(end, end)]
-        width = max(math.ceil((end - first) / self.tasks), self.page_size)
-        return [IdRange(at, min(at + width, end)) for at in range(first, end, width)]
+        """At most ``tasks`` ranges that leave no id out and may hold about equally many sales."""
+        stretches = self._occupied_stretches(start, end) if start < end else []
+        total, before, starts = -sum(s.negated_size for s in stretches), 0, {}
+        for stretch in stretches:
+            starts.setdefault(before * self.tasks // total, stretch.start)
+            before -= stretch.negated_size
+        bounds = itertools.pairwise([*starts.values(), end])
+        return [IdRange(*pair) for pair in bounds] or [IdRange(end, end)]
 
     def read(self, partition: IdRange) -> Iterator[pa.RecordBatch]:
         """One row per page. A page may run past ``end_sales_id``, into the next task's range."""
         for pages in itertools.batched(self._pages(partition), _PAGES_IN_MEMORY):
             yield pa.record_batch(list(zip(*pages)), schema=to_arrow_schema(PAGE))
 
+    def _occupied_stretches(self, start: int, end: int) -> list[_Stretch]:
+        """Keep halving the fullest stretch. Each probe drops the gap up to the next sale."""
+        stretches: list[_Stretch] = []
+
+        def keep(ids: list[int], until: int) -> None:
+            if inside := [sale_id for sale_id in ids if sale_id < until]:
+                size = len(inside) if len(inside) < len(ids) else until - min(inside)
+                heapq.heappush(stretches, _Stretch(-size, min(inside), until))
+                seen[min(inside)] = ids
+
+        seen: dict[int, list[int]] = {}
+        keep(self._page_with_sales(start, _PROBE_SIZE)[2], end)
+        for _ in range(self.tasks * _PROBES_PER_TASK):
+            fair = -sum(s.negated_size for s in stretches) // (self.tasks * _STRETCHES_PER_TASK)
+            if not stretches or -stretches[0].negated_size <= max(fair, self.page_size):
+                break
+            _, low, high = heapq.heappop(stretches)
+            middle = (low + high + 1) // 2
+            keep(seen[low], middle)
+            if middle < high:
+                keep(self._page_with_sales(middle, _PROBE_SIZE)[2], high)
+        return sorted(stretches, key=lambda stretch: stretch.start)
+
     def _pages(self, partition: IdRange) -> Iterator[tuple]:
         start = partition.start
         while start < partition.end:
-            limit = min(self.page_size, partition.end - start)
-            body = self.pager.sales_page(start, limit)
+            wanted = min(self.page_size, partition.end - start)
+            limit, body, ids = self._page_with_sales(start, wanted)
             yield start, partition.end, limit, body
-            start = max(_sale_ids(body, start), default=partition.end) + 1
+            start = max(ids) + 1
 
-    def _first_id_from(self, start: int) -> int | None:
-        return min(_sale_ids(self.pager.sales_page(start, _PROBE_SIZE), start), default=None)
+    def _page_with_sales(self, start: int, limit: int) -> tuple[int, str, list[int]]:
+        """The limit, body and ids of a page that is known to have a sale on or after it."""
+        for _ in range(ATTEMPTS):
+            body = self.pager.sales_page(start, limit)
+            if ids := _sale_ids(_records(body), start):
+                return limit, body, ids
+            limit = MAX_PAGE_SIZE
+        raise SourceError(f"the source has sales from id {start} on, but keeps sending none")
 
 
 class PollReader(RangePager, DataSourceReader):
+    def __init__(self, pager: SalesPager, options: Mapping[str, str]):
+        super().__init__(pager, options)
+        self.end_id = options.get("end_id")
+
     def partitions(self) -> list[IdRange]:
-        return self.ranges(self.start_id, self.end_of_poll(self.start_id))
+        end = self.end_of_poll(self.start_id) if self.end_id is None else int(self.end_id)
+        return self.ranges(self.start_id, end)
 
 
 class PollingStreamReader(RangePager, DataSourceStreamReader):
@@ -131,9 +194,10 @@ class PollingStreamReader(RangePager, DataSourceStreamReader):
 def register_sales_source(spark: SparkSession, pager: SalesPager) -> str:
     """Make ``pager`` readable by ``spark.read`` and ``spark.readStream``; returns the format name.
 
-    Options: ``start_id`` (inclusive), ``max_ids`` (the widest id range of one read or micro-batch,
-    since the source may never end), ``page_size``, and ``tasks`` (requests in flight). The pager
-    is bound here, not through options, which would show its key in query plans.
+    Options: ``start_id`` (inclusive), ``page_size`` and ``tasks`` (requests in flight). A read or
+    micro-batch goes up to the newest sale, unless ``max_ids`` bounds its width, as a source that
+    never ends requires; a read may also name an ``end_id`` that ``end_of_poll`` gave. The pager is
+    bound here, not through options, which would show its key in query plans.
     """
     format_name = f"paged_sales_{uuid.uuid4().hex}"
 
@@ -156,6 +220,11 @@ def register_sales_source(spark: SparkSession, pager: SalesPager) -> str:
     return format_name
 
 
-def _sale_ids(body: str, least: int) -> list[int]:
-    ids = [sale.get("id") for sale in json.loads(body).get("items", []) if isinstance(sale, dict)]
-    return [int(i) for i in ids if type(i) in (int, float) and i % 1 == 0 and i >= least]
+def _records(body: str) -> list:
+    return json.loads(body, parse_float=Decimal).get("items", [])
+
+
+def _sale_ids(records: list, least: int) -> list[int]:
+    ids = [sale.get("id") for sale in records if isinstance(sale, dict)]
+    numbers = [i for i in ids if type(i) in (int, Decimal) and least <= i <= _GREATEST_ID]
+    return [int(number) for number in numbers if number == int(number)]
