@@ -66,6 +66,25 @@ def write_snapshot(folder, **tables):
     return str(folder)
 
 
+def write_history(folder, schema, parts):
+    """Write one Parquet file per list of rows, and return a function that damages the middle ones.
+
+    It leaves only their footers, so that a job fails if it reads more of them than statistics.
+    """
+    folder.mkdir()
+    for number, rows in enumerate(parts):
+        records = [dict(zip(schema.names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{number}")
+
+    def damage():
+        for path in (folder / f"{number}" for number in range(1, len(parts) - 1)):
+            content = path.read_bytes()
+            footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+            path.write_bytes(content[:4].ljust(len(content) - len(footer), b"\xff") + footer)
+
+    return damage
+
+
 def run_sql(folder, statement):
     """The result of DuckDB SQL over a snapshot, as an Arrow table."""
     with duckdb.connect() as connection:

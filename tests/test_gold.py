@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import frame, rows_of, utc
+from tests.support import frame, rows_of, utc, write_history
 from tillhouse.datasets import CUSTOMERS, HEADERS, LINES, PRODUCTS
 from tillhouse.errors import FailedChecksError
 from tillhouse.operators import checks, models
@@ -121,3 +121,22 @@ def test_the_incremental_mart_always_equals_a_full_rebuild(shop):
     assert refreshed() == ["unchanged"] * 4
     shop.silver(LINES).replace(shop.silver(LINES).read().where("sale_id <> 3"))
     assert refreshed() == ["unchanged", "deleted", "unchanged", "unchanged"]
+
+
+def test_a_small_batch_updates_the_mart_without_reading_the_history_between(lake, tmp_path):
+    ids = [range(first, first + 2048) for first in range(0, 10_240, 2048)]
+    rows = {HEADERS: (utc("2024-01-15"),), LINES: (1, "A", 1, Decimal(1))}
+    damages = []
+    for dataset, values in rows.items():
+        parts = [[(sale_id, *values) for sale_id in part] for part in ids]
+        damages.append(write_history(tmp_path / dataset.name, dataset.schema, parts))
+        lake.silver(dataset).adopt(str(tmp_path / dataset.name))
+    refresh_calendar_mart(lake)
+    for damage_the_middle in damages:
+        damage_the_middle()
+
+    upsert(lake, HEADERS, (5, utc("2024-03-01")), (20_000, utc("2024-03-01")))
+    upsert(lake, LINES, (20_000, 1, "A", 7, Decimal(1)))
+
+    changes = rows_of(refresh_calendar_mart(lake), "change", "total_units")
+    assert changes == [("inserted", 8), ("updated", 10_239)]

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, drop_file, frame, rows_of
+from tests.support import Stopped, drop_file, frame, rows_of, write_history
 from tillhouse.datasets import BIGINT, PRODUCTS, TEXT, schema_of
 from tillhouse.errors import MissingBatchError, SettingsError
+from tillhouse.sources.key_ranges import near_keys
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.landing import numbered_lines
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -90,6 +91,30 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table, tmp_
     assert spark.read.parquet(adopted).count() == 400
 
 
+def test_new_ids_and_one_old_resend_neither_scan_nor_rewrite_the_rows_between(
+    spark, table, tmp_path
+):
+    parts = [[(n, "old") for n in range(first, first + 2048)] for first in range(0, 20_480, 2048)]
+    damage_the_middle = write_history(tmp_path / "history", SCHEMA, parts)
+    table.adopt(str(tmp_path / "history"))
+    files = set(table.read().inputFiles())
+    damage_the_middle()
+
+    table.upsert(frame(spark, SCHEMA, [(n, "new") for n in (30_001, 3, 30_000)]))
+
+    assert len(files & set(table.read().inputFiles())) == 9
+    near_the_resend = table.read().where("id BETWEEN 2 AND 4")
+    assert rows_of(near_the_resend) == [(2, "old"), (3, "new"), (4, "old")]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rows_of(table.read())
+
+
+def test_key_ranges_cover_every_key_however_they_are_scattered(spark):
+    keys = spark.range(-15_000, 15_000).select((F.col("id") * 2**40).alias("id"))
+    assert keys.where(near_keys(keys, "id")).count() == 30_000
+    assert keys.where(near_keys(keys.limit(0), "id")).isEmpty()
+
+
 def test_rows_written_between_versions(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b")]), marks={"origin": "seed"})
     table.upsert(frame(spark, SCHEMA, [(2, "B")]))

@@ -1,17 +1,22 @@
 """Keep a calendar mart equal to a full rebuild while joining only the lines that changed.
 
 The mart stores the sums and counts behind its KPIs, and the silver versions they reflect. A refresh
-retracts what the affected lines contributed then and adds what they contribute now. Recomputing
-the affected days would save nothing, since one repriced best seller touches all of them.
+reads only the stretches of silver that hold a loaded sale, retracts what those sales contributed then
+and adds what they contribute now. A new price restates its product's whole history, so only that
+takes a pass over all lines, in which the old and the new discount are computed together.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import FACT_SOURCES
+from tillhouse.functions.money import discount
+from tillhouse.functions.times import utc_date
 from tillhouse.operators import models
-from tillhouse.operators.rows import adjust_totals, skew_safe
+from tillhouse.operators.rows import adjust_totals, union_all
+from tillhouse.sources.key_ranges import near_keys
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.scratch import materialize
 
 MART = "incremental_calendar_kpis"
 
@@ -30,14 +35,7 @@ def refresh_calendar_mart(lake: Lakehouse) -> DataFrame:
 
     if written and all(rows is not None for rows in written):
         then = [table.read(version) for table, version in zip(tables, counted)]
-        sales = written[0].select("sale_id").union(written[1].select("id")).distinct()
-        skus = _repriced_skus(then[2], now[2])
-        parts = adjust_totals(
-            mart.read().drop(*models.KPIS),
-            "day",
-            add=_contribution(sales, skus, *now),
-            retract=_contribution(sales, skus, *then),
-        )
+        parts = _adjusted(mart.read().drop(*models.KPIS), written, then, now)
     else:
         parts = _daily_parts(*now)
 
@@ -51,18 +49,51 @@ def _daily_parts(lines: DataFrame, headers: DataFrame, products: DataFrame) -> D
     return models.kpi_parts(models.sales_item(lines, headers, products), models.calendar_day())
 
 
-def _repriced_skus(before: DataFrame, after: DataFrame) -> DataFrame:
-    price = ["product_sku", "unit_amount"]
-    return after.select(price).subtract(before.select(price)).select("product_sku")
+def _adjusted(
+    parts: DataFrame, written: list[DataFrame], then: list[DataFrame], now: list[DataFrame]
+) -> DataFrame:
+    """Each list has lines, headers and products: as loaded since, as they were, and as they are."""
+    sales = materialize(written[0].select("sale_id").union(written[1].select("id")).distinct())
+    is_near = near_keys(sales, "sale_id")
+    added = [_contribution(sales, is_near, *now)]
+    prices = materialize(_price_changes(written[2], then[2], now[2]))
+    if not prices.isEmpty():
+        added.append(_restatement(prices, sales, *now[:2]))
+    return adjust_totals(parts, "day", union_all(added), _contribution(sales, is_near, *then))
 
 
 def _contribution(
-    sales: DataFrame, skus: DataFrame, lines: DataFrame, headers: DataFrame, products: DataFrame
+    sales: DataFrame, is_near: Column, lines: DataFrame, headers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """The daily parts of the lines that belong to one of ``sales`` or sell one of ``skus``."""
-    affected = (
-        lines.join(skew_safe(sales).withColumn("resent", F.lit(True)), "sale_id", "left")
-        .join(skew_safe(skus).withColumn("repriced", F.lit(True)), "product_sku", "left")
-        .where(F.col("resent") | F.col("repriced"))
+    """The daily parts of ``sales`` alone."""
+    near_headers = headers.withColumn("sale_id", F.col("id")).where(is_near)
+    own_lines = lines.where(is_near).join(sales, "sale_id", "left_semi")
+    return _daily_parts(own_lines, near_headers.join(sales, "sale_id", "left_semi"), products)
+
+
+def _price_changes(loaded: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    def prices(products: DataFrame, name: str) -> DataFrame:
+        listed = products.join(loaded, "product_sku", "left_semi")
+        return listed.select("product_sku", F.col("unit_amount").alias(name))
+
+    both = prices(after, "new_price").join(prices(before, "old_price"), "product_sku", "left")
+    return both.where(~F.col("new_price").eqNullSafe(F.col("old_price")))
+
+
+def _restatement(
+    prices: DataFrame, loaded_sales: DataFrame, lines: DataFrame, headers: DataFrame
+) -> DataFrame:
+    """Per day, what new prices change in the discounts of the sales that were not loaded again."""
+    repriced = lines.join(prices, "product_sku").join(loaded_sales, "sale_id", "left_anti")
+    discounts = {
+        name: discount(F.col("amount"), F.col(f"{name}_price"), F.col("quantity"))
+        for name in ("old", "new")
+    }
+    return (
+        models.sold_lines(repriced.withColumns(discounts), headers)
+        .groupBy(utc_date("datetime").cast("timestamp_ntz").alias("day"))
+        .agg(
+            (F.zeroifnull(F.sum("new")) - F.zeroifnull(F.sum("old"))).alias("discount_sum"),
+            (F.count("new") - F.count("old")).alias("discount_count"),
+        )
     )
-    return _daily_parts(affected, headers, products)

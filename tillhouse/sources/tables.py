@@ -16,9 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.runtime import small_frame
 from tillhouse.sources.files import Location
-
-# A table of one file this small is rewritten faster than it is searched.
-_TINY_BYTES = 4 * 1024 * 1024
+from tillhouse.sources.key_ranges import near_keys
 
 
 class Table:
@@ -47,13 +45,9 @@ class Table:
         manifest = self._manifest(self.version() if version is None else version)
         return self._scan(manifest["paths"], self._schema_in(manifest))
 
-    def read_key_range(self, rows: DataFrame, key: str, version: int | None = None) -> DataFrame:
-        """The stored rows whose ``key`` lies within the range that it has in ``rows``.
-
-        Ids grow with time, so for a recent batch Parquet statistics skip most of the history.
-        """
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        return self.read(version).where(F.col(key).between(F.lit(low), F.lit(high)))
+    def read_near(self, rows: DataFrame, key: str, version: int | None = None) -> DataFrame:
+        """The stored rows that have a ``key`` of ``rows``, and some of their neighbours."""
+        return self.read(version).where(near_keys(rows, key))
 
     def written_between(self, earlier: int, later: int) -> DataFrame | None:
         """The rows appended or upserted after version ``earlier`` up to ``later``.
@@ -89,26 +83,24 @@ class Table:
         """Insert new keys and replace the rows of known ones. ``rows`` has each key once.
 
         Only files that hold one of the keys are rewritten; the others are shared with the
-        previous version.
+        previous version. Rows are written in key order, so that the next search can skip them.
         """
         base = self.version()
-        added = [self._write(rows)]
+        added = [self._write(self._in_key_order(rows))]
         keys = self._scan(added, rows.schema).select(self.keys)
         files = sorted(unquote(uri) for uri in self.read(base).inputFiles())
-        touched = self._files_holding(keys, files, base)
+        touched = self._files_holding(keys, files, base) if files else []
         paths = sorted(set(files) - set(touched))
         if touched:
             kept = self._scan(touched, rows.schema).join(keys, self.keys, "left_anti")
-            paths.append(self._write(kept.select(rows.columns)))
+            paths.append(self._write(self._in_key_order(kept.select(rows.columns))))
         self._commit(base, rows.schema, paths + added, added)
 
     def compact(self) -> None:
         """Rewrite the same rows into fewer files; in key order, which keeps upserts selective."""
         base = self.version()
-        if self.keys:
-            rows = self.read(base).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-        else:
-            rows = self.read(base).hint("rebalance")
+        stored = self.read(base)
+        rows = self._in_key_order(stored) if self.keys else stored.hint("rebalance")
         self._commit(base, rows.schema, [self._write(rows)], written=[])
 
     def expired_folders(self, keep_versions: int) -> list[str]:
@@ -128,14 +120,15 @@ class Table:
         return [(data / name).path for name in data.names() if name in expired]
 
     def _files_holding(self, keys: DataFrame, files: list[str], version: int) -> list[str]:
-        if len(files) <= 1 and all(Location(self.spark, f).size() < _TINY_BYTES for f in files):
-            return files
-        stored = self.read_key_range(keys, self.keys[0], version)
+        stored = self.read_near(keys, self.keys[0], version)
         located = stored.select(*self.keys, F.col("_metadata.file_name").alias("_file"))
         found = located.join(keys, self.keys, "left_semi").select("_file").distinct().collect()
         names = {unquote(row["_file"]) for row in found}
         return [path for path in files if path.rpartition("/")[2] in names]
 
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+
     def _write(self, rows: DataFrame) -> str:
         if self.schema is not None and rows.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"{self.home} is {self.schema.simpleString()}, got {rows.dtypes}")

@@ -6,6 +6,8 @@ from tillhouse.datasets import MONEY, PRODUCTS, TEXT, schema_of
 from tillhouse.operators.conform import conform_lines
 from tillhouse.operators.history import price_changes
 from tillhouse.operators.rows import last_per_key, union_all
+from tillhouse.runtime import cached
+from tillhouse.sources.key_ranges import near_keys
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.micro_batches import MicroBatch, for_each_batch
@@ -32,7 +34,11 @@ def watch_prices(lake: Lakehouse) -> DataStreamWriter:
             opening.read().withColumnRenamed("unit_amount", "known_price"),
             events.read().drop("old_price").withColumnRenamed("new_price", "known_price"),
         ]
-        known = last_per_key(union_all(prices), ["product_sku"], ["file_name"]).drop("file_name")
-        batch.append_once(events, price_changes(conform_lines(batch.rows, PRODUCTS), known))
+        typed = conform_lines(batch.rows, PRODUCTS)
+        with cached(typed.select("file_name", "product_sku", "unit_amount")) as listed:
+            nearby = union_all(prices).where(near_keys(listed, "product_sku"))
+            history = nearby.join(listed, "product_sku", "left_semi")
+            known = last_per_key(history, ["product_sku"], ["file_name"]).drop("file_name")
+            batch.append_once(events, price_changes(listed, known))
 
     return for_each_batch(lake.bronze(PRODUCTS).stream(), lake, "price_changes", emit)

@@ -44,7 +44,7 @@ class FeedTotals:
         ledger, totals = self._tables(lake)
 
         def apply(batch: MicroBatch) -> None:
-            seen = ledger.read_key_range(batch.rows, "delivery_no")
+            seen = ledger.read_near(batch.rows, "delivery_no")
             ledger.append(self.distill(batch.rows).join(seen, "delivery_no", "left_anti"))
             self._catch_up(totals, ledger)
 
@@ -58,7 +58,7 @@ class FeedTotals:
         counted, newest = totals.marks().get("ledger_version", 0), ledger.version()
         fresh = ledger.written_between(counted, newest)
         touched = skew_safe(fresh.select("id").distinct())
-        earlier = ledger.read_key_range(fresh, "id", counted).join(touched, "id", "left_semi")
+        earlier = ledger.read_near(fresh, "id", counted).join(touched, "id", "left_semi")
         now, before = self.add_up(earlier.unionByName(fresh)), self.add_up(earlier)
         adjusted = adjust_totals(totals.read(), self.period, add=now, retract=before)
         totals.replace(adjusted, marks={"ledger_version": newest})
