@@ -1,6 +1,7 @@
 """Properties of query plans that make no difference on small inputs and all of it on large ones."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.support import plan_of
 from tillhouse.datasets import FACT_SOURCES, HEADERS, LINES, PRODUCTS
 from tillhouse.operators import conform, envelopes, models, paging, reconcile, sales
 from tillhouse.operators.history import restated_discounts
+from tillhouse.operators.rows import skew_safe
 from tillhouse.sources.snapshot import Snapshot
 
 
@@ -70,9 +72,17 @@ def restatement(lines, shop):
     return restated_discounts(shop.bronze(PRODUCTS), shop.silver(PRODUCTS), lines)
 
 
+def with_aggregate(how, lines, shop):
+    sizes = shop.silver(LINES).groupBy("sale_id").count().where("count > 1")
+    return lines.join(skew_safe(sizes), "sale_id", how)
+
+
 @pytest.mark.parametrize(
     ("operator", "hot_joins"),
-    [(with_prices, 1), (totals_per_sale, 1), (stale_lines, 2), (restatement, 1)],
+    [
+        *[(with_prices, 1), (totals_per_sale, 1), (stale_lines, 2), (restatement, 1)],
+        *[(partial(with_aggregate, how), 1) for how in ("inner", "left", "left_semi")],
+    ],
 )
 def test_joins_on_a_hot_key_are_split(snapshot, as_on_a_cluster, settings, operator, hot_joins):
     settings(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import skew_safe, union_all
+from tillhouse.runtime import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 _MOST_PROBED_BASKETS = 100
@@ -29,16 +30,14 @@ class Baskets:
     items: DataFrame
     skus: DataFrame
     count: int
-    largest: int
     tile_size: int
 
     @classmethod
     def of(cls, lines: DataFrame, tile_size: int = 512) -> "Baskets":
         listed = lines.select("sale_id", F.col("product_sku").alias("sku")).dropna()
         items = materialize(listed.distinct())
-        count, largest = items.groupBy("sale_id").count().agg(F.count("*"), F.max("count")).first()
         skus = materialize(items.groupBy("sku").agg(F.count("*").alias("baskets")))
-        return cls(items, skus, count, largest or 0, tile_size)
+        return cls(items, skus, items.select("sale_id").distinct().count(), tile_size)
 
     def frequent_items(self, min_baskets: int) -> DataFrame:
         return self.items.join(self.skus.where(F.col("baskets") >= min_baskets), "sku", "left_semi")
@@ -65,33 +64,33 @@ def frequent_sets(
 ) -> DataFrame:
     """All sets of 2 to ``max_size`` SKUs that reach both the basket count and the support.
 
-    Sets grow one SKU at a time, only by a frequent partner of their last SKU and only within the
-    baskets that hold them. They grow from rare SKUs to common ones, so that a best seller, which
-    is everybody's partner, is never the one extended. (FP-growth has no size limit: five equal
-    large baskets would make it list all their subsets.)
+    Sets grow one SKU at a time, only if all their subsets are frequent, and only within the baskets
+    that hold them. They grow from rare SKUs to common ones, so that a best seller, which is
+    everybody's partner, is never the one extended. (FP-growth has no size limit: five equal large
+    baskets would make it list all their subsets.)
     """
     needed = max(min_baskets, math.ceil(baskets.count * min_support))
     pairs = pairs_with_lift(baskets, needed)
     a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
     skus = F.when(a_is_rarer, F.array("sku_a", "sku_b")).otherwise(F.array("sku_b", "sku_a"))
     levels = [materialize(pairs.select(skus.alias("skus"), F.col("pair_baskets").alias("baskets")))]
-    partners = levels[0].select(F.col("skus")[0].alias("last"), F.col("skus")[1].alias("sku"))
     paired = levels[0].select(F.explode("skus").alias("sku")).distinct()
-    items = baskets.items.join(skew_safe(paired), "sku", "left_semi")
+    items = _fold_equal_baskets(baskets.items.join(skew_safe(paired), "sku", "left_semi"))
 
-    def extended(held: DataFrame) -> DataFrame:
+    def holders(sets: DataFrame, held: DataFrame) -> DataFrame:
+        """The baskets that hold each of ``sets``, from those that hold all but its last SKU."""
         return (
-            held.join(partners, F.element_at("skus", -1) == F.col("last"))
+            held.join(_split_off_last(sets), "skus")
             .join(items, ["sale_id", "sku"], "left_semi")
-            .select("sale_id", F.array_append("skus", F.col("sku")).alias("skus"))
+            .select("sale_id", "copies", F.array_append("skus", F.col("sku")).alias("skus"))
         )
 
-    held = extended(items.select("sale_id", F.array("sku").alias("skus")))
-    for _ in range(max_size - 2):
-        candidates = materialize(extended(held))
-        counted = candidates.groupBy("skus").agg(F.count("*").alias("baskets"))
-        levels.append(counted.where(F.col("baskets") >= needed))
-        held = candidates.join(skew_safe(levels[-1]), "skus", "left_semi")
+    held = items.select("sale_id", "copies", F.array("sku").alias("skus"))
+    for size in range(2, max_size):
+        held = materialize(holders(levels[-1], held))
+        found = holders(materialize(_candidates(levels[-1], size)), held)
+        counted = found.groupBy("skus").agg(F.sum("copies").alias("baskets"))
+        levels.append(materialize(counted.where(F.col("baskets") >= needed)))
 
     return union_all(levels).select(
         F.sort_array("skus").alias("skus"),
@@ -101,20 +100,34 @@ def frequent_sets(
     )
 
 
-def _frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
-    items = baskets.frequent_items(min_baskets)
-    if baskets.largest <= baskets.tile_size:
-        counts = _count(_pairs_within(_tiles(items, "sale_id")))
-    else:
-        spare = min(min_baskets - 1, _MOST_PROBED_BASKETS)
-        counts = _count_despite_large_baskets(items, min_baskets, spare, baskets.tile_size)
-    return counts.where(F.col("pair_baskets") >= min_baskets)
+def _fold_equal_baskets(items: DataFrame) -> DataFrame:
+    """The items of one basket of each kind, with the number of ``copies`` that it stands for."""
+    kinds = _tiles(items, "sale_id").groupBy("skus")
+    folded = kinds.agg(F.min("sale_id").alias("sale_id"), F.count("*").alias("copies"))
+    return materialize(folded.select("sale_id", "copies", F.explode("skus").alias("sku")))
 
 
-def _count_despite_large_baskets(
-    items: DataFrame, min_baskets: int, spare: int, tile_size: int
-) -> DataFrame:
+def _split_off_last(sets: DataFrame) -> DataFrame:
+    others = F.slice("skus", 1, F.size("skus") - 1)
+    return sets.select(others.alias("skus"), F.element_at("skus", -1).alias("sku"))
+
+
+def _candidates(frequent: DataFrame, size: int) -> DataFrame:
+    """The sets of one SKU more whose subsets of ``size`` SKUs are all ``frequent``."""
+    endings = _split_off_last(frequent).toDF("overlap", "sku")
+    grown = frequent.join(endings, F.slice("skus", 2, size - 1) == F.col("overlap"))
+    grown = grown.select(F.array_append("skus", F.col("sku")).alias("skus"))
+    for inner in range(1, size):
+        subset = F.array_remove("skus", F.col("skus")[inner])
+        known = frequent.select(F.col("skus").alias("subset"))
+        grown = grown.join(known, subset == F.col("subset"), "left_semi")
+    return grown
+
+
+def _frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Expand baskets without each SKU's ``spare`` largest, then probe those for what is missing."""
+    items, tile_size = materialize(baskets.frequent_items(min_baskets)), baskets.tile_size
+    spare = min(min_baskets - 1, _MOST_PROBED_BASKETS)
     sizes = items.groupBy("sale_id").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > tile_size))
     large_items = materialize(items.join(large, "sale_id"))
@@ -141,7 +154,8 @@ def _count_despite_large_baskets(
         .join(members.toDF("sale_id", "sku_b"), ["sale_id", "sku_b"], "left_semi")
         .select("sku_a", "sku_b", F.lit(1).alias("copies"))
     )
-    return _count(missed.unionByName(candidates.withColumnRenamed("pair_baskets", "copies")))
+    counts = _count(missed.unionByName(candidates.withColumnRenamed("pair_baskets", "copies")))
+    return counts.where(F.col("pair_baskets") >= min_baskets)
 
 
 def _tiles(items: DataFrame, *tile: str) -> DataFrame:
@@ -166,8 +180,7 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
         .join(visitors, ["sale_id", "tile"])
         .groupBy("skus", "other_skus")
         .agg(F.count("*").alias("copies"))
-        # Few bytes but much work: left to size the tasks itself, Spark would use too few.
-        .repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(tiles.sparkSession))
         .withColumn("one", F.explode("skus"))
         .withColumn("other", F.explode("other_skus"))
         .select(*in_order, "copies")

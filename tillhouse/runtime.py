@@ -51,6 +51,11 @@ def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=OWN_SESSION)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """For steps with few bytes but much work, where Spark by itself would use too few tasks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def utc_now() -> datetime:
     """The current time in whole seconds, the precision of batch names and stamps."""
     return datetime.now(timezone.utc).replace(microsecond=0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse import datasets
 from tillhouse.datasets import DATASETS, Dataset
 from tillhouse.functions.strict_json import json_line
-from tillhouse.runtime import in_parallel, tune
+from tillhouse.runtime import in_parallel, shuffle_partitions, tune
 from tillhouse.sources.api import RecordedApi
 from tillhouse.sources.files import Location
 from tillhouse.sources.lakehouse import Lakehouse
@@ -56,14 +56,14 @@ class Snapshot:
         return self.read("sale_feed")
 
     def responses(self) -> DataFrame:
-        return self._spread_if_small(self.read("api_responses"), "api_responses", "response_id")
+        return self._spread(self.read("api_responses"), "response_id")
 
     def api(self) -> RecordedApi:
         return RecordedApi(self.responses())
 
     def raw_lines(self) -> DataFrame:
         """The text lines of landed files that were never decoded."""
-        return self._spread_if_small(self.read("bronze_text"), "bronze_text", "line_pos")
+        return self._spread(self.read("bronze_text"), "line_pos")
 
     def restore(
         self,
@@ -109,7 +109,7 @@ class Snapshot:
         # File streams take a folder or a pattern, and the table may be a single file.
         pattern = self.folder / "{bronze_text.parquet}"
         lines = self.spark.readStream.schema(datasets.RAW_LINE).parquet(pattern.path)
-        return self._spread_if_small(lines, "bronze_text", "line_pos")
+        return self._spread(lines, "line_pos")
 
     def stream_feed(self, micro_batches: int) -> DataFrame:
         """The deliveries as a stream that arrives in about that many parts."""
@@ -128,11 +128,9 @@ class Snapshot:
         lines = lines.withColumn("raw_line", F.replace("raw_line", F.lit("\n"), F.lit("\r")))
         lake.bronze(dataset).land(lines.repartitionByRange(*order).sortWithinPartitions(*order))
 
-    def _spread_if_small(self, rows: DataFrame, table: str, column: str) -> DataFrame:
-        """JSON text compresses so well that a table of few splits can be much work to parse."""
-        cores = self.spark.sparkContext.defaultParallelism
-        has_few_splits = self._location(table).size() < cores * _TASK_BYTES
-        return rows.repartition(cores, column) if has_few_splits else rows
+    def _spread(self, rows: DataFrame, column: str) -> DataFrame:
+        """JSON compresses so well that one split of it can be gigabytes for a task to parse."""
+        return rows.repartition(shuffle_partitions(self.spark), column)
 
     def _location(self, table: str) -> Location:
         return self.folder / f"{table}.parquet"
