@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.fake_shop import FakeShop
-from tests.support import Stopped, assert_same_table, drop_file, frame, rows_of, run_sql
+from tests.support import RUN, Stopped, assert_same_table, drop_file, frame, rows_of, run_sql
 from tillhouse.datasets import CUSTOMERS, DATASETS, DELIVERY, HEADERS, LINES, PRODUCTS
 from tillhouse.errors import JobError
 from tillhouse.operators.conform import finished_lines, is_blank
@@ -55,6 +55,35 @@ def test_polling_resumes_at_the_next_id_without_loss_or_repeats(spark, lake, dra
     assert sink.version() == 4
 
 
+@pytest.mark.parametrize("stop_at", ["ingestion_state", "sales_product"])
+def test_polling_lands_both_batches_and_reaches_silver_across_a_restart(
+    lake, drain_with_stop, stop_at
+):
+    def poll(ids):
+        return sales_source.poll_into_silver(lake, FakeShop(ids).client(), page_size=7, tasks=3)
+
+    cursor.set_cursor(lake, 10, RUN)
+    ids = [*range(1, 100, 3), 10**12]
+    drain_with_stop(lambda: poll(ids), stop_at)
+    ids.append(10**12 + 5)
+    drain(poll(ids))
+
+    expected = [(i,) for i in ids if i >= 10]
+    assert rows_of(lake.silver(HEADERS).read(), "id") == expected
+    assert rows_of(lake.silver(LINES).read(), "sale_id") == expected
+    assert len(lake.bronze(HEADERS).batches()) == len(lake.bronze(LINES).batches()) == 2
+    assert cursor.stored_cursor(lake.state().read()) == 10**12 + 6
+
+
+def test_an_empty_page_stops_the_polling_stream_and_a_restart_loses_nothing(lake):
+    broken = FakeShop(range(1, 601), faulty=range(250, 251))
+    with pytest.raises(StreamingQueryException, match="keeps sending none"):
+        drain(sales_source.poll_into_silver(lake, broken.client(), tasks=1))
+    assert cursor.stored_cursor(lake.state().read()) is None
+    drain(sales_source.poll_into_silver(lake, FakeShop(range(1, 601)).client()))
+    assert lake.silver(HEADERS).read().count() == 600
+
+
 def test_the_loader_goes_on_past_a_rejected_batch_a_stop_and_a_late_batch(lake, drain_with_stop):
     drop_file(lake, HEADERS, "1.ndjson", {"id": 1, "customer_id": "old"}, '{"id": 0, "id": 8}')
     drop_file(lake, HEADERS, "2.ndjson", {"id": 99}, {"id": None})
@@ -114,6 +143,20 @@ def test_either_half_of_a_sales_batch_may_land_first(lake, drain_with_stop):
     assert fact.live_fact(lake).marks()["waiting"] == {"3.ndjson": "headers"}
 
 
+def test_a_sale_that_is_hot_on_both_sides_is_spread_and_loses_no_pair(lake, monkeypatch):
+    monkeypatch.setattr(fact, "_PAIRS_PER_SLICE", 100)
+    days = [1] * 30 + [*range(2, 12)]
+    headers = [{"id": 7, "datetime": f"2025-03-{day:02}T00:00:00"} for day in days]
+    drop_file(lake, HEADERS, "1.ndjson", *headers)
+    drop_file(lake, LINES, "1.ndjson", *[{"sale_id": 7, "line_no": n % 5} for n in range(200)])
+    drain(fact.sales_items(lake))
+
+    stored = fact.live_fact(lake).read()
+    expected = sorted((f"7-{n % 5}", day) for n in range(200) for day in days)
+    assert rows_of(stored.selectExpr("sales_item_id", "day(sales_datetime)")) == expected
+    assert max(rows_of(stored.groupBy("_metadata.file_path").count(), "count")) < (3000,)
+
+
 @pytest.mark.parametrize(
     ("mart", "expected"),
     [

@@ -20,6 +20,14 @@ def sale_lines(sales: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def side_by_side(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Both tables in one: each line with its header, if any, and each header that has no lines."""
+    sales = headers.select(F.col("id").alias("sale_id"), *HEADERS.attributes)
+    return lines.join(sales, "sale_id", "full").select(
+        *LINES.keys, *HEADERS.attributes, *LINES.attributes
+    )
+
+
 def distinct_deliveries(feed: DataFrame) -> DataFrame:
     """Each delivery once. The feed delivers at least once, and repeats are exact copies."""
     return feed.distinct()

@@ -252,3 +252,10 @@ KEY_CHECKS = {
     "not_null": "sum(n) FILTER (key IS NULL)",
     "unique": "count(key) FILTER (n > 1)",
 }
+
+
+def side_by_side(lines: str, headers: str) -> str:
+    return f"""(
+        SELECT coalesce(sale_id, id) AS sale_id, line_no, datetime, total_amount, customer_id,
+            product_sku, quantity, amount
+        FROM {lines} l FULL JOIN {headers} h ON id = sale_id)"""

@@ -3,11 +3,14 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.datasets import CUSTOMERS, HEADERS, LINES, PRODUCTS, Dataset
-from tillhouse.plans import cursor
+from tillhouse.operators.sales import side_by_side
+from tillhouse.plans import cursor, extract
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.sales_archive import SalesArchive
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.streaming import fact, loads, prices, quarantine, sales_source, totals
 from tillhouse.streaming.micro_batches import drain, running
@@ -19,19 +22,22 @@ def stream_sales_source(spark: SparkSession, folder: str) -> DataFrame:
     """Poll the recorded sales from the cursor on, one id range per micro-batch, into a table."""
     snapshot = Snapshot(spark, folder)
     lake, start_id = snapshot.restore(), cursor.start_id(snapshot.state())
-    recorded = snapshot.api().sales_pages(start_id)
-    archive = sales_source.archive_sales(recorded, (lake.root / "archive").path)
-    sales = sales_source.read_sales(
-        spark,
-        archive,
-        start_id,
-        max_ids=math.ceil(archive.id_span(start_id) / MICRO_BATCHES),
-        tasks=spark.sparkContext.defaultParallelism,
-    )
-    drain(sales_source.store_sales(sales, lake))
+    archive, paging = _recorded_source(snapshot, lake)
+    drain(sales_source.store_sales(sales_source.read_sales(spark, archive, start_id, **paging), lake))
     return sales_source.polled_sales(lake).read()
 
 
+def stream_sales_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Poll the recorded sales through bronze into silver. Returns both tables and the cursor."""
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.restore(silver=[HEADERS, LINES], state=True)
+    archive, paging = _recorded_source(snapshot, lake)
+    drain(sales_source.poll_into_silver(lake, archive, **paging))
+    stored = side_by_side(lake.silver(LINES).read(), lake.silver(HEADERS).read())
+    next_start = F.lit(cursor.stored_cursor(lake.state().read())).cast("bigint")
+    return stored.withColumn("next_start", next_start)
+
+
 def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The header table after a stream has merged each batch as it landed."""
     snapshot = Snapshot(spark, folder)
@@ -83,6 +89,16 @@ def stream_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.all_faulty_lines(lake)
 
 
+def _recorded_source(snapshot: Snapshot, lake: Lakehouse) -> tuple[SalesArchive, dict[str, int]]:
+    """The sales of the good responses, to be polled in a few micro-batches; failed ones are kept."""
+    start_id = cursor.start_id(snapshot.state())
+    recorded = snapshot.api().sales_pages(start_id)
+    extract.keep_failed_sales_calls(recorded, lake)
+    archive = sales_source.archive_sales(recorded, (lake.root / "archive").path)
+    max_ids = math.ceil(archive.id_span(start_id) / MICRO_BATCHES)
+    return archive, {"max_ids": max_ids, "tasks": snapshot.spark.sparkContext.defaultParallelism}
+
+
 def _feed_totals(snapshot: Snapshot, mart: totals.FeedTotals) -> DataFrame:
     lake = snapshot.restore()
     drain(mart.keep_current(snapshot.stream_feed(MICRO_BATCHES), lake))

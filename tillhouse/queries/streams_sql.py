@@ -5,6 +5,16 @@ from tillhouse.queries.gold_sql import FACT_COLUMNS
 
 STREAM_SALES_SOURCE = f"SELECT * FROM {sql.NEW_SALES}"
 
+STREAM_SALES_TO_SILVER = f"""
+WITH sales AS (
+    SELECT * REPLACE ({sql.iso_time("datetime")} AS datetime) FROM {sql.NEW_SALES} polled
+    WHERE polled.datetime IS NULL OR {sql.iso_time("polled.datetime")} IS NOT NULL
+), lines AS {sql.upserted("lines", sql.sale_lines("sales"))},
+headers AS {sql.upserted("headers", "sales")}
+SELECT *, coalesce((SELECT max(id) + 1 FROM {sql.NEW_SALES}), {sql.STORED_CURSOR}) AS next_start
+FROM {sql.side_by_side("lines", "headers")}
+"""
+
 STREAM_BRONZE_TO_SILVER = f"SELECT * FROM {sql.after_all_batches('headers')}"
 
 STREAM_CUSTOMER_DIMENSION = f"""

@@ -15,12 +15,15 @@ from tillhouse.datasets import FACT, HEADERS, LINES, PRODUCTS, TEXT, Dataset, jo
 from tillhouse.operators import models
 from tillhouse.operators.conform import conform_lines
 from tillhouse.operators.rows import union_labelled
-from tillhouse.runtime import cached
+from tillhouse.runtime import cached, shuffle_partitions
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.micro_batches import MicroBatch, for_each_batch
 
 _SIDES = (HEADERS, LINES)
+_SALE = ["file_name", "sale_id"]
+_PAIRS_PER_SLICE = 250_000
 
 
 def live_fact(lake: Lakehouse) -> Table:
@@ -62,6 +65,27 @@ def _typed(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _fact(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    sales = headers.select("file_name", F.col("id").alias("sale_id"), "datetime")
-    sold = lines.join(sales, ["file_name", "sale_id"])
-    return models.fact_rows(models.priced_lines(sold, products), "file_name")
+    """Repeated ids multiply. So lines are priced before they do, equal headers are expanded last,
+    and the lines of a sale with very many pairs are dealt into slices for several tasks."""
+    times = headers.groupBy("file_name", F.col("id").alias("sale_id"), "datetime").count()
+    sizes = [
+        times.groupBy(_SALE).agg(F.sum("count").alias("headers")),
+        lines.groupBy(_SALE).agg(F.count("*").alias("lines")),
+    ]
+    wanted = F.least("lines", F.ceil(F.col("lines") / _PAIRS_PER_SLICE * F.col("headers")))
+    hot = sizes[0].join(sizes[1], _SALE).select(*_SALE, wanted.alias("slices")).where("slices > 1")
+    hot, slices = materialize(hot), F.coalesce("slices", F.lit(1))
+
+    position = F.xxhash64(F.monotonically_increasing_id())
+    priced = models.priced_lines(lines.withColumn("position", position), products)
+    dealt = (
+        priced.join(hot, _SALE, "left")
+        .withColumn("slice", F.pmod("position", slices))
+        .repartition(shuffle_partitions(lines.sparkSession), *_SALE, "slice")
+    )
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    offered = times.join(hot, _SALE, "left").withColumn("slice", every_slice)
+    # A broadcast of the lines would put all their slices back into one task.
+    sold = dealt.hint("merge").join(offered, [*_SALE, "slice"])
+    fact = models.fact_rows(sold, "file_name", "count")
+    return fact.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")

@@ -1,28 +1,47 @@
 """The sales endpoint as a restartable stream of nested sales."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.datasets import BIGINT, SALE
+from tillhouse.datasets import BIGINT, HEADERS, LINES, RESPONSE, SALE
 from tillhouse.functions import strict_json
 from tillhouse.operators import envelopes
 from tillhouse.operators.rows import last_per_key
-from tillhouse.sources.api import as_responses
+from tillhouse.plans import cursor, extract, load
+from tillhouse.runtime import in_parallel, utc_now
+from tillhouse.sources.api import RecordedApi, as_responses
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.paged_sales import SalesPager, register_sales_source
 from tillhouse.sources.sales_archive import SalesArchive
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.micro_batches import for_each_batch
+from tillhouse.streaming.micro_batches import MicroBatch, for_each_batch
+
+
+def poll_into_silver(lake: Lakehouse, pager: SalesPager, **paging: int) -> DataStreamWriter:
+    """From the cursor on, land each micro-batch as headers and lines, move the cursor, and load.
+
+    Only sales at or beyond the cursor are landed, so a micro-batch that is repeated after a stop
+    adds nothing. The stream's own offset never goes back: after a rewind, run a batch extract.
+    """
+
+    def ingest(batch: MicroBatch) -> None:
+        run_ts, fetched = utc_now(), RecordedApi(materialize(batch.rows.select(RESPONSE.names)))
+        extract.ingest_sales(fetched, lake, run_ts, loadable_only=True)
+        loads = [partial(load.load_pending, lake, side, run_ts) for side in (LINES, HEADERS)]
+        in_parallel(lake.spark, loads)
+
+    responses = _read_responses(lake.spark, pager, cursor.start_id(lake.state().read()), **paging)
+    return for_each_batch(responses, lake, "poll_into_silver", ingest)
 
 
 def read_sales(spark: SparkSession, pager: SalesPager, start_id: int, **paging: int) -> DataFrame:
     """Each sale from ``start_id`` on, once. ``pager`` is an ``ApiClient`` or a ``SalesArchive``."""
-    reader = spark.readStream.format(register_sales_source(spark, pager))
-    responses = as_responses(reader.options(start_id=start_id, **paging).load(), F.now())
-    sales = envelopes.nested_sales(
-        envelopes.open_envelopes(responses), "start_sales_id", "end_sales_id"
-    )
+    pages = envelopes.open_envelopes(_read_responses(spark, pager, start_id, **paging))
+    sales = envelopes.nested_sales(pages, "start_sales_id", "end_sales_id")
     in_own_range = (F.col("id") >= F.col("start_sales_id")) & (F.col("id") < F.col("end_sales_id"))
     return sales.where(in_own_range).select(SALE.names)
 
@@ -44,3 +63,10 @@ def archive_sales(sales_responses: DataFrame, path: str) -> SalesArchive:
     )
     held = last_per_key(sent.where(F.col("id").isNotNull()), ["id"], envelopes.FETCH_ORDER)
     return SalesArchive.write(held, path)
+
+
+def _read_responses(
+    spark: SparkSession, pager: SalesPager, start_id: int, **paging: int
+) -> DataFrame:
+    reader = spark.readStream.format(register_sales_source(spark, pager))
+    return as_responses(reader.options(start_id=start_id, **paging).load(), F.now())
