@@ -2,13 +2,14 @@
 
 from datetime import datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from tillhouse.datasets import DATASETS
 from tillhouse.plans.extract import extract_all
 from tillhouse.plans.gold import build_and_check
-from tillhouse.plans.load import load_pending
+from tillhouse.plans.load import load_pending, require_accepted
 from tillhouse.runtime import in_parallel
 from tillhouse.sources.api import PagedSource
 from tillhouse.sources.lakehouse import Lakehouse
@@ -19,9 +20,11 @@ def refresh(
 ) -> DataFrame:
     """Extract, load, rebuild gold, and return the key checks. A failed check fails the run.
 
+    So does a rejected batch: the other batches are still loaded, but gold stays as it was.
     Every stage works out what is left to do from stored state alone: the cursor, the load log and
     the silver tables. After a stop at any point, simply run it again.
     """
     extract_all(source, lake, run_ts)
-    in_parallel(lake.spark, [partial(load_pending, lake, d, run_ts) for d in DATASETS])
+    receipts = in_parallel(lake.spark, [partial(load_pending, lake, d, run_ts) for d in DATASETS])
+    require_accepted(chain.from_iterable(receipts))
     return build_and_check(lake, strict=strict)

@@ -21,6 +21,51 @@ products AS {sql.upserted("products", "new_products")}
 SELECT {_DAY_OF_MONTH}, {sql.KPIS} FROM {sql.fact("lines", "headers", "products")} GROUP BY 1
 """
 
+_LOADS_PER_RUN = sql.union_all(
+    f"""
+    SELECT run_hour, {step} AS step, '{dataset}' AS dataset, max(file_name) AS file_name,
+        coalesce(arg_max(accepted, file_name), false) AS succeeded
+    FROM runs LEFT JOIN {sql.verdicts(dataset)} ON file_name[:11] <= run_hour GROUP BY run_hour"""
+    for step, dataset in enumerate(sql.KEYS)
+)
+
+
+def _silver_behind_gold(dataset: str) -> str:
+    """Per run, the silver table as it was when gold was last built."""
+    key = ", ".join(sql.KEYS[dataset])
+    return f"""(
+        SELECT * FROM outcomes, (
+            SELECT * FROM silver_{dataset} UNION ALL BY NAME SELECT * FROM {sql.accepted_rows(dataset)}
+            WHERE file_name IN (SELECT file_name FROM loads WHERE dataset = '{dataset}'))
+        WHERE file_name IS NULL OR file_name[:11] <= built
+        QUALIFY row_number() OVER (PARTITION BY run_hour, {key} ORDER BY file_name DESC) = 1)"""
+
+
+GATED_GOLD_REFRESH = f"""
+WITH runs AS (
+    SELECT DISTINCT file_name[:11] AS run_hour
+    FROM ({sql.union_all(f"SELECT file_name FROM bronze_{dataset}" for dataset in sql.KEYS)})
+), loads AS ({_LOADS_PER_RUN}),
+outcomes AS (
+    SELECT *, max(run_hour) FILTER (published) OVER (ORDER BY run_hour) AS built
+    FROM (SELECT run_hour, bool_and(succeeded) AS published,
+              coalesce(list(dataset ORDER BY step) FILTER (NOT succeeded), []) AS failed_loads
+          FROM loads GROUP BY run_hour)
+), {", ".join(f"{dataset} AS {_silver_behind_gold(dataset)}" for dataset in sql.KEYS)},
+facts AS (
+    SELECT run_hour, count(*) AS fact_rows, {sql.KPIS}
+    FROM (SELECT l.run_hour, quantity, amount, {sql.discount("unit_amount")} AS discount_perc
+          FROM lines l JOIN headers h ON h.run_hour = l.run_hour AND id = sale_id
+          LEFT JOIN products p ON p.run_hour = l.run_hour AND p.product_sku = l.product_sku)
+    GROUP BY run_hour
+)
+SELECT run_hour, failed_loads, published,
+    (SELECT count(*) FROM products WHERE run_hour = o.run_hour) AS product_rows,
+    (SELECT count(*) FROM customers WHERE run_hour = o.run_hour) AS customer_rows,
+    coalesce(fact_rows, 0) AS fact_rows, total_revenue, avg_discount
+FROM outcomes o LEFT JOIN facts USING (run_hour)
+"""
+
 DIM_PRODUCT = """
 SELECT product_sku AS product_id, description, supplier, unit_amount,
     _ingestion_ts AS _last_ingestion_ts
