@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same_table, drop_file, rows_of, run_sql, utc
 from tillhouse import cli
-from tillhouse.datasets import HEADERS, PRODUCTS
+from tillhouse.datasets import CUSTOMERS, HEADERS, LINES, PRODUCTS
 from tillhouse.plans.reports import REPORTS
 from tillhouse.queries.audits_sql import SALE_ID_GAPS
 from tillhouse.queries.gold_sql import HOURLY_REFRESH
@@ -38,15 +38,29 @@ def test_batches_are_loaded_streamed_exported_and_imported(spark, run, lake, set
     assert run("--run-time", "2025-01-01T00:00", "rewind", "--note", "why") == 0
     assert rows_of(lake.state().read()) == [("sales", 3, utc("2025-01-01"), "why")]
 
-    database = jdbc.embedded_database(spark, HEADERS)
-    settings({jdbc.URL_SETTING: database.url})
-    assert run("export", "headers") == 0
-    assert rows_of(database.read(HEADERS.table, "id"), "id") == [(1,), (2,)]
+    with jdbc.embedded_database(spark, HEADERS) as database:
+        settings({jdbc.URL_SETTING: database.url})
+        assert run("export", "headers") == 0
+        assert rows_of(database.read(HEADERS.table, "id"), "id") == [(1,), (2,)]
 
-    exported = lake.silver(HEADERS).read()
-    lake.silver(HEADERS).replace(exported.limit(0))
-    assert run("import", "headers") == 0
-    assert rows_of(lake.silver(HEADERS).read()) == rows_of(exported)
+        exported = lake.silver(HEADERS).read()
+        lake.silver(HEADERS).replace(exported.limit(0))
+        assert run("import", "headers") == 0
+        assert rows_of(lake.silver(HEADERS).read()) == rows_of(exported)
+        assert run("gold", "--model", "dim_product") == 0
+        assert run("export-gold", "--model", "dim_product") == 0
+
+
+def test_a_rejected_batch_exits_with_one_once_the_others_are_loaded(run, lake):
+    drop_file(lake, PRODUCTS, "1.ndjson", {"product_sku": None})
+    drop_file(lake, HEADERS, "1.ndjson", {"id": 1})
+    assert run("load") == 1
+    assert lake.silver(HEADERS).read().count() == 1
+
+
+def test_a_query_can_write_all_of_its_rows(spark, run, tmp_path):
+    assert run("sql", "SELECT * FROM range(500)", "--output", str(tmp_path / "result")) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 500
 
 
 def test_every_report_can_be_published(run, lake, snapshot_folder):
@@ -58,13 +72,26 @@ def test_every_report_can_be_published(run, lake, snapshot_folder):
     assert rows_of(lake.table("reports", "weekly_demand").read())[0][1] == date(2025, 3, 3)
 
 
-def test_landed_catalogs_are_validated(run, lake):
+def test_landed_records_are_validated_and_a_sale_passes_whole_or_not_at_all(run, lake):
     product = {"product_sku": "A", "description": "", "unit_amount": 0, "supplier": "S"}
+    header = {"datetime": "2025-03-01T11:00:00Z", "total_amount": 1, "customer_id": "C"}
+    line = {"line_no": 1, "product_sku": "A", "amount": 1}
     drop_file(lake, PRODUCTS, "1.ndjson", product, {**product, "unit_amount": -1})
-    assert run("validate") == 0
+    emails = [None, "nope", ["bad", 1]]
+    drop_file(lake, CUSTOMERS, "1.ndjson", *[{"customer_id": "C", "emails": e} for e in emails])
+    drop_file(lake, HEADERS, "1.ndjson", {**header, "id": 1}, {**header, "id": 2})
+    drop_file(lake, LINES, "1.ndjson", *[{**line, "sale_id": n, "quantity": n % 2} for n in (1, 2, 3)])
+
+    assert run("validate") == run("validate") == 0
+
+    def invalid(name, column="verdict"):
+        return rows_of(lake.table("quarantine", f"invalid_{name}").read(), "line_pos", column)
+
     assert rows_of(lake.table("checked", "valid_products").read(), "unit_amount") == [(0,)]
-    invalid = lake.table("quarantine", "invalid_products").read()
-    assert rows_of(invalid, "violations") == [(["price_negative"],)]
+    assert invalid("products", "violations") == [(2, ["price_negative"])]
+    assert invalid("customers") == [(2, "bad_value"), (3, "bad_value")]
+    assert invalid("headers") == [(2, "sale_invalid")]
+    assert invalid("lines") == [(2, "rule_broken"), (3, "no_header")]
 
 
 def test_shared_views_show_the_current_rows_by_layer_and_name(spark, run, lake):

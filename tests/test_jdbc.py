@@ -1,28 +1,43 @@
 """The database is Derby, embedded in the test's own process."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.support import frame, rows_of
-from tillhouse.datasets import LINES, PRODUCTS
-from tillhouse.errors import RejectedBatchError, SettingsError
-from tillhouse.plans.transfer import import_table
+from tests.support import frame, rows_of, utc
+from tillhouse.datasets import DATASETS, HEADERS, LINES, PRODUCTS
+from tillhouse.errors import RejectedBatchError, SettingsError, TransferError
+from tillhouse.plans.transfer import export_gold, import_table
 from tillhouse.sources import jdbc
 from tillhouse.sources.snapshot import Snapshot
 
 
+@pytest.fixture
+def database(spark):
+    with jdbc.embedded_database(spark, *DATASETS) as embedded:
+        yield embedded
+
+
+@pytest.fixture
+def jvm_in_paris(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    yield
+    zones.setDefault(before)
+
+
 @pytest.mark.parametrize(("snapshot", "dataset"), [("awkward", LINES), ("sf0.001", PRODUCTS)])
-def test_a_rerun_completes_a_half_done_export(spark, snapshot_folder, snapshot, dataset):
+def test_a_rerun_completes_a_half_done_export(spark, database, snapshot_folder, snapshot, dataset):
     rows = Snapshot(spark, snapshot_folder(snapshot)).silver(dataset)
-    database = jdbc.embedded_database(spark, dataset)
     database.append(frame(spark, dataset.schema, rows_of(rows)[::2]), dataset.table, dataset.keys)
     database.append(rows, dataset.table, dataset.keys)
-    assert rows_of(database.read(dataset.table, dataset.keys[0])) == rows_of(rows)
+    assert rows_of(database.read(dataset.table, dataset.keys[0], dataset.schema)) == rows_of(rows)
 
 
-def test_an_export_survives_a_task_that_committed_and_was_run_again(spark, monkeypatch):
+def test_an_export_survives_a_task_that_committed_and_was_run_again(spark, database, monkeypatch):
     rows = frame(spark, LINES.schema, [(sale_id, 1) for sale_id in range(30)])
-    database, write = jdbc.embedded_database(spark, LINES), DataFrameWriter.jdbc
+    write = DataFrameWriter.jdbc
 
     def write_after_an_unnoticed_commit(writer, *arguments):
         monkeypatch.undo()
@@ -34,22 +49,57 @@ def test_an_export_survives_a_task_that_committed_and_was_run_again(spark, monke
     assert rows_of(database.read(LINES.table, "sale_id")) == rows_of(rows)
 
 
-def test_a_table_with_bad_keys_is_not_imported(spark, lake):
-    database = jdbc.embedded_database(spark, LINES)
+def test_a_table_with_bad_keys_is_not_imported(spark, database, lake):
     frame(spark, LINES.schema, [(1, 1), (1, 1), (None, 1)]).write.jdbc(database.url, "keyless")
     with pytest.raises(RejectedBatchError, match="null_key, repeated_key"):
         import_table(lake, LINES, database, "keyless")
     assert lake.silver(LINES).version() == 0
 
 
-def test_a_missing_table_is_not_created(spark):
-    database = jdbc.embedded_database(spark, LINES)
+def test_a_missing_table_is_not_created(spark, database):
     with pytest.raises(Exception, match="does not exist"):
         database.append(spark.range(1), "absent", ["id"])
 
 
-def test_the_connection_is_a_setting(spark, settings):
+def test_the_connection_is_a_setting(spark, database, settings):
     with pytest.raises(SettingsError):
         jdbc.Database.from_settings(spark)
-    settings({jdbc.URL_SETTING: jdbc.embedded_database(spark, LINES).url})
+    settings({jdbc.URL_SETTING: database.url})
     assert jdbc.Database.from_settings(spark).read(LINES.table, "sale_id").columns == LINES.columns
+
+
+def test_instants_survive_the_hours_that_daylight_saving_skips_and_repeats(
+    spark, jvm_in_paris, database
+):
+    times = ["2024-10-27T00:30:00.000001", "2024-10-27T01:30", "2024-03-31T02:30", "0001-01-02"]
+    rows = frame(spark, HEADERS.schema, enumerate([*map(utc, times), None]))
+    database.append(rows, HEADERS.table, HEADERS.keys)
+    assert rows_of(database.read(HEADERS.table, "id", HEADERS.schema)) == rows_of(rows)
+
+
+def test_a_table_with_a_text_key_is_read_by_several_tasks(spark, database):
+    rows = frame(spark, PRODUCTS.schema, [(f"it's {number}",) for number in range(90)])
+    database.append(rows, PRODUCTS.table, PRODUCTS.keys)
+    read = database.read(PRODUCTS.table, "product_sku").selectExpr("spark_partition_id() AS task")
+    assert rows_of(read.groupBy("task").count(), "count") == [(30,)] * 3
+
+
+def test_gold_replaces_its_copy_unless_the_new_one_is_damaged(spark, database, lake, monkeypatch):
+    def export(*days):
+        lake.gold("mart_daily_kpis").replace(frame(spark, "day int", [(day,) for day in days]))
+        export_gold(lake, database, ["mart_daily_kpis"])
+
+    export(1, 2)
+    export(3, 4, 5, None)
+    write = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda w, *a: write(w._df.limit(1).write, *a))
+    with pytest.raises(TransferError):
+        export(6, 7)
+    assert rows_of(database.read("mart_daily_kpis", "day")) == [(3,), (4,), (5,), (None,)]
+
+
+def test_the_embedded_database_ends_with_its_block(spark):
+    with jdbc.embedded_database(spark, LINES) as database:
+        pass
+    with pytest.raises(Py4JJavaError, match="not found"):
+        database.execute()

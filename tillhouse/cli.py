@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
+from itertools import chain
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -13,10 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.datasets import CATALOGS, DATASETS, DELIVERY, RESPONSE, Dataset
 from tillhouse.errors import JobError, SettingsError
 from tillhouse.plans import cursor, extract, gold, load, transfer
+from tillhouse.plans.hourly_runs import run_pending_hours
 from tillhouse.plans.incremental_mart import refresh_calendar_mart
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.reports import REPORTS, publish_report
-from tillhouse.plans.screening import screen_catalogs
+from tillhouse.plans.screening import screen_landed
 from tillhouse.runtime import session_builder, utc_now
 from tillhouse.sources.api import LiveApi, PagedSource, RecordedApi
 from tillhouse.sources.api_client import ApiClient
@@ -35,7 +37,7 @@ Options = argparse.Namespace
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
 _PAGING = {
     "page_size": "sales per request",
-    "max_ids": "widest range of sale ids in one poll",
+    "max_ids": "widest range of sale ids in one poll, for a source that never ends; default: all",
     "tasks": "requests in flight",
 }
 _LOADERS = {
@@ -77,6 +79,11 @@ def _refresh(lake: Lakehouse, options: Options) -> None:
     _show(refresh(_source(lake, options), lake, options.run_time, strict=options.strict))
 
 
+def _catch_up(lake: Lakehouse, options: Options) -> None:
+    """Load a backlog of batches hour by hour, and rebuild gold after each four good loads."""
+    _show(run_pending_hours(lake, options.run_time))
+
+
 def _extract(lake: Lakehouse, options: Options) -> None:
     """Land one endpoint's records as they were sent."""
     source = _source(lake, options)
@@ -87,9 +94,11 @@ def _extract(lake: Lakehouse, options: Options) -> None:
 
 
 def _load(lake: Lakehouse, options: Options) -> None:
-    """Upsert landed batches into silver, one dataset after the other, up to the first failure."""
-    for name in options.dataset or _DATASETS:
-        _LOADERS[options.take](lake, _DATASETS[name], options.run_time)
+    """Upsert landed batches into silver, one dataset after the other. A rejected one fails it."""
+    datasets = [_DATASETS[name] for name in options.dataset or _DATASETS]
+    outcomes = [_LOADERS[options.take](lake, dataset, options.run_time) for dataset in datasets]
+    if options.take == "pending":
+        load.require_accepted(chain.from_iterable(outcomes))
 
 
 def _gold(lake: Lakehouse, options: Options) -> None:
@@ -106,8 +115,8 @@ def _check(lake: Lakehouse, options: Options) -> None:
 
 
 def _validate(lake: Lakehouse, options: Options) -> None:
-    """Apply the source's record rules to the landed catalogs, and quarantine what breaks them."""
-    _show(screen_catalogs(lake))
+    """Apply the source's record rules to all that has landed, and quarantine what breaks them."""
+    _show(screen_landed(lake).groupBy("dataset", "verdict").count())
 
 
 def _report(lake: Lakehouse, options: Options) -> None:
@@ -154,6 +163,12 @@ def _export(lake: Lakehouse, options: Options) -> None:
     transfer.export_table(lake, *_database_table(lake, options))
 
 
+def _export_gold(lake: Lakehouse, options: Options) -> None:
+    """Replace the copies of the gold tables in the database in spark.tillhouse.jdbc.url."""
+    database = Database.from_settings(lake.spark)
+    _show(transfer.export_gold(lake, database, options.model or transfer.GOLD_KEYS))
+
+
 def _import(lake: Lakehouse, options: Options) -> None:
     """Upsert a table of the database in spark.tillhouse.jdbc.url into silver."""
     transfer.import_table(lake, *_database_table(lake, options))
@@ -162,7 +177,11 @@ def _import(lake: Lakehouse, options: Options) -> None:
 def _sql(lake: Lakehouse, options: Options) -> None:
     """Run a query over the tables, which are named like silver_products and gold_sales_item."""
     lake.register_views()
-    _show(lake.spark.sql(options.statement))
+    result = lake.spark.sql(options.statement)
+    if options.output:
+        result.write.save(options.output, options.format, header=True)
+    else:
+        _show(result)
 
 
 def _stream(lake: Lakehouse, options: Options) -> None:
@@ -182,16 +201,14 @@ def _stream_writer(lake: Lakehouse, options: Options) -> DataStreamWriter:
             raise SettingsError(f"the stream {options.name} needs --feed")
         feed = lake.spark.readStream.schema(DELIVERY).parquet(options.feed)
         return _FEED_STREAMS[options.name].keep_current(feed, lake)
-    client, start_id = ApiClient.from_environment(), cursor.start_id(lake.state().read())
-    sales = sales_source.read_sales(lake.spark, client, start_id, **_paging(options))
-    return sales_source.store_sales(sales, lake)
+    return sales_source.poll_into_silver(lake, ApiClient.from_environment(), **_paging(options))
 
 
 def _source(lake: Lakehouse, options: Options) -> PagedSource:
     if options.recording:
         return RecordedApi(lake.spark.read.schema(RESPONSE).parquet(options.recording))
-    client = ApiClient.from_environment()
-    return LiveApi(lake.spark, client, options.run_time, _paging(options), options.offset_parameter)
+    client, catalogs = ApiClient.from_environment(), (options.offset_parameter, options.partial)
+    return LiveApi(lake.spark, client, options.run_time, _paging(options), *catalogs)
 
 
 def _database_table(lake: Lakehouse, options: Options) -> tuple[Dataset, Database, str]:
@@ -200,7 +217,7 @@ def _database_table(lake: Lakehouse, options: Options) -> tuple[Dataset, Databas
 
 
 def _paging(options: Options) -> dict[str, int]:
-    return {name: getattr(options, name) for name in _PAGING}
+    return {name: value for name in _PAGING if (value := getattr(options, name)) is not None}
 
 
 def _show(report: DataFrame) -> None:
@@ -236,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     building = command("gold", _gold)
     building.add_argument("--model", action="append", choices=gold.MODELS)
+    command("catch-up", _catch_up)
     command("check", _check)
     command("validate", _validate)
     command("report", _report).add_argument("names", nargs="+", choices=REPORTS)
@@ -249,7 +267,12 @@ def _parser() -> argparse.ArgumentParser:
     for job in (command("export", _export), command("import", _import)):
         job.add_argument("name", choices=_DATASETS)
         job.add_argument("--table", help="in the database; default: the silver table's name")
-    command("sql", _sql).add_argument("statement")
+    exporting = command("export-gold", _export_gold)
+    exporting.add_argument("--model", action="append", choices=transfer.GOLD_KEYS)
+    querying = command("sql", _sql)
+    querying.add_argument("statement")
+    querying.add_argument("--output", help="a new folder for all rows; default: show the first 100")
+    querying.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     streaming = command("stream", _stream)
     streaming.add_argument("name", choices=["poll-sales", *_BRONZE_STREAMS, *_FEED_STREAMS])
     streaming.add_argument("--every", help="trigger interval, such as '1 minute'")
@@ -258,6 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in (refreshing, extracting):
         job.add_argument("--recording", help="a Parquet table of responses to use instead of HTTP")
         job.add_argument("--offset-parameter", help="the one that skips catalog records, if any")
+        job.add_argument("--accept-partial-catalogs", dest="partial", action="store_true")
     for job in (refreshing, extracting, streaming):
         for name, meaning in _PAGING.items():
             flag = f"--{name.replace('_', '-')}"

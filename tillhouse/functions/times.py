@@ -36,6 +36,13 @@ def utc_wall_time(moment: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch)
 
 
+def wall_micros(wall_time: Column) -> Column:
+    """The microseconds from the start of 1970 to a ``timestamp_ntz``, as if it were UTC."""
+    days = F.unix_date(wall_time.cast("date")).cast("bigint")
+    minutes = (days * 24 + F.hour(wall_time)) * 60 + F.minute(wall_time)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), wall_time) * 10**6).cast("bigint")
+
+
 def utc_text(moment: Column | str) -> Column:
     """An instant as ``yyyy-MM-ddTHH:mm:ss`` in UTC, cut to the whole second."""
     wall_time = utc_wall_time(F.timestamp_seconds(F.unix_seconds(moment)))

@@ -53,22 +53,42 @@ def validate_sales(sales: DataFrame) -> DataFrame:
     """
 
     def position_if_bad(item: Column, index: Column) -> Column:
-        bad = item.product_sku.isNull() | _below(item.quantity, 1) | _below(item.amount, 0)
-        return F.when(bad, index + 1)
+        return F.when(_is_bad_line(item), index + 1)
 
     bad_lines = F.coalesce(F.array_compact(F.transform("items", position_if_bad)), F.array())
     return with_violations(
         sales.withColumn("bad_lines", bad_lines),
         {
-            "id_invalid": _below(F.col("id"), 1),
-            "datetime_missing": F.col("datetime").isNull(),
-            "total_invalid": _below(F.col("total_amount"), 0),
-            "customer_missing": F.col("customer_id").isNull(),
+            **_header_rules(),
             "items_missing": F.col("items").isNull(),
             "line_invalid": F.size("bad_lines") > 0,
         },
     )
 
 
+def validate_headers(headers: DataFrame) -> DataFrame:
+    """The rules of ``validate_sales`` that concern a sale's header."""
+    return with_violations(headers, _header_rules())
+
+
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """The rule of ``validate_sales`` that concerns one line."""
+    line = F.struct("product_sku", "quantity", "amount")
+    return with_violations(lines, {"line_invalid": _is_bad_line(line)})
+
+
+def _header_rules() -> dict[str, Column]:
+    return {
+        "id_invalid": _below(F.col("id"), 1),
+        "datetime_missing": F.col("datetime").isNull(),
+        "total_invalid": _below(F.col("total_amount"), 0),
+        "customer_missing": F.col("customer_id").isNull(),
+    }
+
+
+def _is_bad_line(line: Column) -> Column:
+    return line.product_sku.isNull() | _below(line.quantity, 1) | _below(line.amount, 0)
+
+
 def _below(value: Column, least: int) -> Column:
     return value.isNull() | (value < least)

@@ -1,27 +1,48 @@
 """Separate validated records into those fit for use and those that need a look."""
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.datasets import CUSTOMERS, PRODUCTS
-from tillhouse.operators.conform import conform_lines
+from tillhouse.datasets import CUSTOMERS, DATASETS, HEADERS, LINES, PRODUCTS, Dataset
+from tillhouse.functions.labels import first_that_applies
+from tillhouse.operators import validation
+from tillhouse.operators.conform import conform_lines, finished_lines, require_keys
 from tillhouse.operators.rows import union_labelled
-from tillhouse.operators.validation import validate_customers, validate_products
 from tillhouse.runtime import in_parallel
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.landing import numbered_lines
+from tillhouse.sources.scratch import materialize
 
+_RULES = {
+    PRODUCTS: validation.validate_products,
+    CUSTOMERS: validation.validate_customers,
+    HEADERS: validation.validate_headers,
+    LINES: validation.validate_lines,
+}
+_ORIGIN = ("file_name", "line_pos")
 
-def screen_catalogs(lake: Lakehouse) -> DataFrame:
-    """Validate every landed product and customer, and count the records per set of broken rules."""
-    screened = {}
-    for catalog, validate in [(PRODUCTS, validate_products), (CUSTOMERS, validate_customers)]:
-        folder = lake.bronze(catalog)
-        landed = conform_lines(folder.read(folder.batches()), catalog)
-        records = landed.select("file_name", *catalog.columns)
-        screened[catalog.name] = separate_invalid(lake, catalog.name, validate(records))
-    return union_labelled("catalog", screened).groupBy("catalog", "violations").count()
+
+def screen_landed(lake: Lakehouse) -> DataFrame:
+    """Send every landed record to ``checked.valid_<name>`` or ``quarantine.invalid_<name>``.
+
+    Returns each line's ``verdict``: the fault that makes it unreadable, else ``rule_broken``, else
+    ``no_header`` or ``sale_invalid`` (a sale passes whole or not at all), else ``valid``.
+    """
+
+    def lines_of(dataset: Dataset) -> AbstractContextManager[DataFrame]:
+        folder = lake.bronze(dataset)
+        return numbered_lines(folder.read(folder.batches()))
+
+    return _screen(lake, lines_of)
+
+
+def screen_lines(lake: Lakehouse, raw_lines: DataFrame) -> DataFrame:
+    """``screen_landed`` for lines that come numbered, with their landing folder as ``dataset``."""
+    return _screen(lake, lambda dataset: nullcontext(finished_lines(raw_lines, [dataset])))
 
 
 def separate_invalid(lake: Lakehouse, name: str, validated: DataFrame) -> DataFrame:
@@ -36,3 +57,47 @@ def separate_invalid(lake: Lakehouse, name: str, validated: DataFrame) -> DataFr
         ],
     )
     return valid.read().unionByName(invalid.read())
+
+
+def _screen(
+    lake: Lakehouse, lines_of: Callable[[Dataset], AbstractContextManager[DataFrame]]
+) -> DataFrame:
+    def judge(dataset: Dataset) -> DataFrame:
+        with lines_of(dataset) as lines:
+            checked = _RULES[dataset](require_keys(conform_lines(lines, dataset), dataset))
+            verdict = F.coalesce("fault", F.when(~F.col("is_valid"), "rule_broken"))
+            return materialize(checked.withColumn("verdict", verdict))
+
+    judged = dict(zip(DATASETS, in_parallel(lake.spark, [partial(judge, d) for d in DATASETS])))
+    judged |= _judge_whole_sales({side: judged[side] for side in (HEADERS, LINES)})
+    stored = in_parallel(lake.spark, [partial(_store, lake, d, judged[d]) for d in DATASETS])
+    return union_labelled("dataset", {d.table: rows for d, rows in zip(DATASETS, stored)})
+
+
+def _judge_whole_sales(sides: dict[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
+    keyed = {side: rows.withColumn("sale", F.col(side.keys[0])) for side, rows in sides.items()}
+    objections = {
+        "no_header": F.count_if(F.col("side") == HEADERS.name) == 0,
+        "sale_invalid": F.count("verdict") > 0,
+    }
+    failed = materialize(
+        union_labelled("side", {side.name: rows for side, rows in keyed.items()})
+        .groupBy("file_name", "sale")
+        .agg(first_that_applies(objections).alias("objection"))
+        .dropna()
+    )
+    verdict = F.coalesce("verdict", "objection")
+    return {
+        side: rows.join(failed, ["file_name", "sale"], "left").withColumn("verdict", verdict)
+        for side, rows in keyed.items()
+    }
+
+
+def _store(lake: Lakehouse, dataset: Dataset, judged: DataFrame) -> DataFrame:
+    valid = lake.table("checked", f"valid_{dataset.name}")
+    invalid = lake.table("quarantine", f"invalid_{dataset.name}")
+    passes = F.col("verdict").isNull()
+    valid.replace(judged.where(passes).select(*_ORIGIN, *dataset.columns))
+    invalid.replace(judged.where(~passes).select(*_ORIGIN, "verdict", "violations", "raw_line"))
+    passed = valid.read().select(*_ORIGIN, F.lit("valid").alias("verdict"))
+    return passed.union(invalid.read().select(passed.columns))

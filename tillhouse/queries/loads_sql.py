@@ -1,5 +1,6 @@
 """What the load queries return, in DuckDB SQL."""
 
+from tillhouse.queries import gold_sql
 from tillhouse.queries import shared_sql as sql
 
 LOAD_PRODUCTS = f"SELECT * FROM {sql.after_newest_batch('products')}"
@@ -69,3 +70,33 @@ SCAN_LAYER_TABLES = sql.union_all(
 )
 
 EXPORT_TO_DATABASE = "SELECT * FROM silver_headers"
+
+_LENGTH, _NUMBER, _SECONDS = "len({})", "{}", "epoch_us({})::DECIMAL(20,0) * 0.000001"
+_GOLD_COLUMNS = {
+    "dim_product": {
+        _LENGTH: ["product_id", "description", "supplier"],
+        _NUMBER: ["unit_amount"],
+        _SECONDS: ["_last_ingestion_ts"],
+    },
+    "dim_customer": {
+        _LENGTH: ["customer_id", "emails", "phone_numbers"],
+        _SECONDS: ["_last_ingestion_ts"],
+    },
+    "sales_item": {
+        _LENGTH: ["sales_item_id", "product_sku", "product_description"],
+        _NUMBER: ["item_amount", "item_quantity", "discount_perc"],
+        _SECONDS: ["sales_datetime"],
+    },
+    "mart_daily_kpis": {_NUMBER: ["day", "total_units", "total_revenue", "avg_discount"]},
+}
+
+PUBLISH_GOLD_TO_DATABASE = sql.union_all(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
+        coalesce(sum({summand.format(column)}), 0)::DECIMAL(38,8) AS total
+    FROM ({getattr(gold_sql, table.upper())})"""
+    for table, kinds in _GOLD_COLUMNS.items()
+    for summand, columns in kinds.items()
+    for column in columns
+)

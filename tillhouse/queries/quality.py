@@ -6,7 +6,7 @@ from tillhouse.datasets import CUSTOMERS, DATASETS, FACT_SOURCES, LINES, PRODUCT
 from tillhouse.operators import checks, models, validation
 from tillhouse.operators.rows import union_labelled
 from tillhouse.operators.sales import distinct_deliveries
-from tillhouse.plans.screening import separate_invalid
+from tillhouse.plans.screening import screen_lines, separate_invalid
 from tillhouse.sources.snapshot import Snapshot
 
 REQUIRED_FACT_COLUMNS = (
@@ -73,3 +73,9 @@ def validate_sales(spark: SparkSession, folder: str) -> DataFrame:
     validated = validation.validate_sales(distinct_deliveries(snapshot.feed()))
     stored = separate_invalid(snapshot.restore(), "sales", validated)
     return stored.select("delivery_no", "id", "violations", "bad_lines", "is_valid")
+
+
+def validate_landed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass or quarantine every raw product, customer and whole sale; returns each line's verdict."""
+    snapshot = Snapshot(spark, folder)
+    return screen_lines(snapshot.restore(), snapshot.raw_lines())

@@ -107,3 +107,28 @@ VALIDATE_SALES = _validated(
         GROUP BY 1) USING (delivery_no)""",
     more="coalesce(positions, []) AS bad_lines,",
 )
+
+_IS_VALID = {
+    "products": "description IS NOT NULL AND supplier IS NOT NULL AND unit_amount >= 0",
+    "customers": f"""list_count(phone_numbers) IS NOT DISTINCT FROM len(phone_numbers) AND 0 = len(
+        list_filter(list_transform(coalesce(emails, []), lambda e: trim(e, ' ')),
+            lambda e: {_BAD_EMAIL}))""",
+    "headers": "id >= 1 AND datetime IS NOT NULL AND customer_id IS NOT NULL AND total_amount >= 0",
+    "lines": "product_sku IS NOT NULL AND quantity >= 1 AND amount >= 0",
+}
+_SALE_ID = {"headers": "id", "lines": "sale_id"}
+_OWN_VERDICTS = sql.union_all(
+    f"""
+    SELECT dataset, file_name, line_pos, {_SALE_ID.get(dataset, "NULL")} AS sale,
+        coalesce(fault, CASE WHEN {sql.key_text(dataset)} IS NULL THEN 'null_key'
+            WHEN ({is_valid}) IS NOT TRUE THEN 'rule_broken' END) AS own
+    FROM {sql.conformed_text(dataset)} WHERE NOT blank"""
+    for dataset, is_valid in _IS_VALID.items()
+)
+
+VALIDATE_LANDED_BATCHES = f"""
+SELECT dataset, file_name, line_pos, coalesce(own, CASE WHEN sale IS NULL THEN 'valid'
+    WHEN NOT bool_or(dataset = 'sales_customer') OVER members THEN 'no_header'
+    WHEN count(own) OVER members > 0 THEN 'sale_invalid' ELSE 'valid' END) AS verdict
+FROM ({_OWN_VERDICTS}) WINDOW members AS (PARTITION BY file_name, sale)
+"""

@@ -1,29 +1,42 @@
-"""Export to and import from a relational database."""
+"""Export to and import from a relational database.
+
+Derby has neither arrays nor zoned timestamps, and its driver shifts plain ones by the JVM's time
+zone. There, lists are stored as JSON text and times as microseconds since 1970.
+"""
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillhouse.datasets import BIGINT, INSTANT, INT, MONEY, TEXT, Dataset
+from tillhouse.datasets import BIGINT, INSTANT, INT, MONEY, TEXT, TEXT_LIST, Dataset
 from tillhouse.errors import SettingsError
+from tillhouse.functions.times import utc_wall_time, wall_micros
 from tillhouse.sources.scratch import is_local
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tillhouse.jdbc.url"
 
+_ROWS_PER_TRIP = {"batchsize": "10000", "fetchsize": "10000"}
+_WALL_TIME = T.TimestampNTZType()
 _DERBY_TYPES = {
     BIGINT: "BIGINT",
     INT: "INTEGER",
     MONEY: "DECIMAL(18,4)",
-    INSTANT: "TIMESTAMP",
+    INSTANT: "BIGINT",
     TEXT: "CLOB",
+    TEXT_LIST: "CLOB",
 }
+# Spark sends text to Derby as CLOB, which cannot be compared or be part of a key.
+_TEXT_KEY = "VARCHAR(1000)"
 
 
 @dataclass(frozen=True)
@@ -48,56 +61,138 @@ class Database:
         Every task commits on its own. If its executor is lost just after that, the retried task
         runs into the primary key; so a failed export is started again on what is still missing.
         """
-        properties = {"batchsize": "10000", **self.properties}
         for attempt in range(1, attempts + 1):
             missing = rows.join(self.read(table, split_by=keys[0]), list(keys), "left_anti")
             ranges = missing.repartitionByRange(self.connections, *keys).sortWithinPartitions(*keys)
             try:
-                ranges.write.jdbc(self.url, table, "append", properties)
+                self._storable(ranges).write.jdbc(self.url, table, "append", self._options)
                 return
             except Py4JJavaError:
                 if attempt == attempts:
                     raise
                 log.warning("export to %s failed on attempt %d; resuming it", table, attempt)
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """The table, read in parallel over ranges of ``split_by`` if that holds whole numbers."""
-        reader, properties = self.spark.read, dict(self.properties)
-        bounds = f'MIN("{split_by}") AS low, MAX("{split_by}") AS high'
-        extent = f"(SELECT COUNT(*) AS total, {bounds} FROM {table}) extent"
-        total, low, high = reader.jdbc(self.url, extent, properties=properties).first()
-        if not total:
-            return reader.jdbc(self.url, table, properties=properties).limit(0)
-        if not isinstance(low, int):
-            return reader.jdbc(self.url, table, properties=properties)
-        return reader.jdbc(self.url, table, split_by, low, high, self.connections, None, properties)
-
-
-def embedded_database(spark: SparkSession, dataset: Dataset) -> Database:
-    """An in-memory Derby database with an empty table for ``dataset``, for trying exports out.
+    @contextmanager
+    def replacing(self, rows: DataFrame, table: str, key: str) -> Iterator[DataFrame]:
+        """Write ``rows`` to a draft table, and give the block what the database holds of them.
 
-    It needs no server because it lives inside this process, so it only works in local mode.
-    Derby has no arrays, and ignores trailing spaces when it compares text keys.
+        Unless the block fails, the draft then becomes ``table`` in one transaction.
+        """
+        draft = f"{table}_{uuid.uuid4().hex[:12]}"
+        options = {**self._options, "numPartitions": str(self.connections)}
+        if self._is_derby and rows.schema[key].dataType == TEXT:
+            options["createTableColumnTypes"] = f"{key} {_TEXT_KEY}"
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        try:
+            self._storable(rows).write.jdbc(self.url, draft, "error", options)
+            self.execute(f'CREATE INDEX {draft}_key ON {draft} ("{key}")')
+            yield self.read(draft, key, rows.schema)
+            old = [f"DROP TABLE {table}"] if self._has_table(table) else []
+            self.execute(*old, rename.format(draft, table))
+        finally:
+            if self._has_table(draft):
+                self.execute(f"DROP TABLE {draft}")
+
+    def read(self, table: str, split_by: str, schema: T.StructType | None = None) -> DataFrame:
+        """The table, read in parallel over ranges of ``split_by``; as ``schema``, if one is given."""
+        key = f'"{split_by}"'
+        bounds = self._split_points(table, key)
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds)]
+        outer = [f"({key} < {bounds[0]} OR {key} IS NULL)", f"{key} >= {bounds[-1]}"] if bounds else []
+        rows = self._scan(table, inner + outer or None)
+        return rows.select([_restored(rows, column) for column in schema]) if schema else rows
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        java = self.spark._jvm.java
+        settings = java.util.Properties()
+        settings.update(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, settings)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @property
+    def _options(self) -> dict[str, str]:
+        return {**_ROWS_PER_TRIP, **self.properties}
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _scan(self, source: str, predicates: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=self._options)
+
+    def _has_table(self, table: str) -> bool:
+        with suppress(Py4JJavaError):
+            self.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            return True
+        return False
+
+    def _split_points(self, table: str, key: str) -> list[str]:
+        """SQL literals that cut the rows into equal shares, in the database's own order of keys."""
+        (total,) = self._scan(f"(SELECT COUNT({key}) AS total FROM {table}) counted").first()
+        ordered = f"SELECT {key} FROM {table} WHERE {key} IS NOT NULL ORDER BY {key}"
+        places = {total * share // self.connections for share in range(self.connections)} - {0}
+        values = (
+            self._scan(f"({ordered} OFFSET {place} ROWS FETCH FIRST 1 ROW ONLY) cut").first()[0]
+            for place in sorted(places)
+        )
+        return [_literal(value) for value in dict.fromkeys(values)]
+
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        if not self._is_derby:
+            return rows
+        plain = {INSTANT: F.unix_micros, _WALL_TIME: wall_micros, TEXT_LIST: F.to_json}
+        special = [column for column in rows.schema if column.dataType in plain]
+        return rows.withColumns({c.name: plain[c.dataType](F.col(c.name)) for c in special})
+
+
+@contextmanager
+def embedded_database(spark: SparkSession, *datasets: Dataset) -> Iterator[Database]:
+    """For the block, an in-memory Derby database with an empty table for each of ``datasets``.
+
+    It is for trying exports out. It needs no server because it lives inside this process, so it only
+    works in local mode. Derby ignores trailing spaces when it compares text keys.
     """
     if not is_local(spark):
         raise SettingsError(f"executors cannot reach an embedded database; set {URL_SETTING}")
-    java = spark._jvm.java
     # Derby would otherwise write a log file into the working directory.
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    columns = ", ".join(f'"{f.name}" {_derby_type(f, dataset)}' for f in dataset.schema)
-    key = ", ".join(f'"{name}"' for name in dataset.keys)
-    connection = java.sql.DriverManager.getConnection(f"{url};create=true")
+    Database(spark, f"{url};create=true").execute(*map(_create_statement, datasets))
     try:
-        statement = f"CREATE TABLE {dataset.table} ({columns}, PRIMARY KEY ({key}))"
-        connection.createStatement().execute(statement)
+        # Derby serializes inserts into one table, so more connections would only wait for each other.
+        yield Database(spark, url, connections=3)
     finally:
-        connection.close()
-    # Derby serializes inserts into one table, so more connections would only wait for each other.
-    return Database(spark, url, connections=3)
+        # Derby reports a successful drop as an error.
+        with suppress(Py4JJavaError):
+            Database(spark, f"{url};drop=true").execute()
+
+
+def _create_statement(dataset: Dataset) -> str:
+    def kind(column: T.StructField) -> str:
+        is_text_key = column.dataType == TEXT and column.name in dataset.keys
+        return _TEXT_KEY if is_text_key else _DERBY_TYPES[column.dataType]
+
+    columns = ", ".join(f'"{column.name}" {kind(column)}' for column in dataset.schema)
+    key = ", ".join(f'"{name}"' for name in dataset.keys)
+    return f"CREATE TABLE {dataset.table} ({columns}, PRIMARY KEY ({key}))"
+
+
+def _literal(value: object) -> str:
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
 
 
-def _derby_type(column: StructField, dataset: Dataset) -> str:
-    # Spark sends text to Derby as CLOB, which cannot be part of a key.
-    is_text_key = column.dataType == TEXT and column.name in dataset.keys
-    return "VARCHAR(1000)" if is_text_key else _DERBY_TYPES[column.dataType]
+def _restored(rows: DataFrame, declared: T.StructField) -> Column:
+    value, stored, kind = rows[declared.name], rows.schema[declared.name].dataType, declared.dataType
+    if stored == BIGINT and kind in (INSTANT, _WALL_TIME):
+        moment = F.timestamp_micros(value)
+        value = moment if kind == INSTANT else utc_wall_time(moment)
+    elif stored == TEXT and kind == TEXT_LIST:
+        value = F.from_json(value, kind)
+    return value.cast(kind).alias(declared.name)
