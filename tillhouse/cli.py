@@ -18,6 +18,7 @@ from tillhouse.plans.hourly_runs import run_pending_hours
 from tillhouse.plans.incremental_mart import refresh_calendar_mart
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.reports import REPORTS, publish_report
+from tillhouse.plans.resync import resync
 from tillhouse.plans.screening import screen_landed
 from tillhouse.runtime import session_builder, utc_now
 from tillhouse.sources.api import LiveApi, PagedSource, RecordedApi
@@ -143,6 +144,12 @@ def _rewind(lake: Lakehouse, options: Options) -> None:
         cursor.set_cursor(lake, options.to, options.run_time, options.note)
 
 
+def _resync(lake: Lakehouse, options: Options) -> None:
+    """Replace the sales below the cursor that a feed of deliveries shows to be missing or stale."""
+    feed = lake.spark.read.schema(DELIVERY).parquet(options.feed)
+    log.info("repaired %d sales", resync(lake, feed, options.run_time).count())
+
+
 def _compact(lake: Lakehouse, options: Options) -> None:
     """Merge the small files of a layer's tables. No other job may be writing to them."""
     keyed = {dataset.table: lake.silver(dataset) for dataset in DATASETS}
@@ -262,6 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     rewinding = command("rewind", _rewind)
     rewinding.add_argument("--to", type=int, help="the next sale id to fetch")
     rewinding.add_argument("--note")
+    command("resync", _resync).add_argument("feed", help="a Parquet table of deliveries")
     command("compact", _compact).add_argument("--layer", choices=TABLE_LAYERS, default="silver")
     command("expired", _expired).add_argument("--keep", type=int, default=48, help="versions")
     for job in (command("export", _export), command("import", _import)):

@@ -55,6 +55,11 @@ def mean_of(total: Column, count: Column) -> Column:
     return F.when(count > 0, _cut_quotient(total, count, places=9).cast("decimal(22,8)"))
 
 
+def prorated(total: Column, part: Column, whole: Column) -> Column:
+    """``total * part / whole``, rounded once to four places, halves away from zero."""
+    return _cut_quotient(total * part, whole, places=5).cast(MONEY_TOTAL)
+
+
 def _cut_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     scaled = dividend * 10**places
     whole = ((scaled - scaled % divisor) / divisor).cast("decimal(28,0)")

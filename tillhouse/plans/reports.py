@@ -14,6 +14,7 @@ from tillhouse.analytics import (
     freshness,
     predictions,
     products,
+    revenue,
 )
 from tillhouse.analytics.recommendations import recommend
 from tillhouse.datasets import DATASETS
@@ -58,6 +59,7 @@ REPORTS: dict[str, Callable[[Silver], DataFrame]] = {
     "top_products": lambda s: products.top_products_by_month(s.sold, s.products),
     "rolling_sales": lambda s: products.rolling_sales(s.sold),
     "revenue_classes": lambda s: products.revenue_classes(s.sold),
+    "revenue_bridge": lambda s: revenue.revenue_bridge(s.sold),
     "discount_response": lambda s: products.discount_response(s.priced(s.lines)),
     "basket_pairs": lambda s: baskets.pairs_with_lift(baskets.Baskets.of(s.lines)),
     "frequent_sets": lambda s: baskets.frequent_sets(baskets.Baskets.of(s.lines)),

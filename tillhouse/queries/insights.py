@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, customers, estimates, predictions, products
+from tillhouse.analytics import baskets, customers, estimates, predictions, products, revenue
 from tillhouse.analytics.recommendations import recommend
 from tillhouse.datasets import CUSTOMERS, HEADERS, LINES, PRODUCTS
 from tillhouse.operators.models import priced_lines, sold_lines
@@ -37,6 +37,11 @@ def discount_response(spark: SparkSession, folder: str) -> DataFrame:
     return products.discount_response(priced_lines(*map(snapshot.silver, (LINES, PRODUCTS))))
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, by units, prices, and products that came or went."""
+    return revenue.revenue_bridge(_sold(Snapshot(spark, folder)))
+
+
 def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of products sold together at least five times, with confidence and lift."""
     return baskets.pairs_with_lift(baskets.Baskets.of(Snapshot(spark, folder).silver(LINES)))

@@ -151,3 +151,33 @@ WITH RECURSIVE spelled AS (
 )
 SELECT customer_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY 1
 """
+
+_BRIDGE_PARTS = {
+    "revenue": "r",
+    "previous_revenue": "r0",
+    "volume_effect": "volume",
+    "price_effect": "r - r0 - volume",
+    "gained_effect": "if(sku IS NOT NULL AND r0 IS NULL, r, NULL)",
+    "lost_effect": "if(sku IS NOT NULL AND r IS NULL, -r0, NULL)",
+    "other_effect": "if(sku IS NULL, coalesce(r, 0) - coalesce(r0, 0), NULL)",
+}
+_BRIDGE_SUMS = [f"coalesce(sum({p}), 0)::{sql.TOTAL} AS {name}" for name, p in _BRIDGE_PARTS.items()]
+
+REVENUE_BRIDGE = f"""
+WITH sold AS (
+    SELECT {sql.utc_month("datetime")} AS sold_in, quantity, amount,
+        if(amount IS NOT NULL AND quantity > 0, product_sku, NULL) AS sku
+    FROM silver_lines JOIN silver_headers ON id = sale_id WHERE datetime IS NOT NULL
+), compared AS (
+    SELECT month, sku,
+        sum(quantity) FILTER (sold_in = month) AS q, sum(amount) FILTER (sold_in = month) AS r,
+        sum(quantity) FILTER (sold_in < month) AS q0, sum(amount) FILTER (sold_in < month) AS r0
+    FROM (SELECT DISTINCT sold_in AS month FROM sold)
+    JOIN sold ON sold_in BETWEEN month - INTERVAL 1 MONTH AND month
+    GROUP BY month, sku
+)
+SELECT month, {", ".join(_BRIDGE_SUMS)}
+FROM (SELECT *, if(sku IS NULL, NULL, {sql.prorated("r0", "(q - q0)", "q0")}) AS volume
+      FROM compared)
+GROUP BY month
+"""

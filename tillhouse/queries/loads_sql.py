@@ -1,6 +1,6 @@
 """What the load queries return, in DuckDB SQL."""
 
-from tillhouse.queries import gold_sql
+from tillhouse.queries import audits_sql, gold_sql
 from tillhouse.queries import shared_sql as sql
 
 LOAD_PRODUCTS = f"SELECT * FROM {sql.after_newest_batch('products')}"
@@ -59,6 +59,22 @@ WITH rewound AS (
 SELECT * FROM ingestion_state ANTI JOIN rewound USING (source_name) UNION ALL SELECT * FROM rewound
 """
 
+_RESYNCED_LINES = f"""(
+    SELECT * FROM silver_lines WHERE sale_id NOT IN (SELECT id FROM repairs)
+    UNION ALL BY NAME
+    SELECT sale_id, line_no, product_sku, quantity, amount FROM {sql.sale_lines("repairs")})"""
+
+RESYNC_SALES = f"""
+WITH repairs AS (
+    SELECT * REPLACE ({sql.iso_time("datetime")} AS datetime) FROM {sql.DELIVERIES} sent
+    WHERE delivery_no IN (SELECT delivery_no FROM ({audits_sql.CORRECTIONS_BELOW_CURSOR}))
+        AND id >= 1 AND items IS NOT NULL
+        AND (sent.datetime IS NULL OR {sql.iso_time("sent.datetime")} IS NOT NULL)
+)
+SELECT *, sale_id IN (SELECT id FROM repairs) AS repaired
+FROM {sql.side_by_side(_RESYNCED_LINES, sql.upserted("headers", "repairs"))}
+"""
+
 SCAN_LAYER_TABLES = sql.union_all(
     f"""
     SELECT '{layer}' AS layer, '{name}' AS table_name, 0::BIGINT AS rows_before,

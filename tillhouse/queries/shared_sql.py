@@ -85,6 +85,10 @@ def discount(price: str) -> str:
     return f"CASE WHEN quantity > 0 AND {price} <> 0 THEN {fraction} END"
 
 
+def prorated(total: str, part: str, whole: str) -> str:
+    return f"({_nearest(f'{_units(total)} * {part}', whole)} * 0.0001)"
+
+
 def mean(value: str) -> str:
     units = _nearest(f"10000 * {_units(f'sum({value})')}", f"nullif(count({value}), 0)")
     return f"({units} * 0.00000001)::DECIMAL(22,8)"

@@ -52,7 +52,7 @@ class Table:
     def written_between(self, earlier: int, later: int) -> DataFrame | None:
         """The rows appended or upserted after version ``earlier`` up to ``later``.
 
-        None if the table was replaced in between, since any row may then have changed or gone.
+        None if the table was replaced or lost rows in between: these rows would not show that.
         """
         written = [self._manifest(v)["written"] for v in range(earlier + 1, later + 1)]
         if None in written:
@@ -79,22 +79,23 @@ class Table:
         added = [self._write(rows)]
         self._commit(base, rows.schema, self._manifest(base)["paths"] + added, added, marks)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, displacing: DataFrame | None = None) -> None:
         """Insert new keys and replace the rows of known ones. ``rows`` has each key once.
 
         Only files that hold one of the keys are rewritten; the others are shared with the
         previous version. Rows are written in key order, so that the next search can skip them.
+        With ``displacing``, values of the first key that cover ``rows``, all their old rows go.
         """
         base = self.version()
         added = [self._write(self._in_key_order(rows))]
-        keys = self._scan(added, rows.schema).select(self.keys)
+        keys = self._scan(added, rows.schema).select(self.keys) if displacing is None else displacing
         files = sorted(unquote(uri) for uri in self.read(base).inputFiles())
         touched = self._files_holding(keys, files, base) if files else []
         paths = sorted(set(files) - set(touched))
         if touched:
-            kept = self._scan(touched, rows.schema).join(keys, self.keys, "left_anti")
+            kept = self._scan(touched, rows.schema).join(keys, keys.columns, "left_anti")
             paths.append(self._write(self._in_key_order(kept.select(rows.columns))))
-        self._commit(base, rows.schema, paths + added, added)
+        self._commit(base, rows.schema, paths + added, added if displacing is None else None)
 
     def compact(self) -> None:
         """Rewrite the same rows into fewer files; in key order, which keeps upserts selective."""
@@ -122,7 +123,7 @@ class Table:
     def _files_holding(self, keys: DataFrame, files: list[str], version: int) -> list[str]:
         stored = self.read_near(keys, self.keys[0], version)
         located = stored.select(*self.keys, F.col("_metadata.file_name").alias("_file"))
-        found = located.join(keys, self.keys, "left_semi").select("_file").distinct().collect()
+        found = located.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()
         names = {unquote(row["_file"]) for row in found}
         return [path for path in files if path.rpartition("/")[2] in names]
 
