@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, drop_file, frame, rows_of, write_history
 from tillhouse.datasets import BIGINT, PRODUCTS, TEXT, schema_of
 from tillhouse.errors import MissingBatchError, SettingsError
+from tillhouse.runtime import in_parallel
 from tillhouse.sources.key_ranges import near_keys
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.landing import numbered_lines
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.sources.tables import Table
 
 SCHEMA = schema_of(id=BIGINT, value=TEXT)
@@ -187,6 +189,18 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    def files_left(rows):
+        return [Path(urlsplit(uri).path).exists() for uri in rows.inputFiles()]
+
+    one_row = spark.range(1, numPartitions=1)
+    before = materialize(one_row)
+    with scratch_scope(spark):
+        inside = [materialize(one_row), *in_parallel(spark, [lambda: materialize(one_row)])]
+    stored = [before, *inside, materialize(one_row)]
+    assert [files_left(rows) for rows in stored] == [[True], [False], [False], [True]]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

@@ -26,7 +26,7 @@ from tillhouse.operators.sales import sale_headers, sale_lines
 from tillhouse.plans import cursor
 from tillhouse.runtime import cached, in_parallel
 from tillhouse.sources.api import PagedSource
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import TemporaryFolder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.landing import unused_name
 
@@ -221,7 +221,7 @@ def _land_together(
     taken = {name for folder in folders.values() for name in folder.batches()}
     name, stamps = unused_name(batch_name_at(run_ts), taken), new_stamps(instant(run_ts))
 
-    def stage(dataset: Dataset) -> Location:
+    def stage(dataset: Dataset) -> TemporaryFolder:
         line = strict_json.json_line(*dataset.payload.names, *stamps)
         lines = parts[dataset].select(F.lit(name).alias("file_name"), line.alias("raw_line"))
         return folders[dataset].stage(lines)

@@ -66,12 +66,8 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
-    def new_temporary_folder(self, prefix: str) -> "Location":
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(folder._hadoop_path)
-        self._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
+    def new_temporary_folder(self, prefix: str) -> "TemporaryFolder":
+        return TemporaryFolder(self, prefix)
 
     def absolute(self) -> "Location":
         """The same place, by a path that does not depend on the working directory."""
@@ -91,3 +87,16 @@ class Location:
 
     def _java_class(self, name: str):
         return getattr(self.spark._jvm, name)
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named subfolder. It is removed when the application ends, at the latest."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}", parent)
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

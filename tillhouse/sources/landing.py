@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import MissingBatchError
 from tillhouse.functions.stamps import BATCH_SUFFIX
 from tillhouse.runtime import cached
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, TemporaryFolder
 from tillhouse.sources.scratch import materialize
 
 
@@ -86,21 +86,23 @@ class LandingFolder:
         """
         return self.publish(self.stage(lines))
 
-    def stage(self, lines: DataFrame) -> Location:
+    def stage(self, lines: DataFrame) -> TemporaryFolder:
         """The first half of ``land``: write the batches where no reader looks."""
-        staging = self.home.new_temporary_folder("_landing") / "batches"
-        lines.select("file_name", "raw_line").write.partitionBy("file_name").text(staging.path)
+        staging = self.home.new_temporary_folder("_landing")
+        by_batch = lines.select("file_name", "raw_line").write.partitionBy("file_name")
+        by_batch.text((staging / "batches").path)
         return staging
 
-    def publish(self, staging: Location) -> list[str]:
+    def publish(self, staging: TemporaryFolder) -> list[str]:
         """The second half of ``land``: move staged batches into place, oldest first."""
-        taken = set(self.home.names())
+        staged, taken = staging / "batches", set(self.home.names())
         landed = []
-        for partition in staging.names():
+        for partition in staged.names():
             name = unused_name(unquote(partition.removeprefix("file_name=")), taken)
-            (staging / partition).move_to(self.home / name)
+            (staged / partition).move_to(self.home / name)
             taken.add(name)
             landed.append(name)
+        staging.remove()
         return landed
 
     def _columns(self) -> list[Column]:

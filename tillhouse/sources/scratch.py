@@ -1,11 +1,15 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import SettingsError
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, TemporaryFolder
+
+_SCOPE = "tillhouse.scratchScope"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -13,8 +17,8 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder under ``spark.checkpoint.dir`` that lives as long as the application."""
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new folder under ``spark.checkpoint.dir``, kept until its scope or the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -22,7 +26,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()
-    return Location(spark, shared).absolute().new_temporary_folder(f"tillhouse-{purpose}")
+    parent = Location(spark, context.getLocalProperty(_SCOPE) or shared)
+    return parent.absolute().new_temporary_folder(f"tillhouse-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that it made."""
+    context, folder = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    # A local property also reaches the threads that the block starts, and no others.
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

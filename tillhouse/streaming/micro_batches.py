@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.errors import JobError
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Table
 
 
@@ -36,7 +37,8 @@ def for_each_batch(
 
     def on_trigger(rows: DataFrame, number: int) -> None:
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(MicroBatch(rows, stream_id, number))
+        with scratch_scope(lake.spark):
+            handle(MicroBatch(rows, stream_id, number))
 
     writer = stream.writeStream.foreachBatch(on_trigger)
     return writer.option("checkpointLocation", lake.stream_checkpoint(name))
