@@ -160,7 +160,9 @@ def test_outlying_ids_leave_the_tasks_balanced(outliers):
     assert sum(shares) == len(ids) and len(shares) == 8 and max(shares) < 1.5 * len(ids) / 8
 
 
-@pytest.mark.parametrize(("held", "tells_total"), [(1001, True), (1001, False), (250, False), (0, True)])
+@pytest.mark.parametrize(
+    ("held", "tells_total"), [(1001, True), (1001, False), (250, False), (0, True)]
+)
 def test_a_catalog_is_fetched_whole_if_it_takes_an_offset(spark, held, tells_total):
     client = FakeShop(products=held, tells_total=tells_total).client()
     responses = LiveApi(spark, client, RUN, {"tasks": 3}, "skip").catalog_pages(PRODUCTS)

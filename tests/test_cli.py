@@ -80,7 +80,8 @@ def test_landed_records_are_validated_and_a_sale_passes_whole_or_not_at_all(run,
     emails = [None, "nope", ["bad", 1]]
     drop_file(lake, CUSTOMERS, "1.ndjson", *[{"customer_id": "C", "emails": e} for e in emails])
     drop_file(lake, HEADERS, "1.ndjson", {**header, "id": 1}, {**header, "id": 2})
-    drop_file(lake, LINES, "1.ndjson", *[{**line, "sale_id": n, "quantity": n % 2} for n in (1, 2, 3)])
+    lines = [{**line, "sale_id": number, "quantity": number % 2} for number in (1, 2, 3)]
+    drop_file(lake, LINES, "1.ndjson", *lines)
 
     assert run("validate") == run("validate") == 0
 

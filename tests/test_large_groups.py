@@ -118,7 +118,8 @@ def test_frequent_sets_count_baskets_of_every_size(spark, tile_size):
 
 def test_a_standing_order_is_expanded_once_at_every_size(spark):
     # Once per sale, its sets of four would be 137 million rows.
-    lines = spark.range(5000 * 30).selectExpr("id div 30 AS sale_id", "string(id % 30) AS product_sku")
+    columns = ["id div 30 AS sale_id", "string(id % 30) AS product_sku"]
+    lines = spark.range(5000 * 30).selectExpr(*columns)
     found = baskets.frequent_sets(baskets.Baskets.of(lines)).groupBy("set_size", "baskets").count()
     assert rows_of(found) == [(size, 5000, math.comb(30, size)) for size in (2, 3, 4)]
 

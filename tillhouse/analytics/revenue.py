@@ -11,8 +11,8 @@ def revenue_bridge(sold: DataFrame) -> DataFrame:
     """Per month with lines, its change against the calendar month before, split into five effects.
 
     A product that sold in both months has a volume effect at its old average price, and the rest is
-    its price effect. Other products were gained or lost. Lines without a product, amount or positive
-    quantity have no price, and make up the other effect. The effects add up exactly.
+    its price effect. Other products were gained or lost. Lines without a product, amount or
+    positive quantity have no price, and make up the other effect. The effects add up exactly.
     """
     sku = F.when(F.col("amount").isNotNull() & (F.col("quantity") > 0), F.col("product_sku"))
     monthly = (

@@ -163,6 +163,7 @@ def _plain(number: Column) -> Column:
     exponent = F.zeroifnull(power.try_cast("double"))
     digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
     point = F.length(whole) + exponent
-    rounded = F.when(point < -5, "0.0000").otherwise(number.try_cast("decimal(30,4)").cast("string"))
+    # A cast would work through every zero that a hugely negative exponent stands for.
+    rounded = F.when(point < -5, "0").otherwise(number).try_cast("decimal(30,4)").cast("string")
     marked = F.concat(rounded, F.when(digits > point, "1").otherwise(""))
     return F.when(digits == 0, "0").otherwise(F.coalesce(marked, F.lit(_FITS_NO_TYPE)))

@@ -1,9 +1,9 @@
 """Keep a calendar mart equal to a full rebuild while joining only the lines that changed.
 
 The mart stores the sums and counts behind its KPIs, and the silver versions they reflect. A refresh
-reads only the stretches of silver that hold a loaded sale, retracts what those sales contributed then
-and adds what they contribute now. A new price restates its product's whole history, so only that
-takes a pass over all lines, in which the old and the new discount are computed together.
+reads only the stretches of silver that hold a loaded sale, retracts what those sales contributed
+then and adds what they contribute now. A new price restates its product's whole history, so only
+that takes a pass over all lines, in which the old and the new discount are computed together.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -35,7 +35,8 @@ def _silver_behind_gold(dataset: str) -> str:
     key = ", ".join(sql.KEYS[dataset])
     return f"""(
         SELECT * FROM outcomes, (
-            SELECT * FROM silver_{dataset} UNION ALL BY NAME SELECT * FROM {sql.accepted_rows(dataset)}
+            SELECT * FROM silver_{dataset}
+            UNION ALL BY NAME SELECT * FROM {sql.accepted_rows(dataset)}
             WHERE file_name IN (SELECT file_name FROM loads WHERE dataset = '{dataset}'))
         WHERE file_name IS NULL OR file_name[:11] <= built
         QUALIFY row_number() OVER (PARTITION BY run_hour, {key} ORDER BY file_name DESC) = 1)"""

@@ -161,7 +161,7 @@ _BRIDGE_PARTS = {
     "lost_effect": "if(sku IS NOT NULL AND r IS NULL, -r0, NULL)",
     "other_effect": "if(sku IS NULL, coalesce(r, 0) - coalesce(r0, 0), NULL)",
 }
-_BRIDGE_SUMS = [f"coalesce(sum({p}), 0)::{sql.TOTAL} AS {name}" for name, p in _BRIDGE_PARTS.items()]
+_BRIDGE_SUMS = [f"coalesce(sum({p}), 0)::{sql.TOTAL} AS {n}" for n, p in _BRIDGE_PARTS.items()]
 
 REVENUE_BRIDGE = f"""
 WITH sold AS (

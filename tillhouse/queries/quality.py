@@ -76,6 +76,6 @@ def validate_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_landed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass or quarantine every raw product, customer and whole sale; returns each line's verdict."""
+    """Pass or quarantine every raw product, customer and whole sale; returns the verdicts."""
     snapshot = Snapshot(spark, folder)
     return screen_lines(snapshot.restore(), snapshot.raw_lines())

@@ -23,7 +23,8 @@ def stream_sales_source(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     lake, start_id = snapshot.restore(), cursor.start_id(snapshot.state())
     archive, paging = _recorded_source(snapshot, lake)
-    drain(sales_source.store_sales(sales_source.read_sales(spark, archive, start_id, **paging), lake))
+    sales = sales_source.read_sales(spark, archive, start_id, **paging)
+    drain(sales_source.store_sales(sales, lake))
     return sales_source.polled_sales(lake).read()
 
 
@@ -90,7 +91,7 @@ def stream_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _recorded_source(snapshot: Snapshot, lake: Lakehouse) -> tuple[SalesArchive, dict[str, int]]:
-    """The sales of the good responses, to be polled in a few micro-batches; failed ones are kept."""
+    """The recorded sales, to be polled in a few micro-batches. Failed calls are quarantined."""
     start_id = cursor.start_id(snapshot.state())
     recorded = snapshot.api().sales_pages(start_id)
     extract.keep_failed_sales_calls(recorded, lake)

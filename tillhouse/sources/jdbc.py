@@ -94,12 +94,13 @@ class Database:
                 self.execute(f"DROP TABLE {draft}")
 
     def read(self, table: str, split_by: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table, read in parallel over ranges of ``split_by``; as ``schema``, if one is given."""
+        """The table, read in parallel over ranges of ``split_by``; as ``schema``, if given."""
         key = f'"{split_by}"'
         bounds = self._split_points(table, key)
-        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds)]
-        outer = [f"({key} < {bounds[0]} OR {key} IS NULL)", f"{key} >= {bounds[-1]}"] if bounds else []
-        rows = self._scan(table, inner + outer or None)
+        ranges = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds)]
+        if bounds:
+            ranges += [f"({key} < {bounds[0]} OR {key} IS NULL)", f"{key} >= {bounds[-1]}"]
+        rows = self._scan(table, ranges or None)
         return rows.select([_restored(rows, column) for column in schema]) if schema else rows
 
     def execute(self, *statements: str) -> None:
@@ -124,8 +125,8 @@ class Database:
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def _scan(self, source: str, predicates: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=self._options)
+    def _scan(self, source: str, ranges: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self.url, source, predicates=ranges, properties=self._options)
 
     def _has_table(self, table: str) -> bool:
         with suppress(Py4JJavaError):
@@ -156,8 +157,8 @@ class Database:
 def embedded_database(spark: SparkSession, *datasets: Dataset) -> Iterator[Database]:
     """For the block, an in-memory Derby database with an empty table for each of ``datasets``.
 
-    It is for trying exports out. It needs no server because it lives inside this process, so it only
-    works in local mode. Derby ignores trailing spaces when it compares text keys.
+    It is for trying exports out. It needs no server because it lives inside this process, so it
+    only works in local mode. Derby ignores trailing spaces when it compares text keys.
     """
     if not is_local(spark):
         raise SettingsError(f"executors cannot reach an embedded database; set {URL_SETTING}")
@@ -166,7 +167,7 @@ def embedded_database(spark: SparkSession, *datasets: Dataset) -> Iterator[Datab
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     Database(spark, f"{url};create=true").execute(*map(_create_statement, datasets))
     try:
-        # Derby serializes inserts into one table, so more connections would only wait for each other.
+        # Derby serializes inserts into one table, so more connections would only wait.
         yield Database(spark, url, connections=3)
     finally:
         # Derby reports a successful drop as an error.
@@ -189,7 +190,8 @@ def _literal(value: object) -> str:
 
 
 def _restored(rows: DataFrame, declared: T.StructField) -> Column:
-    value, stored, kind = rows[declared.name], rows.schema[declared.name].dataType, declared.dataType
+    value, kind = rows[declared.name], declared.dataType
+    stored = rows.schema[declared.name].dataType
     if stored == BIGINT and kind in (INSTANT, _WALL_TIME):
         moment = F.timestamp_micros(value)
         value = moment if kind == INSTANT else utc_wall_time(moment)

@@ -15,8 +15,8 @@ def near_keys(rows: DataFrame, key: str) -> Column:
     """A condition on ``key`` that holds for all of its values in ``rows``, and for few others.
 
     A batch has mostly new ids and some old ones sent again, so a single range would span nearly
-    everything. The ids are instead put in coarse buckets, and the widest gaps between those are left
-    out. Text keys have no such gaps, and get one range.
+    everything. The ids are instead put in coarse buckets, and the widest gaps between those are
+    left out. Text keys have no such gaps, and get one range.
     """
     extent = [F.min(key).alias("low"), F.max(key).alias("high")]
     if not isinstance(rows.schema[key].dataType, IntegralType):
@@ -31,5 +31,6 @@ def near_keys(rows: DataFrame, key: str) -> Column:
         return F.lit(False)
     later = range(1, len(spans))
     cuts = nlargest(_MOST_RANGES - 1, later, key=lambda at: spans[at].low - spans[at - 1].high)
-    ranges = [(spans[a].low, spans[b - 1].high) for a, b in pairwise([0, *sorted(cuts), len(spans)])]
+    groups = pairwise([0, *sorted(cuts), len(spans)])
+    ranges = [(spans[first].low, spans[after - 1].high) for first, after in groups]
     return F.expr(" OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in ranges))

@@ -88,7 +88,8 @@ class Table:
         """
         base = self.version()
         added = [self._write(self._in_key_order(rows))]
-        keys = self._scan(added, rows.schema).select(self.keys) if displacing is None else displacing
+        own_keys = self._scan(added, rows.schema).select(self.keys)
+        keys = own_keys if displacing is None else displacing
         files = sorted(unquote(uri) for uri in self.read(base).inputFiles())
         touched = self._files_holding(keys, files, base) if files else []
         paths = sorted(set(files) - set(touched))
