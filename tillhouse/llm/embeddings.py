@@ -52,10 +52,10 @@ def near_duplicate_vectors(
     """Per row of (``vec_id``, ``embedding``): ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the least id that links
-    reach, and the row with that id is ``kept``. A cosine equal to the threshold links. A vector that
-    is null, empty or zero, or holds a null or non-finite number, links with nothing; nor do vectors
-    of different lengths. Repeated rows link with each other, a null id never names a component and
-    is kept only where no id does, and no vectors give no rows.
+    reach, and the row with that id is ``kept``. A cosine equal to the threshold links. A vector
+    that is null, empty or zero, or holds a null or non-finite number, links with nothing; nor do
+    vectors of different lengths. Repeated rows link with each other, a null id never names a
+    component and is kept only where no id does, and no vectors give no rows.
     """
     ship_code_with_tasks()
     usable = F.when(_is_usable(F.col("embedding")), F.col("embedding"))
@@ -102,7 +102,7 @@ def _choose_pivots(points: DataFrame, threshold: float, index: PivotIndex) -> np
 
 
 def _search(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Per tile and linked ``node``, its ``n_links`` there and the ``first`` node that it reaches."""
+    """Per tile and linked ``node``, its ``n_links`` there and the ``first`` node it reaches."""
     pivots = _choose_pivots(points, threshold, index)
     counts = ("described_by", "posted_under", "pivots_per_list", "min_shared")
     index = replace(index, **{name: min(getattr(index, name), len(pivots)) for name in counts})
@@ -114,9 +114,13 @@ def _search(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame
             parts = (batch[start : start + _DESCRIBED_AT_ONCE] for start in starts)
             yield pa.concat_arrays([_describe(part, pivots, index.described_by) for part in parts])
 
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, threshold, index)
+
+    posted = [F.col("nearest")[rank] for rank in range(index.posted_under)]
     lists = [
-        F.xxhash64(F.size("embedding"), F.sort_array(F.array(*[F.col("nearest")[r] for r in ranks])))
-        for ranks in combinations(range(index.posted_under), index.pivots_per_list)
+        F.xxhash64(F.size("embedding"), F.sort_array(F.array(*chosen)))
+        for chosen in combinations(posted, index.pivots_per_list)
     ]
     described = points.select("node", "copies", "embedding", nearest_pivots("embedding"))
     described = materialize(described.toDF("node", "copies", "embedding", "nearest"))
@@ -131,7 +135,7 @@ def _search(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
         .drop("chunks", "other")
         .groupBy("list", "low", "high")
-        .applyInArrow(lambda t: _link_tile(t, threshold, index), "node long, n_links long, first long")
+        .applyInArrow(link, "node long, n_links long, first long")
     )
 
 
@@ -196,7 +200,7 @@ def _link_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
 
 
 def _shared_counts(left: np.ndarray, right: np.ndarray, below: int | None = None) -> np.ndarray:
-    """How many values, or values ``below`` a bound, each row of one side shares with the other's."""
+    """How many values, or values ``below`` a bound, each left row shares with each right row."""
     common = np.intersect1d(left, right)
     common = common if below is None else common[common < below]
 

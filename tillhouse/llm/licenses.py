@@ -149,7 +149,7 @@ def _containment_join(blocks: DataFrame, notices: DataFrame, frequencies: DataFr
     probes = held.select("*", F.posexplode("held").alias("held_at", "token"))
     long_enough = F.size("held") >= needed
     in_block_prefix = F.col("held_at") <= F.size("held") - needed
-    still_to_come = F.least(F.size("wanted") - F.col("wanted_at"), F.size("held") - F.col("held_at"))
+    still_to_come = F.least(*[F.size(side) - F.col(f"{side}_at") for side in ("wanted", "held")])
     candidates = (
         probes.join(F.broadcast(index), "token")
         .where(long_enough & in_block_prefix)

@@ -24,8 +24,11 @@ _TURNS_PER_ROW = 10_000
 
 @dataclass(frozen=True)
 class Recipe:
-    """``share`` is the size of the mix against the corpus. A mix too small for ``min_blocks``
-    blocks of ``block_words`` gets shorter ones, so that its quotas stay fine-grained."""
+    """How large a mix is, as a ``share`` of the corpus, and how it is cut up.
+
+    A mix too small for ``min_blocks`` blocks of ``block_words`` gets shorter ones, so that its
+    quotas stay fine-grained.
+    """
 
     share: float = 1.0
     max_epochs: int = 2
@@ -63,9 +66,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     No source is taken more than ``max_epochs`` times; what it cannot supply is shared among the
     others by weight. Null is a source like any other. Nothing is taken of a source without a weight
-    or of a null or empty text. Repeated rows are separate documents, equal quotients go to the first
-    source by code point, and no documents give empty tables. The plan depends only on the rows and
-    the recipe.
+    or of a null or empty text. Repeated rows are separate documents, equal quotients go to the
+    first source by code point, and no documents give empty tables. The plan depends only on the
+    rows and the recipe.
     """
     sized = materialize(
         docs.select(
@@ -127,7 +130,8 @@ def _source_targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> tup
     target = F.least(cap.cast("double"), level * weight)
     n_blocks = _whole_times(F.col("source_size") + (block_words - 1), block_words)
     votes = F.try_divide(target * n_blocks, "source_size")
-    return sources.withColumns({"target": target, "n_blocks": n_blocks, "votes": votes}), block_words
+    planned = sources.withColumns({"target": target, "n_blocks": n_blocks, "votes": votes})
+    return planned, block_words
 
 
 def _shard_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:

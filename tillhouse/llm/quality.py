@@ -160,6 +160,6 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return array_sum(F.transform(starts, until_next))
 
-    placed = F.transform(windows, lambda w, start: F.struct(w.alias("window"), start.alias("start")))
+    placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))

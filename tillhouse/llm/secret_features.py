@@ -20,13 +20,14 @@ PUBLIC_WORDS = (
 DICTIONARY = (
     "access", "account", "admin", "and", "api", "app", "auth", "base", "build", "cache", "change",
     "class", "client", "code", "config", "content", "create", "data", "default", "demo", "dummy",
-    "enter", "env", "environ", "error", "event", "example", "factory", "fake", "field", "file", "for",
-    "from", "get", "handler", "here", "http", "image", "index", "input", "insert", "item", "key",
-    "list", "load", "local", "main", "manager", "message", "model", "name", "new", "none", "null",
-    "number", "object", "page", "password", "path", "placeholder", "process", "project", "read",
-    "redacted", "release", "replace", "report", "request", "response", "sample", "secret", "server",
-    "service", "session", "set", "settings", "string", "system", "table", "test", "text", "the",
-    "this", "time", "todo", "token", "type", "update", "user", "value", "version", "with", "your",
+    "enter", "env", "environ", "error", "event", "example", "factory", "fake", "field", "file",
+    "for", "from", "get", "handler", "here", "http", "image", "index", "input", "insert", "item",
+    "key", "list", "load", "local", "main", "manager", "message", "model", "name", "new", "none",
+    "null", "number", "object", "page", "password", "path", "placeholder", "process", "project",
+    "read", "redacted", "release", "replace", "report", "request", "response", "sample", "secret",
+    "server", "service", "session", "set", "settings", "string", "system", "table", "test", "text",
+    "the", "this", "time", "todo", "token", "type", "update", "user", "value", "version", "with",
+    "your",
 )
 
 _KEY_CHAR = r"[\w+/-]"

@@ -53,7 +53,11 @@ def train_forest(
     if examples.select("label").distinct().count() < 2:
         raise ValueError("training needs both true and false findings")
     learner = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.6", minInstancesPerNode=3, seed=seed
+        numTrees=trees,
+        maxDepth=depth,
+        featureSubsetStrategy="0.6",
+        minInstancesPerNode=3,
+        seed=seed,
     )
     model = learner.fit(examples.select(array_to_vector("x").alias("features"), "label"))
     listings = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
@@ -79,8 +83,10 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str = "source") -> DataF
             _is_secret(score).alias("is_secret"),
         )
 
-    steps = F.transform(scanned["values"], lambda v, at: F.length(scanned["gaps"][at]) + F.length(v))
-    findings = F.transform(let(steps, _running_totals), finding)
+    def advance(value: Column, at: Column) -> Column:
+        return F.length(scanned["gaps"][at]) + F.length(value)
+
+    findings = F.transform(let(F.transform(scanned["values"], advance), _running_totals), finding)
     return _scored(docs, forest, path, "findings").withColumn("findings", findings)
 
 
@@ -101,7 +107,7 @@ def _is_secret(score: Column) -> Column:
 
 
 def _scored(docs: DataFrame, forest: Forest, path: str, into: str) -> DataFrame:
-    """Put a text's candidate ``values``, the ``gaps`` around them and their ``scores`` in a column."""
+    """Put the candidate ``values``, the ``gaps`` around them and their ``scores`` in one column."""
     cut, context = F.col(into), F.lit(_CONTEXT_CHARS)
 
     def with_gaps(values: Column) -> Column:

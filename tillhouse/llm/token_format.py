@@ -1,9 +1,9 @@
 """The files of a token store, as one task writes and reads them.
 
 ``shard-N.bin`` holds nothing but little-endian ids, so that a trainer can map it into memory.
-``index-N.mph`` holds the number of its keys, the pilots of a minimal perfect hash over them, and one
-``SLOT`` per key. A slot says where a document lies, and its fingerprint tells a key that is in the
-store from one that merely hashes there.
+``index-N.mph`` holds the number of its keys, the pilots of a minimal perfect hash over them, and
+one ``SLOT`` per key. A slot says where a document lies, and its fingerprint tells a key that is in
+the store from one that merely hashes there.
 """
 
 import struct
@@ -20,7 +20,13 @@ from tillhouse.llm import perfect_hash
 from tillhouse.llm.perfect_hash import PILOT
 
 SLOT = np.dtype(
-    [("fingerprint", "<i8"), ("start", "<i8"), ("offset", "<i8"), ("shard", "<i4"), ("length", "<i4")]
+    [
+        ("fingerprint", "<i8"),
+        ("start", "<i8"),
+        ("offset", "<i8"),
+        ("shard", "<i4"),
+        ("length", "<i4"),
+    ]
 )
 _HEADER = "<8sQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)

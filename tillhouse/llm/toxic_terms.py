@@ -13,10 +13,10 @@ RUDE = (
 )
 # Harmless phrases that contain one of the terms above.
 EXCEPTIONS = (
-    "circus clown*", "clown fish", "dumb luck", "dumb terminal*", "garbage bag*", "garbage collect*",
-    "garbage truck*", "idiot proof", "jerk chicken", "knee jerk", "pathetic fallacy", "pond scum",
-    "soap scum", "take out the trash", "trash bag*", "trash bin*", "trash can", "trash cans",
-    "ugly duckling", "winners and losers",
+    "circus clown*", "clown fish", "dumb luck", "dumb terminal*", "garbage bag*",
+    "garbage collect*", "garbage truck*", "idiot proof", "jerk chicken", "knee jerk",
+    "pathetic fallacy", "pond scum", "soap scum", "take out the trash", "trash bag*", "trash bin*",
+    "trash can", "trash cans", "ugly duckling", "winners and losers",
 )
 
 # Cyrillic and Greek letters, and the Latin letters that they look like.

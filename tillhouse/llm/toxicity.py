@@ -55,7 +55,7 @@ STARTER_LEXICON = Lexicon(
 
 
 def fold(text: str) -> list[str]:
-    """The words of a text in lower case, with look-alike characters undone. Numbers stay numbers."""
+    """The words of a text in lower case, with look-alikes undone. Numbers stay numbers."""
     if not text.isascii():
         text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text))
         text = _HOMOGLYPH.sub(lambda found: _HOMOGLYPHS[found[0]], text)

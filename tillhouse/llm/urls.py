@@ -93,8 +93,8 @@ def judge_urls(
     """Every row with ``host``, ``path``, the fitting ``rule``, its reputation and a ``verdict``.
 
     The longest rule wins, and of equally long ones the first. Without a rule, a page is blocked if
-    its host's ``bad_rate_low`` exceeds ``max_bad_rate``. A ``url`` that is null or lacks ``://`` has
-    an empty host and path and is allowed. Repeated rows stay, and no pages give no rows.
+    its host's ``bad_rate_low`` exceeds ``max_bad_rate``. A ``url`` that is null or lacks ``://``
+    has an empty host and path and is allowed. Repeated rows stay, and no pages give no rows.
     """
     host, path = F.col("host"), F.col("path")
     rule = F.lit(None).cast("string")
