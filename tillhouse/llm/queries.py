@@ -6,9 +6,7 @@ row per input row, fit for an audit; the operators themselves give the texts, sp
 """
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +92,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents whose four-word shingles overlap by 85% or more."""
-    return similarity_groups(read_table(spark, folder, "documents"), Similarity(words=4, percent=85))
+    docs = read_table(spark, folder, "documents")
+    return similarity_groups(docs, Similarity(words=4, percent=85))
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +135,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of vectors that are linked by a cosine of 0.95 or more, and the one kept of each."""
+    """The groups of vectors linked by a cosine of 0.95 or more, and the one kept of each."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)
 
 
@@ -145,14 +144,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     encoder = TokenEncoder(spark, tokenizer_file("word_bpe_49k.json"), end_id=1, by_word=True)
     docs = read_table(spark, folder, "documents")
     store = write_token_store(docs, scratch_folder(spark, "tokens").path, encoder)
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], "int64")
-
-    return store.lookup(store.keys()).select(
+    return store.lookup(store.keys(), packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )

@@ -1,58 +1,68 @@
-"""Turning texts into packed ids with the ``tokenizers`` library."""
+"""Turning texts into ids with the ``tokenizers`` library."""
 
+import re
+import string
+from array import array
 from collections.abc import Callable
-from itertools import batched, chain
+from functools import partial
 
 import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tillhouse.llm.word_cache import WordCache, once_per_worker
 from tillhouse.sources.files import Location
 
-_REMEMBERED_WORDS = 1_000_000
-_ENCODED_AT_ONCE = 1_000
+# Latin-1 letters, and the ASCII punctuation that may follow them.
+_SIMPLE_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(string.punctuation)}]*)")
 
 
 class TokenEncoder:
     """A tokenizer file, and the id that ends every document. Executors need no access to the file.
 
-    Pass ``by_word`` for a tokenizer that splits at white space and drops it. A text's ids are then
-    those of its words, and each worker asks the library about a word once instead of every time.
+    Pass ``by_word`` for a tokenizer that lower-cases, drops white space, and splits there and
+    between letters and punctuation. A text's ids are then those of its words, which each worker
+    remembers.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int, by_word: bool = False):
-        self._spec = Location(spark, path).read_text()
-        self._end_id, self._by_word = end_id, by_word
-        largest_id = max(end_id, *Tokenizer.from_str(self._spec).get_vocab().values())
+        spec = Location(spark, path).read_text()
+        largest_id = max(end_id, *Tokenizer.from_str(spec).get_vocab().values())
         self.id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
-        # Each worker process gets its own copy, and keeps it from one task to the next.
-        self._known_words = spark.sparkContext.broadcast({})
-
-    def in_task(self) -> Callable[[list[bytes]], list[bytes]]:
-        """A function from UTF-8 texts to their packed ids."""
-        tokenizer = Tokenizer.from_str(self._spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        end = np.array([self._end_id], self.id_type).tobytes()
-        known = self._known_words.value
-
-        def packed(texts: list[bytes]) -> list[bytes]:
-            decoded = [text.decode(errors="replace") for text in texts]
-            encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
-
-        def whole_texts(texts: list[bytes]) -> list[bytes]:
-            return [ids + end for ids in packed(texts)]
-
-        def word_by_word(texts: list[bytes]) -> list[bytes]:
-            # Frequent words arrive first, so the latest are the ones to forget.
-            if len(known) > _REMEMBERED_WORDS:
-                while len(known) > 0.75 * _REMEMBERED_WORDS:
-                    known.popitem()
-            worded = [text.split() for text in texts]
-            new_words = set(chain.from_iterable(worded)).difference(known)
-            for words in batched(new_words, _ENCODED_AT_ONCE):
-                known.update(zip(words, packed(words)))
-            return [b"".join(map(known.__getitem__, words)) + end for words in worded]
-
-        return word_by_word if self._by_word else whole_texts
+        self._end = array(self.id_type.char, [end_id]).tobytes()
+        self._packer = once_per_worker(spark, partial(_packer, spec, self.id_type.char, by_word))
+
+    def encode(self, text: bytes) -> np.ndarray:
+        """The ids of a UTF-8 text, followed by the end id."""
+        ids = np.frombuffer(self._packer()(text) + self._end, self.id_type.char)
+        return ids.astype(self.id_type, copy=False)
+
+
+def _packer(spec: str, type_code: str, by_word: bool) -> Callable[[bytes], bytes]:
+    """A function from a text to its ids as native integers."""
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def in_full(text: bytes) -> bytes:
+        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return array(type_code, encoding.ids).tobytes()
+
+    if not by_word:
+        return in_full
+    merge, split = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+    alphabet = filter(_SIMPLE_WORD.fullmatch, map(chr, range(256)))
+    spelling = {ord(letter): split(letter)[0][0] for letter in alphabet}
+
+    def new_word(word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if not (simple := _SIMPLE_WORD.fullmatch(text)):
+            return in_full(word)
+        if (letters := simple[1].lower()) != text:
+            return ids_of(letters.encode()) + ids_of(simple[2].encode())
+        # Nothing is left to normalise or split, which is most of the library's time per word.
+        tokens = merge(text if text.isascii() else text.translate(spelling))
+        return array(type_code, [token.id for token in tokens]).tobytes()
+
+    ids_of = WordCache(new_word).__getitem__
+    return lambda text: b"".join(map(ids_of, text.split()))

@@ -46,16 +46,20 @@ class TokenStore:
         return self._home.spark.read.schema(_KEY).parquet((self._home / "keys").path)
 
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
-        """One document's ids, by four small reads and no Spark job; ``None`` if it is not stored."""
+        """One document's ids, by four small reads and no Spark job; ``None`` if not stored."""
         files, width = StoreFiles(self._home.path), self.id_type.itemsize
         part = _hash_one_key(_PART_SALT, doc_id, copy) % self.index_parts
         _, slots = files.find(part, np.array([_hash_one_key(_FINGERPRINT_SALT, doc_id, copy)]))
         for shard, offset, length in slots[["shard", "offset", "length"]].tolist():
-            return np.frombuffer(files.read_shard(shard, offset * width, length * width), self.id_type)
+            payload = files.read_shard(shard, offset * width, length * width)
+            return np.frombuffer(payload, self.id_type)
         return None
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """For each row of ``keys`` that is stored: its key, ``ids``, and ``start`` in the corpus."""
+    def lookup(self, keys: DataFrame, packed: bool = False) -> DataFrame:
+        """For each row of ``keys`` that is stored: its key, ``ids``, and ``start`` in the corpus.
+
+        ``packed`` ids are a binary of little-endian 32-bit integers, which is far cheaper to move.
+        """
         ship_code_with_tasks()
         path, id_type = self._home.path, self.id_type
 
@@ -71,24 +75,26 @@ class TokenStore:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files = StoreFiles(path)
             for batch in batches:
-                yield from _read_documents(files, id_type, batch)
+                yield from _read_documents(files, id_type, batch, packed)
 
-        hashed = _with_hashes(keys, self.index_parts).select("doc_id", "copy", "part", "fingerprint")
+        hashed = _with_hashes(keys.select("doc_id", "copy"), self.index_parts)
         located = _in_order(hashed, "part", "fingerprint").mapInArrow(
             locate, f"{_KEY}, start long, offset long, shard int, length int"
         )
         in_file_order = _in_order(materialize(located), "shard", "offset")
-        return in_file_order.mapInArrow(fetch, f"{_KEY}, start long, ids array<int>")
+        ids = "binary" if packed else "array<int>"
+        return in_file_order.mapInArrow(fetch, f"{_KEY}, start long, ids {ids}")
 
 
 def write_token_store(
     docs: DataFrame, path: str, encoder: TokenEncoder, keys_per_part: int = 250_000
 ) -> TokenStore:
-    """Encode every whole ``text`` and store it under its ``doc_id``, in a folder that is still empty.
+    """Encode every whole ``text`` and store it under its ``doc_id``, in an empty folder.
 
-    A null or empty text is just the end id. Null ids come last. Rows that share an id are all stored,
-    in the order of their texts' hashes, as its copies 0, 1 and so on. No documents give an empty
-    store. There is one shard per shuffle partition, and the store opens only once all is written.
+    A null or empty text is just the end id. Null ids come last. Rows that share an id are all
+    stored, in the order of their texts' hashes, as its copies 0, 1 and so on. No documents give an
+    empty store. There is one shard per shuffle partition, and the store opens only once all is
+    written.
     """
     ship_code_with_tasks()
     spark = docs.sparkSession
@@ -112,12 +118,12 @@ def _write_shards(docs: DataFrame, path: str, encoder: TokenEncoder) -> DataFram
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        shard, encode, written = TaskContext.get().partitionId(), encoder.in_task(), 0
+        shard, written = TaskContext.get().partitionId(), 0
         with StoreFiles(path).new_shard(shard) as file:
             for batch in in_small_batches(chain([first], batches), "text"):
-                payloads = encode(batch["text"].to_pylist())
-                file.write(b"".join(payloads))
-                lengths = np.array([len(ids) // encoder.id_type.itemsize for ids in payloads])
+                payloads = [encoder.encode(text) for text in batch["text"].to_pylist()]
+                file.write(np.concatenate(payloads).tobytes())
+                lengths = np.array([len(ids) for ids in payloads])
                 offsets = written + np.cumsum(lengths) - lengths
                 written += lengths.sum()
                 columns = [batch["doc_id"], np.full(len(batch), shard), offsets, lengths]
@@ -139,8 +145,8 @@ def _number(written: DataFrame) -> DataFrame:
     shards = running_sum(sizes, ["shard"], {"end": F.col("size")})
     counted = running_sum(written, ["shard", "offset"], {"copy": F.lit(1)}, ["doc_id"])
     start = F.col("end") - F.col("size") + F.col("offset")
-    numbered = counted.join(shards, "shard").withColumns({"start": start, "copy": F.col("copy") - 1})
-    return materialize(numbered.drop("end", "size"))
+    numbers = {"start": start, "copy": F.col("copy") - 1}
+    return materialize(counted.join(shards, "shard").withColumns(numbers).drop("end", "size"))
 
 
 def _write_index(placed: DataFrame, path: str, parts: int) -> None:
@@ -157,7 +163,7 @@ def _write_index(placed: DataFrame, path: str, parts: int) -> None:
 
 
 def _read_documents(
-    files: StoreFiles, id_type: np.dtype, slots: pa.RecordBatch
+    files: StoreFiles, id_type: np.dtype, slots: pa.RecordBatch, packed: bool
 ) -> Iterator[pa.RecordBatch]:
     """Neighbours in a shard are fetched in one read, up to a bounded size."""
     shard, offset, length = (slots[name].to_numpy() for name in ("shard", "offset", "length"))
@@ -166,7 +172,10 @@ def _read_documents(
         ends = np.concatenate([[0], np.cumsum(length[rows])])
         first_byte, n_bytes = offset[rows.start] * id_type.itemsize, ends[-1] * id_type.itemsize
         ids = np.frombuffer(files.read_shard(shard[rows.start], first_byte, n_bytes), id_type)
-        lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))
+        if packed:
+            lists = pa.array([part.tobytes() for part in np.split(ids.astype("<u4"), ends[1:-1])])
+        else:
+            lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))
         yield slots[rows].select(["doc_id", "copy", "start"]).append_column("ids", lists)
 
 
@@ -185,7 +194,7 @@ def _with_hashes(keys: DataFrame, parts: int) -> DataFrame:
 
 
 def _hash_one_key(salt: int, doc_id: int | None, copy: int) -> int:
-    """Spark's ``xxhash64``: each value that is not null is hashed with the last hash as its seed."""
+    """Spark's ``xxhash64``: each non-null value is hashed with the last hash as its seed."""
     state = 42
     for value in (salt, copy, doc_id):
         if value is not None:
