@@ -41,7 +41,6 @@ SIGNALS = {
     "symbols": Signal("n_symbols", "n_words", 0.03),
     "capitals": Signal("n_capitals", "word_chars", 0.08),
     "dup_lines": Signal("n_dup_lines", "n_lines", 0.12),
-    "repeats": Signal("n_repeat_words", "n_words", 0.08),
 }
 
 
