@@ -1,54 +1,39 @@
-"""An exact Jaccard self-join on word shingles, by partitioning the universe of shingles.
+"""An exact Jaccard self-join on word shingles, and near-duplicate removal by it.
 
-Shingles are hashed into segments, more of them for larger texts. Two similar sets have few
-differences, so by the pigeonhole principle they agree in some segment, or differ in it by a single
-shingle. Each segment's subset is indexed with its one-deletion neighbours. A text rules out one
-difference by probing a segment for equal subsets, and a second by also probing for near ones, and
-it spends the probes that it needs on the cheapest lists. See Deng, Li, Wen and Feng, "An efficient
-partition based method for exact set similarity joins" (2015).
-
-Three things keep this affordable. Copies of a text are joined once. Most texts can spend all probes
-on lists that hold only themselves, and leave before any neighbours are made. And candidates are
-never listed pair by pair: texts that share lists form blocks of bounded size, a task verifies one
-pair of blocks, and it reports only enough links to connect what it found.
+Copies of a text are joined once. ``segment_index`` finds the index lists in which each text is sure
+to meet all of its partners, ``block_verification`` compares the texts that meet there, and links
+are closed into connected components.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import in_small_batches
+from tillhouse.llm import segment_index
+from tillhouse.llm.block_verification import BlockVerifier
 from tillhouse.llm.columns import DIGEST, digest, or_empty
-from tillhouse.llm.shingles import Similarity, cut_into_segments
-from tillhouse.operators.components import connected_components, lowest_reachable
+from tillhouse.llm.shingles import Similarity
+from tillhouse.operators.components import connected_components
 from tillhouse.runtime import freeing_shuffles, ship_code_with_tasks
 from tillhouse.sources.scratch import materialize
 
-_ENTRY = "size long, band int, is_whole boolean, segment int, signature long, is_empty boolean"
-_TEXTS_PER_BLOCK = 1024
-_SHINGLES_PER_PRODUCT = 2048
+BLOCK_SHINGLES = 2**17
 
 
 def similarity_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 2**17
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
-    A similarity equal to the threshold links. A null text, or one without words, links with nothing,
-    not even its copies. Repeated rows each get a row, rows that share an id but not a text are
-    judged separately, and a null id never names a component. No documents give no rows.
+    A similarity equal to the threshold links. A null text, or one without words, links with
+    nothing, not even its copies. Repeated rows each get a row, rows that share an id but not a text
+    are judged separately, and a null id never names a component. No documents give no rows.
     """
     groups = _group_rows(docs, similarity, block_shingles)
     return groups.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 2**17
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """One unchanged row of each group of linked documents: the one with the least ``doc_id``.
 
@@ -62,7 +47,7 @@ def drop_near_duplicates(
     return rows.join(kept, "key", "left_semi").select("row.*")
 
 
-def _text_digest() -> dict:
+def _text_digest() -> dict[str, Column]:
     return digest(or_empty("text"))
 
 
@@ -72,125 +57,27 @@ def _group_rows(docs: DataFrame, similarity: Similarity, block_shingles: int) ->
     bodies = rows.select(*DIGEST, or_empty("text").cast("binary").alias("text"))
     with freeing_shuffles(docs.sparkSession):
         members = materialize(rows.drop("text"))
-        texts = materialize(_open_bands(bodies, similarity))
+        texts = materialize(segment_index.open_bands(bodies, similarity))
         nodes = materialize(
             bodies.dropDuplicates(list(DIGEST))
             .join(texts.where(F.size("bands") > 0), list(DIGEST))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        entries = _index(nodes, similarity, block_shingles)
-        tiles = materialize(_tiles(entries, similarity)).join(nodes.select("node", "text"), "node")
-        links = tiles.groupBy("tile").applyInArrow(lambda t: _verify(t, similarity), "a long, b long")
-        components = connected_components(links).join(nodes.select("node", *DIGEST), "node")
+        components = connected_components(_links(nodes, similarity, block_shingles))
+        components = components.join(nodes.select("node", *DIGEST), "node")
         named = _name_components(members, texts, components)
     component_id = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return members.join(named, list(DIGEST)).withColumn("component_id", component_id)
 
 
-def _open_bands(bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct text, its ``size`` and the ``bands`` where probes of no cost are not enough."""
-    text = [*DIGEST, "size", "band"]
-    in_all_bands = bodies.withColumn("bands", F.lit(None).cast("array<int>"))
-    subsets = _entries(in_all_bands, similarity, with_deletions=False)
-    # One more list that is surely its own keeps every text and band in the count.
-    own = F.when(F.col("segment") == 0, F.xxhash64(*text))
-    probed = F.array(F.when(~F.col("is_empty"), F.col("signature")), own)
-    is_alone = F.min(DIGEST[0]) == F.max(DIGEST[0])
-    needed = similarity.differences_to_rule_out(F.col("size"), F.col("band"))
-    is_open = (F.col("size") > 0) & (F.col("free_probes") < needed)
-    return (
-        subsets.select(*text, F.explode(probed).alias("signature"))
-        .where(F.col("signature").isNotNull())
-        .groupBy("signature")
-        .agg(is_alone.alias("is_alone"), *[F.max(name).alias(name) for name in text])
-        .where("is_alone")
-        .groupBy(*text)
-        .agg((F.count("*") - 1).alias("free_probes"))
-        .groupBy(*DIGEST, "size")
-        .agg(F.collect_list(F.when(is_open, F.col("band"))).alias("bands"))
-    )
-
-
-def _index(nodes: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """All subsets, and the deletions that equal some subset, each with the ``block`` of its text."""
-    texts = nodes.select("node", "text", "bands")
-    # Unrelated texts have empty segments in common, so those say nothing about who belongs together.
-    leader = F.min(F.when(~F.col("is_empty"), F.col("node"))).alias("leader")
-    subsets = _entries(texts, similarity, with_deletions=False)
-    lists = materialize(subsets.groupBy("signature").agg(leader))
-    entries = _entries(texts, similarity, with_deletions=True).drop("size", "is_empty")
-    entries = materialize(entries.join(lists, "signature"))
-
-    led = entries.groupBy("node").agg(F.coalesce(F.min("leader"), "node").alias("leader"))
-    led = materialize(led.join(nodes.select("node", "size"), "node"))
-    load = F.greatest("size", F.lit(block_shingles / _TEXTS_PER_BLOCK))
-    splits = materialize(led.groupBy("leader").agg(F.ceil(F.sum(load) / block_shingles).alias("n")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "n")).alias("block")
-    blocks = led.join(splits, "leader").select("node", "size", block)
-    return materialize(entries.drop("leader").join(blocks, "node"))
-
-
-def _tiles(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each pair of blocks that a probe connects (a ``tile``), the nodes that are involved."""
-
-    def by_block(rows: DataFrame, side: str) -> DataFrame:
-        grouped = rows.groupBy("signature", "is_whole", F.col("block").alias(side))
-        return grouped.agg(F.collect_list("node").alias(f"{side}_nodes"))
-
-    probes = by_block(_allocate_probes(entries, similarity), "probing")
-    nodes = F.array_distinct(F.flatten(F.collect_set(F.array_union("probing_nodes", "found_nodes"))))
-    return (
-        probes.join(by_block(entries, "found"), ["signature", "is_whole"])
-        .groupBy(F.xxhash64(F.sort_array(F.array("probing", "found"))).alias("tile"))
-        .agg(nodes.alias("nodes"))
-        .where(F.size("nodes") > 1)
-        .select("tile", F.explode("nodes").alias("node"))
-    )
-
-
-def _allocate_probes(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The lists (``signature``, ``is_whole``) that each node must read to find all its partners.
-
-    A band offers two steps per segment, and a text skips as many of the dearest as it can afford. A
-    list costs the number of blocks in it, since that is how many tiles it brings about.
-    """
-    whole = F.col("is_whole")
-    costs = materialize(
-        entries.groupBy("signature", "is_whole", "block")
-        .count()
-        .groupBy("signature")
-        .agg(
-            F.count_if(whole).alias("subset_cost"),
-            F.count_if(~whole).alias("deletion_cost"),
-            (F.sum(F.when(whole, F.col("count"))) > 1).alias("is_shared"),
-        )
-        .where(F.col("is_shared") | (F.col("deletion_cost") > 0))
-    )
-    equal = F.when(whole & F.col("is_shared"), F.struct("signature", "is_whole"))
-    near_cost = F.when(whole, F.col("deletion_cost")).otherwise(F.col("subset_cost"))
-    near = F.when(near_cost > 0, F.struct("signature", (~whole).alias("is_whole")))
-    equal_cost = F.sum(F.when(equal.isNotNull(), F.col("subset_cost")))
-    # The second step needs the first, so it never ranks as the cheaper of the two.
-    steps = [(1, equal_cost, equal), (2, F.greatest(equal_cost, F.sum(near_cost)), near)]
-    described = [
-        F.struct(F.lit(step).alias("step"), cost.alias("cost"), F.collect_list(read).alias("lists"))
-        for step, cost, read in steps
-    ]
-    dearest_first = Window.partitionBy("node", "band").orderBy(
-        F.desc("cost"), "segment", F.desc("step")
-    )
-    spare = 2 * F.col("band") - similarity.differences_to_rule_out(F.col("size"), F.col("band"))
-    return (
-        entries.join(costs, "signature")
-        .repartition("node")
-        .groupBy("node", "size", "block", "band", "segment")
-        .agg(F.array(*described).alias("steps"))
-        .select("node", "size", "block", "band", "segment", F.inline("steps"))
-        .where(F.col("cost") > 0)
-        .withColumn("is_taken", F.row_number().over(dearest_first) > spare)
-        .where("is_taken")
-        .select("node", "block", F.inline("lists"))
-    )
+def _links(nodes: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Edges (``a``, ``b``) that connect exactly the nodes that all links would."""
+    verifier = BlockVerifier(nodes, similarity, block_shingles)
+    entries = materialize(segment_index.index_entries(nodes, similarity))
+    blocks, core_links = verifier.form_blocks(entries)
+    entries = materialize(entries.drop("leader").join(blocks, "node"))
+    probes = materialize(segment_index.allocate_probes(entries, similarity))
+    return verifier.verify_probes(probes, entries).union(core_links)
 
 
 def _name_components(members: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
@@ -206,56 +93,3 @@ def _name_components(members: DataFrame, texts: DataFrame, components: DataFrame
     named = linked.join(heads, "component").unionByName(alone)
     leads_group = (rank == F.col("head")).alias("leads_group")
     return named.select(*DIGEST, "size", F.col("head.doc_id").alias("component_id"), leads_group)
-
-
-def _entries(texts: DataFrame, similarity: Similarity, with_deletions: bool) -> DataFrame:
-    """The index entries of each ``text`` in its ``bands`` (null: all), with its other columns."""
-    carried = texts.drop("text", "bands").schema
-    schema = StructType([*carried, *StructType.fromDDL(_ENTRY)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def entries_of(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple]]:
-        for row, (text, bands) in enumerate(zip(batch["text"], batch["bands"])):
-            hashes = similarity.hashes(text.as_py())
-            for band in bands.as_py() or similarity.bands(len(hashes)):
-                segments, signatures = cut_into_segments(hashes, band)
-                is_empty = np.bincount(segments, minlength=band) == 0
-                yield (row, len(hashes), band, True), (np.arange(band), signatures, is_empty)
-                if with_deletions:
-                    deletions = signatures[segments] - hashes.view(np.int64)
-                    yield (row, len(hashes), band, False), (segments, deletions, is_empty[segments])
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_small_batches(batches, "text"):
-            constants, arrays = zip(*entries_of(batch))
-            row, *columns = np.repeat(np.array(constants).T, [len(a[0]) for a in arrays], axis=1)
-            columns += map(np.concatenate, zip(*arrays))
-            columns = [*batch.select(carried.names).take(row).columns, *columns]
-            yield pa.record_batch(columns, schema.names).cast(arrow_schema)
-
-    return texts.mapInArrow(expand, schema)
-
-
-def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare a tile's texts by their true shingles, and link each to the first that it reaches."""
-    number: dict[tuple[bytes, ...], int] = {}
-    sets = [
-        np.array([number.setdefault(s, len(number)) for s in similarity.shingles(text.as_py())])
-        for text in tile["text"]
-    ]
-    sizes = np.array([len(members) for members in sets])
-    row, column = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    is_shared = np.bincount(column) > 1
-    row, column = row[is_shared[column]], (np.cumsum(is_shared) - 1)[column[is_shared[column]]]
-
-    overlap = np.zeros((len(sets), len(sets)))
-    for first in range(0, is_shared.sum(), _SHINGLES_PER_PRODUCT):
-        inside = (column >= first) & (column < first + _SHINGLES_PER_PRODUCT)
-        holds = np.zeros((len(sets), column[inside].max() - first + 1), np.float32)
-        holds[row[inside], column[inside] - first] = 1
-        overlap += holds @ holds.T
-    linked = 100 * overlap >= similarity.percent * (sizes[:, None] + sizes - overlap)
-
-    nodes = tile["node"].to_numpy()
-    firsts = nodes[lowest_reachable(len(nodes), *np.nonzero(np.triu(linked, 1)))]
-    return pa.table({"a": firsts[firsts != nodes], "b": nodes[firsts != nodes]})
