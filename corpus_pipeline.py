@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every row's ``ids`` (none for a null text), and whether they decode back to its text."""
     vocabulary = bpe.Vocabulary.read(spark, queries.tokenizer_file("byte_bpe_50k.json"))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         "lang",
         "source",

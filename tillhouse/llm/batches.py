@@ -32,8 +32,15 @@ def runs(*keys: np.ndarray) -> Iterator[slice]:
     return (slice(start, end) for start, end in zip(bounds, bounds[1:]) if start < end)
 
 
+def in_small_parts(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts, about a megabyte at a time, for work that multiplies their size."""
+    return (texts[rows] for texts in columns for rows in _small_stretches(texts))
+
+
 def in_small_batches(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, about a megabyte of text at a time, for work that multiplies their size."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[text]).to_numpy())
-        yield from (batch[rows] for rows in runs(ends // _BATCH_BYTES))
+    """Like ``in_small_parts``, for whole rows."""
+    return (batch[rows] for batch in batches for rows in _small_stretches(batch[text]))
+
+
+def _small_stretches(texts: pa.Array) -> Iterator[slice]:
+    return runs(np.cumsum(pc.binary_length(texts).to_numpy()) // _BATCH_BYTES)

@@ -8,11 +8,12 @@ rare long word takes the same steps off a heap.
 
 import heapq
 import json
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -22,23 +23,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.batches import id_lists
+from tillhouse.llm.batches import id_lists, in_small_parts
 from tillhouse.llm.columns import or_empty
+from tillhouse.llm.word_cache import WordCache, once_per_worker
 from tillhouse.runtime import ship_code_with_tasks
 from tillhouse.sources.files import Location
 
-Ranks = dict[tuple[bytes, bytes], int]
+Ranks = dict[bytes, int]
 
 # How a byte-level tokenizer splits text into the words that merges stay within.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHORT_WORD_BYTES = 128
-_CACHED_WORDS = 300_000
+# Such a space always begins a word, and is much faster to find than all the words are.
+_SURE_BREAK = re.compile(r" (?=\S)")
 _NO_MERGE = 2**30 - 1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token ids by their bytes, merge ranks by their two parts, and the special tokens' ids."""
+    """Tokens' ids and merge ranks by their bytes, and the special tokens' ids.
+
+    In a trained vocabulary a token only ever arises from one pair, so its bytes name that merge.
+    """
 
     ids: dict[bytes, int]
     ranks: Ranks
@@ -57,10 +63,10 @@ class Vocabulary:
         def raw(token: str) -> bytes:
             return token.translate(to_byte).encode("latin-1")
 
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merged = ("".join(pair).replace(" ", "") for pair in model["merges"])
         return cls(
             {raw(token): number for token, number in model["vocab"].items()},
-            {(raw(left), raw(right)): rank for rank, (left, right) in enumerate(pairs)},
+            {raw(token): rank for rank, token in enumerate(merged)},
             {token["content"]: token["id"] for token in spec["added_tokens"]},
         )
 
@@ -72,12 +78,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     leftmost merges first. Every row stays, repeated ones too, and no documents give no rows.
     """
     ship_code_with_tasks()
+    encoder = once_per_worker(docs.sparkSession, partial(_encoder, vocabulary))
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = _text_encoder(vocabulary)
-        for texts in batches:
-            yield id_lists(encode_text(text.as_py()) for text in texts)
+        yield from map(encoder(), in_small_parts(batches))
 
     # Marked so that Spark never copies the call into each expression that uses the ids.
     return docs.withColumn("ids", encoded.asNondeterministic()(or_empty("text")))
@@ -89,41 +94,42 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids are skipped, broken UTF-8 becomes U+FFFD, and a null list gives null.
     """
     ship_code_with_tasks()
-    spellings = {**vocabulary.ids, **{s.encode(): n for s, n in vocabulary.special.items()}}
-    unknown = max(spellings.values()) + 1
-    by_id = [b""] * (unknown + 1)
-    for spelling, number in spellings.items():
-        by_id[number] = spelling
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(by_id, pa.binary())
+        yield from map(_decoder(vocabulary), batches)
+
+    return rows.withColumn("decoded", decoded(F.col("ids").cast("array<int>")))
 
-        def text_of(ids: pa.Array) -> str:
-            known = pc.fill_null(ids, unknown).to_numpy().view("uint32").clip(max=unknown)
-            parts = pa.ListArray.from_arrays([0, len(known)], table.take(known))
-            return pc.binary_join(parts, b"")[0].as_py().decode(errors="replace")
 
-        for lists in batches:
-            yield pa.array([text_of(ids.values) if ids.is_valid else None for ids in lists], "utf8")
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, without sending the ids to Python a second time."""
+    ship_code_with_tasks()
+    encoder = once_per_worker(docs.sparkSession, partial(_encoder, vocabulary))
 
-    return rows.withColumn("decoded", decoded(F.col("ids").cast("array<int>")))
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts_of = _decoder(vocabulary)
+        for ids in map(encoder(), in_small_parts(batches)):
+            yield pa.StructArray.from_arrays([ids, texts_of(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("ids", there_and_back(or_empty("text")))
+    return both.withColumns({name: F.col("ids")[name] for name in ("ids", "decoded")})
 
 
 def merge_short_word(word: bytes, ranks: Ranks) -> list[bytes]:
     """The parts of a word once no merge is left."""
-    rank_of = ranks.get
-    bounds = list(range(len(word) + 1))
-    adjacent = [rank_of((word[i - 1 : i], word[i : i + 1]), _NO_MERGE) for i in bounds[1:]]
+    rank_of, size = ranks.get, len(word)
+    bounds = list(range(size + 1))
+    adjacent = [rank_of(word[at : at + 2], _NO_MERGE) for at in range(size - 1)] + [_NO_MERGE]
     while (lowest := min(adjacent)) != _NO_MERGE:
         at = adjacent.index(lowest)
         del bounds[at + 1], adjacent[at]
-        start, end = bounds[at], bounds[at + 1]
-        part = word[start:end]
-        if start:
-            adjacent[at - 1] = rank_of((word[bounds[at - 1] : start], part), _NO_MERGE)
-        if end < len(word):
-            adjacent[at] = rank_of((part, word[end : bounds[at + 2]]), _NO_MERGE)
+        end = bounds[at + 1]
+        if at:
+            adjacent[at - 1] = rank_of(word[bounds[at - 1] : end], _NO_MERGE)
+        if end < size:
+            adjacent[at] = rank_of(word[bounds[at] : bounds[at + 2]], _NO_MERGE)
     return [word[start:end] for start, end in pairwise(bounds)]
 
 
@@ -135,9 +141,7 @@ def merge_long_word(word: bytes, ranks: Ranks) -> list[bytes]:
 
     def rank_at(start: int) -> int | None:
         middle = end_of[start]
-        if start < middle < size:
-            return ranks.get((word[start:middle], word[middle : end_of[middle]]))
-        return None
+        return ranks.get(word[start : end_of[middle]]) if start < middle < size else None
 
     def offer(start: int) -> None:
         if start >= 0 and (rank := rank_at(start)) is not None:
@@ -156,36 +160,62 @@ def merge_long_word(word: bytes, ranks: Ranks) -> list[bytes]:
     return [word[start:end] for start, end in enumerate(end_of) if start < end]
 
 
-def _text_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
-    """A function from a text to its packed 32-bit ids, which remembers recent words."""
-    ids, ranks = vocabulary.ids, vocabulary.ranks
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to their ids, which remembers the words that it has met."""
+    id_of, ranks = vocabulary.ids.__getitem__, vocabulary.ranks
     longest_first = sorted(vocabulary.special, key=len, reverse=True)
-    special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+    special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
     find_words = regex.compile(SPLIT_PATTERN).findall
 
-    @lru_cache(_CACHED_WORDS)
-    def encode_word(word: str) -> bytes:
-        raw = word.encode()
-        merge = merge_short_word if len(raw) <= SHORT_WORD_BYTES else merge_long_word
-        return array("i", [ids[part] for part in merge(raw, ranks)]).tobytes()
-
     def words_in(text: str) -> list[str]:
-        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+        if text.isprintable() or "Cn" not in map(unicodedata.category, set(text)):
             return find_words(text)
         # Regex engines disagree on whether the newest characters are letters: ask the format's own.
         spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
         return [text[start:end] for _, (start, end) in spans]
 
+    def encode_word(word: str) -> bytes:
+        raw = word.encode()
+        merge = merge_short_word if len(raw) <= SHORT_WORD_BYTES else merge_long_word
+        return array("i", [*map(id_of, merge(raw, ranks))]).tobytes()
+
+    def encode_after_space(stretch: str) -> bytes:
+        if stretch.isalpha():
+            return encode_word(f" {stretch}")
+        first, *others = words_in(f" {stretch}")
+        opening = after_space(first[1:]) if others else encode_word(first)
+        return opening + b"".join(map(word_ids, others))
+
+    after_space = WordCache(encode_after_space).__getitem__
+    word_ids = WordCache(encode_word, capacity=100_000).__getitem__
+
     def encode_text(text: str) -> bytes:
         packed = []
-        for place, stretch in enumerate(special.split(text)):
+        for place, between in enumerate(special.split(text)):
             if place % 2:
-                packed.append(array("i", [vocabulary.special[stretch]]).tobytes())
+                packed.append(array("i", [vocabulary.special[between]]).tobytes())
             else:
-                packed.extend(map(encode_word, words_in(stretch)))
+                opening, *stretches = _SURE_BREAK.split(between)
+                packed += map(word_ids, words_in(opening))
+                packed += map(after_space, stretches)
         return b"".join(packed)
 
-    return encode_text
+    return lambda texts: id_lists(map(encode_text, texts.to_pylist()))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    spellings = {number: token for token, number in vocabulary.ids.items()}
+    spellings |= {number: token.encode() for token, number in vocabulary.special.items()}
+    unknown = max(spellings) + 1
+    table = pa.array([spellings.get(number, b"") for number in range(unknown + 1)], pa.binary())
+
+    def texts_of(lists: pa.ListArray) -> pa.Array:
+        known = pc.fill_null(lists.values, unknown).to_numpy().view("uint32").clip(max=unknown)
+        parts = pa.ListArray.from_arrays(lists.offsets, table.take(known), mask=lists.is_null())
+        joined = pc.binary_join(parts, b"").to_pylist()
+        return pa.array([raw and raw.decode(errors="replace") for raw in joined], pa.string())
+
+    return texts_of
 
 
 def _byte_alphabet() -> dict[int, int]:

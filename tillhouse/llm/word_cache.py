@@ -13,7 +13,7 @@ _LONGEST_KEPT = 48
 class WordCache(dict):
     """Packed ids by word, for at most ``capacity`` short words. A new word is encoded and kept."""
 
-    def __init__(self, encode: Callable[..., bytes], capacity: int = 1_000_000):
+    def __init__(self, encode: Callable[..., bytes], capacity: int = 600_000):
         self._encode, self._capacity = encode, capacity
 
     def __missing__(self, word: str | bytes) -> bytes:
