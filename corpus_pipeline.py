@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import bpe, jaccard, mixing, queries, secret_scan, toxicity
 from tillhouse.llm.starter_findings import starter_findings
 from tillhouse.runtime import freeing_shuffles
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each whole document as often as the mix takes it: up to twice, and never if it has no words."""
+    """Each whole document as often as the mix takes it: up to twice, and never without words."""
     return mixing.mixed_documents(docs, queries.training_mix(docs))
 
 
@@ -62,7 +62,10 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result for the next."""
     docs = queries.read_table(spark, folder, "documents")
-    with freeing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, folder))
+    for name, stage in STAGES:
+        path = (scratch_folder(spark, name) / "docs").path
+        with scratch_scope(spark), freeing_shuffles(spark):
+            result = stage(spark, docs, folder)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
