@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and a stage that decodes JSON can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch for Python is held several times over outside the heap, and texts fill it fast.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024),
     # Also the smallest split. Sale lines take about six bytes each, so 4 MB would be a lot of work.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Otherwise a small cached batch lands as one tiny file per shuffle partition.
