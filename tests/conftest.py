@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -90,3 +91,23 @@ def stop_before(monkeypatch):
     monkeypatch.setattr(Location, "move_to", interrupted)
     yield pending.append
     assert not pending, "the job never got that far"
+
+
+@pytest.fixture
+def losses(spark):
+    """Keep making Spark forget all shuffle output and cached blocks. Yields how often it did."""
+    context, done, count = spark.sparkContext, threading.Event(), []
+    environment = context._jsc.sc().env()
+
+    def lose_everything():
+        while len(count) < 20 and not done.wait(0.3):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached_id in context._jsc.getPersistentRDDs().keySet().toArray():
+                environment.blockManager().master().removeRdd(cached_id, False)
+            count.append(1)
+
+    thread = threading.Thread(target=lose_everything)
+    thread.start()
+    yield count
+    done.set()
+    thread.join()

@@ -1,6 +1,6 @@
 """Export to and import from a relational database.
 
-Derby has neither arrays nor zoned timestamps, and its driver shifts plain ones by the JVM's time
+Derby has neither arrays nor zoned timestamps, and plain ones pass through the JVM's time
 zone. There, lists are stored as JSON text and times as microseconds since 1970.
 """
 
