@@ -124,3 +124,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert encoded.where("NOT round_trips").isEmpty()
     ids = encoded.where("doc_id = 4").first().ids
     assert library("byte_bpe_50k.json").decode(ids) == f'{text("leak", 60)} token = "{MASK}"'
+
+
+@pytest.mark.parametrize("query", [queries.jaccard_join, queries.source_mix, queries.token_files])
+def test_results_survive_lost_executors(spark, snapshot_folder, as_on_a_cluster, request, query):
+    undisturbed = rows_of(query(spark, snapshot_folder("sf0.001")))
+    losses = request.getfixturevalue("losses")
+    assert rows_of(query(spark, snapshot_folder("sf0.001"))) == undisturbed
+    assert losses
