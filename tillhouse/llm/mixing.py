@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import WORD, count_of
 from tillhouse.llm.frames import lookup
 from tillhouse.operators.ordered import running_sum
+from tillhouse.runtime import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 _IDENTITY = ("doc_id", "source", "text_hash")
@@ -144,7 +145,7 @@ def _shard_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
     claims = (
         sources.where(F.col("votes") > 0)
         .withColumn("run", F.explode(runs))
-        .repartition("source", "run")
+        .repartition(shuffle_partitions(sources.sparkSession), "source", "run")
         .select("source", "votes", F.explode(turns).alias("turn"))
         .select("source", "turn", (F.col("votes") / (2 * F.col("turn") + 1)).alias("quotient"))
     )
