@@ -87,7 +87,7 @@ class Table:
         With ``displacing``, values of the first key that cover ``rows``, all their old rows go.
         """
         base = self.version()
-        added = [self._write(self._in_key_order(rows))]
+        added = [self._write(rows.sortWithinPartitions(*self.keys))]
         own_keys = self._scan(added, rows.schema).select(self.keys)
         keys = own_keys if displacing is None else displacing
         files = sorted(unquote(uri) for uri in self.read(base).inputFiles())
