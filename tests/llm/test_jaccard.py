@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -6,11 +7,13 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, edited, least_reachable, prose, text, words_in
 from tests.support import rows_of
 from tillhouse.llm.block_verification import BlockVerifier
-from tillhouse.llm.jaccard import drop_near_duplicates, similarity_groups
+from tillhouse.llm.jaccard import drop_near_duplicates, link_counts, similarity_groups
 from tillhouse.llm.shingles import Similarity
 
 
 def brute_force(texts, similarity):
+    """Per text: its number, size, least reachable text and number of links."""
+
     def shingles(body):
         words = [word.encode().lower() for word in words_in(body)]
         starts = range(max(len(words) - similarity.words + 1, 1) if words else 0)
@@ -23,7 +26,8 @@ def brute_force(texts, similarity):
         if (both := len(a & b)) and 100 * both >= similarity.percent * (len(a) + len(b) - both)
     ]
     least = least_reachable(range(len(texts)), links)
-    return [(n, len(members), least[n]) for n, members in enumerate(sets)]
+    n_links = Counter(end for link in links for end in link)
+    return [(n, len(members), least[n], n_links[n]) for n, members in enumerate(sets)]
 
 
 def texts_around_the_threshold():
@@ -49,7 +53,21 @@ def texts_around_the_threshold():
 def test_groups_equal_brute_force(spark, as_on_a_cluster, similarity, block_shingles):
     texts = texts_around_the_threshold()
     groups = similarity_groups(documents(spark, enumerate(texts)), similarity, block_shingles)
-    assert rows_of(groups) == brute_force(texts, similarity)
+    assert rows_of(groups) == [row[:3] for row in brute_force(texts, similarity)]
+
+
+def test_link_counts_equal_brute_force_across_blocks_and_copies(spark, as_on_a_cluster):
+    texts = texts_around_the_threshold()
+    texts += texts[::7]
+    counted = link_counts(documents(spark, enumerate(texts)), block_shingles=2000)
+    assert rows_of(counted) == brute_force(texts, Similarity())
+
+
+def test_repeated_rows_and_null_ids_count_as_links(spark):
+    docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "A  b"), (2, None), (2, None)])
+    expected = [(1, 1, 1, 2), (1, 1, 1, 2), (2, 0, 2, 0), (2, 0, 2, 0), (None, 1, 1, 2)]
+    assert rows_of(link_counts(docs)) == expected
+    assert rows_of(link_counts(documents(spark, []))) == []
 
 
 def test_a_pair_exactly_on_the_threshold_links_at_every_size(spark):
@@ -64,13 +82,13 @@ def test_a_pair_exactly_on_the_threshold_links_at_every_size(spark):
 
 
 def test_the_work_on_a_family_of_near_copies_grows_in_proportion_to_it(spark, monkeypatch):
-    shipped, verify = [], BlockVerifier._verify
+    shipped, verify = [], BlockVerifier.verify
 
     def counting(verifier, tiles):
         shipped.append(tiles.count())
         return verify(verifier, tiles)
 
-    monkeypatch.setattr(BlockVerifier, "_verify", counting)
+    monkeypatch.setattr(BlockVerifier, "verify", counting)
     family = documents(spark, [(n, edited(prose("family", 150), 1, n)) for n in range(3000)])
     groups = similarity_groups(family, block_shingles=4500)
     assert rows_of(groups, "component_id") == [(0,)] * 3000

@@ -6,9 +6,10 @@ to connect what it found.
 
 A family of near copies that fills many blocks would still need a tile for each pair of them. So
 each of its blocks is first compared with the family's first block. The texts that this connects
-form a *core*, and no two texts of one core are compared again.
+form a *core*, and no two texts of one core are compared again. Counting links does without cores.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,15 +39,12 @@ class BlockVerifier:
 
     def form_blocks(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each node's ``size``, ``core`` and ``block``, and the links that hold cores together."""
-        families = entries.groupBy("node").agg(F.coalesce(F.min("leader"), "node").alias("family"))
-        load = F.greatest("size", F.lit(self.block_shingles / _TEXTS_PER_BLOCK)).alias("load")
-        members = materialize(families.join(self.nodes.select("node", "size", load), "node"))
-
+        members = self._families(entries)
         split = self._deal(members, "family").where(F.col("parts") > 1)
         later_parts = F.sequence(F.lit(1), F.col("parts") - 1)
         met = F.when(F.col("part") == 0, later_parts).otherwise(F.array("part"))
         tiles = split.withColumn("part", F.explode(met))
-        links = materialize(self._verify(tiles.withColumn("tile", F.xxhash64("family", "part"))))
+        links = materialize(self.verify(tiles.withColumn("tile", F.xxhash64("family", "part"))))
 
         linked = connected_components(links).join(members, "node")
         is_large = F.sum("load") > self.block_shingles
@@ -57,30 +55,25 @@ class BlockVerifier:
         blocks = self._deal(grouped, "group").withColumn("block", F.xxhash64("group", "part"))
         return blocks.select("node", "size", "core", "block").fillna({"core": _NO_CORE}), links
 
-    def verify_probes(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
-        """Links that connect every probing node with its partners among ``entries``."""
-
-        def by_block(rows: DataFrame, side: str) -> DataFrame:
-            grouped = rows.groupBy(*LIST, "core", "block").agg(F.collect_list("node"))
-            return grouped.toDF(*LIST, f"{side}_core", f"{side}_block", f"{side}_nodes")
-
-        # Partners find each other from both sides, so a node without probes has none.
-        hopeful = entries.join(probes, ["node", "band"], "left_semi")
-        probed = hopeful.join(skew_safe(probes.select(LIST).distinct()), LIST, "left_semi")
-        found = materialize(by_block(probed, "found"))
-        core = F.col("found_core")
-        involved = F.flatten(F.collect_set(F.array_union("probing_nodes", "found_nodes")))
-        tiles = (
-            by_block(probes, "probing")
-            .join(found.select(*LIST, core).distinct(), LIST)
-            .where((core == _NO_CORE) | (core != F.col("probing_core")))
-            .join(found, [*LIST, "found_core"])
-            .groupBy(F.sort_array(F.array("probing_block", "found_block")).alias("blocks"))
-            .agg(F.array_distinct(involved).alias("nodes"))
-            .where(F.size("nodes") > 1)
-            .select(F.xxhash64("blocks").alias("tile"), F.explode("nodes").alias("node"))
-        )
-        return self._verify(materialize(tiles))
+    def blocks_without_cores(self, entries: DataFrame) -> DataFrame:
+        """Like ``form_blocks``, but such that every link shows up in the tile of its two blocks."""
+        dealt = self._deal(self._families(entries), "family")
+        block = F.xxhash64("family", "part").alias("block")
+        return dealt.select("node", "size", F.lit(_NO_CORE).alias("core"), block)
+
+    def verify(self, tiles: DataFrame) -> DataFrame:
+        """Edges (``a``, ``b``) that connect whatever is linked among each ``tile``'s nodes."""
+        return self._per_tile(tiles.select("tile", "node"), _spanning_links, "a long, b long")
+
+    def count(self, tiles: DataFrame) -> DataFrame:
+        """Like ``verify``, with the ``copies`` of ``b``'s partners there summed as ``n_links``."""
+        members = tiles.select("tile", "node", "block", "copies")
+        return self._per_tile(members, _counted_links, "a long, b long, n_links long")
+
+    def _families(self, entries: DataFrame) -> DataFrame:
+        families = entries.groupBy("node").agg(F.coalesce(F.min("leader"), "node").alias("family"))
+        load = F.greatest("size", F.lit(self.block_shingles / _TEXTS_PER_BLOCK)).alias("load")
+        return materialize(families.join(self.nodes.select("node", "size", load), "node"))
 
     def _deal(self, members: DataFrame, group: str) -> DataFrame:
         """Add the number of ``parts`` that each group needs, and each node's ``part``."""
@@ -88,19 +81,64 @@ class BlockVerifier:
         counted = members.join(materialize(members.groupBy(group).agg(parts)), group)
         return counted.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
 
-    def _verify(self, tiles: DataFrame) -> DataFrame:
+    def _per_tile(
+        self, tiles: DataFrame, report: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
         similarity = self.similarity
         return (
-            tiles.select("tile", "node")
-            .join(self.nodes.select("node", "text"), "node")
+            tiles.join(self.nodes.select("node", "text"), "node")
             .repartition(shuffle_partitions(tiles.sparkSession), "tile")
             .groupBy("tile")
-            .applyInArrow(lambda tile: _spanning_links(tile, similarity), "a long, b long")
+            .applyInArrow(lambda tile: report(tile, _link_matrix(tile, similarity)), schema)
         )
 
 
-def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare a tile's texts, and link each to the first one that it reaches."""
+def probed_tiles(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each ``tile``'s nodes, such that every probing ``node`` meets its partners in ``entries``."""
+
+    def by_block(rows: DataFrame, side: str) -> DataFrame:
+        grouped = rows.groupBy(*LIST, "core", "block").agg(F.collect_list("node"))
+        return grouped.toDF(*LIST, f"{side}_core", f"{side}_block", f"{side}_nodes")
+
+    # Partners find each other from both sides, so a node without probes has none.
+    hopeful = entries.join(probes, ["node", "band"], "left_semi")
+    probed = hopeful.join(skew_safe(probes.select(LIST).distinct()), LIST, "left_semi")
+    found = materialize(by_block(probed, "found"))
+    core = F.col("found_core")
+    involved = F.flatten(F.collect_set(F.array_union("probing_nodes", "found_nodes")))
+    return materialize(
+        by_block(probes, "probing")
+        .join(found.select(*LIST, core).distinct(), LIST)
+        .where((core == _NO_CORE) | (core != F.col("probing_core")))
+        .join(found, [*LIST, "found_core"])
+        .groupBy(F.sort_array(F.array("probing_block", "found_block")).alias("blocks"))
+        .agg(F.array_distinct(involved).alias("nodes"))
+        .where(F.size("nodes") > 1)
+        .select(F.xxhash64("blocks").alias("tile"), F.explode("nodes").alias("node"))
+    )
+
+
+def _spanning_links(tile: pa.Table, linked: np.ndarray) -> pa.Table:
+    nodes = tile["node"].to_numpy()
+    firsts = _first_reached(nodes, linked)
+    return pa.table({"a": firsts[firsts != nodes], "b": nodes[firsts != nodes]})
+
+
+def _counted_links(tile: pa.Table, linked: np.ndarray) -> pa.Table:
+    nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
+    # The links inside a block belong to that block's tile with itself.
+    sides = nodes if (blocks == blocks[0]).all() else blocks
+    linked = linked & (sides[:, None] != sides)
+    found = pa.table({"a": _first_reached(nodes, linked), "b": nodes, "n_links": linked @ copies})
+    return found.filter(linked.any(axis=1))
+
+
+def _first_reached(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    return nodes[lowest_reachable(len(nodes), *np.nonzero(np.triu(linked, 1)))]
+
+
+def _link_matrix(tile: pa.Table, similarity: Similarity) -> np.ndarray:
+    """Whether each of a tile's texts links with each, by their true shingles."""
     number: dict[tuple[bytes, ...], int] = {}
     sets = [
         np.array([number.setdefault(s, len(number)) for s in similarity.shingles(text.as_py())])
@@ -117,8 +155,4 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
         holds = np.zeros((len(sets), column[inside].max() - first + 1), np.float32)
         holds[row[inside], column[inside] - first] = 1
         overlap += holds @ holds.T
-    linked = 100 * overlap >= similarity.percent * (sizes[:, None] + sizes - overlap)
-
-    nodes = tile["node"].to_numpy()
-    firsts = nodes[lowest_reachable(len(nodes), *np.nonzero(np.triu(linked, 1)))]
-    return pa.table({"a": firsts[firsts != nodes], "b": nodes[firsts != nodes]})
+    return 100 * overlap >= similarity.percent * (sizes[:, None] + sizes - overlap)

@@ -5,11 +5,13 @@ to meet all of its partners, ``block_verification`` compares the texts that meet
 are closed into connected components.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import segment_index
-from tillhouse.llm.block_verification import BlockVerifier
+from tillhouse.llm.block_verification import BlockVerifier, probed_tiles
 from tillhouse.llm.columns import DIGEST, digest, or_empty
 from tillhouse.llm.shingles import Similarity
 from tillhouse.operators.components import connected_components
@@ -19,6 +21,14 @@ from tillhouse.sources.scratch import materialize
 BLOCK_SHINGLES = 2**17
 
 
+class _Corpus(NamedTuple):
+    """All rows' ids, the distinct texts' sizes, and the texts that may have partners."""
+
+    members: DataFrame
+    texts: DataFrame
+    nodes: DataFrame
+
+
 def similarity_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -32,6 +42,29 @@ def similarity_groups(
     return groups.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
+def link_counts(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """``similarity_groups``, and ``n_links``: how many other rows each row links with directly.
+
+    Copies and repeated rows count, except those of a text without words. No pair is listed, but
+    each must be looked at, so a family of near copies costs the square of its size, in tiles.
+    """
+    with freeing_shuffles(docs.sparkSession):
+        corpus = _fold_copies(docs, similarity)
+        copies = materialize(corpus.members.groupBy(*DIGEST).agg(F.count("*").alias("copies")))
+        weights = corpus.nodes.select("node", *DIGEST).join(copies, list(DIGEST))
+        links = materialize(_counted_links(corpus.nodes, weights, similarity, block_shingles))
+        with_others = links.join(weights, links["b"] == weights["node"]).select(*DIGEST, "n_links")
+        with_copies = copies.select(*DIGEST, F.col("copies") - 1)
+        by_text = with_others.union(with_copies).groupBy(*DIGEST)
+        totals = materialize(by_text.agg(F.sum("n_links").alias("total")))
+        groups = materialize(_name_rows(corpus, links.select("a", "b").distinct()))
+    counted = groups.join(totals, list(DIGEST))
+    n_links = F.when(F.col("size") > 0, F.col("total")).otherwise(0).alias("n_links")
+    return counted.select("doc_id", F.col("size").alias("n_shingles"), "component_id", n_links)
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -52,22 +85,23 @@ def _text_digest() -> dict[str, Column]:
 
 
 def _group_rows(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    with freeing_shuffles(docs.sparkSession):
+        corpus = _fold_copies(docs, similarity)
+        return _name_rows(corpus, _links(corpus.nodes, similarity, block_shingles))
+
+
+def _fold_copies(docs: DataFrame, similarity: Similarity) -> _Corpus:
     ship_code_with_tasks()
     rows = docs.select("doc_id", "text").withColumns(_text_digest())
     bodies = rows.select(*DIGEST, or_empty("text").cast("binary").alias("text"))
-    with freeing_shuffles(docs.sparkSession):
-        members = materialize(rows.drop("text"))
-        texts = materialize(segment_index.open_bands(bodies, similarity))
-        nodes = materialize(
-            bodies.dropDuplicates(list(DIGEST))
-            .join(texts.where(F.size("bands") > 0), list(DIGEST))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        components = connected_components(_links(nodes, similarity, block_shingles))
-        components = components.join(nodes.select("node", *DIGEST), "node")
-        named = _name_components(members, texts, components)
-    component_id = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return members.join(named, list(DIGEST)).withColumn("component_id", component_id)
+    members = materialize(rows.drop("text"))
+    texts = materialize(segment_index.open_bands(bodies, similarity))
+    nodes = materialize(
+        bodies.dropDuplicates(list(DIGEST))
+        .join(texts.where(F.size("bands") > 0), list(DIGEST))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return _Corpus(members, texts, nodes)
 
 
 def _links(nodes: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -75,9 +109,30 @@ def _links(nodes: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     verifier = BlockVerifier(nodes, similarity, block_shingles)
     entries = materialize(segment_index.index_entries(nodes, similarity))
     blocks, core_links = verifier.form_blocks(entries)
+    return verifier.verify(_candidates(entries, blocks, similarity)).union(core_links)
+
+
+def _counted_links(
+    nodes: DataFrame, weights: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """Like ``_links``, with ``n_links`` that add up to the rows that link with node ``b``."""
+    verifier = BlockVerifier(nodes, similarity, block_shingles)
+    entries = materialize(segment_index.index_entries(nodes, similarity))
+    blocks = verifier.blocks_without_cores(entries)
+    tiles = _candidates(entries, blocks, similarity)
+    return verifier.count(tiles.join(blocks, "node").join(weights, "node"))
+
+
+def _candidates(entries: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
     entries = materialize(entries.drop("leader").join(blocks, "node"))
-    probes = materialize(segment_index.allocate_probes(entries, similarity))
-    return verifier.verify_probes(probes, entries).union(core_links)
+    return probed_tiles(materialize(segment_index.allocate_probes(entries, similarity)), entries)
+
+
+def _name_rows(corpus: _Corpus, links: DataFrame) -> DataFrame:
+    components = connected_components(links).join(corpus.nodes.select("node", *DIGEST), "node")
+    named = _name_components(corpus.members, corpus.texts, components)
+    component_id = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return corpus.members.join(named, list(DIGEST)).withColumn("component_id", component_id)
 
 
 def _name_components(members: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
