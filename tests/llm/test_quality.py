@@ -49,6 +49,7 @@ def test_thresholds_follow_the_source_and_a_small_source_borrows_its_language(sp
         402: (text(1, 80).upper(), "en", "news"),
         403: (" ".join(word * 4 for word in prose(1, 80)), None, None),
         404: (None, "en", "news"),
+        405: ("".join(f"{word} " * 7 for word in prose(1, 40)), "en", "news"),
     }
     rows += [(n, *row) for n, row in strays.items()] + [(500, marked_up(1), "rare", "news")] * 2
 
@@ -61,6 +62,7 @@ def test_thresholds_follow_the_source_and_a_small_source_borrows_its_language(sp
         (402, ["capitals"]),
         (403, ["word_length"]),
         (404, ["word_length"]),
+        (405, ["echoes"]),
     ]
     assert rows_of(judged.where("doc_id = 7"), "text") == [(text(7, 80),)]
 

@@ -41,6 +41,7 @@ SIGNALS = {
     "symbols": Signal("n_symbols", "n_words", 0.03),
     "capitals": Signal("n_capitals", "word_chars", 0.08),
     "dup_lines": Signal("n_dup_lines", "n_lines", 0.12),
+    "echoes": Signal("n_echoes", "n_words", 0.1),
 }
 
 
@@ -48,8 +49,9 @@ def measure(docs: DataFrame) -> DataFrame:
     """Add counts over each whole ``text``, all 0 if it is null or empty, and ``base_failed``.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
-    words inside any eight-word window that occurs twice or more. The base rules reject texts that
-    are too short or too repetitive for their ratios to mean anything.
+    words inside any eight-word window that occurs twice or more. ``n_echoes`` counts the words that
+    equal the one before. The base rules reject texts that are too short or too repetitive for their
+    ratios to mean anything.
     """
     lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD))
     nested = docs.withColumns(
@@ -60,6 +62,7 @@ def measure(docs: DataFrame) -> DataFrame:
             "n_words": F.col("n_words")["all"].cast("long"),
             "word_chars": F.col("n_words")["chars"].cast("long"),
             "n_repeat_words": F.col("n_words")["repeated"].cast("long"),
+            "n_echoes": F.col("n_words")["echoes"].cast("long"),
             "n_lines": F.col("n_lines")["all"].cast("long"),
             "n_dup_lines": F.col("n_lines")["repeated"].cast("long"),
             "n_symbols": count_of("text", "[#*$%&|<>]"),
@@ -136,10 +139,12 @@ def _word_counts(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
     windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
     repeated = F.when(F.size(words) > REPEAT_WINDOW, let(windows, _words_in_repeats)).otherwise(0)
+    echoes = F.filter(words, lambda word, at: word == F.get(words, at - 1))
     return F.struct(
         F.size(words).alias("all"),
         F.length(F.concat_ws("", words)).alias("chars"),
         repeated.alias("repeated"),
+        F.size(echoes).alias("echoes"),
     )
 
 
