@@ -85,11 +85,11 @@ def write_history(folder, schema, parts):
     return damage
 
 
-def run_sql(folder, statement):
+def run_sql(folder, statement, tables=tuple(SCHEMAS)):
     """The result of DuckDB SQL over a snapshot, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 
