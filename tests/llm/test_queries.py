@@ -5,7 +5,6 @@ import re
 import zlib
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose, text, write_corpus
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_table, plan_of, rows_of, run_sql
 from tillhouse.llm import queries, queries_sql
 from tillhouse.llm.secret_scan import MASK
 from tillhouse.sources.scratch import materialize
@@ -85,11 +84,9 @@ def test_digests_are_those_of_the_library_ids(spark, tmp_path):
 
 def test_jaccard_groups_equal_their_sql(spark, snapshot_folder):
     folder = snapshot_folder("sf0.01")
-    with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-        expected = sorted(database.sql(queries_sql.JACCARD_JOIN).fetchall())
-    assert any(doc_id != component_id for doc_id, _, component_id in expected)
-    assert rows_of(queries.jaccard_join(spark, folder)) == expected
+    expected = run_sql(folder, queries_sql.JACCARD_JOIN, ["documents"])
+    assert expected["doc_id"] != expected["component_id"]
+    assert_same_table(queries.jaccard_join(spark, folder), expected)
 
 
 def test_toxicity_holds_on_the_held_out_labels(spark, snapshot_folder):
