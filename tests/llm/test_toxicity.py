@@ -14,7 +14,11 @@ def test_disguised_terms_match_and_harmless_uses_do_not(spark):
         "1d10t, $cum### and m0r0n": ["idiot*", "moron*", "scum"],
         "what a 1oser, id!ot": ["idiot*", "loser"],
         "\u0455\u0441um ｍｏｒｏｎ tr\u200bash": ["moron*", "scum", "trash"],
+        "ki11 yourself, go to he1l, 1mbeci1e": ["go to hell", "imbecile*", "kill yourself"],
+        "go to heii, ldlot": [],
         "shut\n  up": ["shut up"],
+        "Keep it shut. Up next: news": [],
+        "You are trash! Can you go?": ["trash"],
         "the trash can, a clown-fish, garbage collection": [],
         "trash can trash": ["trash"],
         "oxymoron closer scumble 1053": [],
@@ -26,6 +30,18 @@ def test_disguised_terms_match_and_harmless_uses_do_not(spark):
     assert all(0 < score <= 1 and (score >= 0.7) == bool(terms) for _, terms, score in rows)
 
 
+def test_terms_that_differ_only_in_i_and_l_are_told_apart(spark):
+    lexicon = toxicity.Lexicon({"gril": 8.0, "grli": 8.0, "ill": 8.0})
+    expected = {"gril gr1l": ["gril"], "grl1": ["grli"], "grii grll 111": [], "1ll": ["ill"]}
+    scored = toxicity.score_toxicity(documents(spark, enumerate(expected)), lexicon)
+    assert dict(rows_of(scored, "text", "terms")) == expected
+
+
+def test_sentence_stops_do_not_dilute_a_score(spark):
+    docs = documents(spark, enumerate(["jerk a b c d", "jerk. a! b? c. d"]))
+    assert len(set(rows_of(toxicity.score_toxicity(docs), "score"))) == 1
+
+
 def test_length_dilutes_terms_and_the_whole_text_counts(spark):
     kept = [(1, f"{text(1, 5000)} idiot moron"), (None, None), (2, ""), (2, "")]
     dropped = [(3, f"{text(1, 50)} idiot moron"), (4, text(1, 100_000) + " idiot" * 2000)]

@@ -25,5 +25,5 @@ HOMOGLYPHS = {
     "k": "кКκΚ", "m": "мМΜ", "n": "Ν", "o": "оОοΟ", "p": "рРρΡ", "s": "ѕЅ", "t": "тТτΤ", "u": "υ",
     "v": "ν", "w": "ԝ", "x": "хХχΧ", "y": "уУΥ", "z": "Ζ",
 }
-# Digits and symbols, and the letters that they are written for.
-SUBSTITUTES = {"a": "4@", "b": "8", "e": "3", "g": "9", "i": "1!", "o": "0", "s": "5$", "t": "7"}
+# Digits and symbols, and the letters that they are written for. The digit 1 can be i or l.
+SUBSTITUTES = {"a": "4@", "b": "8", "e": "3", "g": "9", "i": "!", "o": "0", "s": "5$", "t": "7"}

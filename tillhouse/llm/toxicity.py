@@ -8,7 +8,7 @@ per hundred words. Labelled documents can add terms, in any language, and tune a
 import math
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -29,19 +29,23 @@ THRESHOLD = 0.7
 # Added to every length, so that one word does not weigh without bound in a tiny text.
 _EXTRA_WORDS = 50
 _STEM_LETTERS = 5
+# What the digit 1 in a word is folded to, since only a term can tell whether it means i or l.
+_STROKE = "|"
+_STOPS = (".", "!", "?")
 
 _INVISIBLE = regex.compile(r"[\p{Cf}\p{InCombiningDiacriticalMarks}]+")
 _HOMOGLYPHS = {glyph: plain for plain, glyphs in toxic_terms.HOMOGLYPHS.items() for glyph in glyphs}
 _HOMOGLYPH = re.compile(f"[{''.join(_HOMOGLYPHS)}]")
 _SUBSTITUTES = {ord(c): plain for plain, signs in toxic_terms.SUBSTITUTES.items() for c in signs}
-_WORD = re.compile(r"[@$]?[^\W_]++(?:[@$!]++[^\W_]++)*+")
+_SUBSTITUTES[ord("1")] = _STROKE
+_WORD_OR_STOP = re.compile(r"[@$]?[^\W_]++(?:[@$!]++[^\W_]++)*+|(?<=\w)[.!?](?=\s)")
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Terms with their weights, the phrases that excuse them, and the log-odds of a clean text.
 
-    Terms and phrases match whole words, except that a final ``*`` stands for any ending.
+    Terms and phrases match whole words of one sentence. A final ``*`` stands for any ending.
     """
 
     weights: Mapping[str, float]
@@ -55,13 +59,15 @@ STARTER_LEXICON = Lexicon(
 
 
 def fold(text: str) -> list[str]:
-    """The words of a text in lower case, with look-alikes undone. Numbers stay numbers."""
+    """A text's sentence stops and lower-cased words, with look-alikes undone but numbers kept."""
     if not text.isascii():
         text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text))
         text = _HOMOGLYPH.sub(lambda found: _HOMOGLYPHS[found[0]], text)
     return [
-        word if word.isalpha() or word.lstrip("$").isdigit() else word.translate(_SUBSTITUTES)
-        for word in _WORD.findall(text.lower())
+        word
+        if word.isalpha() or word in _STOPS or word.lstrip("$").isdigit()
+        else word.translate(_SUBSTITUTES)
+        for word in _WORD_OR_STOP.findall(text.lower())
     ]
 
 
@@ -125,32 +131,49 @@ def fit_lexicon(
 
 
 def _matcher(lexicon: Lexicon) -> Callable[[str], dict[str, float]]:
-    """A function from a text to how often each term occurs in it, per hundred words."""
+    """A function from a text to how often each term occurs in it, per hundred words.
+
+    The automaton takes i, l and the stroke for one letter. Its matches are then held against the
+    true spellings, where only the stroke may stand for either.
+    """
 
     def pattern(entry: str) -> str:
-        return " " + " ".join(fold(entry)) + ("" if entry.endswith("*") else " ")
+        words = " ".join(fold(entry)).replace(_STROKE, "i")
+        return f" {words}" if entry.endswith("*") else f" {words} "
 
-    # The digit 1 is folded to i, but is just as often written for l.
-    entries = {pattern(term).replace("l", "i"): term for term in lexicon.weights}
-    entries |= {pattern(term): term for term in lexicon.weights}
+    def blurred(folded: str) -> str:
+        return folded.replace("l", "i").replace(_STROKE, "i")
+
+    entries = {pattern(term): term for term in lexicon.weights}
     entries |= {pattern(phrase): None for phrase in lexicon.exceptions}
+    look_alikes = defaultdict(list)
+    for spelling in sorted(entries):
+        look_alikes[blurred(spelling)].append(spelling)
     automaton = ahocorasick.Automaton()
-    for spelling, term in entries.items():
-        automaton.add_word(spelling, (len(spelling), term))
+    for shape, spellings in look_alikes.items():
+        automaton.add_word(shape, spellings)
     automaton.make_automaton()
 
+    def spans(folded: str) -> Iterator[tuple[int, int, str | None]]:
+        for last, spellings in automaton.iter(blurred(folded)) if entries else ():
+            first = last + 1 - len(spellings[0])
+            written = folded[first : last + 1]
+            for spelling in spellings:
+                if all(sign in (letter, _STROKE) for sign, letter in zip(written, spelling)):
+                    yield first, -last, entries[spelling]
+                    break
+
     def densities(text: str) -> dict[str, float]:
         words = fold(text)
-        found = automaton.iter(f" {' '.join(words)} ") if entries else ()
-        spans = sorted(((end - size, -end, term) for end, (size, term) in found))
+        length = len(words) - sum(map(words.count, _STOPS)) + _EXTRA_WORDS
         counts, reach = Counter(), -1
         # A match inside a longer one, be it a term or an exception, does not count.
-        for _, negated_end, term in spans:
+        for _, negated_end, term in sorted(spans(f" {' '.join(words)} ")):
             if -negated_end > reach:
                 reach = -negated_end
                 counts[term] += 1
         del counts[None]
-        return {term: 100 * n / (len(words) + _EXTRA_WORDS) for term, n in counts.items()}
+        return {term: 100 * n / length for term, n in counts.items()}
 
     return densities
 
@@ -159,7 +182,7 @@ def _telling_terms(examples: DataFrame, base_rate: float, limit: int) -> list[st
     """The words and stems that are least likely to gather in toxic texts by chance."""
 
     def vocabulary(text: str) -> list[str]:
-        words = set(fold(text))
+        words = {word.replace(_STROKE, "i") for word in set(fold(text)).difference(_STOPS)}
         return [*words, *{f"{w[:_STEM_LETTERS]}*" for w in words if len(w) >= _STEM_LETTERS}]
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
