@@ -1,11 +1,14 @@
 """Jobs must not shuffle, sort or store much more than they need. All records here are made up."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, rows_of
-from tillhouse.datasets import BIGINT, TEXT, schema_of
+from tests.support import RUN, frame, plan_of, rows_of
+from tillhouse.analytics import anomalies
+from tillhouse.datasets import BIGINT, HEADERS, LINES, PRODUCTS, TEXT, schema_of
 from tillhouse.sources import tables
 from tillhouse.sources.key_ranges import near_keys
 
@@ -51,3 +54,20 @@ def test_key_ranges_leave_out_every_wide_gap(spark):
     stored = spark.range(-100_000, 100_000)
     keys = stored.where("pmod(id, 10000) BETWEEN 5 AND 7")
     assert rows_of(stored.where(near_keys(keys, "id"))) == rows_of(keys)
+
+
+def test_best_sellers_are_scored_in_place_and_like_any_product(
+    spark, as_on_a_cluster, write_plans, monkeypatch
+):
+    skus = ["hot"] * 6 + ["a", "b", "unknown", None]
+    lines = [(n // 3, n % 3, skus[n % 10], 1 + n % 7, Decimal(n % 40)) for n in range(300)]
+    shop = [
+        frame(spark, LINES.schema, lines),
+        frame(spark, HEADERS.schema, [(n, RUN) for n in range(100)]),
+        frame(spark, PRODUCTS.schema, [(sku, None, Decimal(5)) for sku in ("hot", "a", "b")]),
+    ]
+    scores = rows_of(anomalies.unusual_sales(*shop))
+    assert any("BroadcastHashJoin Inner" in plan for plan in write_plans)
+
+    monkeypatch.setattr(anomalies, "_BEST_SELLERS", 2)
+    assert rows_of(anomalies.unusual_sales(*shop)) == scores

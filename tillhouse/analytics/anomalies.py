@@ -28,6 +28,7 @@ SIGNALS = {
 # Measures are counted in steps of a tenth of their logarithm: a few hundred steps at most.
 _STEPS_PER_E_FOLD = 10
 _HOURS_PER_WEEK = 168
+_BEST_SELLERS = 50_000
 
 
 def unusual_sales(
@@ -53,14 +54,29 @@ def unusual_sales(
     )
 
 
-def _measured_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
-    quantity, amount = F.col("quantity").cast("double"), F.col("amount")
-    usual = lines.groupBy("product_sku").agg(F.exp(F.avg(F.ln(quantity))).alias("usual_quantity"))
+def _with_norms(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every line with its product's ``usual_quantity`` and list price.
+
+    The norms of the best sellers are sent to their lines, so no task has to gather a large share
+    of all lines. Only those of the other products may be shuffled.
+    """
+    usual_quantity = F.exp(F.avg(F.ln(F.col("quantity").cast("double")))).alias("usual_quantity")
+    usual = lines.groupBy("product_sku").agg(usual_quantity, F.count("*").alias("times_sold"))
     prices = products.where(F.col("unit_amount") > 0).select("product_sku", "unit_amount")
     norms = materialize(usual.join(prices, "product_sku", "left"))
+    by_sales = norms.orderBy(F.desc("times_sold")).select("times_sold")
+    runner_up = by_sales.offset(_BEST_SELLERS).first()
+    sells_best = F.col("times_sold") > (runner_up.times_sold if runner_up else 0)
+    best = F.broadcast(norms.where(sells_best))
+    others = lines.join(best, "product_sku", "left_anti").join(norms, "product_sku", "left")
+    return lines.join(best, "product_sku").unionByName(others)
+
+
+def _measured_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
+    quantity, amount = F.col("quantity").cast("double"), F.col("amount")
     above_list = amount - F.col("unit_amount") * quantity
     return (
-        lines.join(norms, "product_sku", "left")
+        _with_norms(lines, products)
         .groupBy(F.col("sale_id").alias("id"))
         .agg(
             F.count("*").alias("line_count"),
