@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import RUN, frame, plan_of, rows_of
+from tests.support import RUN, frame, plan_of, rows_of, write_snapshot
 from tillhouse.analytics import anomalies
 from tillhouse.datasets import BIGINT, HEADERS, LINES, PRODUCTS, TEXT, schema_of
+from tillhouse.queries.gold import join_lines_products
 from tillhouse.sources import tables
 from tillhouse.sources.key_ranges import near_keys
 
@@ -71,3 +72,12 @@ def test_best_sellers_are_scored_in_place_and_like_any_product(
 
     monkeypatch.setattr(anomalies, "_BEST_SELLERS", 2)
     assert rows_of(anomalies.unusual_sales(*shop)) == scores
+
+
+def test_lines_are_not_sorted_to_meet_a_catalog_too_large_to_broadcast(spark, tmp_path, settings):
+    lines = [(n, 1, str(n % 200 * (n % 2)), 1, Decimal(n)) for n in range(20_000)]
+    products = [(str(n), "thing", Decimal(1)) for n in range(200)]
+    shop = write_snapshot(tmp_path, silver_lines=lines, silver_products=products)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    plan = plan_of(join_lines_products(spark, shop))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan

@@ -1,7 +1,7 @@
 """Small helpers around the Spark session that every job shares."""
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -28,6 +28,18 @@ TUNING = {
     # Otherwise a small cached batch lands as one tiny file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# For jobs on the shop's tables. Spark sizes tasks by compressed bytes, and these narrow rows take
+# many times that in a sort or a hash table.
+SHOP_TUNING = {
+    **TUNING,
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # By default a best seller's partition is split only beyond some ten million lines.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # While a task's share of a catalog is small, lines stream past it instead of being sorted.
+    "spark.sql.join.preferSortMergeJoin": "false",
+}
 # These are never applied to somebody else's session: they would show, or must be set at start-up.
 OWN_SESSION = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,9 +52,9 @@ OWN_SESSION = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of the ``TUNING`` settings that the session has no value of its own for."""
-    for name, value in TUNING.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+    """Apply those of the ``settings`` that the session has no value of its own for."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.datasets import DATASETS, INGESTION_STATE, Dataset
-from tillhouse.runtime import tune
+from tillhouse.runtime import SHOP_TUNING, tune
 from tillhouse.sources.files import Location
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.load_log import LoadLog
@@ -25,7 +25,7 @@ class Lakehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = tune(spark)
+        self.spark = tune(spark, SHOP_TUNING)
         self.root = Location(spark, root).absolute()
 
     def table(

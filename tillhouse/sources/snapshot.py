@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse import datasets
 from tillhouse.datasets import DATASETS, Dataset
 from tillhouse.functions.strict_json import json_line
-from tillhouse.runtime import in_parallel, shuffle_partitions, tune
+from tillhouse.runtime import SHOP_TUNING, in_parallel, shuffle_partitions, tune
 from tillhouse.sources.api import RecordedApi
 from tillhouse.sources.files import Location
 from tillhouse.sources.lakehouse import Lakehouse
@@ -35,7 +35,7 @@ class Snapshot:
     """Reads ``<folder>/<table>.parquet`` with the declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark)
+        self.spark = tune(spark, SHOP_TUNING)
         self.folder = Location(spark, folder)
 
     def read(self, table: str) -> DataFrame:
