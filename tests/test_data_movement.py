@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import RUN, frame, plan_of, rows_of, write_snapshot
 from tillhouse.analytics import anomalies
 from tillhouse.datasets import BIGINT, HEADERS, LINES, PRODUCTS, TEXT, schema_of
+from tillhouse.operators import models
 from tillhouse.queries.gold import join_lines_products
+from tillhouse.queries.quality import check_not_null
 from tillhouse.sources import tables
 from tillhouse.sources.key_ranges import near_keys
 
@@ -81,3 +83,33 @@ def test_lines_are_not_sorted_to_meet_a_catalog_too_large_to_broadcast(spark, tm
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     plan = plan_of(join_lines_products(spark, shop))
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_only_lines_with_a_gap_reach_the_joins_of_the_null_check(spark, tmp_path, monkeypatch):
+    one = Decimal(1)
+    sound = [(1, n, "A", 1, one) for n in range(10, 100)]
+    gaps = [(1, 1, None, None, None), (1, 2, "bare", 1, one), (1, 3, "unknown", 1, one)]
+    gaps += [(2, 1, "A", 1, one), (3, 1, "A", None, one)]
+    shop = write_snapshot(
+        tmp_path,
+        silver_lines=sound + gaps,
+        silver_headers=[(1, RUN), (2, None)],
+        silver_products=[("A", ""), ("bare", None)],
+    )
+    joined, sales_item = [], models.sales_item
+
+    def counted(lines, *others):
+        joined.append(lines.count())
+        return sales_item(lines, *others)
+
+    monkeypatch.setattr(models, "sales_item", counted)
+    assert rows_of(check_not_null(spark, shop)) == [
+        ("1-1", "item_amount"),
+        ("1-1", "item_quantity"),
+        ("1-1", "product_description"),
+        ("1-1", "product_sku"),
+        ("1-2", "product_description"),
+        ("1-3", "product_description"),
+        ("2-1", "sales_datetime"),
+    ]
+    assert joined == [len(gaps)]

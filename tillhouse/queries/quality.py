@@ -20,7 +20,8 @@ REQUIRED_FACT_COLUMNS = (
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact row and column in which a required value is missing."""
-    fact = models.sales_item(*map(Snapshot(spark, folder).silver, FACT_SOURCES))
+    lines, headers, products = map(Snapshot(spark, folder).silver, FACT_SOURCES)
+    fact = models.sales_item(checks.incomplete_lines(lines, headers, products), headers, products)
     return checks.null_cells(fact, "sales_item_id", REQUIRED_FACT_COLUMNS)
 
 
