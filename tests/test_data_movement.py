@@ -1,5 +1,6 @@
 """Jobs must not shuffle, sort or store much more than they need. All records here are made up."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -7,13 +8,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import RUN, frame, plan_of, rows_of, write_snapshot
-from tillhouse.analytics import anomalies
+from tillhouse import runtime
+from tillhouse.analytics import anomalies, baskets
 from tillhouse.datasets import BIGINT, HEADERS, LINES, PRODUCTS, TEXT, schema_of
 from tillhouse.operators import models
 from tillhouse.queries.gold import join_lines_products
 from tillhouse.queries.quality import check_not_null
 from tillhouse.sources import tables
 from tillhouse.sources.key_ranges import near_keys
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -76,6 +79,31 @@ def test_best_sellers_are_scored_in_place_and_like_any_product(
     assert rows_of(anomalies.unusual_sales(*shop)) == scores
 
 
+def test_chance_pairs_are_not_stored_and_tasks_follow_the_pairs(spark, write_plans, monkeypatch):
+    lines = [(sale, f"{sale * 40 + n:03}") for sale in range(5) for n in range(40)]
+    lines += [(1000 + n, f"{n % 200:03}") for n in range(800)]
+    lines += [(sale, sku) for sale in range(5, 9) for sku in ("000", "001")]
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(baskets, "materialize", counted)
+    held = baskets.Baskets.of(frame(spark, "sale_id bigint, product_sku string", lines))
+    pairs = baskets.pairs_with_lift(held)
+    assert rows_of(pairs, "sku_a", "sku_b", "pair_baskets") == [("000", "001", 5)]
+    assert max(sizes) <= len(lines)
+
+    partitions = runtime.shuffle_partitions(spark)
+    monkeypatch.setattr(runtime, "_ROWS_PER_TASK", 100)
+    assert rows_of(baskets.pairs_with_lift(held)) == rows_of(pairs)
+    shuffles = re.findall(r"hashpartitioning\(sku_a#\d+, sku_b#\d+, (\d+)\)", "".join(write_plans))
+    assert max(map(int, shuffles)) >= 40
+    assert runtime.shuffle_partitions(spark) == partitions
+
+
 def test_lines_are_not_sorted_to_meet_a_catalog_too_large_to_broadcast(spark, tmp_path, settings):
     lines = [(n, 1, str(n % 200 * (n % 2)), 1, Decimal(n)) for n in range(20_000)]
     products = [(str(n), "thing", Decimal(1)) for n in range(200)]

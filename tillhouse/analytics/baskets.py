@@ -7,6 +7,8 @@ Expanding every basket into its pairs is quadratic in the largest one. Four thin
   largest baskets are never expanded, only probed for pairs found elsewhere (prefix filtering).
 * What remains of large baskets is cut into tiles, and one row expands at most two tiles.
 * Equal baskets, such as those of a standing order, are expanded only once.
+
+The number of tasks follows the number of pairs, which the bytes of the baskets say little about.
 """
 
 import math
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import skew_safe, union_all
-from tillhouse.runtime import shuffle_partitions
+from tillhouse.runtime import shuffle_partitions, shuffling_into, tasks_for
 from tillhouse.sources.scratch import materialize
 
 _MOST_PROBED_BASKETS = 100
@@ -35,9 +37,10 @@ class Baskets:
     @classmethod
     def of(cls, lines: DataFrame, tile_size: int = 512) -> "Baskets":
         listed = lines.select("sale_id", F.col("product_sku").alias("sku")).dropna()
-        items = materialize(listed.distinct())
+        held = materialize(listed.groupBy("sale_id").agg(F.collect_set("sku").alias("skus")))
+        items = held.select("sale_id", F.explode("skus").alias("sku"))
         skus = materialize(items.groupBy("sku").agg(F.count("*").alias("baskets")))
-        return cls(items, skus, items.select("sale_id").distinct().count(), tile_size)
+        return cls(items, skus, held.count(), tile_size)
 
     def frequent_items(self, min_baskets: int) -> DataFrame:
         return self.items.join(self.skus.where(F.col("baskets") >= min_baskets), "sku", "left_semi")
@@ -141,21 +144,40 @@ def _frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
         .withColumn("tile", F.pmod(F.xxhash64("sku"), "tiles"))
     )
     tiles = _tiles(expanded, "sale_id", "tiles", "tile")
-    seen = _count(_pairs_within(tiles).union(_pairs_across(tiles)))
-    candidates = materialize(seen.where(F.col("pair_baskets") >= min_baskets - spare))
+    different = materialize(
+        tiles.where(F.size("skus") > 1).groupBy("skus").agg(F.count("*").alias("copies"))
+    )
+    spark, width = items.sparkSession, F.size("skus").cast("long")
+    tasks = tasks_for(spark, (different.agg(F.sum(width * (width - 1))).first()[0] or 0) // 2)
+    seen = _count(_pairs_within(different.repartition(tasks, "skus")).union(_pairs_across(tiles)))
+    hopeful = _within_reach(seen, spared, spare, min_baskets)
+    with shuffling_into(spark, tasks):
+        candidates = materialize(hopeful)
 
-    skipped = skew_safe(spared.groupBy("sku").agg(F.collect_list("sale_id")))
     members = large_items.select("sale_id", "sku")
     missed = (
-        candidates.join(skipped.toDF("sku_a", "skipped_a"), "sku_a")
-        .join(skipped.toDF("sku_b", "skipped_b"), "sku_b")
-        .withColumn("sale_id", F.explode(F.array_union("skipped_a", "skipped_b")))
+        candidates.withColumn("sale_id", F.explode("skipped"))
         .join(members.toDF("sale_id", "sku_a"), ["sale_id", "sku_a"], "left_semi")
         .join(members.toDF("sale_id", "sku_b"), ["sale_id", "sku_b"], "left_semi")
         .select("sku_a", "sku_b", F.lit(1).alias("copies"))
     )
-    counts = _count(missed.unionByName(candidates.withColumnRenamed("pair_baskets", "copies")))
-    return counts.where(F.col("pair_baskets") >= min_baskets)
+    counted = candidates.select("sku_a", "sku_b", F.col("pair_baskets").alias("copies"))
+    return _count(missed.union(counted)).where(F.col("pair_baskets") >= min_baskets)
+
+
+def _within_reach(seen: DataFrame, spared: DataFrame, spare: int, min_baskets: int) -> DataFrame:
+    """The pairs that may reach ``min_baskets``, with the ``skipped`` baskets that may hold them.
+
+    Unless both SKUs are in large baskets, a count is final. That drops most chance meetings.
+    """
+    skipped = materialize(spared.groupBy("sku").agg(F.collect_list("sale_id").alias("skipped")))
+    most_missed = F.least(F.zeroifnull(F.array_size("skipped")), F.lit(spare))
+    return (
+        seen.join(skipped.toDF("sku_a", "skipped_a"), "sku_a", "left")
+        .join(skipped.toDF("sku_b", "skipped_b"), "sku_b", "left")
+        .select(*seen.columns, F.array_union("skipped_a", "skipped_b").alias("skipped"))
+        .where(F.col("pair_baskets") + most_missed >= min_baskets)
+    )
 
 
 def _tiles(items: DataFrame, *tile: str) -> DataFrame:
@@ -163,8 +185,7 @@ def _tiles(items: DataFrame, *tile: str) -> DataFrame:
 
 
 def _pairs_within(tiles: DataFrame) -> DataFrame:
-    different = tiles.where(F.size("skus") > 1).groupBy("skus").agg(F.count("*").alias("copies"))
-    firsts = different.select("*", F.posexplode("skus").alias("index", "sku_a"))
+    firsts = tiles.select("*", F.posexplode("skus").alias("index", "sku_a"))
     later = F.slice("skus", F.col("index") + 2, F.size("skus"))
     return firsts.select("sku_a", F.explode(later).alias("sku_b"), "copies")
 

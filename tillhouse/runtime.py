@@ -1,5 +1,6 @@
 """Small helpers around the Spark session that every job shares."""
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -50,6 +51,7 @@ OWN_SESSION = {
     # Recording the call site of every column expression makes plans noticeably slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ROWS_PER_TASK = 1_000_000
 
 
 def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
@@ -70,6 +72,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for each to hold its share of ``rows``, for steps that multiply their input."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """For the block, shuffle into at least that many partitions."""
+    name, before = "spark.sql.shuffle.partitions", shuffle_partitions(spark)
+    spark.conf.set(name, max(before, partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def utc_now() -> datetime:
     """The current time in whole seconds, the precision of batch names and stamps."""
     return datetime.now(timezone.utc).replace(microsecond=0)
