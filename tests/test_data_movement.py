@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import RUN, frame, plan_of, rows_of, write_snapshot
+from tests.support import RUN, drop_file, frame, plan_of, rows_of, write_snapshot
 from tillhouse import runtime
 from tillhouse.analytics import anomalies, baskets
 from tillhouse.datasets import BIGINT, HEADERS, LINES, PRODUCTS, TEXT, schema_of
 from tillhouse.operators import models
+from tillhouse.plans.load import load_pending
 from tillhouse.queries.gold import join_lines_products
 from tillhouse.queries.quality import check_not_null
 from tillhouse.sources import tables
@@ -141,3 +142,21 @@ def test_only_lines_with_a_gap_reach_the_joins_of_the_null_check(spark, tmp_path
         ("2-1", "sales_datetime"),
     ]
     assert joined == [len(gaps)]
+
+
+def test_a_long_backlog_of_new_sales_shuffles_no_stored_line(
+    spark, lake, as_on_a_cluster, write_plans, monkeypatch
+):
+    monkeypatch.setattr(tables, "_MOST_BROADCAST_KEYS", 10)
+    lake.silver(LINES).replace(frame(spark, LINES.schema, [(n, 1, "old") for n in range(100)]))
+    expected = dict.fromkeys(range(100), "old")
+    for name, sales in {"1": [7, *range(100, 200)], "2": [7, 99, *range(190, 300)]}.items():
+        records = [{"sale_id": n, "line_no": 1, "product_sku": name} for n in sales]
+        drop_file(lake, LINES, f"{name}.ndjson", *records)
+        expected |= dict.fromkeys(sales, name)
+
+    load_pending(lake, LINES, RUN)
+
+    assert rows_of(lake.silver(LINES).read(), "sale_id", "product_sku") == sorted(expected.items())
+    (rewrite,) = [plan for plan in write_plans if "LeftAnti" in plan]
+    assert "partitioning(" not in rewrite
