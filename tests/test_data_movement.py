@@ -12,6 +12,7 @@ from tillhouse import runtime
 from tillhouse.analytics import anomalies, baskets
 from tillhouse.datasets import BIGINT, HEADERS, LINES, PRODUCTS, TEXT, schema_of
 from tillhouse.operators import models
+from tillhouse.plans.gold import publish
 from tillhouse.plans.load import load_pending
 from tillhouse.queries.gold import join_lines_products
 from tillhouse.queries.quality import check_not_null
@@ -160,3 +161,10 @@ def test_a_long_backlog_of_new_sales_shuffles_no_stored_line(
     assert rows_of(lake.silver(LINES).read(), "sale_id", "product_sku") == sorted(expected.items())
     (rewrite,) = [plan for plan in write_plans if "LeftAnti" in plan]
     assert "partitioning(" not in rewrite
+
+
+def test_rebuilding_the_fact_never_broadcasts_the_headers(spark, lake, write_plans):
+    lake.silver(LINES).replace(frame(spark, LINES.schema, [(1, 1), (1, 2), (2, 1)]))
+    lake.silver(HEADERS).replace(frame(spark, HEADERS.schema, [(1, RUN)]))
+    assert rows_of(publish(lake, "sales_item"), "sales_item_id") == [("1-1",), ("1-2",)]
+    assert "SortMergeJoin Inner" in write_plans[-1]
