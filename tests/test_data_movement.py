@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import RUN, drop_file, frame, plan_of, rows_of, write_snapshot
+from tests.support import RUN, drop_file, frame, plan_of, rows_of, utc, write_snapshot
 from tillhouse import runtime
 from tillhouse.analytics import anomalies, baskets
+from tillhouse.analytics.recommendations import recommend
 from tillhouse.datasets import BIGINT, HEADERS, LINES, PRODUCTS, TEXT, schema_of
 from tillhouse.operators import models
 from tillhouse.plans.gold import publish
@@ -106,6 +107,27 @@ def test_chance_pairs_are_not_stored_and_tasks_follow_the_pairs(spark, write_pla
     assert runtime.shuffle_partitions(spark) == partitions
 
 
+def test_offers_are_not_shuffled_and_skus_of_one_hash_stay_apart(
+    spark, as_on_a_cluster, write_plans
+):
+    names = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("sku"))
+    by_hash = names.groupBy(F.hash("sku")).agg(F.sort_array(F.collect_list("sku")).alias("skus"))
+    ((a, b),), ((popular, unlisted),), *_ = rows_of(by_hash.where(F.size("skus") == 2), "skus")
+    visits = [("both", [a, b])] * 5 + [("one", [a]), ("stranger", [unlisted])]
+    visits += [(f"fan{n}", [popular]) for n in range(3)]
+    sold = frame(
+        spark,
+        "sale_id bigint, product_sku string, customer_id string, datetime timestamp",
+        [(n, sku, who, utc("2024-01-01")) for n, (who, skus) in enumerate(visits) for sku in skus],
+    )
+    offered = recommend(sold, frame(spark, PRODUCTS.schema, [(a,), (b,), (popular,)]), RUN)
+
+    fans = [(f"fan{n}", rank, sku) for n in range(3) for rank, sku in [(1, a), (2, b)]]
+    assert rows_of(offered) == [("both", 1, popular), *fans, ("one", 1, b), ("one", 2, popular)]
+    plans = "".join([*write_plans, plan_of(offered)])
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, place", plans)
+
+
 def test_lines_are_not_sorted_to_meet_a_catalog_too_large_to_broadcast(spark, tmp_path, settings):
     lines = [(n, 1, str(n % 200 * (n % 2)), 1, Decimal(n)) for n in range(20_000)]
     products = [(str(n), "thing", Decimal(1)) for n in range(200)]

@@ -4,8 +4,9 @@ A product scores the summed confidence of the rules "baskets with A also hold B"
 from the customer's purchases. Popularity breaks ties and fills short lists. Unlike scoring by
 latent factors, this never pairs a customer with the whole catalog.
 
-Inside this module a product goes by its ``place`` in the popularity ranking: a small number that
-is cheap to shuffle and is its own tie-breaker.
+Inside this module a product goes by numbers, which are cheap to shuffle: by its ``item`` number
+when it is bought, and when it is offered by its ``place`` in the popularity ranking, which is its
+own tie-breaker.
 """
 
 from datetime import datetime
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.baskets import Baskets, pairs_with_lift
 from tillhouse.functions.times import instant
 from tillhouse.operators.ordered import running_sum
-from tillhouse.operators.rows import skew_safe, union_all
+from tillhouse.operators.rows import union_all
+from tillhouse.runtime import tasks_for
 from tillhouse.sources.scratch import materialize
 
 # Added to a SKU's basket count, so that a few chance meetings do not make a strong rule.
 _RULE_SHRINKAGE = 10
 # Confidences are added as whole numbers, whose sum does not depend on the order of the rows.
 _POINTS = 1_000_000
-_OFFER = ["customer_id", "place"]
 
 
 def recommend(
@@ -34,50 +35,88 @@ def recommend(
     min_confidence: float = 0.05,
 ) -> DataFrame:
     """For each customer, the ``count`` best catalog products not bought before ``cutoff``."""
-    purchases = materialize(
-        sold.where((F.col("datetime") < instant(cutoff)) & F.col("customer_id").isNotNull())
-        .join(products, "product_sku", "left_semi")
-        .select("sale_id", "customer_id", "product_sku")
-    )
-    bought = materialize(purchases.select("customer_id", "product_sku").distinct())
-    by_buyers = [F.desc("count"), "product_sku"]
-    ranked = running_sum(bought.groupBy("product_sku").count(), by_buyers, {"place": F.lit(1)})
-    places = materialize(ranked.select("product_sku", "place"))
-    owned = bought.join(places, "product_sku").select(_OFFER)
-
-    scored = (
-        bought.join(_rules(Baskets.of(purchases), places, min_confidence), "product_sku")
-        .groupBy(_OFFER)
-        .agg(F.sum("points").alias("points"))
-    )
-    suggested = materialize(_best(scored.join(owned, _OFFER, "left_anti"), count))
-    offers = union_all([suggested, _popular_fillers(owned, suggested, count)])
+    catalog = _numbered(products)
+    purchases = _purchases(sold.where(F.col("datetime") < instant(cutoff)), catalog)
+    owned = materialize(purchases.groupBy("customer_id").agg(F.collect_set("item").alias("items")))
+    bought = owned.select("customer_id", F.explode("items").alias("item"))
+    buyers = materialize(bought.groupBy("item").count().join(catalog, "item"))
+    ranked = running_sum(buyers, [F.desc("count"), "product_sku"], {"place": F.lit(1)})
+    places = materialize(ranked.withColumn("place", F.col("place").cast("int")))
+
+    baskets = Baskets.of(purchases.withColumnRenamed("item", "product_sku"))
+    offers = _offers(bought, _rules(baskets, places, min_confidence), places)
     return _best(offers, count).join(places, "place").select("customer_id", "rank", "product_sku")
 
 
+def _numbered(products: DataFrame) -> DataFrame:
+    """Each SKU with an ``item`` number of its own: its hash, moved on if another SKU has that."""
+    hashed = F.hash("product_sku")
+    rivals = F.row_number().over(Window.partitionBy(hashed).orderBy("product_sku")) - 1
+    skus = products.select("product_sku").distinct()
+    return materialize(skus.withColumn("item", hashed + rivals * 2**32))
+
+
+def _purchases(sold: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The lines of known customers and catalog products, by ``item`` number.
+
+    Only the exceptions are looked up, unknown SKUs and moved numbers, so that the lines need not
+    be shuffled to meet a large catalog.
+    """
+    listed = sold.select("sale_id", "customer_id", "product_sku")
+    lines = materialize(listed.dropna(subset=["customer_id", "product_sku"]))
+    hashed = F.hash("product_sku")
+    numbers = lines.select("product_sku").distinct().join(catalog, "product_sku", "left")
+    exceptions = materialize(numbers.where(~F.col("item").eqNullSafe(hashed)))
+    return (
+        lines.join(exceptions.withColumn("excepted", F.lit(True)), "product_sku", "left")
+        .withColumn("item", F.when(F.col("excepted"), F.col("item")).otherwise(hashed))
+        .select("sale_id", "customer_id", "item")
+        .dropna(subset="item")
+    )
+
+
 def _rules(baskets: Baskets, places: DataFrame, min_confidence: float) -> DataFrame:
-    """From a ``product_sku`` to the ``place`` of a product that goes with it, with ``points``."""
+    """From an ``item`` to the ``place`` of a product that goes with it, with ``points``."""
     both_ways = F.stack(F.lit(2), "sku_a", "sku_b", "baskets_a", "sku_b", "sku_a", "baskets_b")
     confidence = F.col("pair_baskets") / (F.col("baskets") + _RULE_SHRINKAGE)
-    return materialize(
+    return (
         pairs_with_lift(baskets)
-        .select("pair_baskets", both_ways.alias("product_sku", "partner", "baskets"))
+        .select("pair_baskets", both_ways.alias("item", "partner", "baskets"))
         .where(confidence >= min_confidence)
-        .join(places.toDF("partner", "place"), "partner")
-        .select("product_sku", "place", F.ceil(confidence * _POINTS).alias("points"))
+        .join(places.select(F.col("item").alias("partner"), "place"), "partner")
+        .select("item", "place", F.ceil(confidence * _POINTS).cast("int").alias("points"))
     )
 
 
-def _popular_fillers(owned: DataFrame, suggested: DataFrame, count: int) -> DataFrame:
-    """Enough popular products for each short list: who owns ``n`` needs the top ``n + count``."""
-    full_lists = suggested.where(F.col("rank") == count)
-    short = owned.groupBy("customer_id").count().join(full_lists, "customer_id", "left_anti")
-    top_places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    taken = owned.union(suggested.select(_OFFER)).join(skew_safe(short), "customer_id", "left_semi")
-    return short.select("customer_id", top_places).join(taken, _OFFER, "left_anti")
+def _offers(bought: DataFrame, rules: DataFrame, places: DataFrame) -> DataFrame:
+    """Per customer, each ``place`` that is ``owned`` or that rules lead to, with their ``points``.
+
+    A product's rules travel as one value and are unpacked in the customer's task, so the offers
+    are never shuffled. However busy an account is, it brings each product only once.
+    """
+    entries = F.map_from_entries(F.collect_list(F.struct("place", "points"))).alias("leads")
+    # A product also leads to itself, without points: that marks it as owned.
+    by_item = union_all([rules, places.select("item", "place", "count")]).groupBy("item")
+    leads = materialize(by_item.agg(entries, F.max("count").alias("buyers")))
+    total = leads.agg(F.sum(F.col("buyers") * F.size("leads"))).first()[0] or 0
+    return (
+        bought.join(leads, "item")
+        .repartition(tasks_for(bought.sparkSession, total), "customer_id")
+        .select("customer_id", F.explode("leads").alias("place", "points"))
+        .groupBy("customer_id", "place")
+        .agg(F.sum("points").alias("points"), F.bool_or(F.col("points").isNull()).alias("owned"))
+    )
 
 
 def _best(offers: DataFrame, count: int) -> DataFrame:
-    """Spark applies the limit in every task before the shuffle, so a busy account is no burden."""
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("points"), "place")
-    return offers.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
+    """Each customer's best places, then popular ones: who owns ``n`` needs ``n + count``."""
+    owned = F.col("owned")
+    best_first = F.sort_array(F.collect_list(F.when(~owned, F.struct(-F.col("points"), "place"))))
+    lists = offers.groupBy("customer_id").agg(
+        F.slice(best_first, 1, count)["place"].alias("suggested"),
+        F.collect_list(F.when(owned, F.col("place"))).alias("owned"),
+    )
+    popular = F.array_except(F.sequence(F.lit(1), F.size(owned) + count), owned)
+    chosen = F.slice(F.array_union("suggested", popular), 1, count)
+    listed = lists.select("customer_id", F.posexplode(chosen).alias("rank", "place"))
+    return listed.withColumn("rank", F.col("rank") + 1)
