@@ -49,6 +49,14 @@ def test_resends_in_every_file_shuffle_no_stored_row(spark, history, as_on_a_clu
     assert write_plans and not any("partitioning(" in plan for plan in write_plans)
 
 
+def test_resends_in_every_file_sort_no_stored_row(spark, history, as_on_a_cluster, write_plans):
+    history.upsert(frame(spark, history.schema, [(n, "new") for n in (0, 150, 250, 399)]))
+    (rewrite,) = [plan for plan in write_plans if "LeftAnti" in plan]
+    assert "Sort" not in rewrite
+    kept = history.read().where("value = 'old' AND id BETWEEN 100 AND 199").collect()
+    assert [row.id for row in kept] == [n for n in range(100, 200) if n != 150]
+
+
 def test_a_mass_replacement_is_not_broadcast(
     spark, history, as_on_a_cluster, write_plans, monkeypatch
 ):
@@ -185,6 +193,67 @@ def test_a_long_backlog_of_new_sales_shuffles_no_stored_line(
     assert "partitioning(" not in rewrite
 
 
+def test_new_sales_in_several_id_series_shuffle_neither_stored_lines_nor_their_keys(
+    spark, lake, as_on_a_cluster, write_plans, monkeypatch
+):
+    monkeypatch.setattr(tables, "_MOST_BROADCAST_KEYS", 10)
+    series = [-(2**63), 0, 2**62]
+    old = dict.fromkeys([start + n for start in series for n in range(30)], "old")
+    sent = [7, *range(2**50, 2**50 + 30)]
+    new = dict.fromkeys([start + n for start in series for n in sent], "new")
+    lake.silver(LINES).replace(frame(spark, LINES.schema, [(n, 1, "old") for n in old]))
+    records = [{"sale_id": n, "line_no": 1, "product_sku": "new"} for n in new]
+    drop_file(lake, LINES, "1.ndjson", *records)
+
+    load_pending(lake, LINES, RUN)
+
+    expected = sorted((old | new).items())
+    assert rows_of(lake.silver(LINES).read(), "sale_id", "product_sku") == expected
+    assert not any("partitioning(sale_id" in plan for plan in write_plans)
+
+
+@pytest.mark.parametrize("kind", [BIGINT, TEXT])
+def test_more_resends_than_one_broadcast_holds_shuffle_no_stored_row(
+    spark, lake, as_on_a_cluster, write_plans, monkeypatch, kind
+):
+    monkeypatch.setattr(tables, "_MOST_BROADCAST_KEYS", 10)
+    table = lake.table("silver", "things", schema_of(id=kind, value=TEXT), ["id"])
+
+    def things(ids, value):
+        return ids.select(F.col("id").cast(kind), F.lit(value).alias("value"))
+
+    old = things(spark.range(0, 800, 2, numPartitions=4), "old")
+    new = things(spark.range(0, 600, 40).union(spark.range(1, 800, 2)), "new")
+    table.replace(old)
+    files = set(table.read().inputFiles())
+
+    table.upsert(new)
+
+    assert rows_of(table.read()) == sorted(dict(rows_of(old) + rows_of(new)).items())
+    assert len(files & set(table.read().inputFiles())) == 1
+    rewrites = [plan for plan in write_plans if "LeftAnti" in plan]
+    assert ["partitioning(" in plan for plan in rewrites] == [False, False]
+
+
+def test_only_a_file_that_loses_very_many_lines_is_shuffled(
+    spark, lake, as_on_a_cluster, write_plans, monkeypatch
+):
+    monkeypatch.setattr(tables, "_MOST_BROADCAST_KEYS", 10)
+    table, sales = lake.silver(LINES), [*range(15), 25, 50]
+    parts = [[(n, k, "old") for n in range(low, low + 20) for k in (1, 2)] for low in (0, 20)]
+    parts[1] += [(None, 1, "old"), (30, 1, "old"), (25, 1, "old")]
+    for part in parts:
+        table.append(frame(spark, LINES.schema, part).coalesce(1))
+    new = [(n, 1, "new") for n in sales]
+
+    table.upsert(frame(spark, LINES.schema, new), frame(spark, "sale_id bigint", zip(sales)))
+
+    others = [line for part in parts for line in part if line[0] not in sales]
+    assert rows_of(table.read()) == rows_of(frame(spark, LINES.schema, others + new))
+    rewrites = [plan for plan in write_plans if "LeftAnti" in plan]
+    assert ["partitioning(" in plan for plan in rewrites] == [False, True]
+
+
 def test_rebuilding_the_fact_never_broadcasts_the_headers(spark, lake, write_plans):
     lake.silver(LINES).replace(frame(spark, LINES.schema, [(1, 1), (1, 2), (2, 1)]))
     lake.silver(HEADERS).replace(frame(spark, HEADERS.schema, [(1, RUN)]))

@@ -1,4 +1,4 @@
-"""A filter that lets Parquet statistics skip the history between a batch's keys."""
+"""Filters that skip the history between a batch's keys, and the keys between the history's."""
 
 from collections.abc import Sequence
 from heapq import nlargest
@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillhouse.sources.scratch import materialize
+
 _MOST_RANGES = 32
 _MOST_BUCKETS = 10_000
+_MOST_STRETCHES = 100_000
 
 
 def near_keys(rows: DataFrame, key: str) -> Column:
@@ -35,6 +38,23 @@ def near_keys(rows: DataFrame, key: str) -> Column:
     return F.col(key).between(spans[0].low, spans[-1].high) & _outside(gaps, key)
 
 
+def close_to_stored(
+    rows: DataFrame, stored: DataFrame, key: str, low: int | str, high: int | str
+) -> DataFrame:
+    """``rows``, less those whose ``key`` lies in a wide gap between the ``stored`` ones.
+
+    Those run from ``low`` to ``high``. Where ids come in several series, or one stray id is far
+    ahead, new ids fall inside that span without being near any stored one. Text keys all stay.
+    """
+    if not isinstance(rows.schema[key].dataType, IntegralType):
+        return rows
+    bits = ((high - low) // _MOST_STRETCHES).bit_length()
+    stretch = F.shiftright(F.col(key).cast("long"), bits).alias("_stretch")
+    # Stored, so that Spark knows how few the stretches are and leaves the rows where they are.
+    occupied = materialize(stored.select(stretch).distinct())
+    return rows.select("*", stretch).join(occupied, "_stretch", "left_semi").drop("_stretch")
+
+
 def _outside(gaps: Sequence[tuple[int, int]], key: str) -> Column:
     """Whether ``key`` is in none of the sorted gaps: by bisection, as every row is tested."""
     if not gaps:

@@ -7,7 +7,7 @@ in place: a failed job leaves the previous version readable. Each table takes on
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.runtime import small_frame
 from tillhouse.sources.files import Location
-from tillhouse.sources.key_ranges import near_keys
+from tillhouse.sources.key_ranges import close_to_stored, near_keys
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 _MOST_BROADCAST_KEYS = 2_000_000
 
@@ -85,7 +86,7 @@ class Table:
         """Insert new keys and replace the rows of known ones. ``rows`` has each key once.
 
         Only files that hold one of the keys are rewritten; the others are shared with the
-        previous version. Rows are written in key order, so that the next search can skip them.
+        previous version. New rows are written in key order, so that the next search can skip them.
         With ``displacing``, values of the first key that cover ``rows``, all their old rows go.
         """
         base = self.version()
@@ -125,27 +126,41 @@ class Table:
         """Paths that hold the rows of ``files``, less those with one of ``keys``.
 
         A few resent rows can touch every file. Their keys are then sent to the files, and the
-        stored rows stay in the task that read them. Only a mass replacement shuffles the table.
+        stored rows stay in the task that read them. Of a large batch, only the keys that do
+        displace a row are sent.
         """
         first = self.keys[0]
-        stored = self.read_near(keys, first, version)
+        nearby = self.read_near(keys, first, version)
+        stored = nearby.select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
         # Most of a batch is new ids beyond the stored ones, which can displace nothing.
-        extent = stored.agg(F.min(first), F.max(first)).first()
-        keys = keys.where(F.col(first).between(*map(F.lit, extent)))
-        few = keys.count() <= _MOST_BROADCAST_KEYS
-        keys = F.broadcast(keys) if few else keys
-        touched = self._files_holding(keys, files, stored)
-        if not touched:
-            return files
-        kept = self._scan(touched, schema).join(keys, keys.columns, "left_anti")
-        ordered = kept.sortWithinPartitions(*self.keys) if few else self._in_key_order(kept)
-        return [*sorted(set(files) - set(touched)), self._write(ordered.select(schema.names))]
-
-    def _files_holding(self, keys: DataFrame, files: list[str], stored: DataFrame) -> list[str]:
-        located = stored.select(*self.keys, F.col("_metadata.file_name").alias("_file"))
-        found = located.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()
-        names = {unquote(row["_file"]) for row in found}
-        return [path for path in files if path.rpartition("/")[2] in names]
+        low, high = stored.agg(F.min(first), F.max(first)).first()
+        keys = keys.where(F.col(first).between(F.lit(low), F.lit(high)))
+        if keys.count() <= _MOST_BROADCAST_KEYS:
+            found = stored.join(F.broadcast(keys), keys.columns, "left_semi").select("_file")
+            touched = _named(files, [name for (name,) in found.distinct().collect()])
+            rewritten = [self._rewrite(touched, keys, schema)] if touched else []
+        else:
+            with scratch_scope(self.spark):
+                displaced = _matching(stored, close_to_stored(keys, stored, first, low, high))
+                losses = dict(displaced.groupBy("_file").count().collect())
+                touched, rewritten = _named(files, losses), []
+                for names, few in _file_groups(losses):
+                    lost = displaced.where(F.col("_file").isin(names)).drop("_file")
+                    rewritten.append(self._rewrite(_named(files, names), lost, schema, few))
+        return [*sorted(set(files) - set(touched)), *rewritten]
+
+    def _rewrite(
+        self, files: list[str], keys: DataFrame, schema: StructType, few: bool = True
+    ) -> str:
+        """Store the rows of ``files`` that have none of ``keys``.
+
+        If those are ``few``, the rows stream through in the order they had. A sort would hold
+        many times their size on disk, and spill the whole table.
+        """
+        sent = F.broadcast(keys) if few else keys.hint("merge")
+        kept = self._scan(files, schema).join(sent, keys.columns, "left_anti")
+        ordered = kept if few else self._in_key_order(kept)
+        return self._write(ordered.select(schema.names))
 
     def _in_key_order(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
@@ -192,5 +207,38 @@ class Table:
         (self.home / "versions").publish_text(_manifest_name(base + 1), json.dumps(manifest))
 
 
+def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """A scratch copy of the ``stored`` rows that have one of ``keys``."""
+    keys = materialize(keys)
+    sent = F.broadcast(keys) if keys.count() <= _MOST_BROADCAST_KEYS else keys.hint("merge")
+    return materialize(stored.join(sent, keys.columns, "left_semi"))
+
+
+def _file_groups(losses: Mapping[str, int]) -> Iterator[tuple[list[str], bool]]:
+    """File names in groups, and whether the rows that a group loses are few enough to broadcast.
+
+    They are, except in one last group: the files that lose too many even on their own.
+    """
+    group, total, heavy = [], 0, []
+    for name, rows in sorted(losses.items()):
+        if rows > _MOST_BROADCAST_KEYS:
+            heavy.append(name)
+            continue
+        if total + rows > _MOST_BROADCAST_KEYS:
+            yield group, True
+            group, total = [], 0
+        group.append(name)
+        total += rows
+    if group:
+        yield group, True
+    if heavy:
+        yield heavy, False
+
+
+def _named(files: list[str], encoded_names: Iterable[str]) -> list[str]:
+    names = set(map(unquote, encoded_names))
+    return [path for path in files if path.rpartition("/")[2] in names]
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
